@@ -1,8 +1,8 @@
-"""Questions that join the lists with one another."""
+"""Questions about the market, most of which join the lists with one another."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlists.operators.lists import drug_classes, market, names, prescriptions, substances
+from rxlists.operators.lists import drug_classes, market, names, prescriptions, prices, substances
 from rxlists.sources.tables import read_table, read_tables
 
 
@@ -53,3 +53,8 @@ def foreign_substance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def substance_name_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link foreign substance names to local ones across languages, spellings and salt forms."""
     return substances.align_names(*read_tables(spark, data_dir, "substance_lines", "licence_rows"))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the spread of prices for each month of publication."""
+    return prices.monthly_quantiles(read_table(spark, data_dir, "price_rows"))
