@@ -9,11 +9,16 @@ from pyspark.sql import types as T
 from rxlists.functions.binding import column
 from rxlists.functions.text import is_digits, matches, strip
 
-_MALFORMED = "_malformed"
+# A JSON string, ended or not, or a JSON number that doesn't stand in the place of a key.
+_STRING_OR_NUMBER = (
+    r'(?s)"((?:[^"\\]++|\\.)*+)"?'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+_SPACE = r"[ \t\r\n]*+"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
+    "columnNameOfCorruptRecord": "malformed",
 }
 
 
@@ -41,42 +46,39 @@ def json_record(fields: Sequence[T.StructField]) -> Column:
 
 
 def parse_object(line: Column, keys: Sequence[str]) -> Column:
-    """A struct with one variant per key. Of repeated keys the last counts."""
-    fields = [T.StructField(key, T.VariantType()) for key in keys]
-    schema = T.StructType([*fields, T.StructField(_MALFORMED, T.StringType())])
-    return F.from_json(line, schema, _STRICT)
+    """Parse a line for ``is_one_object``, ``string_at`` and ``whole_number_at``.
 
-
-def is_one_object(line: Column, parsed: Column) -> Column:
-    """Whether ``line``, of which ``parse_object`` gave ``parsed``, is exactly one JSON object.
-
-    ``from_json`` ignores whatever follows the first value. Nothing follows if the only closing
-    brace ends the line, or if the line counts as one element wherever it is put in an array.
+    ``from_json`` alone reads 3 and "3" alike, and ignores whatever follows the first value. So the
+    line is tagged first: a string or key ``"a"`` becomes ``":a"``, a number ``3`` becomes ``"3:"``,
+    and an ``end`` member goes before the brace that ends the line. Of repeated keys the last counts.
     """
+    tagged = F.regexp_replace(line, _STRING_OR_NUMBER, '"$2:$1"')
+    ended = F.regexp_replace(tagged, rf"\}}{_SPACE}\z", ',"end":true}')
+    names = [*[f":{key}" for key in keys], "end", "malformed"]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return F.from_json(ended, schema, _STRICT)
 
-    def length_before(closing: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), line, F.lit(closing)))
 
-    nothing_follows = matches(line, r"[^}]*+\}[ \t\r\n]*") | (
-        (length_before("]") == 1) & (length_before(",0]") == 2)
-    )
-    return (parsed.isNotNull() & parsed[_MALFORMED].isNull() & nothing_follows).eqNullSafe(True)
+def is_one_object(line: Column, parsed: Column) -> Column:
+    """Whether ``line``, of which ``parse_object`` gave ``parsed``, is exactly one JSON object."""
+    has_no_members = matches(line, rf"{_SPACE}\{{{_SPACE}\}}{_SPACE}")
+    return (parsed["end"].isNotNull() & parsed["malformed"].isNull()) | has_no_members
 
 
-def string_of(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for any other."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def string_at(parsed: Column, key: str) -> Column:
+    """The value of a key if it is a JSON string; otherwise null."""
+    tagged = parsed[f":{key}"]
+    return F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
 
 
-def whole_number_of(value: Column) -> Column:
-    """A variant that is a whole number (``3``, ``3.0``) or a string of digits, as a bigint."""
-    digits = strip(string_of(value))
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    is_whole = matches(value.cast("string"), "-?[0-9]+") | (
-        (F.schema_of_variant(value) == "DOUBLE") & (value.try_cast("double") % 1 == 0)
-    )
+def whole_number_at(parsed: Column, key: str) -> Column:
+    """The value of a key as a bigint, if it is a whole number (3, 3.0) or a string of digits."""
+    digits = strip(string_at(parsed, key))
+    written = F.regexp_extract(parsed[f":{key}"], r"\A([-0-9.]+(?:[eE][+-]?[0-9]{1,3})?):\z", 1)
+    number = written.try_cast("decimal(38,19)")
+    is_whole = (number == F.floor(number)) & (number.cast("double") == written.try_cast("double"))
     return F.when(is_digits(digits), digits.try_cast("bigint")).when(
-        is_number & is_whole, value.try_cast("decimal(20,0)").try_cast("bigint")
+        is_whole, number.try_cast("bigint")
     )
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.functions.json_text import is_one_object, parse_object, string_of, whole_number_of
+from rxlists.functions.json_text import is_one_object, parse_object, string_at, whole_number_at
 from rxlists.functions.substances import (
     base_name,
     salt_form,
@@ -42,7 +42,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(is_one_object(line, parsed), "ok")
         .otherwise("corrupt")
     )
-    name = F.when(F.expr(ACTIVE), parsed["etkin_madde_adi"]).otherwise(parsed["etkin_madde"])
+    name = F.when(F.expr(ACTIVE), string_at(parsed, "etkin_madde_adi")).otherwise(
+        string_at(parsed, "etkin_madde")
+    )
     return (
         lines.withColumn("parsed", parse_object(line, _KEYS))
         .withColumn("status", status)
@@ -50,9 +52,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .select(
             *lines.columns,
             "status",
-            tidy(string_of(name)).alias("substance"),
-            whole_number_of(parsed["basvuru_dosyasi_sayisi"]).alias("n_files"),
-            *[tidy(string_of(parsed[key])).alias(key) for key in _TEXT_KEYS],
+            tidy(name).alias("substance"),
+            whole_number_at(parsed, "basvuru_dosyasi_sayisi").alias("n_files"),
+            *[tidy(string_at(parsed, key)).alias(key) for key in _TEXT_KEYS],
         )
     )
 

@@ -82,13 +82,14 @@ ODD_LINES = [
     *['{"etkin_madde":"x"', '{"etkin_madde":"x"} y', "{}}", "{}]", "{}{}", "{'etkin_madde':'x'}"],
     *['{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}', '{"a":{"b":[{}]}}', "\xa0{}"],
     '{"etkin_madde":"x","etkin_madde_adi":"x","etkin_madde":"y","etkin_madde_adi":null}',
-    '{"ETKIN_MADDE":"x","_malformed":"x","kisitlama":"a\\/b } \\u00fc\\ud83d\\ude00"}',
-    '{"kisitlama":{"a":1,"a":2},"hastalik_tani":"x"}',
+    '{"ETKIN_MADDE":"x","hastalik_tani":":1:","kisitlama":"a\\/b } \\u00fc\\ud83d\\ude00"}',
+    '{"kisitlama":{"a":1,"a":2},"hastalik_tani":"x","end":null,"malformed":"x"}',
+    *["{1:2}", '{"a":"\\1}', '{"a":1.}', '{"a":-}', '{"end":true}{"a":1}', '{"a":{"b":1}', "{,}"],
 ]
 FILE_COUNTS = [
     *["3", "3.0", "3.5", "-2", "1e3", "1.5E1", "1e-2", "1e30", "9223372036854775807", "true", "[3]"],
     *["9223372036854775808", "9007199254740993.0", '" 007 "', '"3.0"', '"-3"', '""', "null"],
-    *['"99999999999999999999"', "-0.0"],
+    *['"99999999999999999999"', "-0.0", "1e-30", '"3:"'],
 ]
 
 
@@ -266,6 +267,8 @@ def _exports(random: Random) -> dict[str, list[tuple]]:
                 usual[site, barcode] = details()
             values = [dirty(barcode), *usual[site, barcode]] if size > 1 else [None] * 6 + ["N/A"]
             licences.append((site, at, row_idx, *values))
+    # Sites 7 and 8 mirror site 1, the second but for one row.
+    licences += [(7 + cut, *r[1:]) for cut in (0, 1) for r in licences if r[0] == 1 and r[2] >= cut]
     lines = [
         (site, at, dataset, line_no, line())
         for dataset, skipped_site in (("active_substances", 5), ("foreign_substances", 6))

@@ -51,7 +51,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.register(name, pq.read_table(path))
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
