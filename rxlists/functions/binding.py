@@ -11,6 +11,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a selected column that is computed once per row.
+
+    The optimizer copies an ordinary column's expression into every later filter on it, which
+    multiplies the cost of a regular expression. It leaves the output of a generator alone.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even with dots or backticks in it."""
     return "`" + name.replace("`", "``") + "`"

@@ -5,28 +5,30 @@ are possessive, so a page is read once from left to right without backtracking.
 """
 
 import json
+import re
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxlists.functions.binding import let
+from rxlists.functions.text import WHITE_SPACE_CLASS
 
 _NAME_END = r"(?![^\s/>=])"
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ATTRIBUTES = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
 
-_NOT_AN_ANCHOR = "|".join(
+# Whatever can be stepped over as a whole: text, a comment, a script, a style, or any other tag.
+_TOKEN = "|".join(
     [
         r"[^<]++",
         r"<!--(?:-?>|.*?(?:--!?>|\z))",
-        rf"<script(?=[\s/>]){_ATTRIBUTES}.*?(?:(?=</script[\s/>])|\z)",
-        rf"<style(?=[\s/>]){_ATTRIBUTES}.*?(?:(?=</style[\s/>])|\z)",
-        rf"<(?!a[\s/>])(?:/?[a-z][^\s/>]*+{_ATTRIBUTES}|[!?/][^>]*+)?+",
+        rf"<(?i:script)(?=[\s/>]){_ATTRIBUTES}.*?(?:(?=</(?i:script)[\s/>])|\z)",
+        rf"<(?i:style)(?=[\s/>]){_ATTRIBUTES}.*?(?:(?=</(?i:style)[\s/>])|\z)",
+        rf"<(?:/?[A-Za-z][^\s/>]*+(?:>|{_ATTRIBUTES})|[!?/][^>]*+)?+",
     ]
 )
-_NEXT_ANCHOR = rf"(?is)\G(?:{_NOT_AN_ANCHOR})*+<a({_ATTRIBUTES})>"
 
 # Cuts a value into character references and the text between them. As in browsers, a name without
 # its semicolon is no reference when "=" follows, which keeps "?a=1&copy=2" intact.
@@ -37,24 +39,33 @@ _WINDOWS_1252 = "".join(
 )
 
 
-def anchors(html: Column | str) -> Column:
-    """The attribute text of every ``a`` element, in document order.
+def anchors(html: Column | str, extension: str = "") -> Column:
+    """The attribute text of every ``a`` element whose ``href`` contains ``extension``, in order.
 
     Markup inside comments, scripts, styles and attribute values is not an element.
     """
-    return F.regexp_extract_all(html, F.lit(_NEXT_ANCHOR), 1)
+    return F.regexp_extract_all(html, F.lit(r"\G" + _next_anchor(extension)), 1)
 
 
-def attribute(anchor: Column, name: str) -> Column:
-    """The decoded value of an anchor's first attribute of this name; '' if it has none."""
+def first_anchor(html: Column | str, extension: str = "") -> Column:
+    """The first of ``anchors``, or '' if there is none. The rest of the page isn't read."""
+    return F.regexp_extract(html, r"\A" + _next_anchor(extension), 1)
+
+
+def raw_attribute(anchor: Column | str, name: str) -> Column:
+    """The undecoded value of an anchor's first attribute of this name; '' if it has none."""
     value = r"""\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return let(F.regexp_extract(anchor, _up_to(name) + value, 1), decode_characters)
+    return F.regexp_extract(anchor, r"\A" + _up_to(name) + value, 1)
 
 
-def is_visible(anchor: Column) -> Column:
-    """False if the anchor hides itself, by a ``hidden`` attribute or by its inline style."""
-    style = F.regexp_replace(attribute(anchor, "style"), r"[\s\x1c-\x1f\x85\p{Z}]+", "")
-    return ~(anchor.rlike(_up_to("hidden")) | style.rlike("(?i)display:none|visibility:hidden"))
+def is_hidden(anchor: Column) -> Column:
+    """Whether the anchor hides itself, by a ``hidden`` attribute or by its inline style."""
+    style = let(raw_attribute(anchor, "style"), decode_characters)
+    compact_style = F.regexp_replace(style, f"{WHITE_SPACE_CLASS}+", "")
+    return anchor.rlike(r"\A" + _up_to("hidden|style")) & (
+        anchor.rlike(r"\A" + _up_to("hidden"))
+        | compact_style.rlike("(?i)display:none|visibility:hidden")
+    )
 
 
 def decode_characters(text: Column) -> Column:
@@ -70,10 +81,25 @@ def decode_characters(text: Column) -> Column:
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
+def _next_anchor(extension: str) -> str:
+    """A pattern that steps over whole tokens until an anchor with ``extension`` in its ``href``."""
+    spelled = "".join(map(_any_spelling, extension))
+    href = rf"""{_up_to("href")}\s*+=\s*+(?:"[^"]*?|'[^']*?|(?!["'])[^\s>]*?){spelled}"""
+    return rf"(?s)(?:(?!<[aA](?=[\s/]){href})(?:{_TOKEN}))*+<[aA]({_ATTRIBUTES})>"
+
+
 def _up_to(name: str) -> str:
     """A pattern that steps over whole attributes until the first one called ``name``."""
-    wanted = rf"[\s/]*+{name}{_NAME_END}"
-    return rf"(?i)\A(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
+    wanted = rf"[\s/]*+(?i:{name}){_NAME_END}"
+    return rf"(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
+
+
+def _any_spelling(character: str) -> str:
+    """A pattern for a character as it stands, or as any reference to it."""
+    code = ord(character)
+    numeric = [f"&#0*{code}(?![0-9]);?+", f"(?i:&#x0*{code:x}(?![0-9a-f]));?+"]
+    named = [f"&{name}" for name, text in html5.items() if text == character]
+    return "(?:" + "|".join([re.escape(character), *numeric, *named]) + ")"
 
 
 def _code_point(piece: Column) -> Column:

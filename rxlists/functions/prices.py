@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxlists.functions.text import matches, strip
+from rxlists.functions.text import WHITE_SPACE_CLASS
 
 PRICE_TYPE = "decimal(18,2)"
 
 _POINT_FORM = r"[0-9]++(?:\.[0-9]++)?"
 _COMMA_FORM = r"(?:[0-9]++|[0-9]{1,3}(?:\.[0-9]{3})++),[0-9]++"
+_SPACE = WHITE_SPACE_CLASS + "*+"
+_PRICE = rf"\A{_SPACE}({_POINT_FORM}|{_COMMA_FORM}){_SPACE}€?{_SPACE}\z"
 
 
 def parse_price(text: Column | str) -> Column:
@@ -17,8 +19,6 @@ def parse_price(text: Column | str) -> Column:
     Signs, ranges, words and amounts from 10^16 up give null. A lone point is always the decimal
     mark, so ``1.234`` is 1.23.
     """
-    amount = strip(F.regexp_replace(strip(text), r"€\z", ""))
-    plain = F.when(matches(amount, _POINT_FORM), amount).when(
-        matches(amount, _COMMA_FORM), F.translate(amount, ",.", ".")
-    )
-    return plain.try_cast(PRICE_TYPE)
+    amount = F.regexp_extract(text, _PRICE, 1)
+    ungrouped = F.regexp_replace(amount, r"\.(?=[0-9]{3}[.,])", "")
+    return F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast(PRICE_TYPE)

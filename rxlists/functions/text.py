@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Unicode white space. Spark's ``trim`` removes only U+0020, and would leave the line breaks and
 # no-break spaces that spreadsheets are full of.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+WHITE_SPACE_CLASS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 
 # Turkish letters, and the ASCII capitals that they fold to.
 TURKISH_LETTERS = "çğıöşüÇĞİÖŞÜ"

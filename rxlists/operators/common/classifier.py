@@ -1,7 +1,6 @@
-"""Naive Bayes over bags of tokens."""
+"""Naive Bayes over vectors of counts."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ MAX_LABELS = 2000
 SMOOTHING = 0.05
 
 
-def score_labels(examples: DataFrame, label: str, n_features: int) -> DataFrame:
-    """Learn ``label`` from ``tokens`` on the rows whose ``subset`` is train, and score all rows.
+def score_labels(examples: DataFrame, label: str) -> DataFrame:
+    """Learn ``label`` from ``features`` on the rows whose ``subset`` is train, and score all rows.
 
     Adds ``scores``, an array with the log-likelihood ``score`` of each ``label`` seen in training.
-    Tokens are hashed, so the size of the model doesn't depend on the data. Training only adds up
-    whole counts, so reruns give the same model. ``examples`` is read several times.
+    The model has one weight per label and feature, however many rows there are. Training only adds
+    up whole counts, so reruns give the same model. ``examples`` is read several times.
     """
     is_train = F.col("subset") == "train"
     seen = examples.where(is_train).select(label).distinct().limit(MAX_LABELS + 1).collect()
@@ -26,13 +25,11 @@ def score_labels(examples: DataFrame, label: str, n_features: int) -> DataFrame:
         return examples.withColumn("scores", no_scores)
 
     labels = F.lit(sorted(row[0] for row in seen))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features)
-    vectors = hashing.transform(examples)
     label_index = (F.array_position(labels, F.col(label)) - 1).alias("label")
     model = NaiveBayes(smoothing=SMOOTHING, predictionCol="", probabilityCol="").fit(
-        vectors.where(is_train).select("features", label_index)
+        examples.where(is_train).select("features", label_index)
     )
     scores = F.arrays_zip(
         vector_to_array(F.col("rawPrediction")).alias("score"), labels.alias("label")
     )
-    return model.transform(vectors).select(*examples.columns, scores.alias("scores"))
+    return model.transform(examples).select(*examples.columns, scores.alias("scores"))

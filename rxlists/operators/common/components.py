@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlists.operators.common.joins import salted_join
-from rxlists.sources.scratch import materialize
+from rxlists.sources.scratch import materialize, stage
 
 # How many Arrow batches of links a task contracts at a time.
 BATCHES_PER_CHUNK = 100
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     links = materialize(_contract_locally(links.where("node != root").distinct()).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = stage(_small_star(materialize(_large_star(links))))
     return links
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlists.operators.common.joins import salted_join
-from rxlists.sources.scratch import materialize
+from rxlists.sources.scratch import materialize, stage
 
 # A bucket with more candidates than this is split further instead of being compared.
 BUCKET_SIZE = 32
@@ -53,8 +53,8 @@ def close_pairs(
         pairs.append(meet(probes, salted_join(index, crowded, bucket, ["candidate"], "left_anti")))
         index = salted_join(index, crowded, bucket, ["candidate"], "left_semi")
         probes = salted_join(probes, crowded, bucket, ["text"], "left_semi")
-        index = materialize(_cut_segments(index, max_distance, shifted=False))
-        probes = materialize(_cut_segments(probes, max_distance, shifted=True).distinct())
+        index = stage(_cut_segments(index, max_distance, shifted=False))
+        probes = stage(_cut_segments(probes, max_distance, shifted=True).distinct())
 
     distance = F.levenshtein("text", "candidate", max_distance).alias("distance")
     compared = reduce(DataFrame.unionByName, pairs).drop("_bucket").select("*", distance)

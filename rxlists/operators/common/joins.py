@@ -28,7 +28,12 @@ def salted_join(
 
     Only the hashes of the ``MAX_HOT_KEYS`` largest keys are broadcast; any other key holds less
     than that fraction of the rows. ``rows`` is read twice, so it should be cheap or materialized.
+
+    A lookup small enough for Spark to broadcast needs no salt. Joins that multiply their rows give
+    a low ``rows_per_salt`` of their own, and are always split.
     """
+    if rows_per_salt is None and _is_broadcast_anyway(lookup):
+        return rows.join(lookup, list(on), how)
     rows_per_salt = rows_per_salt or ROWS_PER_SALT
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(name).cast(types[name]) for name in on])
@@ -66,3 +71,9 @@ def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
     """``table`` with the rows of ``changes`` added, in place of those that have the same key."""
     untouched = table.join(changes.select(*keys), list(keys), "left_anti")
     return changes.select(*table.columns).unionByName(untouched)
+
+
+def _is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()

@@ -1,5 +1,6 @@
 """Propose a product's main drug class from its names."""
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,9 @@ def predict_main_groups(licence_rows: DataFrame) -> DataFrame:
             "barkod", subset.alias("subset"), label.alias("label"), _tokens().alias("tokens")
         )
     )
-    predicted = F.array_max("scores")["label"].alias("predicted")
-    return score_labels(examples, "label", N_FEATURES).select("barkod", "subset", "label", predicted)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
+    scored = score_labels(hashing.transform(examples), "label")
+    return scored.selectExpr("barkod", "subset", "label", "array_max(scores).label AS predicted")
 
 
 def _tokens() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.functions.text import is_digits, tidy
+from rxlists.functions.text import is_digits, strip, tidy
 from rxlists.operators.common.joins import salted_join
 from rxlists.operators.common.ordered import first_rows, scan_in_order
 from rxlists.operators.sheets.named_tables import text_columns
@@ -15,8 +15,8 @@ EDITION = ["site_id", "published_at"]
 
 def barcoded_rows(rows: DataFrame) -> DataFrame:
     """The rows whose barcode is all digits, with every text tidied. The rest are not products."""
-    tidied = rows.withColumns({name: tidy(name) for name in text_columns(rows)})
-    return tidied.where(is_digits("barkod"))
+    listed = rows.where(is_digits(strip("barkod")))
+    return listed.withColumns({name: tidy(name) for name in text_columns(rows)})
 
 
 def products(rows: DataFrame, *details: str) -> DataFrame:

@@ -63,10 +63,13 @@ def typed_licences(checked: DataFrame) -> DataFrame:
 def find_conflicts(licence_rows: DataFrame) -> DataFrame:
     """Barcodes on several rows of one edition, and the columns in which those rows disagree."""
     barcode = [*EDITION, "barkod"]
+    listed = barcoded_rows(licence_rows)
+    # Few barcodes repeat, so they are found on the keys alone before their rows are compared.
+    spans = listed.groupBy(*barcode).agg((F.min("row_idx") < F.max("row_idx")).alias("repeats"))
     variants = (
-        barcoded_rows(licence_rows.distinct())
+        salted_join(listed, spans.where("repeats"), barcode, ["row_idx"], "left_semi")
         .groupBy(*barcode, *DETAILS)
-        .agg(F.count("*").alias("n_rows"), F.min("row_idx").alias("row_idx"))
+        .agg(F.count_distinct("row_idx").alias("n_rows"), F.min("row_idx").alias("row_idx"))
     )
 
     def varies(name: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlists.functions.binding import once
 from rxlists.functions.prices import PRICE_TYPE, parse_price
 from rxlists.functions.text import tidy
 from rxlists.operators.common.ordered import first_rows, last_rows, scan_in_order
@@ -25,7 +26,7 @@ def parse_prices(price_rows: DataFrame) -> DataFrame:
         .otherwise("invalid")
     )
     rows = price_rows.select(*EDITION, "row_idx", text).distinct()
-    return rows.withColumn("price", parse_price(text)).withColumn("status", status).drop(text)
+    return rows.withColumn("price", once(parse_price(text))).withColumn("status", status).drop(text)
 
 
 def priced_rows(price_rows: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def priced_rows(price_rows: DataFrame) -> DataFrame:
         "row_idx",
         tidy("ilac_adi").alias("ilac_adi"),
         tidy("firma_adi").alias("firma_adi"),
-        parse_price("gercek_kaynak_fiyat").alias("price"),
+        once(parse_price("gercek_kaynak_fiyat")).alias("price"),
     )
     return rows.where("ilac_adi IS NOT NULL AND price > 0")
 

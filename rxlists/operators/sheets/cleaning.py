@@ -10,7 +10,6 @@ The order of the steps is part of the result:
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
 
@@ -31,112 +30,115 @@ from rxlists.operators.sheets.layouts import ACCEPTED, read_layouts
 from rxlists.sources.scratch import materialize
 from rxlists.specs import DatasetSpec
 
-# Rows meet their edition's layout in blocks, so that a huge edition spreads over many tasks.
 ROWS_PER_BLOCK = 8192
 MAX_BLOCKS = 16384
 
-_ROW_COUNTS = ("rows_read", "n_rows")
-
 
 class Cleaner:
-    """The stages of cleaning one grid. Each is planned once and shared by those that follow.
+    """The stages of cleaning one grid.
 
-    In a column that mixes text with numbers or dates, the cells that aren't text become null;
-    ``keep_mixed`` keeps their text instead. ``reuse_profiles`` stores the profiles, for callers
-    that run more than one action on them.
+    Args:
+        grid: The editions and their specs.
+        keep_mixed: In a column that mixes text with numbers or dates, keep the text of the cells
+            that aren't text. By default they become null.
+        store_layouts: Materialize ``layouts``, for callers that use more than one stage.
     """
 
-    def __init__(self, grid: Grid, keep_mixed: bool = False, reuse_profiles: bool = False) -> None:
+    def __init__(self, grid: Grid, keep_mixed: bool = False, store_layouts: bool = False) -> None:
         self.grid = grid
         self.key = grid.key
         self._keep_mixed = keep_mixed
-        self._reuse_profiles = reuse_profiles
+        self._store_layouts = store_layouts
 
     @cached_property
     def layouts(self) -> DataFrame:
         """The result of ``read_layouts``."""
-        return materialize(read_layouts(self.grid))
+        layouts = read_layouts(self.grid)
+        return materialize(layouts) if self._store_layouts else layouts
 
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """The layouts, with what the rows below the header add to them.
+    def typed_layouts(self) -> DataFrame:
+        """The accepted layouts, with what its values say about each of ``columns``.
 
-        ``rows_read`` counts the non-blank rows and ``n_rows`` the kept ones; both are null for a
-        rejected edition. Each of ``columns`` gains ``column_type``, ``is_mixed``, ``n_values`` and
-        ``n_nulls``. Absent rows up to the sheet's last one count as nulls.
+        That is ``column_type``, ``is_mixed``, ``n_values`` and ``n_nulls``. Absent rows up to the
+        sheet's last one count as nulls.
         """
-        slots = range(max(len(spec.column_map) for spec in self.grid.specs))
-        evidence = F.transform("picked", lambda c: F.when(self.has_value(c), type_evidence(c)))
-        rows = self.body(self.layouts).select(
-            *self.key, F.exists("cells", is_filled).alias("is_read"), evidence.alias("evidence")
+        findings = F.expr("struct(bit_or(evidence) AS evidence, sum(bit_count(valued)) AS n_values)")
+        by_position = (
+            self._stripes()
+            .groupBy(*self.key, "col_idx")
+            .agg(findings.alias("found"))
+            .groupBy(*self.key)
+            .agg(F.map_from_entries(F.collect_list(F.struct("col_idx", "found"))).alias("found"))
         )
-        by_slot = [f"get(evidence, {slot})" for slot in slots]
-        totals = rows.groupBy(*self.key).agg(
-            F.count_if("is_read").alias("rows_read"),
-            F.expr(f"count(coalesce({', '.join(by_slot)}))").alias("n_rows"),
-            F.array(*[F.expr(f"bit_or({slot})") for slot in by_slot]).alias("evidence"),
-            F.array(*[F.expr(f"count({slot})") for slot in by_slot]).alias("n_values"),
-        )
-        counts = {name: F.when(F.expr(ACCEPTED), F.zeroifnull(name)) for name in _ROW_COUNTS}
-        profiles = (
-            self.layouts.join(totals, self.key, "left")
-            .withColumns({**counts, "columns": F.transform("columns", _with_type)})
-            .drop("evidence", "n_values", "raw_headers", "headers", "column_map")
-        )
-        return materialize(profiles) if self._reuse_profiles else profiles
-
-    def body(self, editions: DataFrame, *carried: str) -> DataFrame:
-        """The rows below the header of the accepted ``editions``, which are layouts or profiles.
-
-        ``cells`` is the whole row, and ``picked`` the cells of the mapped columns in output order.
-        """
-        sheet = [*self.grid.edition_key, "sheet"]
-        last_block = F.expr(f"least(last_row div {ROWS_PER_BLOCK}, {MAX_BLOCKS - 1})")
-        per_block = editions.where(ACCEPTED).select(
-            *sheet,
-            "dataset",
-            "header_row",
-            *carried,
-            F.col("columns.col_idx").alias("positions"),
-            F.explode(F.sequence(F.lit(0), last_block)).alias("block"),
-        )
-        rows = self._blocked_rows.join(per_block.hint("shuffle_hash"), [*sheet, "block"])
-        picked = F.transform("positions", lambda position: F.get("cells", position))
-        return rows.where("row_idx > header_row").select(
-            *self.key, "row_idx", "cells", picked.alias("picked"), *carried
+        accepted = self.layouts.where(ACCEPTED).join(by_position, self.key, "left")
+        return accepted.withColumn("columns", F.transform("columns", _with_type)).drop("found")
+
+    def row_counts(self) -> DataFrame:
+        """Per accepted edition: its non-blank ``rows_read``, and the ``n_rows`` that are kept."""
+        positions = F.col("columns.col_idx").alias("positions")
+        counts = (
+            self.with_layout(self._stripes(), self.layouts, positions)
+            .withColumn("kept", F.expr("IF(array_contains(positions, col_idx), valued, 0)"))
+            .groupBy(*self.key, "block", "row_idx")
+            .agg(F.bit_or("filled").alias("filled"), F.bit_or("kept").alias("kept"))
+            .groupBy(*self.key)
+            .agg(
+                F.sum(F.bit_count("filled")).alias("rows_read"),
+                F.sum(F.bit_count("kept")).alias("n_rows"),
+            )
         )
+        accepted = self.layouts.where(ACCEPTED).select(self.key)
+        return accepted.join(counts, self.key, "left").fillna(0, ["rows_read", "n_rows"])
 
     def cells(self) -> DataFrame:
         """One row per kept row and mapped column, with its source ``cell`` and clean ``value``."""
-        pairs = self._kept_rows.select(
-            *self.key, "row_idx", "picked", F.posexplode("columns").alias("slot", "entry")
-        )
-        return pairs.select(
+        pairs = self._kept_rows().select(*self.key, "row_idx", "cells", F.inline_outer("columns"))
+        return pairs.selectExpr(
             *self.key,
             "row_idx",
-            F.col("entry.name").alias("column_name"),
-            "entry.column_type",
-            "entry.is_mixed",
-            F.get("picked", "slot").alias("cell"),
+            "name AS column_name",
+            "column_type",
+            "is_mixed",
+            "get(cells, col_idx) AS cell",
         ).withColumn("value", self._value(F.col("cell"), F.col("column_type")))
 
     def records(self) -> DataFrame:
         """One row per kept row, with its edition's ``columns`` and its ``values`` in that order."""
-        values = F.zip_with("picked", "columns.column_type", self._value)
-        return self._kept_rows.select(*self.key, "row_idx", "columns", values.alias("values"))
+        picked = F.transform("columns.col_idx", lambda col_idx: F.get("cells", col_idx))
+        values = F.zip_with(picked, "columns.column_type", self._value)
+        return self._kept_rows().select(*self.key, "row_idx", "columns", values.alias("values"))
+
+    def outcomes(self, written: DataFrame) -> DataFrame:
+        """Per edition and spec: ``written``, or a rejection with its ``reason``.
+
+        ``n_rows`` counts an accepted edition's rows among the records that are ``written``.
+        """
+        is_accepted = F.expr(ACCEPTED)
+        return self.layouts.join(written.groupBy(*self.key).count(), self.key, "left").select(
+            *self.key,
+            F.when(is_accepted, "written").otherwise(F.col("status")).alias("status"),
+            "reason",
+            F.when(is_accepted, F.zeroifnull("count")).alias("n_rows"),
+        )
 
-    def outcomes(self) -> DataFrame:
-        """Per edition and spec: ``written`` with ``n_rows``, or a rejection with its ``reason``."""
-        status = F.when(F.expr(ACCEPTED), "written").otherwise(F.col("status"))
-        return self.profiles.select(*self.key, status.alias("status"), "reason", "n_rows")
+    def with_layout(self, rows: DataFrame, layouts: DataFrame, *wanted: Column | str) -> DataFrame:
+        """Keep the ``rows`` whose layout is accepted, and add the ``wanted`` columns of it.
+
+        The two meet per ``block`` of ``row_idx``, so a huge edition spreads over many tasks.
+        """
+        last_block = F.expr(f"least(last_row div {ROWS_PER_BLOCK}, {MAX_BLOCKS - 1})")
+        blocks = F.explode(F.sequence(F.lit(0), last_block)).alias("block")
+        per_block = layouts.where(ACCEPTED).select(*self.key, *wanted, blocks)
+        rows = rows.withColumn("block", F.expr(f"row_idx div {ROWS_PER_BLOCK} % {MAX_BLOCKS}"))
+        return rows.join(per_block.hint("shuffle_hash"), [*self.key, "block"])
 
     def is_null_token(self, text: Column) -> Column:
         """Whether the text is one of the null tokens of the row's ``dataset``."""
-        datasets = defaultdict(list)
+        users = defaultdict(list)
         for spec in self.grid.specs:
-            datasets[spec.null_tokens].append(spec.dataset)
-        dataset = F.col("dataset")
-        return reduce(or_, (text.isin(*k) & dataset.isin(v) for k, v in datasets.items()))
+            users[spec.null_tokens].append(spec.dataset)
+        tests = [text.isin(*tokens) & F.col("dataset").isin(users[tokens]) for tokens in users]
+        return reduce(or_, tests)
 
     def has_value(self, cell: Column) -> Column:
         """False for a blank cell, an error cell or a null token."""
@@ -145,20 +147,30 @@ class Cleaner:
     def _value(self, cell: Column, type_name: Column) -> Column:
         return F.when(self.has_value(cell), clean_value(cell, type_name, self._keep_mixed))
 
-    @cached_property
-    def _blocked_rows(self) -> DataFrame:
-        specs = self.grid.specs
-        rows = self.grid.rows.where(
-            F.col("sheet").isin(sorted({spec.sheet for spec in specs}))
-            & (F.col("row_idx") > min(spec.header_row for spec in specs))
-        )
-        if self.grid.has_copies:
-            rows = rows.dropDuplicates([*self.grid.edition_key, "sheet", "row_idx"])
-        return rows.withColumn("block", F.expr(f"row_idx div {ROWS_PER_BLOCK} % {MAX_BLOCKS}"))
-
-    @cached_property
     def _kept_rows(self) -> DataFrame:
-        return self.body(self.profiles, "columns").where(F.exists("picked", self.has_value))
+        rows = self.with_layout(self.grid.data_rows(), self.typed_layouts(), "columns")
+        is_kept = F.exists("columns.col_idx", lambda at: self.has_value(F.get("cells", at)))
+        return rows.where(is_kept)
+
+    def _stripes(self) -> DataFrame:
+        """Summarize each column in stripes of 64 rows: its type evidence, and a bit per row.
+
+        Setting a bit twice changes nothing, so rows are counted exactly, copies or not, without
+        being shuffled.
+        """
+        cell, row_bit = F.col("cell"), F.expr("shiftleft(1L, int(row_idx % 64))")
+        rows = self.grid.data_rows(keep_copies=True)
+        cells = rows.select(*self.key, "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
+        return (
+            cells.where(is_filled(cell))
+            .withColumn("evidence", F.when(self.has_value(cell), type_evidence(cell)))
+            .groupBy(*self.key, "col_idx", F.expr("row_idx - row_idx % 64").alias("row_idx"))
+            .agg(
+                F.bit_or("evidence").alias("evidence"),
+                F.bit_or(row_bit).alias("filled"),
+                F.bit_or(F.when(F.col("evidence").isNotNull(), row_bit)).alias("valued"),
+            )
+        )
 
 
 def json_line() -> Column:
@@ -176,23 +188,22 @@ def values_by_name() -> Column:
     return F.map_from_arrays("columns.name", "values")
 
 
-def as_table(records: DataFrame, spec: DatasetSpec, edition_key: Sequence[str]) -> DataFrame:
-    """One dataset's records with a column per mapped name, null where an edition lacks it."""
-    rows = records.where(F.col("dataset") == spec.dataset).withColumn("named", values_by_name())
-    values = [F.col("named")[name].alias(name) for name in spec.names]
-    return rows.select(*edition_key, "row_idx", *values)
+def value_columns(spec: DatasetSpec) -> list[Column]:
+    """One of ``Cleaner.records`` as a column per mapped name, null where the edition lacks it."""
+    record = values_by_name()
+    return [record[name].alias(name) for name in spec.names]
 
 
-def _with_type(entry: Column, slot: Column) -> Column:
-    n_values = F.zeroifnull(F.get("n_values", slot))
+def _with_type(entry: Column) -> Column:
+    found = F.col("found")[entry["col_idx"]]
+    n_values = F.zeroifnull(found["n_values"])
     n_nulls = F.col("last_row") - F.col("header_row") - n_values
-    evidence = F.get("evidence", slot)
-    type_name = column_type(entry["pinned"], evidence, n_nulls)
+    type_name = column_type(entry["pinned"], found["evidence"], n_nulls)
     return F.struct(
         *[entry[field].alias(field) for field in ("name", "header", "col_idx")],
         json_string(entry["name"]).alias("json_key"),
         type_name.alias("column_type"),
-        ((type_name == "string") & ~is_only_text(evidence)).alias("is_mixed"),
+        (~is_only_text(found["evidence"]) & (type_name == "string")).alias("is_mixed"),
         n_values.alias("n_values"),
         n_nulls.alias("n_nulls"),
     )

@@ -7,7 +7,6 @@ from rxlists.functions.cells import is_filled
 from rxlists.functions.text import strip
 from rxlists.operators.common.joins import salted_join
 from rxlists.operators.sheets.cleaning import Cleaner
-from rxlists.operators.sheets.layouts import ACCEPTED
 from rxlists.sources.scratch import materialize
 
 CELL_FATES = ("blank", "error", "token", "mixed", "emptied", "stripped", "intact")
@@ -15,7 +14,7 @@ CELL_FATES = ("blank", "error", "token", "mixed", "emptied", "stripped", "intact
 
 def cells_under_headers(cleaner: Cleaner) -> DataFrame:
     """Every non-blank cell below the header of an accepted edition, with its ``raw_header``."""
-    rows = cleaner.body(cleaner.layouts, "raw_headers")
+    rows = cleaner.with_layout(cleaner.grid.data_rows(), cleaner.layouts, "raw_headers")
     cells = rows.select("*", F.posexplode("cells").alias("col_idx", "cell"))
     raw_header = F.get("raw_headers", "col_idx").alias("raw_header")
     return cells.where(is_filled(F.col("cell"))).select(
@@ -25,7 +24,7 @@ def cells_under_headers(cleaner: Cleaner) -> DataFrame:
 
 def list_column_types(cleaner: Cleaner) -> DataFrame:
     """The type of each mapped column of each accepted edition, with its counts of values."""
-    columns = cleaner.profiles.where(ACCEPTED).select(*cleaner.key, F.inline("columns"))
+    columns = cleaner.typed_layouts().select(*cleaner.key, F.inline_outer("columns"))
     return columns.selectExpr(
         *cleaner.key, "name AS column_name", "column_type", "n_values", "n_nulls"
     )

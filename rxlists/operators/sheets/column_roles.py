@@ -2,23 +2,31 @@
 
 import math
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.functions.text import ascii_upper, strip
+from rxlists.functions.binding import once
+from rxlists.functions.cells import is_filled
+from rxlists.functions.text import strip
 from rxlists.operators.common.classifier import score_labels
 from rxlists.operators.common.joins import salted_join
 from rxlists.operators.sheets.cleaning import Cleaner
-from rxlists.operators.sheets.column_checks import cells_under_headers
 from rxlists.operators.sheets.layouts import ACCEPTED, header_cells
 from rxlists.sources.scratch import materialize
 
-N_FEATURES = 1 << 14
+# What is noted of a cell: for each trait, its number of classes and the cell's class among them.
+TRAITS = {
+    "kind": (7, "find_in_set(kind, 'text,int,float,bool,datetime,time')"),
+    "length": (16, "least(floor(log2(length(text) + 1) * 2.5), 15)"),
+    "words": (6, "least(octet_length(text) - octet_length(replace(text, ' ', '')), 5)"),
+    "digits": (3, "int(text RLIKE '[0-9]') + int(ascii(text) BETWEEN 48 AND 57)"),
+    "marks": (8, "int(text LIKE '%.%') + 2 * int(text LIKE '%,%') + 4 * int(text LIKE '%/%')"),
+    "ending": (32, "IF(ending BETWEEN 48 AND 57, 0, ending % 32)"),
+}
 
 # Every column is described as if it had this many cells, so long ones don't outweigh short ones.
-CELLS_PER_COLUMN = 10
-
-_TRAITS_PER_CELL = 4
+CELLS_PER_COLUMN = 100
 
 
 def predict_roles(cleaner: Cleaner) -> DataFrame:
@@ -40,16 +48,16 @@ def predict_roles(cleaner: Cleaner) -> DataFrame:
     prefix = F.concat("dataset", F.lit("/"))
     own_roles = F.filter("scores", lambda entry: entry["label"].startswith(prefix))
     scored = (
-        score_labels(examples, "role", N_FEATURES)
+        score_labels(examples, "role")
         .withColumn("scores", own_roles)
         .withColumn("best", F.array_max("scores"))
     )
 
     def likelihood(score: Column) -> Column:
         """That of one typical cell of the column."""
-        return F.exp(score * _TRAITS_PER_CELL / F.greatest(F.size("tokens"), F.lit(1)))
+        return F.exp(score / CELLS_PER_COLUMN)
 
-    no_role = F.lit(math.sqrt(N_FEATURES) ** -_TRAITS_PER_CELL)
+    no_role = F.lit(1 / math.prod(n_classes for n_classes, _ in TRAITS.values()))
     total = F.aggregate("scores.score", no_role, lambda rest, score: rest + likelihood(score))
     predicted = F.substr("best.label", F.length(prefix) + 1)
     return scored.select(
@@ -83,32 +91,23 @@ def _label_columns(cleaner: Cleaner) -> DataFrame:
 
 
 def _describe_columns(cleaner: Cleaner, column: list[str]) -> DataFrame:
-    """Each column as ``tokens``: its cells' traits, repeated in proportion to how common they are.
+    """Each column as ``features``: a histogram of all its cells for each of ``TRAITS``.
 
-    Traits are hashed and counted first, so a column of any length has at most ``N_FEATURES`` rows.
+    Rows that were loaded twice hardly move a share, so no shuffle is spent on removing them.
     """
-    cells = cells_under_headers(cleaner).withColumn("text", ascii_upper(strip("text")))
-    traits = cells.select(*column, F.explode(_traits()).alias("trait"))
-    counts = traits.groupBy(*column, "trait").count()
-    columns = counts.groupBy(*column).agg(
-        F.collect_list(F.struct("trait", "count")).alias("traits"),
-        (F.sum("count") / _TRAITS_PER_CELL).alias("n_cells"),
+    cells = (
+        cleaner.grid.data_rows(keep_copies=True)
+        .select(*cleaner.key, F.posexplode("cells").alias("col_idx", "cell"))
+        .where(is_filled(F.col("cell")))
+        .select(*column, "cell.kind", strip("cell.text").alias("text"))
+        .withColumn("ending", F.expr("ascii(right(text, 1))"))
+        .selectExpr(*column, *[f"{rule} AS {trait}" for trait, (_, rule) in TRAITS.items()])
     )
-
-    def repeated(entry: Column) -> Column:
-        times = F.round(entry["count"] * CELLS_PER_COLUMN / F.col("n_cells")).cast("int")
-        return F.array_repeat(entry["trait"], times)
-
-    return columns.select(*column, F.flatten(F.transform("traits", repeated)).alias("tokens"))
-
-
-def _traits() -> Column:
-    """A cell's kind with its shape, its rough length, its ending, and its number of words."""
-    text = F.col("text")
-    traits = [
-        F.concat("kind", F.regexp_replace(F.regexp_replace(text, "[A-Z]+", "A"), "[0-9]+", "9")),
-        F.floor(F.log2(F.length(text) + 1) * 3),
-        F.right(text, F.lit(3)),
-        F.regexp_count(text, F.lit(" ")),
-    ]
-    return F.array(*[F.pmod(F.hash(F.lit(n), trait), N_FEATURES) for n, trait in enumerate(traits)])
+    counts = ", ".join(
+        f"sum(int({trait} = {number}))"
+        for trait, (n_classes, _) in TRAITS.items()
+        for number in range(n_classes)
+    )
+    totals = cells.groupBy(*column).agg(F.expr(f"array({counts}) AS counts"), F.expr("count(*) AS n"))
+    shares = F.transform("counts", lambda count: F.rint(count * CELLS_PER_COLUMN / F.col("n")))
+    return totals.select(*column, once(array_to_vector(shares)).alias("features"))

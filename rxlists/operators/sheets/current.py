@@ -1,7 +1,7 @@
 """Cleaning by source. Sources may share a workbook, which is then still cleaned only once."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rxlists.operators.common.joins import broadcast_if_few, salted_join
 from rxlists.operators.sheets.cleaning import Cleaner, json_line
 from rxlists.operators.sheets.grid import Grid, workbook_grid
+from rxlists.sources.scratch import materialize
 from rxlists.specs import DatasetSpec, spec_table
 
 # Each file takes a whole sheet's lines, so the files that share a workbook are split finely.
@@ -37,42 +38,56 @@ def input_grid(inputs: DataFrame, workbooks: DataFrame, specs: Sequence[DatasetS
     return replace(grid, editions=grid.editions.drop("raw_name").join(uses, "file_id"))
 
 
-def report_inputs(inputs: DataFrame, cleaner: Cleaner) -> DataFrame:
+@dataclass(frozen=True)
+class Cleaned:
+    """A cleaned grid, materialized: the JSON ``lines`` of its rows and its editions' ``outcomes``."""
+
+    grid: Grid
+    lines: DataFrame
+    outcomes: DataFrame
+
+
+def clean_to_lines(grid: Grid, keep_mixed: bool = False) -> Cleaned:
+    """Clean a grid once, for both its report and its files."""
+    cleaner = Cleaner(grid, keep_mixed, store_layouts=True)
+    lines = materialize(cleaner.records().select(*grid.key, "row_idx", json_line()))
+    return Cleaned(grid, lines, cleaner.outcomes(lines))
+
+
+def report_inputs(inputs: DataFrame, cleaned: Cleaned) -> DataFrame:
     """The outcome of cleaning for each of ``find_inputs``."""
     expected = inputs.select("source_id", "dataset", "output_name", "file_id")
-    return _judge(salted_join(expected, cleaner.outcomes(), cleaner.key, ["source_id"], "left"))
+    return _judge(salted_join(expected, cleaned.outcomes, cleaned.grid.key, ["source_id"], "left"))
 
 
-def report_folders(cleaner: Cleaner) -> DataFrame:
+def report_folders(cleaned: Cleaned) -> DataFrame:
     """For workbooks keyed by relative ``path``, the outcome of every spec in every ``folder``.
 
     The top folder, '', is reported even if it is empty, unless the workbooks lie in subfolders.
     """
-    outcomes = cleaner.outcomes().withColumn("folder", F.regexp_extract("path", "(?s).*/", 0))
+    outcomes = cleaned.outcomes.withColumn("folder", F.regexp_extract("path", "(?s).*/", 0))
     folders = outcomes.select("folder").distinct()
-    if folders.isEmpty():
+    if cleaned.grid.editions.isEmpty():
         folders = folders.sparkSession.sql("SELECT '' AS folder")
-    outputs = {spec.dataset: spec.output_name for spec in cleaner.grid.specs}
+    outputs = {spec.dataset: spec.output_name for spec in cleaned.grid.specs}
     per_spec = F.explode(F.map_from_arrays(F.lit(list(outputs)), F.lit(list(outputs.values()))))
     expected = folders.select("folder", per_spec.alias("dataset", "output_name"))
     return _judge(expected.join(outcomes, ["folder", "dataset"], "left"))
 
 
-def output_files(targets: DataFrame, folder: Column, cleaner: Cleaner) -> DataFrame:
+def output_files(targets: DataFrame, folder: Column, cleaned: Cleaned) -> DataFrame:
     """The lines of the file ``<folder><output_name>`` for each cleaned edition in ``targets``.
 
     A target without rows has one null line, so that its file is emptied rather than left stale.
     """
-    names = cleaner.grid.spec_table.select("dataset", "output_name")
-    files = targets.drop("output_name").join(names, "dataset")
-    files = files.select(*cleaner.key, F.concat(folder, "output_name").alias("file"))
-    lines = cleaner.records().select(*cleaner.key, "row_idx", json_line())
-    return salted_join(files, lines, cleaner.key, ["file"], "left", _FILES_PER_SALT)
+    key = cleaned.grid.key
+    files = targets.select(*key, F.concat(folder, "output_name").alias("file"))
+    return salted_join(files, cleaned.lines, key, ["file"], "left", _FILES_PER_SALT)
 
 
-def source_files(targets: DataFrame, cleaner: Cleaner) -> DataFrame:
+def source_files(targets: DataFrame, cleaned: Cleaned) -> DataFrame:
     """``output_files`` in a folder per ``source_id``."""
-    return output_files(targets, F.format_string("%d/", "source_id"), cleaner)
+    return output_files(targets, F.format_string("%d/", "source_id"), cleaned)
 
 
 def _judge(outcomes: DataFrame) -> DataFrame:

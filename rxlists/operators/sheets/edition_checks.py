@@ -15,19 +15,18 @@ SERIES = ["source_id", "dataset"]
 
 def count_rows(cleaner: Cleaner) -> DataFrame:
     """Per spec: the editions seen and accepted, and the non-blank rows read, kept and dropped."""
-    counts = cleaner.profiles.groupBy("dataset").agg(
-        F.count("*").alias("n_editions"),
-        F.count_if(F.expr(ACCEPTED)).alias("n_accepted"),
-        F.sum("rows_read").alias("rows_read"),
-        F.sum("n_rows").alias("rows_kept"),
+    facts = (
+        cleaner.grid.spec_table.select("dataset")
+        .unionByName(cleaner.layouts.select("dataset", "status"), allowMissingColumns=True)
+        .unionByName(cleaner.row_counts(), allowMissingColumns=True)
     )
-    datasets = cleaner.grid.spec_table.select("dataset")
-    return (
-        datasets.unionByName(counts, allowMissingColumns=True)
-        .groupBy("dataset")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]])
-        .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
+    counts = facts.groupBy("dataset").agg(
+        F.count("status").alias("n_editions"),
+        F.count_if(F.expr(ACCEPTED)).alias("n_accepted"),
+        F.zeroifnull(F.sum("rows_read")).alias("rows_read"),
+        F.zeroifnull(F.sum("n_rows")).alias("rows_kept"),
     )
+    return counts.withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
 
 
 def mark_stray_rows(cleaner: Cleaner) -> DataFrame:
@@ -74,7 +73,7 @@ def check_sizes(cleaner: Cleaner, lookback: int = 3, factor: float = 2.0) -> Dat
 
     The ``verdict`` is ``first``, ``shrunk`` or ``grown`` by more than ``factor``, or ``normal``.
     """
-    sizes = cleaner.profiles.where(ACCEPTED).select(*cleaner.key, "n_rows")
+    sizes = cleaner.row_counts().drop("rows_read")
     numbered = scan_in_order(sizes, SERIES, ["fetched_at"], position="seq")
     # Each edition reports its size to itself and to the next few.
     reports = numbered.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(lookback))))

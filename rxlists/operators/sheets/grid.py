@@ -45,6 +45,18 @@ class Grid:
         """Every edition with each spec that applies to it."""
         return self.editions.join(self.spec_table, "raw_name")
 
+    def data_rows(self, keep_copies: bool = False) -> DataFrame:
+        """The rows that lie below the header of a spec's sheet, with that spec's ``dataset``.
+
+        Removing copies takes a shuffle, which ``keep_copies`` saves where they make no difference.
+        """
+        sheets = self.spec_table.select("dataset", "sheet", "header_row")
+        rows = self.rows.join(sheets, "sheet").where("row_idx > header_row")
+        rows = rows.select(*self.key, "row_idx", "cells")
+        if self.has_copies and not keep_copies:
+            return rows.dropDuplicates([*self.key, "row_idx"])
+        return rows
+
 
 def archive_grid(sheet_rows: DataFrame, catalog: DataFrame, specs: Sequence[DatasetSpec]) -> Grid:
     """The archived editions of the sources that are still in the catalog."""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text
 from rxlists.functions.text import fold, folded_or_null, normalize_header
 from rxlists.operators.common.ordered import first_rows, scan_in_order
@@ -52,7 +53,7 @@ def detect_header_rows(grid: Grid) -> DataFrame:
     )
     cells = grid.rows.select("*", F.explode("cells").alias("cell"))
     hits = (
-        cells.withColumn("header", normalize_header(filled_text(F.col("cell"))))
+        cells.withColumn("header", once(normalize_header(filled_text(F.col("cell")))))
         .join(F.broadcast(wanted), "header")
         .where(~F.array_contains("other_sheets", F.col("sheet")))
         .withColumnsRenamed({"sheet": "found_sheet", "row_idx": "found_row"})

@@ -7,6 +7,7 @@ never per row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text, is_filled
 from rxlists.functions.text import normalize_header
 from rxlists.operators.sheets.grid import Grid
@@ -31,7 +32,7 @@ def read_layouts(grid: Grid) -> DataFrame:
         .join(_outline_sheets(grid), grid.key, "left")
         .withColumn("headers", F.transform("raw_headers", normalize_header))
         .withColumn("columns", F.filter(located, lambda entry: entry["col_idx"] >= 0))
-        .withColumn("verdict", _verdict())
+        .withColumn("verdict", once(_verdict()))
         .select("*", "verdict.*")
         .drop("verdict", "has_sheet", "error")
     )
@@ -109,10 +110,10 @@ def _verdict() -> Column:
     def verdict(status: str, reason: Column | str | None) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(reason).cast("string").alias("reason"))
 
-    def spelled_twice(entry: Column) -> Column:
-        spellings = F.filter("raw_headers", lambda _, at: F.get("headers", at) == entry["header"])
-        return F.size(F.array_distinct(spellings)) > 1
+    def is_mapped(_raw_header: Column, col_idx: Column) -> Column:
+        return F.array_contains("column_map.header", F.get("headers", col_idx))
 
+    n_spellings = F.size(F.array_distinct(F.filter("raw_headers", is_mapped)))
     last_row = F.col("last_row")
     no_sheet = F.format_string("the workbook has no sheet named '%s'", "sheet")
     return (
@@ -120,7 +121,7 @@ def _verdict() -> Column:
         .when(F.col("has_sheet").isNull(), verdict("sheet_missing", no_sheet))
         .when(last_row.isNull(), verdict("no_columns", "the sheet is empty"))
         .when(last_row < F.col("header_row"), verdict("error", "the sheet ends above its header"))
-        .when(F.exists("columns", spelled_twice), verdict("error", "two headers match one column"))
+        .when(n_spellings > F.size("columns"), verdict("error", "two headers match one column"))
         .when(F.size("columns") > 0, verdict("accepted", None))
         .otherwise(verdict("no_columns", "the header row has no mapped header"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text
 from rxlists.functions.text import strip
 from rxlists.operators.common.joins import salted_join
@@ -22,7 +23,7 @@ def estimate_distinct_values(sheet_rows: DataFrame, catalog: DataFrame) -> DataF
     """The number of different stripped cell texts per source, per kind of list and in all."""
     cells = sheet_rows.select("source_id", F.explode("cells").alias("cell"))
     per_source = (
-        cells.select("source_id", strip(filled_text(F.col("cell"))).alias("value"))
+        cells.select("source_id", once(strip(filled_text(F.col("cell")))).alias("value"))
         .where("value != ''")
         .groupBy("source_id")
         .agg(F.hll_sketch_agg("value", HLL_SIZE_LOG2).alias("sketch"))
@@ -49,7 +50,7 @@ def find_frequent_values(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame
     values = (
         rows.select("raw_name", F.inline("cells"))
         .where("kind = 'text'")
-        .select("raw_name", strip("text").alias("value"))
+        .select("raw_name", once(strip("text")).alias("value"))
         .where("value != ''")
         .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
     )

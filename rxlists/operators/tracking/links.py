@@ -1,63 +1,51 @@
 """Workbook links on captured listing pages.
 
-Pages are reduced to their links where they are read, so no HTML is ever shuffled.
+Pages are reduced to their links before any join or aggregation, so these never shuffle HTML.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.functions.html import anchors, attribute, is_visible
+from rxlists.functions import html
+from rxlists.functions.binding import once
 from rxlists.functions.text import strip
 from rxlists.functions.urls import link_version, resolve_href
 from rxlists.operators.common.joins import broadcast_if_few
 from rxlists.operators.common.ordered import last_rows
 
-WORKBOOK_MARK = ".xlsx"
+WORKBOOK_EXTENSION = ".xlsx"
 
 
-def all_links(captures: DataFrame, mark: str = WORKBOOK_MARK) -> DataFrame:
-    """One row per distinct capture and anchor whose ``href`` contains ``mark``, case included.
+def all_links(captures: DataFrame, extension: str = WORKBOOK_EXTENSION) -> DataFrame:
+    """One row per distinct capture and anchor whose ``href`` contains ``extension``, case included.
 
     ``link_pos`` numbers a page's matching links from 0 in document order.
     """
-    links = captures.select(
-        "capture_id", "source_id", "url", F.posexplode(_links(mark)).alias("link_pos", "link")
-    )
-    resolved = links.select(
-        "capture_id",
-        "link_pos",
-        "source_id",
-        "link.href",
-        resolve_href(F.col("url"), F.col("link.href")).alias("link_url"),
-        is_visible(F.col("link.anchor")).alias("visible"),
-    )
-    return resolved.distinct().withColumn("version", link_version("link_url"))
+    found = F.posexplode(html.anchors("html", extension)).alias("link_pos", "anchor")
+    links = _read_anchors(captures.select("capture_id", "source_id", "url", found))
+    return links.drop("url", "anchor").distinct().withColumn("version", link_version("link_url"))
 
 
-def read_first_link(captures: DataFrame, mark: str = WORKBOOK_MARK) -> DataFrame:
-    """Replace ``url`` and ``html`` by the ``link_status``, ``link_url`` and ``version`` of the page.
+def read_first_link(captures: DataFrame, extension: str = WORKBOOK_EXTENSION) -> DataFrame:
+    """Replace ``url`` and ``html`` by the page's ``link_status``, ``link_url`` and ``version``.
 
     A poll acts on the first workbook link in document order. If that one is hidden, later ones are
-    not tried. The status is ``error`` (the fetch failed), ``no_link``, ``link_hidden`` or ``found``,
-    and only ``found`` has an address and a version. Works row by row, on streams too.
+    not tried. The status is ``error`` (the fetch failed), ``no_link``, ``link_hidden`` or
+    ``found``, and only the last has an address and a version. Works row by row, on streams too.
     """
-    link = F.col("link")
+    anchor, visible = F.col("anchor"), F.col("visible")
     status = (
-        F.when(F.col("html").isNull(), "error")
-        .when(link.isNull(), "no_link")
-        .when(is_visible(link["anchor"]), "found")
+        F.when(anchor.isNull(), "error")
+        .when(anchor == "", "no_link")
+        .when(visible, "found")
         .otherwise("link_hidden")
     )
-    link_url = F.when(F.col("link_status") == "found", resolve_href(F.col("url"), link["href"]))
-    # Through a generator, a later filter can't be pushed down as a second reading of the page.
-    first = F.explode_outer(F.slice(_links(mark), 1, 1))
-    return (
-        captures.withColumn("link", first)
-        .withColumn("link_status", status)
-        .withColumn("link_url", link_url)
-        .withColumn("version", link_version("link_url"))
-        .drop("url", "html", "link")
-    )
+    links = _read_anchors(captures.withColumn("anchor", once(html.first_anchor("html", extension))))
+    return links.select(
+        *[name for name in captures.columns if name not in ("url", "html")],
+        status.alias("link_status"),
+        F.when(status == "found", F.col("link_url")).alias("link_url"),
+    ).withColumn("version", link_version("link_url"))
 
 
 def first_links(captures: DataFrame) -> DataFrame:
@@ -76,9 +64,10 @@ def latest_links(captures: DataFrame) -> DataFrame:
     return first_links(captures).join(latest_ids, "capture_id", "left_semi")
 
 
-def _links(mark: str) -> Column:
-    def with_href(anchor: Column) -> Column:
-        return F.struct(anchor.alias("anchor"), strip(attribute(anchor, "href")).alias("href"))
-
-    links = F.transform(anchors("html"), with_href)
-    return F.filter(links, lambda link: link["href"].contains(mark) & (link["href"] != ""))
+def _read_anchors(rows: DataFrame) -> DataFrame:
+    return (
+        rows.withColumn("href", html.raw_attribute("anchor", "href"))
+        .withColumn("href", strip(html.decode_characters(F.col("href"))))
+        .withColumn("link_url", resolve_href(F.col("url"), F.col("href")))
+        .withColumn("visible", ~html.is_hidden(F.col("anchor")))
+    )

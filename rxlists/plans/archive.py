@@ -17,7 +17,7 @@ from rxlists.operators.sheets import (
 from rxlists.operators.sheets.cleaning import Cleaner, json_line
 from rxlists.operators.sheets.grid import Grid, archive_grid
 from rxlists.sources.jsonl import read_jsonl, write_jsonl
-from rxlists.sources.scratch import materialize, scratch_folder
+from rxlists.sources.scratch import materialize, scratch_folder, stage
 from rxlists.sources.tables import read_specs, read_tables, write_table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def clean_dataset(
     rejected editions with their reasons in ``<out_dir>/reports/rejected_editions``.
     """
     out_dir = out_dir or scratch_folder(spark)
-    cleaner = Cleaner(read_archive(spark, data_dir), keep_mixed)
+    cleaner = Cleaner(read_archive(spark, data_dir), keep_mixed, store_layouts=True)
     rejected = cleaner.layouts.where(f"NOT {layouts.ACCEPTED}")
     rejected = rejected.select(*cleaner.key, "status", "reason")
     write_table(rejected, f"{out_dir}/reports/rejected_editions")
@@ -62,8 +62,7 @@ def jsonl_sink(
     cleaner = Cleaner(read_archive(spark, data_dir), keep_mixed)
     order = [*cleaner.grid.edition_key, "row_idx"] if single_file else []
     # Staged by dataset, so that the archive is cleaned once and each output reads only its part.
-    lines = cleaner.records().select("dataset", *order, json_line())
-    lines = write_table(lines, scratch_folder(spark), "dataset")
+    lines = stage(cleaner.records().select("dataset", *order, json_line()), "dataset")
     outputs = []
     for spec in cleaner.grid.specs:
         path = f"{out_dir}/{spec.output_name}"
@@ -122,7 +121,7 @@ def pin_string_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the editions and rows that each dataset read, dropped and kept."""
-    return edition_checks.count_rows(_cleaner(spark, data_dir))
+    return edition_checks.count_rows(_cleaner(spark, data_dir, store_layouts=True))
 
 
 def cell_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,17 +156,17 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edition_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag editions that are far smaller or larger than the ones before, as a cut-off list is."""
-    return edition_checks.check_sizes(_cleaner(spark, data_dir))
+    return edition_checks.check_sizes(_cleaner(spark, data_dir, store_layouts=True))
 
 
 def unchanged_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real updates from reissues whose cleaned content is the same as before."""
-    return edition_checks.find_reissues(_cleaner(spark, data_dir))
+    return edition_checks.find_reissues(_cleaner(spark, data_dir, store_layouts=True))
 
 
 def column_role_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to recognize a column from its cells, to map it where its header was reworded."""
-    return column_roles.predict_roles(_cleaner(spark, data_dir))
+    return column_roles.predict_roles(_cleaner(spark, data_dir, store_layouts=True))
 
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,5 +181,5 @@ def frequent_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.find_frequent_values(sheet_rows, catalog)
 
 
-def _cleaner(spark: SparkSession, data_dir: str) -> Cleaner:
-    return Cleaner(read_archive(spark, data_dir))
+def _cleaner(spark: SparkSession, data_dir: str, store_layouts: bool = False) -> Cleaner:
+    return Cleaner(read_archive(spark, data_dir), store_layouts=store_layouts)

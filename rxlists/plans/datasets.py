@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlists.operators.sheets import current
-from rxlists.operators.sheets.cleaning import Cleaner, as_table, json_line
+from rxlists.operators.sheets.cleaning import Cleaner, json_line, value_columns
 from rxlists.operators.sheets.grid import workbook_grid
 from rxlists.plans.refresh import run_refresh
 from rxlists.sources.jsonl import replace_jsonl_files, write_jsonl
@@ -40,11 +40,13 @@ def build_dataset(
     out_dir = out_dir or scratch_folder(spark)
     spec = find_spec(read_specs(spark, data_dir), dataset)
     workbooks = read_table(spark, data_dir, "workbooks").where(F.col("raw_name") == spec.raw_name)
-    cleaner = Cleaner(workbook_grid(spread(workbooks), [spec]), reuse_profiles=True)
-    write_table(cleaner.outcomes(), f"{out_dir}/reports/{dataset}")
-    n_rows = write_jsonl(cleaner.records().select(json_line()), f"{out_dir}/{spec.output_name}")
+    cleaner = Cleaner(workbook_grid(spread(workbooks), [spec]), store_layouts=True)
+    row = F.struct(*value_columns(spec)).alias("row")
+    records = materialize(cleaner.records().select(*cleaner.key, "row_idx", row, json_line()))
+    n_rows = write_jsonl(records, f"{out_dir}/{spec.output_name}")
     log.info("%s: %d rows written", spec.output_name, n_rows)
-    return as_table(cleaner.records(), spec, ["file_id"])
+    write_table(cleaner.outcomes(records), f"{out_dir}/reports/{dataset}")
+    return records.select("file_id", "row_idx", "row.*")
 
 
 def licensed_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,10 +102,10 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     inputs = materialize(optional_source_scan(spark, data_dir, out_dir))
     workbooks = spread(read_table(spark, data_dir, "workbooks"))
     grid = current.input_grid(inputs, workbooks, read_specs(spark, data_dir))
-    cleaner = Cleaner(grid, reuse_profiles=True)
-    report = materialize(current.report_inputs(inputs, cleaner))
+    cleaned = current.clean_to_lines(grid)
+    report = materialize(current.report_inputs(inputs, cleaned))
     written = report.where("status = 'written'")
-    n_files = replace_jsonl_files(current.source_files(written, cleaner), f"{out_dir}/sources")
+    n_files = replace_jsonl_files(current.source_files(written, cleaned), f"{out_dir}/sources")
     log.info("%d outputs written", n_files)
     return write_table(report, f"{out_dir}/reports/clean")
 
@@ -149,8 +151,8 @@ def clean_folder(
     """
     out_dir = out_dir or scratch_folder(spark)
     workbooks = read_workbook_folder(spark, data_dir, names={spec.raw_name for spec in specs})
-    cleaner = Cleaner(workbook_grid(workbooks, specs, key="path"), keep_mixed, reuse_profiles=True)
-    report = materialize(current.report_folders(cleaner))
+    cleaned = current.clean_to_lines(workbook_grid(workbooks, specs, key="path"), keep_mixed)
+    report = materialize(current.report_folders(cleaned))
     written = report.where("status = 'written'")
-    replace_jsonl_files(current.output_files(written, F.col("folder"), cleaner), out_dir)
+    replace_jsonl_files(current.output_files(written, F.col("folder"), cleaned), out_dir)
     return report.drop("path")

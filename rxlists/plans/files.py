@@ -6,7 +6,7 @@ from rxlists.operators.tracking import audits
 from rxlists.operators.tracking.links import first_links
 from rxlists.sources.scratch import scratch_folder
 from rxlists.sources.store import open_store
-from rxlists.sources.tables import read_table, read_tables
+from rxlists.sources.tables import read_table, read_tables, spread
 from rxlists.state import TrackingState
 
 
@@ -15,7 +15,7 @@ def verify_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads, captures, workbooks = read_tables(
         spark, data_dir, "downloads", "page_captures", "workbooks"
     )
-    return audits.judge_downloads(downloads, first_links(captures), workbooks)
+    return audits.judge_downloads(downloads, first_links(spread(captures)), workbooks)
 
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads, captures, workbooks = read_tables(
         spark, data_dir, "downloads", "page_captures", "workbooks"
     )
-    return audits.find_missed_updates(downloads, first_links(captures), workbooks)
+    return audits.find_missed_updates(downloads, first_links(spread(captures)), workbooks)
 
 
 def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

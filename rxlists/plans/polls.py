@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlists.operators.common.joins import salted_join
 from rxlists.operators.tracking import history, versions
 from rxlists.operators.tracking.links import all_links, first_links
-from rxlists.sources.tables import read_table, read_tables
+from rxlists.sources.tables import read_table, read_tables, spread
 from rxlists.state import read_ledger
 
 
 def workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every workbook link on the captured pages, with its address, version and visibility."""
-    links = all_links(read_table(spark, data_dir, "page_captures"))
+    links = all_links(_captures(spark, data_dir))
     return links.select("capture_id", "link_pos", "source_id", "link_url", "version", "visible")
 
 
 def resolve_href(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every link on the captured pages absolute, whatever it points to."""
-    links = all_links(read_table(spark, data_dir, "page_captures"), mark="")
+    links = all_links(_captures(spark, data_dir), extension="")
     return links.select("capture_id", "link_pos", "href", "link_url")
 
 
@@ -57,8 +57,12 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rate_freshness(catalog, _polls(spark, data_dir), captures)
 
 
+def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "page_captures"))
+
+
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_links(read_table(spark, data_dir, "page_captures"))
+    return first_links(_captures(spark, data_dir))
 
 
 def _polls(spark: SparkSession, data_dir: str, clock: str = "received_at") -> DataFrame:

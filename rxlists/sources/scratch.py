@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxlists.sources.tables import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -28,3 +30,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where the loss of an executor can't reach them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """``materialize`` as a Parquet table, which can be pruned and whose true size Spark knows.
+
+    Loops need this. A checkpoint keeps the size estimate of its plan, every join multiplies such
+    estimates, and after some iterations the planner does little else than that arithmetic.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession), *partition_by)

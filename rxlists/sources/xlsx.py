@@ -8,6 +8,7 @@ import io
 import math
 import posixpath
 import re
+import string
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
@@ -19,9 +20,11 @@ Cell = tuple[str, str]
 # Ids of the built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]', re.IGNORECASE)
-_CELL_ADDRESS = re.compile(r"\$?([A-Z]{1,3})\$?([0-9]{1,9})")
 _SECONDS_PER_DAY = 86_400
 
+# XML parts up to this size are parsed in one go, which is twice as fast as streaming them.
+WHOLE_PART_BYTES = 4 << 20
+
 
 class Workbook:
     """An open workbook. Anything malformed raises, here or while rows are read."""
@@ -43,27 +46,33 @@ class Workbook:
         settings = book.find("{*}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
-        strings = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._strings = {index: _joined_runs(item) for index, item in enumerate(strings)}
+        strings = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        self._strings = dict(enumerate(map(_joined_runs, strings)))
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[Cell | None]]]:
         """The sheet's rows that have a value, as 0-based position and cells by column."""
-        row_idx = -1
-        for row in self._stream(self.sheets[sheet], "row"):
-            row_idx = int(row.get("r", row_idx + 2)) - 1
+        row_number = 0
+        columns: dict[str, int] = {}
+        for row in self._elements(self.sheets[sheet], "row"):
             namespace = row.tag.removesuffix("row")
             cells: dict[int, Cell] = {}
-            col_idx = -1
+            col_idx, stated_number = -1, row.get("r")
             for element in row.findall(namespace + "c"):
-                address = element.get("r")
-                row_idx, col_idx = _position(address) if address else (row_idx, col_idx + 1)
+                col_idx += 1
+                if address := element.get("r"):
+                    letters = address.rstrip(string.digits)
+                    if letters not in columns:
+                        columns[letters] = _column_index(letters)
+                    col_idx = columns[letters]
+                    stated_number = stated_number or address[len(letters) :]
                 cell = self._cell(element, namespace)
                 if cell[1]:
                     cells[col_idx] = cell
-            if not 0 <= row_idx < 2**31:
-                raise ValueError(f"row {row_idx + 1} is outside the sheet")
+            row_number = int(stated_number or row_number + 1)
+            if not 0 < row_number < 2**31:
+                raise ValueError(f"row {row_number} is outside the sheet")
             if cells:
-                yield row_idx, [cells.get(index) for index in range(max(cells) + 1)]
+                yield row_number - 1, list(map(cells.get, range(max(cells) + 1)))
 
     def _cell(self, element: Element, namespace: str) -> Cell:
         stored_as = element.get("t", "n")
@@ -101,37 +110,36 @@ class Workbook:
         formats = (int(xf.get("numFmtId", 0)) for xf in styles.iterfind("{*}cellXfs/{*}xf"))
         return {style for style, format_id in enumerate(formats) if shows_date.get(format_id)}
 
-    def _stream(self, part: str, name: str) -> Iterator[Element]:
-        """The elements of one name, each emptied after use so that large parts fit in memory."""
-        qualified = "}" + name
+    def _elements(self, part: str, name: str) -> Iterator[Element]:
+        """The elements of one name. In a large part each is emptied after use, to bound memory."""
+        if self._package.getinfo(part).file_size <= WHOLE_PART_BYTES:
+            root = fromstring(self._package.read(part))
+            yield from root.iter(_namespace(root) + name)
+            return
         with self._package.open(part) as stream:
             for _, element in iterparse(stream):
-                if element.tag.endswith(qualified) or element.tag == name:
+                if element.tag.rpartition("}")[2] == name:
                     yield element
                     element.clear()
 
 
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _joined_runs(item: Element) -> str:
     """Plain or rich text, without its phonetic hints."""
-    namespace = item.tag[: item.tag.find("}") + 1]
-    text, run = namespace + "t", namespace + "r"
-    return "".join(
-        [
-            child.findtext(text, "") if child.tag == run else child.text or ""
-            for child in item
-            if child.tag in (text, run)
-        ]
-    )
-
-
-def _position(address: str) -> tuple[int, int]:
-    found = _CELL_ADDRESS.fullmatch(address.upper())
-    if not found:
-        raise ValueError(f"{address!r} is not a cell address")
-    column = 0
-    for letter in found[1]:
-        column = column * 26 + ord(letter) - 64
-    return int(found[2]) - 1, column - 1
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return item[0].text or ""
+    namespace = _namespace(item)
+    runs = [item, *item.findall(namespace + "r")]
+    return "".join(run.findtext(namespace + "t", "") for run in runs)
+
+
+def _column_index(letters: str) -> int:
+    if not re.fullmatch("[A-Za-z]{1,3}", letters):
+        raise ValueError(f"{letters!r} is not a column")
+    return sum((ord(letter) - 64) * 26**n for n, letter in enumerate(reversed(letters.upper()))) - 1
 
 
 def _number(value: str) -> Cell:

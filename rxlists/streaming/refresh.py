@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlists.operators.common.ordered import last_rows
-from rxlists.operators.tracking.links import read_first_link
+from rxlists.operators.tracking.links import first_links
 from rxlists.operators.tracking.versions import is_update, replay_polls
 from rxlists.sources.scratch import materialize, scratch_folder
 from rxlists.sources.store import Store, StoredTable
-from rxlists.sources.tables import read_table, stream_table
+from rxlists.sources.tables import read_table, spread, stream_table
 from rxlists.state import TrackingState
 from rxlists.streaming.folding import Pace, fold_stream
 
@@ -29,18 +29,18 @@ def incremental_refresh(
     Captures apply in the order in which they were received, however late that is. Returns the
     outcome of every capture so far.
     """
-    links = read_first_link(stream_table(spark, data_dir, "page_captures", pace.files_per_batch))
+    captures = stream_table(spark, data_dir, "page_captures", pace.files_per_batch)
     fold = partial(apply_polls, data_dir=data_dir)
-    store = fold_stream("refresh", links, fold, out_dir or scratch_folder(spark), pace)
+    store = fold_stream("refresh", captures, fold, out_dir or scratch_folder(spark), pace)
     return store.read(POLL_OUTCOMES)
 
 
-def apply_polls(links: DataFrame, store: Store, data_dir: str) -> None:
-    """Commit the outcomes, the ledger and the snapshots of a batch of first links together.
+def apply_polls(captures: DataFrame, store: Store, data_dir: str) -> None:
+    """Commit the outcomes, the ledger and the snapshots of a batch of captures together.
 
     A capture that already has an outcome is a redelivery or a repeated batch, and is passed over.
     """
-    links = materialize(links.drop("link_url").dropDuplicates(["capture_id"]))
+    links = materialize(first_links(spread(captures)).drop("link_url"))
     lowest_id, highest_id = links.agg(F.min("capture_id"), F.max("capture_id")).first()
     if lowest_id is None:
         return

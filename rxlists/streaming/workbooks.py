@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from rxlists.operators.common.joins import broadcast_if_few
 from rxlists.operators.common.ordered import last_rows
-from rxlists.operators.sheets.cleaning import Cleaner
-from rxlists.operators.sheets.current import source_files
+from rxlists.operators.sheets.current import clean_to_lines, source_files
 from rxlists.operators.sheets.grid import workbook_grid
 from rxlists.sources.jsonl import replace_jsonl_files
 from rxlists.sources.scratch import materialize, scratch_folder
@@ -65,15 +64,16 @@ def clean_landed(
         seen, _ = broadcast_if_few(landed.select("file_id").join(recorded, "file_id", "left_semi"))
         workbooks = workbooks.join(seen, "file_id", "left_anti")
 
-    cleaner = Cleaner(workbook_grid(workbooks, specs), reuse_profiles=True)
-    outcomes = materialize(cleaner.outcomes().join(landed, "file_id"))
+    cleaned = clean_to_lines(workbook_grid(workbooks, specs))
+    outcomes = materialize(cleaned.outcomes.join(landed, "file_id"))
     written = outcomes.where("status = 'written'").select(CURRENT_WORKBOOKS.columns)
     contenders = store.read(CURRENT_WORKBOOKS, near=landed).unionByName(written)
     current = materialize(
         last_rows(contenders, ["source_id", "dataset"], ["modified_at", "file_id"])
     )
     promoted = current.join(written, ["file_id", "dataset"], "left_semi")
-    replace_jsonl_files(source_files(promoted, cleaner), outputs)
+    targets = promoted.join(cleaned.grid.spec_table, "dataset")
+    replace_jsonl_files(source_files(targets, cleaned), outputs)
     store.commit(
         {
             CURRENT_WORKBOOKS: current,

@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 from itertools import groupby, pairwise
 from operator import attrgetter
 from types import SimpleNamespace
-from urllib.parse import urljoin
+from urllib.parse import urldefrag, urljoin
 
 from tests.support.tables import load_rows
 
@@ -21,7 +21,7 @@ def page_links(url: str, html: str | None, mark: str = ".xlsx") -> list[SimpleNa
         def handle_starttag(self, tag: str, attrs: list) -> None:
             attributes = dict(reversed(attrs))
             href = (attributes.get("href") or "").strip()
-            if tag == "a" and href and mark in href:
+            if tag == "a" and "href" in attributes and mark in href:
                 style = "".join((attributes.get("style") or "").lower().split())
                 hidden = "display:none" in style or "visibility:hidden" in style
                 address = _resolve(url, href)
@@ -42,7 +42,8 @@ def _resolve(url: str, href: str) -> str:
     if "://" not in url:
         return href
     # ``urljoin`` leaves dot segments in a link that names its own host, so it is applied twice.
-    origin, rest = re.fullmatch(r"(\w+://[^/?#]*)(.*)", urljoin(url, href)).groups()
+    joined = urljoin(urldefrag(url).url, href)
+    origin, rest = re.fullmatch(r"(\w+://[^/?#]*)(.*)", joined).groups()
     return urljoin(origin, rest)
 
 

@@ -86,16 +86,28 @@ def test_anchors_in_malformed_pages(evaluate):
         "<!--<script>--><a href=1></script>": ["1"],
         "<scripted><<a/href=1/></a href=2>": ["1/"],
         "<p class=it's><a href=a'b=c title=it's>": ["a'b=c"],
-        "<a title=' href=no' hreflang=tr href='1'><a href href=2>": ["1", ""],
+        "<a title=' href=no' hreflang=tr href='1'><a href href=2>": ["1"],
         "<p a='1'>x" * 50_000 + "<a " + "b=1 " * 50_000 + "href=1>" + "<" * 50_000: ["1"],
     }
 
     def hrefs(page: Column) -> Column:
-        return F.transform(html.anchors(page), lambda anchor: html.attribute(anchor, "href"))
+        return F.transform(html.anchors(page), lambda anchor: html.raw_attribute(anchor, "href"))
 
     assert list(map(evaluate(hrefs, cases).get, cases)) == list(cases.values())
 
 
+def test_the_extension_counts_only_inside_the_href_but_in_any_spelling(evaluate):
+    cases = {
+        "<a href='a&period;&#120ls&#X78;'>": True,
+        "<a href='a.xls&#1200;'>": False,
+        "<a href='a&amp;#46;xlsx'>": False,
+        "<a href=a.XLSX title=.xlsx>": False,
+        "<a href=''.xlsx>.xlsx": False,
+        "<a href=a href=b.xlsx>": False,
+    }
+    assert evaluate(lambda page: html.first_anchor(page, ".xlsx") != "", cases) == cases
+
+
 def test_plain_decimal(evaluate):
     cases = {
         "+007": "7",

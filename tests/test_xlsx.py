@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rxlists.plans.datasets import xlsx_sheet_scan
+from rxlists.sources import xlsx
 from rxlists.sources.workbooks import decode_workbooks, read_workbook_folder, scan_cells
 from rxlists.sources.xlsx import Workbook
 from tests.support.tables import add_rows, assert_rows
@@ -16,6 +17,12 @@ RICH_TEXT = '<r><rPr><b/></rPr><t>ki</t></r><r><t xml:space="preserve">mya </t><
 UNREADABLE = ("", -1, -1, "unreadable", None)
 
 
+@pytest.fixture(params=["parsed whole", "streamed"])
+def either_way(request, monkeypatch):
+    if request.param == "streamed":
+        monkeypatch.setattr(xlsx, "WHOLE_PART_BYTES", 0)
+
+
 def decode(rows: str, **parts: str) -> dict[int, list]:
     return dict(Workbook(package({"S": sheet_xml(rows)}, **parts)).rows("S"))
 
@@ -53,7 +60,7 @@ def decode_cell(cell: str, **parts: str) -> tuple | None:
         ('<c s="1"/>', None),
     ],
 )
-def test_cell_forms(xml, expected):
+def test_cell_forms(either_way, xml, expected):
     strings = f"<si><t> a&amp;b\n</t></si><si>{RICH_TEXT}</si><si><t/></si>"
     assert decode_cell(xml, strings=strings) == expected
 
@@ -83,7 +90,7 @@ def test_custom_number_formats(code, kind):
     assert decode_cell("<c><v>40000</v></c>", styles=styles)[0] == kind
 
 
-def test_positions_with_omitted_rows_cells_and_addresses():
+def test_positions_with_omitted_rows_cells_and_addresses(either_way):
     rows = decode(
         '<row r="2" hidden="1"><c r="C2"><v>1</v></c><c/><c><v>2</v></c></row>'
         '<row><c><v>3</v></c></row><row><c r="AA7"><v>4</v></c></row>'
@@ -91,7 +98,7 @@ def test_positions_with_omitted_rows_cells_and_addresses():
     assert rows == {1: cells(None, None, 1, None, 2), 2: cells(3), 6: cells(*[None] * 26, 4)}
 
 
-def test_namespace_prefixes():
+def test_namespace_prefixes(either_way):
     xml = f'<x:worksheet xmlns:x="{MAIN}"><x:row><x:c><x:v>1</x:v></x:c></x:row></x:worksheet>'
     assert dict(Workbook(package({"S": xml})).rows("S")) == {0: cells(1)}
 
