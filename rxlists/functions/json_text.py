@@ -50,7 +50,7 @@ def parse_object(line: Column, keys: Sequence[str]) -> Column:
 
     ``from_json`` alone reads 3 and "3" alike, and ignores whatever follows the first value. So the
     line is tagged first: a string or key ``"a"`` becomes ``":a"``, a number ``3`` becomes ``"3:"``,
-    and an ``end`` member goes before the brace that ends the line. Of repeated keys the last counts.
+    and an ``end`` member goes before the final brace. Of repeated keys the last counts.
     """
     tagged = F.regexp_replace(line, _STRING_OR_NUMBER, '"$2:$1"')
     ended = F.regexp_replace(tagged, rf"\}}{_SPACE}\z", ',"end":true}')

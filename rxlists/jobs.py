@@ -76,6 +76,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         archive.stray_rows,
         archive.near_miss_headers,
         archive.header_row_detection,
+        archive.recovered_editions,
         archive.header_drift,
         archive.column_role_prediction,
         archive.edition_size_check,
@@ -101,6 +102,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         products.product_identity_groups,
         products.near_duplicate_editions,
         products.price_changes,
+        products.price_outliers,
         products.prescription_status_changes,
     ],
     "Market": [

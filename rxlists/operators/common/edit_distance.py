@@ -68,7 +68,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     text that is this form itself, or else to the lowest of those that lost the same position. The
     alphabet and the length bound the size of such a meeting, and it gives one link per member.
     """
-    gaps = texts.select("id", "text", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("gap"))
+    gaps = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text"))))
     is_whole = F.col("gap") == 0
     form = F.when(is_whole, F.col("text")).otherwise(F.overlay("text", F.lit(""), "gap", 1))
     forms = gaps.select("id", "gap", F.unhex(F.sha2(form, 256)).alias("form"))

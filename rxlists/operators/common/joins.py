@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rxlists.sources.scratch import materialize
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -43,7 +44,7 @@ def salted_join(
         .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
-        .selectExpr("_key", f"ceil(count / {rows_per_salt}) AS _salts")
+        .selectExpr("_key", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS _salts")
     )
     is_hot = key_hash == F.col("_key")
     n_salts = F.expr("coalesce(_salts, 1)")

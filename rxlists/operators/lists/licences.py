@@ -76,13 +76,12 @@ def find_conflicts(licence_rows: DataFrame) -> DataFrame:
         value = F.coalesce(name, F.lit(""))
         return F.min(value) != F.max(value)
 
-    conflicts = variants.groupBy(*barcode).agg(
+    return variants.groupBy(*barcode).agg(
         F.sum("n_rows").alias("n_rows"),
         F.min("row_idx").alias("first_row_idx"),
         F.count("*").alias("n_variants"),
         _details_where(varies).alias("differing"),
     )
-    return conflicts.where("n_rows > 1")
 
 
 def product_changes(licence_rows: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def product_changes(licence_rows: DataFrame) -> DataFrame:
 
 
 def diff_editions(licence_rows: DataFrame) -> DataFrame:
-    """The products that each edition ``added``, ``removed`` or ``changed``, and in which columns."""
+    """The products that each edition ``added``, ``removed`` or ``changed``, and where."""
     old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     differing = _details_where(lambda name: ~old[name].eqNullSafe(new[name]))
@@ -112,9 +111,11 @@ def state_intervals(licence_rows: DataFrame) -> DataFrame:
     A state lasts from one change to the next, be that an edit or a removal, so only the changes
     need to be put in order.
     """
-    changes = product_changes(licence_rows).selectExpr(*PRODUCT, "published_at AS valid_from", "new")
     spans = scan_in_order(
-        changes, PRODUCT, ["valid_from"], following={"valid_to": F.col("valid_from")}
+        product_changes(licence_rows).selectExpr(*PRODUCT, "published_at AS valid_from", "new"),
+        keys=PRODUCT,
+        order=["valid_from"],
+        following={"valid_to": F.col("valid_from")},
     )
     return spans.where("new IS NOT NULL").select(*PRODUCT, "valid_from", "valid_to", "new.*")
 

@@ -77,7 +77,9 @@ def build_catalog(
     Only the site's latest edition of each other list by that time is used; older ones don't fill
     gaps. Prescriptions match by barcode, active rows first. Prices match by folded name.
     """
-    in_force = editions_in_force(licence_rows, prescribed_at=prescription_rows, priced_at=price_rows)
+    in_force = editions_in_force(
+        licence_rows, prescribed_at=prescription_rows, priced_at=price_rows
+    )
     dated = salted_join(licence_rows, in_force, EDITION, spread_by=["row_idx"])
     listed = products(dated, "urun_adi", "prescribed_at", "priced_at")
     listed = materialize(listed.withColumn("name", folded_or_null("urun_adi")))

@@ -18,7 +18,7 @@ QUANTILE_SKETCH_SIZE = 8192
 
 
 def parse_prices(price_rows: DataFrame) -> DataFrame:
-    """Each distinct row's ``price``, and whether its text was ``ok``, ``missing`` or ``invalid``."""
+    """Each distinct row's ``price``, and whether it is ``ok``, ``missing`` or ``invalid``."""
     text = "gercek_kaynak_fiyat"
     status = (
         F.when(F.col("price").isNotNull(), "ok")
@@ -65,6 +65,29 @@ def find_changes(price_rows: DataFrame) -> DataFrame:
     )
 
 
+def find_outliers(price_rows: DataFrame, min_factor: int = 5) -> DataFrame:
+    """Prices at least ``min_factor`` times those of the drug's neighbouring priced editions.
+
+    The usual cause is a lost decimal mark. So ``suggested_price`` moves the mark back by as many
+    places as bring the price nearest to ``usual_price``, the higher of its one or two neighbours.
+    """
+    price, usual = F.col("price"), F.col("usual_price")
+    series = scan_in_order(
+        price_series(price_rows),
+        keys=DRUG,
+        order=["published_at"],
+        previous={"before": price},
+        following={"after": price},
+    )
+    shift = F.pow(10, F.round(F.log10(price / usual))).cast("decimal(20,0)")
+    return (
+        series.withColumn("usual_price", F.greatest("before", "after"))
+        .where(price >= usual * min_factor)
+        .select(*DRUG, "published_at", "row_idx", price, usual)
+        .withColumn("suggested_price", (price / shift).cast(PRICE_TYPE))
+    )
+
+
 def latest_prices(priced: DataFrame) -> DataFrame:
     """Of ``priced_rows``, each drug's topmost row in the latest edition that prices it."""
     return last_rows(priced, DRUG, ["published_at", -F.col("row_idx")])

@@ -62,11 +62,11 @@ class Cleaner:
         That is ``column_type``, ``is_mixed``, ``n_values`` and ``n_nulls``. Absent rows up to the
         sheet's last one count as nulls.
         """
-        findings = F.expr("struct(bit_or(evidence) AS evidence, sum(bit_count(valued)) AS n_values)")
+        found = F.expr("struct(bit_or(evidence) AS evidence, sum(bit_count(valued)) AS n_values)")
         by_position = (
             self._stripes()
             .groupBy(*self.key, "col_idx")
-            .agg(findings.alias("found"))
+            .agg(found.alias("found"))
             .groupBy(*self.key)
             .agg(F.map_from_entries(F.collect_list(F.struct("col_idx", "found"))).alias("found"))
         )

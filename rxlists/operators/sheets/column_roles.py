@@ -108,6 +108,8 @@ def _describe_columns(cleaner: Cleaner, column: list[str]) -> DataFrame:
         for trait, (n_classes, _) in TRAITS.items()
         for number in range(n_classes)
     )
-    totals = cells.groupBy(*column).agg(F.expr(f"array({counts}) AS counts"), F.expr("count(*) AS n"))
+    totals = cells.groupBy(*column).agg(
+        F.expr(f"array({counts})").alias("counts"), F.count("*").alias("n")
+    )
     shares = F.transform("counts", lambda count: F.rint(count * CELLS_PER_COLUMN / F.col("n")))
     return totals.select(*column, once(array_to_vector(shares)).alias("features"))

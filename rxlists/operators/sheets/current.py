@@ -19,7 +19,7 @@ _FILES_PER_SALT = 1000
 def find_inputs(
     catalog: DataFrame, snapshots: DataFrame, workbooks: DataFrame, specs: Sequence[DatasetSpec]
 ) -> DataFrame:
-    """Each source with each of its specs, its snapshot's ``file_id``, and whether that is stored."""
+    """Each source with each of its specs, its current ``file_id``, and whether that is stored."""
     stored = workbooks.select("file_id", F.lit(True).alias("has_file"))
     files = salted_join(snapshots, stored, ["file_id"], spread_by=["source_id"], how="left")
     return (
@@ -40,7 +40,7 @@ def input_grid(inputs: DataFrame, workbooks: DataFrame, specs: Sequence[DatasetS
 
 @dataclass(frozen=True)
 class Cleaned:
-    """A cleaned grid, materialized: the JSON ``lines`` of its rows and its editions' ``outcomes``."""
+    """A cleaned grid: the JSON ``lines`` of its rows and its editions' ``outcomes``."""
 
     grid: Grid
     lines: DataFrame

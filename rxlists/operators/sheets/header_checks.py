@@ -1,14 +1,18 @@
 """Help for repairing specs when a publisher changes the layout of a list."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text
 from rxlists.functions.text import fold, folded_or_null, normalize_header
+from rxlists.operators.common.joins import salted_join
 from rxlists.operators.common.ordered import first_rows, scan_in_order
 from rxlists.operators.sheets.grid import Grid
 from rxlists.operators.sheets.layouts import ACCEPTED, header_cells, read_layouts
+from rxlists.sources.scratch import materialize
 
 
 def suggest_headers(grid: Grid, max_distance: int = 2) -> DataFrame:
@@ -72,6 +76,29 @@ def detect_header_rows(grid: Grid) -> DataFrame:
     )
 
 
+def realign_rejected(grid: Grid, min_score: int = 2) -> Grid:
+    """A grid in which the rejected editions can be cleaned from where their header really is.
+
+    Each sheet that ``detect_header_rows`` points to is named after its dataset and shifted so that
+    the header is row 0, and the specs are changed to match. One matching cell may be chance, so a
+    header row must hold ``min_score`` mapped headers.
+    """
+    key = grid.edition_key
+    rejected = read_layouts(grid).where(f"NOT {ACCEPTED}")
+    found = detect_header_rows(grid).where(F.col("score") >= min_score)
+    moves = materialize(found.join(rejected, grid.key, "left_semi"))
+    sheets = moves.withColumnRenamed("found_sheet", "sheet")
+    rows = salted_join(grid.rows, sheets, [*key, "sheet"], spread_by=["row_idx"]).selectExpr(
+        *key, "dataset AS sheet", "row_idx - found_row AS row_idx", "cells"
+    )
+    return replace(
+        grid,
+        editions=moves.selectExpr(*key, "dataset AS raw_name", "string(null) AS error"),
+        rows=materialize(rows),
+        specs=[replace(s, raw_name=s.dataset, sheet=s.dataset, header_row=0) for s in grid.specs],
+    )
+
+
 def find_header_drift(grid: Grid) -> DataFrame:
     """Headers ``added``, ``removed`` or ``moved`` since the source's previous accepted edition."""
     editions = scan_in_order(

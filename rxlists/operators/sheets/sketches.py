@@ -1,12 +1,11 @@
 """Estimates over all archived cells. Only sketches of bounded size are shuffled, never values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text
 from rxlists.functions.text import strip
-from rxlists.operators.common.joins import salted_join
 
 # 2^13 HyperLogLog buckets have a standard error of about 1.2%.
 HLL_SIZE_LOG2 = 13
@@ -15,25 +14,20 @@ HLL_SIZE_LOG2 = 13
 FREQUENT_SHARE = 1000
 TRACKED_ITEMS = 16 * FREQUENT_SHARE
 
-# There are few kinds of list, so their sketches are merged in this many lanes first.
+# Sketches are merged in this many lanes first, so that no task merges all those of one group.
 MERGE_LANES = 256
 
 
 def estimate_distinct_values(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The number of different stripped cell texts per source, per kind of list and in all."""
     cells = sheet_rows.select("source_id", F.explode("cells").alias("cell"))
-    per_source = (
-        cells.select("source_id", once(strip(filled_text(F.col("cell")))).alias("value"))
-        .where("value != ''")
-        .groupBy("source_id")
-        .agg(F.hll_sketch_agg("value", HLL_SIZE_LOG2).alias("sketch"))
-    )
+    values = cells.withColumn("value", once(strip(filled_text(F.col("cell"))))).where("value != ''")
+    per_source = _in_lanes(values).agg(F.hll_sketch_agg("value", HLL_SIZE_LOG2).alias("sketch"))
     groups = "stack(3, 'source', string(source_id), 'list', raw_name, 'all', '')"
-    lane = F.pmod(F.col("source_id"), F.lit(MERGE_LANES))
     return (
         per_source.join(catalog, "source_id")
-        .selectExpr("source_id", "sketch", f"{groups} AS (scope, group_name)")
-        .groupBy("scope", "group_name", lane)
+        .selectExpr("lane", "sketch", f"{groups} AS (scope, group_name)")
+        .groupBy("scope", "group_name", "lane")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .groupBy("scope", "group_name")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))
@@ -45,28 +39,29 @@ def find_frequent_values(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame
 
     None of them is missed, since the sketch's estimate is an upper bound. ``n_cells`` is exact.
     """
-    lists = catalog.select("source_id", "raw_name")
-    rows = salted_join(sheet_rows, lists, ["source_id"], spread_by=["fetched_at", "row_idx"])
     values = (
-        rows.select("raw_name", F.inline("cells"))
+        sheet_rows.select("source_id", F.inline("cells"))
         .where("kind = 'text'")
-        .select("raw_name", once(strip("text")).alias("value"))
+        .select("source_id", once(strip("text")).alias("value"))
         .where("value != ''")
-        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
     )
-    sketches = (
-        values.groupBy("raw_name", "lane")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(value, {TRACKED_ITEMS})").alias("sketch"),
-            F.count("*").alias("n_cells"),
-        )
-        .groupBy("raw_name")
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"),
-            F.sum("n_cells").alias("n_cells"),
-        )
+    per_source = _in_lanes(values).agg(
+        F.expr(f"approx_top_k_accumulate(value, {TRACKED_ITEMS}) AS sketch"),
+        F.count("*").alias("n_cells"),
     )
+    merged = [
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"),
+        F.sum("n_cells").alias("n_cells"),
+    ]
+    lanes = per_source.join(catalog, "source_id").groupBy("raw_name", "lane").agg(*merged)
+    sketches = lanes.groupBy("raw_name").agg(*merged)
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * FREQUENT_SHARE})"))
     return sketches.select("raw_name", top.alias("value", "approx_count"), "n_cells").where(
         F.col("approx_count") * FREQUENT_SHARE >= F.col("n_cells")
     )
+
+
+def _in_lanes(values: DataFrame) -> GroupedData:
+    """Group by source, so that the catalog is joined to sketches rather than to cells."""
+    lane = F.spark_partition_id() % MERGE_LANES
+    return values.withColumn("lane", lane).groupBy("source_id", "lane")

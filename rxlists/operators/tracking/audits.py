@@ -102,5 +102,5 @@ def _with_poll_and_file(
     downloads: DataFrame, polls: DataFrame, files: DataFrame, how: str
 ) -> DataFrame:
     """Any number of downloads may share one file or one capture, or have no capture."""
-    stored = materialize(salted_join(downloads.distinct(), files, ["file_id"], ["download_id"], how))
-    return salted_join(stored, polls, ["capture_id"], ["download_id"], how)
+    stored = salted_join(downloads.distinct(), files, ["file_id"], ["download_id"], how)
+    return salted_join(materialize(stored), polls, ["capture_id"], ["download_id"], how)

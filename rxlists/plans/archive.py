@@ -55,8 +55,8 @@ def jsonl_sink(
 ) -> DataFrame:
     """Write the cleaned archive as JSON Lines, and return the lines as read back.
 
-    Replaces the folder ``<out_dir>/<output_name>`` of every dataset, also with zero rows. With
-    ``single_file`` each folder holds one file, in edition and sheet order.
+    Replaces the folder ``<out_dir>/archive/<output_name>`` of every dataset, also with zero rows.
+    With ``single_file`` each folder holds one file, in edition and sheet order.
     """
     out_dir = out_dir or scratch_folder(spark)
     cleaner = Cleaner(read_archive(spark, data_dir), keep_mixed)
@@ -65,7 +65,7 @@ def jsonl_sink(
     lines = stage(cleaner.records().select("dataset", *order, json_line()), "dataset")
     outputs = []
     for spec in cleaner.grid.specs:
-        path = f"{out_dir}/{spec.output_name}"
+        path = f"{out_dir}/archive/{spec.output_name}"
         n_rows = write_jsonl(lines.where(F.col("dataset") == spec.dataset), path, order)
         log.info("%s: %d rows written", spec.output_name, n_rows)
         outputs.append(read_jsonl(spark, path).select(F.lit(spec.dataset).alias("dataset"), "line"))
@@ -149,6 +149,13 @@ def header_row_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_checks.detect_header_rows(read_archive(spark, data_dir))
 
 
+def recovered_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the editions that were rejected only for a renamed sheet or a shifted header."""
+    cleaner = Cleaner(header_checks.realign_rejected(read_archive(spark, data_dir)))
+    position = F.col("row_idx").alias("rows_below_header")
+    return cleaner.cells().select(*cleaner.key, position, "column_name", "value")
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns that appear, vanish or move from one edition of a list to the next."""
     return header_checks.find_header_drift(read_archive(spark, data_dir))

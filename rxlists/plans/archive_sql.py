@@ -62,7 +62,8 @@ _CLEANED = rf"""{_GATE}, non_null AS (
     FROM body SEMI JOIN matches USING ({_UNIT}, col_idx) WHERE kind <> 'error' AND NOT is_token
 ), typed AS (
     SELECT {_UNIT}, col_idx, column_name, slot, header, count(kind) AS n_values,
-           span - count(kind) AS n_nulls, min(row_idx) FILTER (kind = 'text') AS first_text_row, CASE
+           span - count(kind) AS n_nulls,
+           min(row_idx) FILTER (kind = 'text') AS first_text_row, CASE
         WHEN pinned THEN 'pinned'
         WHEN count(kind) = 0 THEN 'empty'
         WHEN bool_and(is_number AND NOT contains(text, '.')) AND count(kind) = span THEN 'long'
@@ -147,6 +148,20 @@ SELECT {_UNIT}, column_name, column_type, n_values, n_nulls FROM typed"""
 
 CLEAN_DATASET = f"{_CLEANED} SELECT {_UNIT}, row_idx, column_name, value FROM cleaned"
 
+RECOVERED_EDITIONS = f"""
+WITH moved_rows AS MATERIALIZED (
+    SELECT source_id, fetched_at, dataset AS sheet, row_idx - found_row AS row_idx, cells
+    FROM ({HEADER_ROW_DETECTION}) JOIN ({SCHEMA_GATE}) USING ({_UNIT})
+    JOIN sheet_rows USING (source_id, fetched_at)
+    WHERE status <> 'accepted' AND score >= 2 AND sheet = found_sheet
+), moved_specs AS MATERIALIZED (
+    SELECT * REPLACE ('' AS raw_name, dataset AS sheet, 0 AS header_row) FROM dataset_specs
+)
+SELECT * RENAME (row_idx AS rows_below_header) FROM (
+    WITH sheet_rows AS (FROM moved_rows), dataset_specs AS (FROM moved_specs),
+         source_catalog AS (SELECT DISTINCT source_id, '' AS raw_name FROM moved_rows)
+    FROM ({CLEAN_DATASET}))"""
+
 PIN_STRING_TYPES = f"""{_CLEANED}
 SELECT dataset, column_name, kind, count(*) AS n_values,
        count(*) FILTER (regexp_matches(value, '^0[0-9]')) AS n_leading_zeros

@@ -12,12 +12,11 @@ from rxlists.operators.sheets.grid import workbook_grid
 from rxlists.plans.refresh import run_refresh
 from rxlists.sources.jsonl import replace_jsonl_files, write_jsonl
 from rxlists.sources.scratch import materialize, scratch_folder
-from rxlists.sources.store import open_store
 from rxlists.sources.tables import read_specs, read_table, read_tables, spread, write_table
 from rxlists.sources.workbooks import read_workbook_folder, scan_cells
 from rxlists.specs import DatasetSpec, find_spec
 from rxlists.standard_lists import STANDARD_SPECS
-from rxlists.state import TrackingState
+from rxlists.state import open_state
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +33,8 @@ def build_dataset(
 ) -> DataFrame:
     """Clean every stored workbook of one spec, each alone, and return the rows.
 
-    Replaces the JSON Lines folder ``<out_dir>/<output_name>``. Each workbook's outcome, with its
-    row count or the reason for its rejection, goes to ``<out_dir>/reports/<dataset>``.
+    Replaces the JSON Lines folder ``<out_dir>/datasets/<output_name>``. Each workbook's outcome,
+    with its row count or the reason for its rejection, goes to ``<out_dir>/reports/<dataset>``.
     """
     out_dir = out_dir or scratch_folder(spark)
     spec = find_spec(read_specs(spark, data_dir), dataset)
@@ -43,7 +42,7 @@ def build_dataset(
     cleaner = Cleaner(workbook_grid(spread(workbooks), [spec]), store_layouts=True)
     row = F.struct(*value_columns(spec)).alias("row")
     records = materialize(cleaner.records().select(*cleaner.key, "row_idx", row, json_line()))
-    n_rows = write_jsonl(records, f"{out_dir}/{spec.output_name}")
+    n_rows = write_jsonl(records, f"{out_dir}/datasets/{spec.output_name}")
     log.info("%s: %d rows written", spec.output_name, n_rows)
     write_table(cleaner.outcomes(records), f"{out_dir}/reports/{dataset}")
     return records.select("file_id", "row_idx", "row.*")
@@ -88,7 +87,7 @@ def optional_source_scan(
 ) -> DataFrame:
     """Find the current workbook of each source and spec, showing which ones cleaning would skip."""
     catalog, workbooks = read_tables(spark, data_dir, "source_catalog", "workbooks")
-    state = TrackingState(open_store(spark, out_dir or scratch_folder(spark)), data_dir)
+    state = open_state(spark, data_dir, out_dir)
     return current.find_inputs(catalog, state.snapshots(), workbooks, read_specs(spark, data_dir))
 
 

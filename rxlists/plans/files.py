@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlists.operators.tracking import audits
 from rxlists.operators.tracking.links import first_links
-from rxlists.sources.scratch import scratch_folder
-from rxlists.sources.store import open_store
 from rxlists.sources.tables import read_table, read_tables, spread
-from rxlists.state import TrackingState
+from rxlists.state import open_state
 
 
 def verify_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +32,5 @@ def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconcile catalog, ledger, snapshots and files, finding lists lost or half committed."""
     catalog, workbooks = read_tables(spark, data_dir, "source_catalog", "workbooks")
-    state = TrackingState(open_store(spark, out_dir or scratch_folder(spark)), data_dir)
+    state = open_state(spark, data_dir, out_dir)
     return audits.audit_snapshots(catalog, state.ledger(), state.snapshots(), workbooks)

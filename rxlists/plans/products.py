@@ -36,7 +36,7 @@ def product_master_upsert(
     The span of publication times is merged in ``n_loads`` equal periods, each committed on its
     own, which bounds the size of a load and what a failure can undo.
     """
-    store = open_store(spark, out_dir or scratch_folder(spark))
+    store = open_store(spark, out_dir or scratch_folder(spark), "products")
     rows = read_table(spark, data_dir, "licence_rows")
     published_at = F.col("published_at")
     first, last = rows.agg(F.min(published_at), F.max(published_at)).first()
@@ -79,6 +79,11 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.find_changes(read_table(spark, data_dir, "price_rows"))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag prices that jump for one edition, as when a decimal mark is lost, and suggest a fix."""
+    return prices.find_outliers(read_table(spark, data_dir, "price_rows"))
+
+
 def prescription_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track products as they move between the active and passive e-prescription lists."""
     return prescriptions.find_status_changes(read_table(spark, data_dir, "prescription_rows"))

@@ -44,7 +44,8 @@ FROM runs GROUP BY site_id, barkod, {DETAILS}, run"""
 
 PRODUCT_IDENTITY_GROUPS = f"""
 WITH RECURSIVE {LICENCES}, numbered AS (
-    SELECT DISTINCT site_id, barkod, ruhsat_no FROM barcoded WHERE regexp_matches(ruhsat_no, '[0-9]')
+    SELECT DISTINCT site_id, barkod, ruhsat_no
+    FROM barcoded WHERE regexp_matches(ruhsat_no, '[0-9]')
 ), links AS (
     SELECT DISTINCT site_id, a.barkod AS reached, b.barkod AS neighbour
     FROM numbered a JOIN numbered b USING (site_id, ruhsat_no)
@@ -56,11 +57,24 @@ WITH RECURSIVE {LICENCES}, numbered AS (
 SELECT site_id, barkod, min(reached) AS group_barkod, count(DISTINCT reached) AS group_size
 FROM reach GROUP BY ALL"""
 
-PRICE_CHANGES = f"""
+_PRICE_SERIES = f"""
 WITH {PRICES}, series AS (
-    SELECT site_id, ilac_adi, published_at, arg_min(price, row_idx) AS price
+    SELECT site_id, ilac_adi, published_at, min(row_idx) AS row_idx,
+           arg_min(price, row_idx) AS price
     FROM prices WHERE ilac_adi IS NOT NULL AND price > 0 GROUP BY ALL
+)"""
+
+PRICE_OUTLIERS = f"""{_PRICE_SERIES}, compared AS (
+    SELECT *, greatest(lag(price) OVER drug, lead(price) OVER drug) AS usual_price,
+           pow(10, round(log10(price / usual_price)))::HUGEINT AS shift
+    FROM series WINDOW drug AS (PARTITION BY site_id, ilac_adi ORDER BY published_at)
 )
+SELECT * EXCLUDE (shift),
+       (((price * 200::HUGEINT)::HUGEINT + shift) // (2 * shift) * 0.01)::DECIMAL(18, 2)
+           AS suggested_price
+FROM compared WHERE price >= usual_price * 5::HUGEINT"""
+
+PRICE_CHANGES = f"""{_PRICE_SERIES}
 SELECT site_id, ilac_adi, published_at, lag(published_at) OVER drug AS previous_at,
        lag(price) OVER drug AS old_price, price AS new_price,
        price::DOUBLE / old_price::DOUBLE AS ratio

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from rxlists.operators.tracking import versions
 from rxlists.sources.scratch import scratch_folder
-from rxlists.sources.store import open_store
 from rxlists.sources.tables import read_table, read_tables, write_table
-from rxlists.state import TrackingState, read_ledger
+from rxlists.state import TrackingState, open_state
 
 log = logging.getLogger(__name__)
 
 
-def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, TrackingState]:
+def run_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str
+) -> tuple[DataFrame, TrackingState]:
     """Poll every source once; return the report and the state after the commit.
 
     The report and the summary go to ``<out_dir>/reports`` before the commit. So if the run stops,
@@ -23,7 +24,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataF
     catalog, captures, downloads = read_tables(
         spark, data_dir, "source_catalog", "page_captures", "downloads"
     )
-    state = TrackingState(open_store(spark, out_dir), data_dir)
+    state = open_state(spark, data_dir, out_dir)
     polls = versions.poll_sources(catalog, captures, state.ledger(), downloads)
     report = write_table(polls, f"{out_dir}/reports/refresh")
     totals = versions.summarize_polls(report, by=[], name_once=True)
@@ -46,7 +47,7 @@ def version_ledger_upsert(
 ) -> DataFrame:
     """Refresh, and show the stored ledger with each row as inserted, replaced or kept."""
     out_dir = out_dir or scratch_folder(spark)
-    before = _current_ledger(spark, data_dir, out_dir).selectExpr("source_id", "true AS existed")
+    before = open_state(spark, data_dir, out_dir).ledger()
     report, state = run_refresh(spark, data_dir, out_dir)
     action = (
         F.when(F.col("existed").isNull(), "inserted")
@@ -55,7 +56,7 @@ def version_ledger_upsert(
     )
     return (
         state.ledger()
-        .join(before, "source_id", "left")
+        .join(before.selectExpr("source_id", "true AS existed"), "source_id", "left")
         .join(report.select("source_id", "updated"), "source_id", "left")
         .select("source_id", "version", action.alias("action"))
     )
@@ -74,7 +75,8 @@ def raw_snapshot_publish(
 def detect_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make the fetch list: the sources whose page shows a file other than the recorded one."""
     catalog, captures = read_tables(spark, data_dir, "source_catalog", "page_captures")
-    return versions.changed_sources(catalog, captures, _current_ledger(spark, data_dir, out_dir))
+    ledger = open_state(spark, data_dir, out_dir).ledger()
+    return versions.changed_sources(catalog, captures, ledger)
 
 
 def run_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +84,7 @@ def run_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     catalog, captures, downloads = read_tables(
         spark, data_dir, "source_catalog", "page_captures", "downloads"
     )
-    ledger = _current_ledger(spark, data_dir, out_dir)
+    ledger = open_state(spark, data_dir, out_dir).ledger()
     polls = versions.poll_sources(catalog, captures, ledger, downloads)
     return versions.summarize_polls(polls, ["site_id"]).withColumnRenamed("n_captures", "n_sources")
 
@@ -92,15 +94,9 @@ def version_ledger_scan(
 ) -> DataFrame:
     """List the version that each tracked source's next poll will be compared with."""
     sources = read_table(spark, data_dir, "source_catalog").select("source_id")
-    return versions.with_last_version(sources, _current_ledger(spark, data_dir, out_dir))
+    return versions.with_last_version(sources, open_state(spark, data_dir, out_dir).ledger())
 
 
 def source_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each source's page address and storage names from the catalog."""
     return versions.locate_sources(read_table(spark, data_dir, "source_catalog"))
-
-
-def _current_ledger(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    if out_dir is None:
-        return read_ledger(spark, data_dir)
-    return TrackingState(open_store(spark, out_dir), data_dir).ledger()

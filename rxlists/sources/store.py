@@ -1,4 +1,4 @@
-"""Parquet tables that jobs update in place of one another, all or nothing.
+"""Parquet tables that jobs update from run to run, all or nothing.
 
 Plain Parquet can't be overwritten safely while it is read, nor two tables at once. So each commit
 writes into a folder of its own, and then adds a small manifest that names the current folder of
@@ -89,6 +89,6 @@ class Store:
         return Location(self.spark, f"{self.root}/manifests/{generation:09d}.json")
 
 
-def open_store(spark: SparkSession, out_dir: str) -> Store:
-    """The store that the jobs writing to ``out_dir`` keep their state in."""
-    return Store(spark, f"{out_dir}/state")
+def open_store(spark: SparkSession, out_dir: str, name: str) -> Store:
+    """One of the stores in an output folder. Jobs with different stores can run side by side."""
+    return Store(spark, f"{out_dir}/state/{name}")

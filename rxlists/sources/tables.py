@@ -91,6 +91,6 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly per row. Large scans are left as they are."""
+    """Give every core a share of a scan that is costly per row. Large scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlists.operators.common.joins import upsert
 from rxlists.operators.tracking.versions import normalize_ledger
-from rxlists.sources.store import Store, StoredTable
+from rxlists.sources.scratch import scratch_folder
+from rxlists.sources.store import Store, StoredTable, open_store
 from rxlists.sources.tables import SCHEMAS, read_table
 
+TRACKING_STORE = "tracking"
 SNAPSHOTS = StoredTable("raw_snapshots", SCHEMAS["raw_snapshots"], "source_id div 1000000")
 LEDGER = StoredTable("version_ledger", SCHEMAS["version_ledger"], "source_id div 1000000")
 
@@ -61,3 +63,9 @@ class TrackingState:
                 **(along_with or {}),
             }
         )
+
+
+def open_state(spark: SparkSession, data_dir: str, out_dir: str | None) -> TrackingState:
+    """The state that earlier runs left in ``out_dir``; without one, the state before any run."""
+    store = open_store(spark, out_dir or scratch_folder(spark), TRACKING_STORE)
+    return TrackingState(store, data_dir)

@@ -36,7 +36,7 @@ _POLL = ["capture_id", "version", "observed_at"]
 def stream_arrival_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """For each poll that found a link, report the first file of that name to land within the wait."""
+    """For each poll that found a link, report the first file of that name to land in time."""
     captures = stream_table(spark, data_dir, "page_captures", pace.files_per_batch)
     downloads = stream_table(spark, data_dir, "downloads", pace.files_per_batch)
     polls = read_first_link(captures).where("link_status = 'found'").select(_POLL)

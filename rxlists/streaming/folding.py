@@ -30,14 +30,14 @@ def fold_stream(
     pace: Pace,
     output_mode: str = "append",
 ) -> Store:
-    """Run ``fold`` on each micro-batch until the stream ends, and return the resulting store.
+    """Run ``fold`` on each micro-batch until the stream ends, and return the store ``name``.
 
     A run with the same ``name`` and ``out_dir`` resumes where the last one stopped. Spark then
     repeats the batch that was under way, so folding a batch twice must equal folding it once.
     """
 
     def fold_batch(batch: DataFrame, _batch_id: int) -> None:
-        fold(batch, open_store(batch.sparkSession, out_dir))
+        fold(batch, open_store(batch.sparkSession, out_dir, name))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -51,4 +51,4 @@ def fold_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    return open_store(stream.sparkSession, out_dir)
+    return open_store(stream.sparkSession, out_dir, name)

@@ -20,7 +20,12 @@ POLL_HEALTH = StoredTable(
 # A stream can't count its keys in advance, so a catalog too large to broadcast is salted evenly.
 CATALOG_SALTS = 16
 
-_COUNTED = {"n_found": "found", "n_no_link": "no_link", "n_hidden": "link_hidden", "n_error": "error"}
+_COUNTED = {
+    "n_found": "found",
+    "n_no_link": "no_link",
+    "n_hidden": "link_hidden",
+    "n_error": "error",
+}
 
 
 def stream_poll_health(
@@ -50,7 +55,7 @@ def count_outcomes(polls: DataFrame, catalog: DataFrame) -> DataFrame:
     named = _with_source_name(polls, catalog).fillna("", "source_name")
     return named.groupBy(day, "source_name").agg(
         F.count("*").alias("n_captures"),
-        *[F.count_if(F.col("link_status") == is_).alias(name) for name, is_ in _COUNTED.items()],
+        *[F.count_if(F.col("link_status") == _COUNTED[name]).alias(name) for name in _COUNTED],
     )
 
 

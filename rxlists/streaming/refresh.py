@@ -11,7 +11,7 @@ from rxlists.operators.tracking.versions import is_update, replay_polls
 from rxlists.sources.scratch import materialize, scratch_folder
 from rxlists.sources.store import Store, StoredTable
 from rxlists.sources.tables import read_table, spread, stream_table
-from rxlists.state import TrackingState
+from rxlists.state import TRACKING_STORE, TrackingState
 from rxlists.streaming.folding import Pace, fold_stream
 
 POLL_OUTCOMES = StoredTable(
@@ -31,7 +31,7 @@ def incremental_refresh(
     """
     captures = stream_table(spark, data_dir, "page_captures", pace.files_per_batch)
     fold = partial(apply_polls, data_dir=data_dir)
-    store = fold_stream("refresh", captures, fold, out_dir or scratch_folder(spark), pace)
+    store = fold_stream(TRACKING_STORE, captures, fold, out_dir or scratch_folder(spark), pace)
     return store.read(POLL_OUTCOMES)
 
 

@@ -43,7 +43,7 @@ def stream_clean_workbooks(
     landed = stream_table(spark, data_dir, "workbooks", pace.files_per_batch)
     landed = landed.where(F.col("raw_name").isin([spec.raw_name for spec in specs]))
     fold = partial(clean_landed, specs=specs, outputs=f"{out_dir}/sources")
-    store = fold_stream("clean_workbooks", landed, fold, out_dir, pace)
+    store = fold_stream("workbooks", landed, fold, out_dir, pace)
 
     current = store.read(CURRENT_WORKBOOKS).selectExpr("file_id", "dataset", "true AS is_current")
     outcomes = store.read(WORKBOOK_OUTCOMES).drop("reason")

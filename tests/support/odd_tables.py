@@ -76,20 +76,21 @@ COMPANIES = [
     *["ŞİFA İLAÇ A.Ş.", "Sifa Ilac AS", "SİFAR İLAÇ A.Ş.", "SİFAR İLAÇ A.T.", "SFİA İLAÇ A.Ş."],
     *["ABCDEFG", "ABCDEFX", "ABCDEFGH", "ABCDEFGHH", "&"],
 ]
-SUBSTANCES = ["kafein", "KAFEİN + parasetamol", "kafein/Kafein,,", "çinko sülfat, x", "+", "imatinib"]
+SUBSTANCES = ["kafein", "KAFEİN + parasetamol", "kafein/Kafein,,", "çinko sülfat, imatinib", "+"]
 ODD_LINES = [
     *["", " \xa0", "null", "[]", '[{"etkin_madde":"x"}]', '"x"', "3", "{}", " {} \r\n", "{},{}"],
     *['{"etkin_madde":"x"', '{"etkin_madde":"x"} y', "{}}", "{}]", "{}{}", "{'etkin_madde':'x'}"],
-    *['{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}', '{"a":{"b":[{}]}}', "\xa0{}"],
+    *['{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}', '{"a":{"b":[{}]}}'],
+    "\xa0{}",
     '{"etkin_madde":"x","etkin_madde_adi":"x","etkin_madde":"y","etkin_madde_adi":null}',
     '{"ETKIN_MADDE":"x","hastalik_tani":":1:","kisitlama":"a\\/b } \\u00fc\\ud83d\\ude00"}',
     '{"kisitlama":{"a":1,"a":2},"hastalik_tani":"x","end":null,"malformed":"x"}',
     *["{1:2}", '{"a":"\\1}', '{"a":1.}', '{"a":-}', '{"end":true}{"a":1}', '{"a":{"b":1}', "{,}"],
 ]
 FILE_COUNTS = [
-    *["3", "3.0", "3.5", "-2", "1e3", "1.5E1", "1e-2", "1e30", "9223372036854775807", "true", "[3]"],
+    *["3", "3.0", "3.5", "-2", "1e3", "1.5E1", "1e-2", "1e30", "9223372036854775807", "true"],
     *["9223372036854775808", "9007199254740993.0", '" 007 "', '"3.0"', '"-3"', '""', "null"],
-    *['"99999999999999999999"', "-0.0", "1e-30", '"3:"'],
+    *['"99999999999999999999"', "-0.0", "1e-30", "[3]", '"3:"'],
 ]
 
 
@@ -254,7 +255,8 @@ def _exports(random: Random) -> dict[str, list[tuple]]:
         ]
 
     def line() -> str:
-        texts = [*SUBSTANCES[:2], "caffeine", " Çinko Sülfat\xa0", "imatinib", "-", " ", None, 3, {}]
+        texts = [*SUBSTANCES[:2], "caffeine", " Çinko Sülfat\xa0", "imatinib", "-", " "]
+        texts += [None, 3, {}]
         keys = ["etkin_madde", "etkin_madde_adi", "hastalik_tani", "kisitlama", "farmasotik_form"]
         record = json.dumps({key: random.choice(texts) for key in random.sample(keys, 4)})
         return f'{record[:-1]}, "basvuru_dosyasi_sayisi": {random.choice(FILE_COUNTS)}}}'

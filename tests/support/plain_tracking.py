@@ -103,8 +103,8 @@ class PlainTracking:
         timelines = self._by_source("observed_at")
         never = [SimpleNamespace(link="error", version=None)]
         return {
-            source_id: self._poll((timelines[source_id] or never)[-1], self.ledger.get(source_id, ""))
-            for source_id in self.catalog
+            source: self._poll((timelines[source] or never)[-1], self.ledger.get(source, ""))
+            for source in self.catalog
         }
 
     def _summarize(self, polls: list[tuple[int, str]]) -> tuple:

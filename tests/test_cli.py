@@ -39,7 +39,8 @@ def test_days_in_the_life_of_one_list(run, tmp_path, caplog):
     data, output = tmp_path / "data", tmp_path / "out/sources/1/ilac_fiyatlari.jsonl"
     raw_name = "ilac_fiyat_listesi.xlsx"
     add_rows(data, "dataset_specs", spec_rows(STANDARD_SPECS))
-    add_rows(data, "source_catalog", [(1, 1, "Fiyat_Listesi", 0, "https://a.example", "/", raw_name)])
+    source = (1, 1, "Fiyat_Listesi", 0, "https://a.example", "/", raw_name)
+    add_rows(data, "source_catalog", [source])
 
     def poll(day: int, version: str, content: bytes | None) -> int:
         at = datetime(2024, 1, day)

@@ -85,7 +85,8 @@ def test_frequent_values(spark, data_dir):
 
 def test_price_quantiles(spark, data_dir):
     months = defaultdict(list)
-    for row in run_sql(data_dir, f"FROM ({PRICE_PARSE}) WHERE price > 0 ORDER BY price").to_pylist():
+    prices = run_sql(data_dir, f"FROM ({PRICE_PARSE}) WHERE price > 0 ORDER BY price")
+    for row in prices.to_pylist():
         months[row["published_at"].date().replace(day=1)].append(row["price"])
 
     rows = approx_price_quantiles(spark, data_dir).collect()

@@ -1,6 +1,6 @@
 """What the archive and validation jobs leave in their output folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from rxlists.plans import archive_sql, exports_sql
 from rxlists.plans.archive import clean_dataset, jsonl_sink, stray_rows
@@ -35,13 +35,13 @@ def small_archive(odd_dir: str, folder: str) -> str:
 
 
 def test_jsonl_outputs_are_replaced_wholly_and_can_be_one_ordered_file(spark, odd_dir, tmp_path):
-    out = tmp_path / "out"
+    out = tmp_path / "out" / "archive"
     for name in ("etkin_maddeler.jsonl", "ilac_fiyatlari.jsonl"):
         (out / name).mkdir(parents=True)
         (out / name / "part-earlier.txt").write_text("{}\n")
     data = small_archive(odd_dir, str(tmp_path / "data"))
 
-    lines = jsonl_sink(spark, data, str(out), single_file=True)
+    lines = jsonl_sink(spark, data, str(out.parent), single_file=True)
 
     (file,) = (out / "etkin_maddeler.jsonl").glob("part-*")
     assert file.read_text(encoding="utf-8") == (
@@ -89,7 +89,7 @@ def test_licences_are_typed_or_quarantined_raw(spark, tmp_path):
     assert_rows(result, sql_rows(str(tmp_path), exports_sql.LICENCE_VALIDATION))
     assert_rows(
         spark.read.parquet(f"{tmp_path}/out/licences"),
-        [(1, day, 0, "8690000000012", "X", None, "N02BE01", None, None, datetime(2020, 1, 2).date())],
+        [(1, day, 0, "8690000000012", "X", None, "N02BE01", None, None, date(2020, 1, 2))],
     )
     (quarantined,) = spark.read.parquet(f"{tmp_path}/out/quarantine/licence_rows").collect()
     assert tuple(quarantined) == (*bad, ["barcode", "atc_code", "licence_date"])

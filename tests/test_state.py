@@ -8,6 +8,7 @@ from rxlists.plans.products_sql import PRODUCT_MASTER_UPSERT
 from rxlists.plans.refresh import run_refresh
 from rxlists.sources.store import Store, StoredTable, open_store
 from rxlists.sources.tables import read_table
+from rxlists.state import TRACKING_STORE
 from tests.support.plain_tracking import PlainTracking
 from tests.support.tables import assert_rows, run_sql
 
@@ -45,14 +46,14 @@ def test_refresh_after_a_stop_and_after_a_finished_run(spark, odd_dir, tmp_path,
     out, plain = str(tmp_path), PlainTracking(odd_dir)
     with failing_commit():
         run_refresh(spark, odd_dir, out)
-    assert open_store(spark, out).generation == 0
+    assert open_store(spark, out, TRACKING_STORE).generation == 0
 
     report, _ = run_refresh(spark, odd_dir, out)
     assert_rows(report.select("source_id", "status"), [row[:2] for row in plain.refresh_sources()])
 
     report, state = run_refresh(spark, odd_dir, out)
     assert report.where("updated").isEmpty()
-    assert open_store(spark, out).generation == 1
+    assert open_store(spark, out, TRACKING_STORE).generation == 1
     assert_rows(state.ledger(), [row[:2] for row in plain.version_ledger_upsert()])
     assert_rows(state.snapshots(), [(row[0], *row[2:4]) for row in plain.raw_snapshot_publish()])
 
@@ -63,15 +64,15 @@ def test_product_master_with_late_split_repeated_and_stopped_loads(
     rows = read_table(spark, odd_dir, "licence_rows")
     is_recent = F.expr("published_at > '2024-06-01' AND row_idx > 3")
 
-    def load(part) -> list:
-        store = open_store(spark, str(tmp_path))
+    def load(part):
+        store = Store(spark, str(tmp_path))
         load_licence_rows(store, part)
         return store.read(PRODUCT_MASTER)
 
     earlier = load(rows.where(is_recent)).collect()
     with failing_commit():
         load(rows.where(~is_recent))
-    assert_rows(open_store(spark, str(tmp_path)).read(PRODUCT_MASTER), earlier)
+    assert_rows(Store(spark, str(tmp_path)).read(PRODUCT_MASTER), earlier)
     load(rows.where(~is_recent))
     master = load(rows.where("site_id = 1 AND published_at < '2024-05-01'"))
 

@@ -4,8 +4,7 @@ from operator import attrgetter
 
 import pytest
 
-from rxlists.sources.store import open_store
-from rxlists.state import TrackingState
+from rxlists.state import open_state
 from rxlists.streaming.arrivals import stream_arrival_match
 from rxlists.streaming.folding import Pace
 from rxlists.streaming.poll_health import stream_poll_health
@@ -53,8 +52,8 @@ def test_incremental_refresh(spark, odd_dir, tmp_path, run_interrupted):
     updates = {poll.source_id: poll for poll in plain.replay() if poll.status == "updated"}
     ledger = plain.ledger | {source: poll.version for source, poll in updates.items()}
     snapshots = {source: (row.version, row.file_id) for source, row in plain.snapshots.items()}
-    snapshots |= {source: (poll.version, poll.landed[-1].file_id) for source, poll in updates.items()}
-    state = TrackingState(open_store(spark, str(tmp_path / "out")), odd_dir)
+    snapshots |= {source: (p.version, p.landed[-1].file_id) for source, p in updates.items()}
+    state = open_state(spark, odd_dir, str(tmp_path / "out"))
     assert_rows(state.ledger(), ledger.items())
     assert_rows(state.snapshots(), [(source, *row) for source, row in snapshots.items()])
 

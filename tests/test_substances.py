@@ -57,7 +57,7 @@ def test_lines_are_loaded_or_quarantined(spark, data_dir, tmp_path):
 
 def test_coverage_of_foreign_substances(spark, data_dir):
     def latest(rows: list) -> list:
-        newest = {row.site_id: row.published_at for row in sorted(rows, key=lambda r: r.published_at)}
+        newest = dict(sorted((row.site_id, row.published_at) for row in rows))
         return [row for row in rows if row.published_at == newest[row.site_id]]
 
     def listed(dataset: str) -> set:
@@ -89,9 +89,9 @@ def test_alignment_across_languages_and_salts(spark, tmp_path):
         "potassium chloride": (None, "unmatched"),
         "codeine": (None, "unmatched"),
     }
-    local = ["parasetamol", "SEFTRİAKSON SODYUM", "seftriakson", "prednizolon", "sodyum klorür", "-"]
+    local = ["parasetamol", "SEFTRİAKSON SODYUM", "seftriakson", "prednizolon", "sodyum klorür"]
     lines = [("foreign_substances", {"etkin_madde": name}) for name in [*expected, "-", None]]
-    lines += [("active_substances", {"etkin_madde_adi": name}) for name in local]
+    lines += [("active_substances", {"etkin_madde_adi": name}) for name in [*local, "-"]]
     rows = [(1, DAY, dataset, n, json.dumps(record)) for n, (dataset, record) in enumerate(lines)]
     add_rows(tmp_path, "substance_lines", rows * 2)
     licences = [(1, "imatinib mesilat + kafein"), (1, None), (2, "kodein")]

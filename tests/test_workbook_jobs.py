@@ -53,12 +53,13 @@ def test_dataset_rows_output_and_report(spark, data_dir, tmp_path, spec):
     assert records
     assert rows.columns == ["file_id", "row_idx", *spec.names]
     assert_rows(rows, [(*place, *map(record.get, spec.names)) for *place, record in records])
-    written = [r for part in (tmp_path / spec.output_name).glob("part-*") for r in read_records(part)]
+    parts = (tmp_path / "datasets" / spec.output_name).glob("part-*")
+    written = [record for part in parts for record in read_records(part)]
     assert Counter(map(str, written)) == Counter(str(record) for *_, record in records)
     report = spark.read.parquet(str(tmp_path / "reports" / spec.dataset))
     assert_rows(
         report.selectExpr("file_id", "status", "n_rows", "reason IS NULL"),
-        [(f.file_id, status, count(by_row), status == "written") for f, _, status, by_row in cleaned],
+        [(f.file_id, status, count(kept), status == "written") for f, _, status, kept in cleaned],
     )
 
 

@@ -1,4 +1,4 @@
-"""Decoding workbooks. The XML is written by hand, and the broken files are made up for the tests."""
+"""Decoding workbooks. The XML is hand-written, and the broken files are made up for the tests."""
 
 from datetime import datetime, time
 
@@ -13,7 +13,9 @@ from rxlists.sources.xlsx import Workbook
 from tests.support.tables import add_rows, assert_rows
 from tests.support.workbooks import MAIN, cells, grid_xml, package, sheet_xml, workbook
 
-RICH_TEXT = '<r><rPr><b/></rPr><t>ki</t></r><r><t xml:space="preserve">mya </t></r><rPh><t>x</t></rPh>'
+RICH_TEXT = (
+    '<r><rPr><b/></rPr><t>ki</t></r><r><t xml:space="preserve">mya </t></r><rPh><t>x</t></rPh>'
+)
 UNREADABLE = ("", -1, -1, "unreadable", None)
 
 
@@ -103,12 +105,16 @@ def test_namespace_prefixes(either_way):
     assert dict(Workbook(package({"S": xml})).rows("S")) == {0: cells(1)}
 
 
+def whole_seconds(moment: datetime | time) -> datetime | time:
+    return moment.replace(microsecond=0)
+
+
 VALUES = st.one_of(
     st.text(st.characters(exclude_categories=["Cc", "Cs", "Cn"]), min_size=1),
     st.integers(),
     st.booleans(),
-    st.datetimes(datetime(1900, 3, 1), datetime(9999, 1, 1)).map(lambda d: d.replace(microsecond=0)),
-    st.times().map(lambda t: t.replace(microsecond=0)),
+    st.datetimes(datetime(1900, 3, 1), datetime(9999, 1, 1)).map(whole_seconds),
+    st.times().map(whole_seconds),
 )
 
 
