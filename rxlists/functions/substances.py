@@ -35,12 +35,12 @@ SALT_WORDS = """
 """
 _SALTS = [line.split() for line in SALT_WORDS.strip().splitlines()]
 
-# Spellings that Turkish and the Latin-based drug names give to the same sound. A foreign C becomes
-# K or S in Turkish, so the three fall together.
+# Spellings that Turkish and the Latin-based drug names give to the same sound.
 _SOUND_RULES = (
     ("PH", "F"),
     ("(?<=[CKRST])H", ""),
-    ("QU|[CKQX]", "S"),
+    ("X", "KS"),
+    ("QU|[CQ]", "K"),
     ("W", "V"),
     ("Y", "I"),
     (r"([A-Z])\1+", "$1"),
@@ -73,11 +73,22 @@ def salt_form(name_words: Column) -> Column:
 
 
 def sound_key(folded: Column) -> Column:
-    """A key that the Turkish and the international spelling of a name share."""
+    """How a folded name sounds, whatever its spelling system."""
     for pattern, replacement in _SOUND_RULES:
         folded = F.regexp_replace(folded, pattern, replacement)
     return folded
 
 
+def readings(folded: Column) -> Column:
+    """The sound keys that a foreign name may have in Turkish.
+
+    Turkish may or may not soften a C (cefazolin, sefazolin) and voice an S between vowels
+    (prednisolone, prednizolon), so there are up to three.
+    """
+    voiced = F.regexp_replace(folded, "(?<=[AEIOU])S(?=[AEIOU])", "Z")
+    softened = [F.regexp_replace(name, "C(?=[EIY])", "S") for name in (folded, voiced)]
+    return F.array_distinct(F.transform(F.array(folded, *softened), sound_key))
+
+
 def _salt_names() -> Column:
     return F.split(F.lit(" ".join(salt[0] for salt in _SALTS)), " ")

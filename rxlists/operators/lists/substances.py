@@ -1,24 +1,12 @@
 """The two substance lists: loading their JSON Lines, and comparing them with the local market."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlists.functions.json_text import is_one_object, parse_object, string_at, whole_number_at
-from rxlists.functions.substances import (
-    base_name,
-    salt_form,
-    sound_key,
-    split_substances,
-    substance_words,
-)
+from rxlists.functions.substances import split_substances
 from rxlists.functions.text import fold, strip, tidy
-from rxlists.operators.common.edit_distance import close_pairs
-from rxlists.operators.common.joins import salted_join
-from rxlists.operators.common.ordered import first_rows
 from rxlists.operators.lists.editions import barcoded_rows, latest_edition
-from rxlists.sources.scratch import materialize
 
 ACTIVE = "dataset = 'active_substances'"
 FOREIGN = "dataset = 'foreign_substances'"
@@ -26,9 +14,6 @@ FOREIGN = "dataset = 'foreign_substances'"
 _TEXT_KEYS = ["hastalik_tani", "kisitlama", "farmasotik_form"]
 _KEYS = ["etkin_madde_adi", "etkin_madde", "basvuru_dosyasi_sayisi", *_TEXT_KEYS]
 
-# In a shorter name, one different sound is more likely another substance than another spelling.
-MIN_SIMILAR_LENGTH = 8
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` (``ok``, ``blank`` or ``corrupt``) and the values of an ok line.
@@ -63,7 +48,7 @@ def measure_coverage(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
     """For each substance that a site supplies from abroad: is it licensed or listed there?
 
     Latest editions only. Names are compared folded, so other spellings don't match; for those
-    there is ``align_names``.
+    there is ``alignment``.
     """
     latest = parse_lines(latest_edition(lines, ["site_id", "dataset"], position="line_no"))
     listed = latest.groupBy("site_id", fold("substance").alias("substance")).agg(
@@ -78,76 +63,3 @@ def measure_coverage(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
     )
     covered = listed.where("is_foreign").join(licensed, ["site_id", "substance"], "left")
     return covered.fillna(0).select("site_id", "substance", "n_licensed", "in_substance_list")
-
-
-def align_names(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
-    """Link each name on a site's foreign lists to the best name on its local lists, if any.
-
-    The local names are those of the active substance list and of the licensed products, in all
-    editions. ``match_type`` says how sure a link is:
-
-    ========== ==========================================================================
-    exact      the same once folded: ``PARASETAMOL`` and ``parasetamol``
-    spelling   the same sounds and salt: ``ceftriaxone sodium`` and ``seftriakson sodyum``
-    salt_form  the same sounds, another salt: ``imatinib`` and ``imatinib mesilat``
-    similar    sounds that are one edit apart, which is worth a look by a person
-    unmatched  no local name comes close
-    ========== ==========================================================================
-
-    Among equally good names the one on most rows wins. Each step looks up one name per key, so a
-    substance with very many spellings makes no more work than one with a few.
-    """
-    listed = parse_lines(lines.distinct()).selectExpr("site_id", "dataset", "substance AS name")
-    licensed = barcoded_rows(licence_rows.distinct()).select(
-        "site_id", F.explode(F.split("etkin_madde", "[+,/]")).alias("name")
-    )
-    mentions = listed.unionByName(licensed, allowMissingColumns=True).select(
-        "site_id", strip("name").alias("name"), F.expr(FOREIGN).eqNullSafe(True).alias("is_foreign")
-    )
-    counted = mentions.groupBy(*mentions.columns).count()
-    names = materialize(_with_keys(counted)).where("folded != ''")
-    foreign = names.where("is_foreign").drop("count", "is_foreign")
-    local = names.where("NOT is_foreign").withColumnRenamed("name", "local_name")
-
-    preferred = [-F.col("count"), "local_name"]
-
-    def best_by(*keys: str) -> DataFrame:
-        keys = ["site_id", *keys]
-        return first_rows(local.select(*keys, "local_name", "count"), keys, preferred)
-
-    def offers(match_type: str, lookup: DataFrame, *keys: str) -> DataFrame:
-        found = salted_join(foreign, lookup, ["site_id", *keys], spread_by=["name"])
-        return found.select("site_id", "name", "local_name", F.lit(match_type).alias("match_type"))
-
-    by_sound = materialize(best_by("sound"))
-    steps = [
-        offers("exact", best_by("folded"), "folded"),
-        offers("spelling", best_by("sound", "salt"), "sound", "salt"),
-        offers("salt_form", by_sound, "sound"),
-        offers("similar", _similar_sounds(foreign, by_sound), "sound"),
-        foreign.selectExpr("site_id", "name", "string(null) local_name", "'unmatched' match_type"),
-    ]
-    ranked = [step.withColumn("rank", F.lit(rank)) for rank, step in enumerate(steps)]
-    best = first_rows(reduce(DataFrame.unionByName, ranked), ["site_id", "name"], ["rank"])
-    return best.selectExpr("site_id", "name AS foreign_name", "local_name", "match_type")
-
-
-def _with_keys(names: DataFrame) -> DataFrame:
-    words = F.col("words")
-    keys = {"folded": fold("name"), "sound": sound_key(base_name(words)), "salt": salt_form(words)}
-    return names.withColumn("words", substance_words("name")).withColumns(keys).drop("words")
-
-
-def _similar_sounds(foreign: DataFrame, by_sound: DataFrame) -> DataFrame:
-    """For foreign sounds that no local name has, the best local name one edit away."""
-    key = ["site_id", "sound"]
-    long_enough = F.length("sound") >= MIN_SIMILAR_LENGTH
-    unknown = foreign.where(long_enough).select(*key).distinct().join(by_sound, key, "left_anti")
-    pairs = close_pairs(
-        materialize(unknown.withColumnRenamed("sound", "text")),
-        by_sound.where(long_enough).withColumnRenamed("sound", "candidate"),
-        within=["site_id"],
-        max_distance=1,
-    )
-    offers = pairs.selectExpr("site_id", "text AS sound", "local_name", "count")
-    return first_rows(offers, key, [-F.col("count"), "local_name"])

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlists.operators.lists import drug_classes, market, names, prescriptions, prices, substances
+from rxlists.operators.lists import (
+    alignment,
+    drug_classes,
+    market,
+    names,
+    prescriptions,
+    prices,
+    substances,
+)
 from rxlists.sources.tables import read_table, read_tables
 
 
@@ -52,7 +60,7 @@ def foreign_substance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substance_name_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link foreign substance names to local ones across languages, spellings and salt forms."""
-    return substances.align_names(*read_tables(spark, data_dir, "substance_lines", "licence_rows"))
+    return alignment.align_names(*read_tables(spark, data_dir, "substance_lines", "licence_rows"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

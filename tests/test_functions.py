@@ -142,7 +142,7 @@ def test_barcodes_and_dates(evaluate):
 
 
 @pytest.mark.parametrize(
-    "spellings",
+    ("foreign", "local"),
     [
         ("Cyclophosphamide", "SİKLOFOSFAMİD"),
         ("methotrexate sodium", "metotreksat"),
@@ -151,12 +151,14 @@ def test_barcodes_and_dates(evaluate):
         ("potassium chloride", "POTASYUM KLORÜR"),
     ],
 )
-def test_spellings_of_a_substance_sound_alike(evaluate, spellings):
-    def key(name: Column) -> Column:
-        return substances.sound_key(substances.base_name(substances.substance_words(name)))
+def test_a_foreign_name_can_be_read_as_its_local_one(evaluate, foreign, local):
+    def base(name: Column) -> Column:
+        return substances.base_name(substances.substance_words(name))
 
-    (shared,) = set(evaluate(key, spellings).values())
-    assert len(shared) > 5
+    key = evaluate(lambda name: substances.sound_key(base(name)), [local])[local]
+
+    assert len(key) > 5
+    assert key in evaluate(lambda name: substances.readings(base(name)), [foreign])[foreign]
 
 
 @settings(max_examples=5, deadline=None)

@@ -84,17 +84,20 @@ def test_alignment_across_languages_and_salts(spark, tmp_path):
         "ceftriaxone": ("seftriakson", "spelling"),
         "imatinib": ("imatinib mesilat", "salt_form"),
         "caffeine (anhydrous)": ("kafein", "salt_form"),
-        "prednisolone": ("prednizolon", "similar"),
+        "prednisolone": ("prednizolon", "spelling"),
         "sodium chloride": ("sodyum klorür", "spelling"),
         "potassium chloride": (None, "unmatched"),
-        "codeine": (None, "unmatched"),
+        "codeine": ("kodein", "spelling"),
+        "azythromicina": ("azitromisin", "similar"),
+        "clarithromicyn b": (None, "unmatched"),
     }
     local = ["parasetamol", "SEFTRİAKSON SODYUM", "seftriakson", "prednizolon", "sodyum klorür"]
     lines = [("foreign_substances", {"etkin_madde": name}) for name in [*expected, "-", None]]
     lines += [("active_substances", {"etkin_madde_adi": name}) for name in [*local, "-"]]
     rows = [(1, DAY, dataset, n, json.dumps(record)) for n, (dataset, record) in enumerate(lines)]
     add_rows(tmp_path, "substance_lines", rows * 2)
-    licences = [(1, "imatinib mesilat + kafein"), (1, None), (2, "kodein")]
+    licences = [(1, "imatinib mesilat + kafein"), (1, "azitromisin"), (1, None)]
+    licences += [(2, "kodein"), (2, "klaritromisin")]
     add_rows(
         tmp_path,
         "licence_rows",
@@ -103,4 +106,5 @@ def test_alignment_across_languages_and_salts(spark, tmp_path):
 
     aligned = substance_name_alignment(spark, str(tmp_path))
 
-    assert_rows(aligned, [(1, name, *match) for name, match in expected.items()])
+    elsewhere = (None, "kodein")
+    assert_rows(aligned, [(1, name, *to, to[0] not in elsewhere) for name, to in expected.items()])
