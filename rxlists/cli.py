@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rxlists.jobs import JOBS, JOBS_BY_TOPIC, Job
 from rxlists.session import build_session
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 # These jobs try every input, and then end in failure if any row of their report did.
 _GATED_JOBS = ("refresh_and_clean", "refresh_sources", "clean_all", "clean_folder")
+_FAILURES_SHOWN = 10
 
 # Job parameters that can be set by a flag of the same name.
 _OPTIONS = {
@@ -54,10 +55,18 @@ def _run(spark: SparkSession, job: str, data: str, out: str, **options: object)
     path = f"{out}/results/{job}"
     result = write_table(JOBS[job](spark, data, **options), path)
     log.info("%d rows in %s", result.count(), path)
-    n_failed = result.where("NOT success").count() if job in _GATED_JOBS else 0
-    if n_failed:
-        log.error("%d of them failed", n_failed)
-    return 1 if n_failed else 0
+    return _exit_code(result) if job in _GATED_JOBS else 0
+
+
+def _exit_code(report: DataFrame) -> int:
+    failures = report.where("NOT success")
+    examples = failures.head(_FAILURES_SHOWN)
+    if not examples:
+        return 0
+    log.error("%d of them failed, such as:", failures.count())
+    for row in examples:
+        log.error("  %s", {name: value for name, value in row.asDict().items() if value})
+    return 1
 
 
 def _parser() -> argparse.ArgumentParser:

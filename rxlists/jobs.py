@@ -35,6 +35,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         datasets.eprescription_passive,
         datasets.foreign_substances,
         datasets.xlsx_sheet_scan,
+        datasets.scan_folder,
     ],
     "Streams": [
         incremental_refresh,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlists.operators.common.aggregates import bag_fingerprint
 from rxlists.operators.common.joins import salted_join
 from rxlists.sources.scratch import materialize
 
@@ -11,19 +12,14 @@ from rxlists.sources.scratch import materialize
 N_BANDS = 32
 HASHES_PER_BAND = 8
 
-# Sketches hold sets of up to 2^12 items exactly, and estimate larger ones to about 2%.
-SKETCH_SIZE_LOG2 = 12
+# Sketches hold sets of up to 2^10 items exactly. For larger ones, the similarity has a standard
+# error of about 0.01.
+SKETCH_SIZE_LOG2 = 10
 
 # A row that meets all the others of its key is much more work than a row in a lookup.
 _PAIRING_ROWS_PER_SALT = 200
 
 
-def bag_fingerprint(item: Column) -> Column:
-    """An aggregate that is equal for equal multisets, in whatever order their items come."""
-    sums = [F.sum(F.xxhash64(F.lit(seed), item).cast("decimal(28,0)")) for seed in (1, 2)]
-    return F.concat_ws(":", *sums)
-
-
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """From rows of ``set_id`` and ``item``, the pairs ``set_a < set_b`` with their ``similarity``.
 

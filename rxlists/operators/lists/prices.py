@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rxlists.functions.binding import once
 from rxlists.functions.prices import PRICE_TYPE, parse_price
 from rxlists.functions.text import tidy
+from rxlists.operators.common.aggregates import merge_lane
 from rxlists.operators.common.ordered import first_rows, last_rows, scan_in_order
 from rxlists.operators.lists.editions import EDITION
 
@@ -101,9 +102,12 @@ def monthly_quantiles(price_rows: DataFrame) -> DataFrame:
     prices = parse_prices(price_rows).where("price > 0")
     cents = (F.col("price") * 100).cast("bigint")
     month = F.trunc(F.col("published_at").cast("date"), "month")
-    months = prices.groupBy(month.alias("month_start")).agg(
-        F.count("*").alias("n_prices"),
-        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    lanes = prices.withColumns({"month_start": month, "lane": merge_lane()})
+    months = (
+        lanes.groupBy("month_start", "lane")
+        .agg(F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("month_start")
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
     estimates = {
         name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20,0)") / 100
@@ -111,6 +115,6 @@ def monthly_quantiles(price_rows: DataFrame) -> DataFrame:
     }
     return months.select(
         "month_start",
-        "n_prices",
+        F.kll_sketch_get_n_bigint("sketch").alias("n_prices"),
         *[estimate.cast(PRICE_TYPE).alias(name) for name, estimate in estimates.items()],
     )

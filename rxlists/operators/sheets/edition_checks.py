@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlists.operators.common.aggregates import bag_fingerprint
 from rxlists.operators.common.joins import salted_join
 from rxlists.operators.common.ordered import scan_in_order
-from rxlists.operators.common.similar_sets import bag_fingerprint
 from rxlists.operators.sheets.cleaning import Cleaner, values_by_name
 from rxlists.operators.sheets.layouts import ACCEPTED
 from rxlists.sources.scratch import materialize

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text
 from rxlists.functions.text import strip
+from rxlists.operators.common.aggregates import merge_lane
 
 # 2^13 HyperLogLog buckets have a standard error of about 1.2%.
 HLL_SIZE_LOG2 = 13
@@ -14,9 +15,6 @@ HLL_SIZE_LOG2 = 13
 FREQUENT_SHARE = 1000
 TRACKED_ITEMS = 16 * FREQUENT_SHARE
 
-# Sketches are merged in this many lanes first, so that no task merges all those of one group.
-MERGE_LANES = 256
-
 
 def estimate_distinct_values(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The number of different stripped cell texts per source, per kind of list and in all."""
@@ -63,5 +61,4 @@ def find_frequent_values(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame
 
 def _in_lanes(values: DataFrame) -> GroupedData:
     """Group by source, so that the catalog is joined to sketches rather than to cells."""
-    lane = F.spark_partition_id() % MERGE_LANES
-    return values.withColumn("lane", lane).groupBy("source_id", "lane")
+    return values.withColumn("lane", merge_lane()).groupBy("source_id", "lane")

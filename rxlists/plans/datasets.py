@@ -28,6 +28,13 @@ def xlsx_sheet_scan(
     return scan_cells(spread(read_table(spark, data_dir, "workbooks")), sheets=sheets)
 
 
+def scan_folder(
+    spark: SparkSession, data_dir: str, sheets: Sequence[str] | None = None
+) -> DataFrame:
+    """Decode all workbooks in and below a folder into typed cells, surviving broken files."""
+    return scan_cells(read_workbook_folder(spark, data_dir), key="path", sheets=sheets)
+
+
 def build_dataset(
     spark: SparkSession, data_dir: str, dataset: str, out_dir: str | None = None
 ) -> DataFrame:

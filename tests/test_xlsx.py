@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rxlists.plans.datasets import xlsx_sheet_scan
+from rxlists.plans.datasets import scan_folder, xlsx_sheet_scan
 from rxlists.sources import xlsx
-from rxlists.sources.workbooks import decode_workbooks, read_workbook_folder, scan_cells
+from rxlists.sources.workbooks import decode_workbooks
 from rxlists.sources.xlsx import Workbook
 from tests.support.tables import add_rows, assert_rows
 from tests.support.workbooks import MAIN, cells, grid_xml, package, sheet_xml, workbook
@@ -170,6 +170,6 @@ def test_scan_of_a_folder_includes_empty_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a workbook")
 
     assert_rows(
-        scan_cells(read_workbook_folder(spark, str(tmp_path)), key="path"),
+        scan_folder(spark, str(tmp_path)),
         [("alt/ürün %20+.xlsx", "S", 0, 0, "int", "1"), ("boş %20+.xlsx", *UNREADABLE)],
     )
