@@ -39,11 +39,6 @@ def type_evidence(cell: Column) -> Column:
     )
 
 
-def is_only_text(evidence: Column) -> Column:
-    """Whether a column's combined evidence shows nothing but plain text."""
-    return evidence == _OTHER
-
-
 def column_type(pinned: Column, evidence: Column, n_nulls: Column) -> Column:
     """Name a column's type from its combined evidence, which is null if it has no value.
 

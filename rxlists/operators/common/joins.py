@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from rxlists.sources.scratch import materialize
 
+# A hot key is cut into pieces of about this many rows, or of more if it would have too many pieces.
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 50_000
+
+# The most rows in the two kinds of table that this module broadcasts.
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -52,7 +55,8 @@ def salted_join(
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot_keys, is_hot, "left").select(*side.columns, salt.alias("_salt"))
 
-    pieces = with_salt(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
+    # The input partition is hashed in too, so that even exact copies of one row are spread.
+    pieces = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), n_salts))
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return pieces.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -16,14 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.functions.cells import (
-    clean_value,
-    column_type,
-    is_filled,
-    is_only_text,
-    json_value,
-    type_evidence,
-)
+from rxlists.functions.cells import clean_value, column_type, is_filled, json_value, type_evidence
 from rxlists.functions.json_text import json_string
 from rxlists.operators.sheets.grid import Grid
 from rxlists.operators.sheets.layouts import ACCEPTED, read_layouts
@@ -59,10 +52,14 @@ class Cleaner:
     def typed_layouts(self) -> DataFrame:
         """The accepted layouts, with what its values say about each of ``columns``.
 
-        That is ``column_type``, ``is_mixed``, ``n_values`` and ``n_nulls``. Absent rows up to the
-        sheet's last one count as nulls.
+        That is ``column_type``, ``n_values``, ``n_nulls``, and ``n_mixed``: the values of a
+        ``string`` column that aren't text. Absent rows up to the sheet's last one count as nulls.
         """
-        found = F.expr("struct(bit_or(evidence) AS evidence, sum(bit_count(valued)) AS n_values)")
+        found = F.struct(
+            F.bit_or("evidence").alias("evidence"),
+            F.sum(F.bit_count("valued")).alias("n_values"),
+            F.sum(F.bit_count("not_text")).alias("n_not_text"),
+        )
         by_position = (
             self._stripes()
             .groupBy(*self.key, "col_idx")
@@ -98,7 +95,7 @@ class Cleaner:
             "row_idx",
             "name AS column_name",
             "column_type",
-            "is_mixed",
+            "n_mixed",
             "get(cells, col_idx) AS cell",
         ).withColumn("value", self._value(F.col("cell"), F.col("column_type")))
 
@@ -108,17 +105,28 @@ class Cleaner:
         values = F.zip_with(picked, "columns.column_type", self._value)
         return self._kept_rows().select(*self.key, "row_idx", "columns", values.alias("values"))
 
-    def outcomes(self, written: DataFrame) -> DataFrame:
+    def lines(self, *wanted: Column) -> DataFrame:
+        """``records`` as a JSON ``line`` each, with any other ``wanted`` expressions on them."""
+        n_mixed = F.aggregate("columns.n_mixed", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return self.records().select(
+            *self.key, "row_idx", _json_line().alias("line"), n_mixed.alias("n_mixed"), *wanted
+        )
+
+    def outcomes(self, lines: DataFrame) -> DataFrame:
         """Per edition and spec: ``written``, or a rejection with its ``reason``.
 
-        ``n_rows`` counts an accepted edition's rows among the records that are ``written``.
+        ``n_rows`` counts an accepted edition's ``lines``, and ``n_mixed`` its numbers and dates
+        that share a column with other kinds of cell.
         """
+        counts = lines.groupBy(*self.key).agg(
+            F.count("*").alias("n_rows"), F.max("n_mixed").alias("n_mixed")
+        )
         is_accepted = F.expr(ACCEPTED)
-        return self.layouts.join(written.groupBy(*self.key).count(), self.key, "left").select(
+        return self.layouts.join(counts, self.key, "left").select(
             *self.key,
             F.when(is_accepted, "written").otherwise(F.col("status")).alias("status"),
             "reason",
-            F.when(is_accepted, F.zeroifnull("count")).alias("n_rows"),
+            *[F.when(is_accepted, F.zeroifnull(n)).alias(n) for n in ("n_rows", "n_mixed")],
         )
 
     def with_layout(self, rows: DataFrame, layouts: DataFrame, *wanted: Column | str) -> DataFrame:
@@ -159,6 +167,7 @@ class Cleaner:
         being shuffled.
         """
         cell, row_bit = F.col("cell"), F.expr("shiftleft(1L, int(row_idx % 64))")
+        value_bit = F.when(F.col("evidence").isNotNull(), row_bit)
         rows = self.grid.data_rows(keep_copies=True)
         cells = rows.select(*self.key, "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
         return (
@@ -168,21 +177,12 @@ class Cleaner:
             .agg(
                 F.bit_or("evidence").alias("evidence"),
                 F.bit_or(row_bit).alias("filled"),
-                F.bit_or(F.when(F.col("evidence").isNotNull(), row_bit)).alias("valued"),
+                F.bit_or(value_bit).alias("valued"),
+                F.bit_or(F.when(cell["kind"] != "text", value_bit)).alias("not_text"),
             )
         )
 
 
-def json_line() -> Column:
-    """One of ``Cleaner.records`` as a JSON object: typed values, explicit nulls, no padding."""
-
-    def member(entry: Column, value: Column) -> Column:
-        return F.concat(entry["json_key"], F.lit(":"), json_value(value, entry["column_type"]))
-
-    members = F.array_join(F.zip_with("columns", "values", member), ",")
-    return F.concat(F.lit("{"), members, F.lit("}")).alias("line")
-
-
 def values_by_name() -> Column:
     """One of ``Cleaner.records`` as a map from column name to value."""
     return F.map_from_arrays("columns.name", "values")
@@ -194,6 +194,16 @@ def value_columns(spec: DatasetSpec) -> list[Column]:
     return [record[name].alias(name) for name in spec.names]
 
 
+def _json_line() -> Column:
+    """One of ``Cleaner.records`` as a JSON object: typed values, explicit nulls, no padding."""
+
+    def member(entry: Column, value: Column) -> Column:
+        return F.concat(entry["json_key"], F.lit(":"), json_value(value, entry["column_type"]))
+
+    members = F.array_join(F.zip_with("columns", "values", member), ",")
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
 def _with_type(entry: Column) -> Column:
     found = F.col("found")[entry["col_idx"]]
     n_values = F.zeroifnull(found["n_values"])
@@ -203,7 +213,7 @@ def _with_type(entry: Column) -> Column:
         *[entry[field].alias(field) for field in ("name", "header", "col_idx")],
         json_string(entry["name"]).alias("json_key"),
         type_name.alias("column_type"),
-        (~is_only_text(found["evidence"]) & (type_name == "string")).alias("is_mixed"),
         n_values.alias("n_values"),
         n_nulls.alias("n_nulls"),
+        F.zeroifnull(F.when(type_name == "string", found["n_not_text"])).alias("n_mixed"),
     )

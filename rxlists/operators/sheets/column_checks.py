@@ -68,7 +68,7 @@ def find_mixed_losses(cleaner: Cleaner) -> DataFrame:
     is_text = F.col("cell.kind") == "text"
     values = materialize(
         cleaner.cells()
-        .where(F.col("is_mixed") & cleaner.has_value(F.col("cell")))
+        .where((F.col("n_mixed") > 0) & cleaner.has_value(F.col("cell")))
         .select(*column, "row_idx", "cell.kind", F.when(~is_text, F.col("cell.text")).alias("lost"))
     )
     texts = values.where("kind = 'text'").groupBy(*column).agg(F.min("row_idx").alias("first"))

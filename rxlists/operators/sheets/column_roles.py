@@ -1,7 +1,5 @@
 """Recognize a column by its cells, to propose a mapping where a header was reworded."""
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +26,9 @@ TRAITS = {
 # Every column is described as if it had this many cells, so long ones don't outweigh short ones.
 CELLS_PER_COLUMN = 100
 
+# A role under which a column's typical cell is this improbable fits it no better than no role.
+UNLIKELY_CELL = 0.005
+
 
 def predict_roles(cleaner: Cleaner) -> DataFrame:
     """Predict the output column of every headed, non-empty column of the accepted editions.
@@ -54,10 +55,10 @@ def predict_roles(cleaner: Cleaner) -> DataFrame:
     )
 
     def likelihood(score: Column) -> Column:
-        """That of one typical cell of the column."""
-        return F.exp(score / CELLS_PER_COLUMN)
+        """That of one typical cell. The model shares its probability out among the traits."""
+        return F.exp(score / CELLS_PER_COLUMN) * len(TRAITS) ** len(TRAITS)
 
-    no_role = F.lit(1 / math.prod(n_classes for n_classes, _ in TRAITS.values()))
+    no_role = F.lit(UNLIKELY_CELL)
     total = F.aggregate("scores.score", no_role, lambda rest, score: rest + likelihood(score))
     predicted = F.substr("best.label", F.length(prefix) + 1)
     return scored.select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlists.operators.common.joins import broadcast_if_few, salted_join
-from rxlists.operators.sheets.cleaning import Cleaner, json_line
+from rxlists.operators.sheets.cleaning import Cleaner
 from rxlists.operators.sheets.grid import Grid, workbook_grid
 from rxlists.sources.scratch import materialize
 from rxlists.specs import DatasetSpec, spec_table
@@ -50,14 +50,14 @@ class Cleaned:
 def clean_to_lines(grid: Grid, keep_mixed: bool = False) -> Cleaned:
     """Clean a grid once, for both its report and its files."""
     cleaner = Cleaner(grid, keep_mixed, store_layouts=True)
-    lines = materialize(cleaner.records().select(*grid.key, "row_idx", json_line()))
+    lines = materialize(cleaner.lines())
     return Cleaned(grid, lines, cleaner.outcomes(lines))
 
 
 def report_inputs(inputs: DataFrame, cleaned: Cleaned) -> DataFrame:
     """The outcome of cleaning for each of ``find_inputs``."""
     expected = inputs.select("source_id", "dataset", "output_name", "file_id")
-    return _judge(salted_join(expected, cleaned.outcomes, cleaned.grid.key, ["source_id"], "left"))
+    return _settle(salted_join(expected, cleaned.outcomes, cleaned.grid.key, ["source_id"], "left"))
 
 
 def report_folders(cleaned: Cleaned) -> DataFrame:
@@ -72,7 +72,7 @@ def report_folders(cleaned: Cleaned) -> DataFrame:
     outputs = {spec.dataset: spec.output_name for spec in cleaned.grid.specs}
     per_spec = F.explode(F.map_from_arrays(F.lit(list(outputs)), F.lit(list(outputs.values()))))
     expected = folders.select("folder", per_spec.alias("dataset", "output_name"))
-    return _judge(expected.join(outcomes, ["folder", "dataset"], "left"))
+    return _settle(expected.join(outcomes, ["folder", "dataset"], "left"))
 
 
 def output_files(targets: DataFrame, folder: Column, cleaned: Cleaned) -> DataFrame:
@@ -90,7 +90,7 @@ def source_files(targets: DataFrame, cleaned: Cleaned) -> DataFrame:
     return output_files(targets, F.format_string("%d/", "source_id"), cleaned)
 
 
-def _judge(outcomes: DataFrame) -> DataFrame:
+def _settle(outcomes: DataFrame) -> DataFrame:
     """An input without an outcome had no workbook. It is skipped, which is not a failure."""
     success = F.col("status").isin("written", "skipped")
     return outcomes.fillna("skipped", "status").withColumn("success", success)

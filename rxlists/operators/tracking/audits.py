@@ -8,7 +8,7 @@ from rxlists.operators.common.ordered import scan_in_order
 from rxlists.sources.scratch import materialize
 
 
-def judge_downloads(downloads: DataFrame, links: DataFrame, workbooks: DataFrame) -> DataFrame:
+def check_downloads(downloads: DataFrame, links: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Give each download a ``verdict``, by the link that its poll expected and the stored file.
 
     The first that applies: ``orphan`` (no such capture), ``unexpected`` (the capture had no usable

@@ -73,7 +73,7 @@ def changed_sources(catalog: DataFrame, captures: DataFrame, ledger: DataFrame)
 def poll_sources(
     catalog: DataFrame, captures: DataFrame, ledger: DataFrame, downloads: DataFrame
 ) -> DataFrame:
-    """Judge every tracked source on its latest capture. A failure is a status, not an exception."""
+    """Poll every tracked source by its latest capture. A failure is a status, not an exception."""
     latest = with_arrived_file(latest_links(captures), downloads)
     sources = with_last_version(catalog.join(latest, "source_id", "left"), ledger)
     return sources.withColumn("status", _status()).select(

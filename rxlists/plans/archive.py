@@ -14,7 +14,7 @@ from rxlists.operators.sheets import (
     layouts,
     sketches,
 )
-from rxlists.operators.sheets.cleaning import Cleaner, json_line
+from rxlists.operators.sheets.cleaning import Cleaner
 from rxlists.operators.sheets.grid import Grid, archive_grid
 from rxlists.sources.jsonl import read_jsonl, write_jsonl
 from rxlists.sources.scratch import materialize, scratch_folder, stage
@@ -62,7 +62,7 @@ def jsonl_sink(
     cleaner = Cleaner(read_archive(spark, data_dir), keep_mixed)
     order = [*cleaner.grid.edition_key, "row_idx"] if single_file else []
     # Staged by dataset, so that the archive is cleaned once and each output reads only its part.
-    lines = stage(cleaner.records().select("dataset", *order, json_line()), "dataset")
+    lines = stage(cleaner.lines().select("dataset", *order, "line"), "dataset")
     outputs = []
     for spec in cleaner.grid.specs:
         path = f"{out_dir}/archive/{spec.output_name}"

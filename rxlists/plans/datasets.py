@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlists.operators.sheets import current
-from rxlists.operators.sheets.cleaning import Cleaner, json_line, value_columns
+from rxlists.operators.sheets.cleaning import Cleaner, value_columns
 from rxlists.operators.sheets.grid import workbook_grid
 from rxlists.plans.refresh import run_refresh
 from rxlists.sources.jsonl import replace_jsonl_files, write_jsonl
@@ -47,12 +47,11 @@ def build_dataset(
     spec = find_spec(read_specs(spark, data_dir), dataset)
     workbooks = read_table(spark, data_dir, "workbooks").where(F.col("raw_name") == spec.raw_name)
     cleaner = Cleaner(workbook_grid(spread(workbooks), [spec]), store_layouts=True)
-    row = F.struct(*value_columns(spec)).alias("row")
-    records = materialize(cleaner.records().select(*cleaner.key, "row_idx", row, json_line()))
-    n_rows = write_jsonl(records, f"{out_dir}/datasets/{spec.output_name}")
+    lines = materialize(cleaner.lines(F.struct(*value_columns(spec)).alias("row")))
+    n_rows = write_jsonl(lines, f"{out_dir}/datasets/{spec.output_name}")
     log.info("%s: %d rows written", spec.output_name, n_rows)
-    write_table(cleaner.outcomes(records), f"{out_dir}/reports/{dataset}")
-    return records.select("file_id", "row_idx", "row.*")
+    write_table(cleaner.outcomes(lines), f"{out_dir}/reports/{dataset}")
+    return lines.select("file_id", "row_idx", "row.*")
 
 
 def licensed_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +130,8 @@ def refresh_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_folder(spark)
     polled, _ = run_refresh(spark, data_dir, out_dir)
     polled = polled.selectExpr("source_id", "status AS refresh_status", "success AS refreshed")
-    return run_cleaning(spark, data_dir, out_dir).join(polled, "source_id").selectExpr(
+    cleaned = run_cleaning(spark, data_dir, out_dir)
+    return cleaned.join(polled, "source_id").selectExpr(
         "source_id",
         "dataset",
         "refresh_status",

@@ -13,7 +13,7 @@ def verify_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads, captures, workbooks = read_tables(
         spark, data_dir, "downloads", "page_captures", "workbooks"
     )
-    return audits.judge_downloads(downloads, first_links(spread(captures)), workbooks)
+    return audits.check_downloads(downloads, first_links(spread(captures)), workbooks)
 
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:

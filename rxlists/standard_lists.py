@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rxlists.specs import ColumnSpec, DatasetSpec
 
-# Name, listing page and fixed workbook name of each list, in polling order.
-STANDARD_SOURCES = (
-    ("Ruhsatli_Urunler", "/dinamikmodul/85", "ruhsatli_ilaclar_listesi.xlsx"),
-    ("Fiyat_Listesi", "/dinamikmodul/100", "ilac_fiyat_listesi.xlsx"),
-    ("SKRS_E-Recete", "/dinamikmodul/43", "skrs_erecete_listesi.xlsx"),
-    ("Etkin_Madde", "/dinamikmodul/108", "etkin_madde_listesi.xlsx"),
-    ("Yurtdisi_Etkin_Madde", "/dinamikmodul/126", "yurtdisi_etkin_madde_listesi.xlsx"),
-)
+# The name of each list, in polling order, and the fixed name of its current workbook.
+RAW_NAMES = {
+    "Ruhsatli_Urunler": "ruhsatli_ilaclar_listesi.xlsx",
+    "Fiyat_Listesi": "ilac_fiyat_listesi.xlsx",
+    "SKRS_E-Recete": "skrs_erecete_listesi.xlsx",
+    "Etkin_Madde": "etkin_madde_listesi.xlsx",
+    "Yurtdisi_Etkin_Madde": "yurtdisi_etkin_madde_listesi.xlsx",
+}
 
 # Headers of the active and the passive e-prescription sheet.
 _PRESCRIPTION_COLUMNS = (
@@ -96,19 +96,15 @@ STANDARD_SPECS = (
 )
 
 
-def standard_catalog(sites: DataFrame) -> DataFrame:
-    """A ``source_catalog`` that tracks the five lists of each ``(site_id, base_url)``."""
-    lists = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("source_name"),
-                F.lit(ordinal).alias("ordinal"),
-                F.col("base_url"),
-                F.lit(page_path).alias("page_path"),
-                F.lit(raw_name).alias("raw_name"),
-            )
-            for ordinal, (name, page_path, raw_name) in enumerate(STANDARD_SOURCES)
-        ]
+def standard_catalog(pages: DataFrame) -> DataFrame:
+    """Complete a table of listing pages to a ``source_catalog``.
+
+    ``pages`` has ``source_id``, ``site_id``, ``base_url``, ``page_path``, and a ``source_name``
+    that must be one of ``RAW_NAMES``.
+    """
+    ordinal = (F.array_position(F.lit(list(RAW_NAMES)), F.col("source_name")) - 1).cast("int")
+    raw_name = F.coalesce(
+        F.get(F.lit(list(RAW_NAMES.values())), ordinal),
+        F.raise_error(F.format_string("%s is not a standard list", "source_name")),
     )
-    source_id = F.col("site_id").cast("bigint") * len(STANDARD_SOURCES) + F.col("ordinal")
-    return sites.select("site_id", F.inline(lists)).select(source_id.alias("source_id"), "*")
+    return pages.withColumns({"ordinal": ordinal, "raw_name": raw_name})

@@ -26,8 +26,9 @@ def incremental_refresh(
 ) -> DataFrame:
     """Commit each new version once as polls stream in, retrying failures at the next poll.
 
-    Captures apply in the order in which they were received, however late that is. Returns the
-    outcome of every capture so far.
+    Captures apply in the order in which they were received, however late that is. A batch is sorted
+    by ``received_at``; from one batch to the next, the order in which files landed counts. Returns
+    the outcome of every capture so far.
     """
     captures = stream_table(spark, data_dir, "page_captures", pace.files_per_batch)
     fold = partial(apply_polls, data_dir=data_dir)

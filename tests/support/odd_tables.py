@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from rxlists.specs import ColumnSpec, DatasetSpec
-from rxlists.standard_lists import STANDARD_SOURCES, STANDARD_SPECS
+from rxlists.standard_lists import RAW_NAMES, STANDARD_SPECS
 from tests.support.tables import add_rows
 from tests.support.workbooks import grid_xml, package
 
@@ -98,9 +98,9 @@ def write_odd_tables(data_dir: str, seed: int = 1) -> None:
     """Write every table, shuffled and in two files. Source 1 and site 1 are much the largest."""
     random = Random(seed)
     sources = [
-        (5 * site + ordinal + 1, site + 1, name, ordinal, "https://s.example", path, raw_name)
+        (5 * site + ordinal + 1, site + 1, name, ordinal, "https://s.example", "/ç ", raw_name)
         for site in range(8)
-        for ordinal, (name, path, raw_name) in enumerate(STANDARD_SOURCES)
+        for ordinal, (name, raw_name) in enumerate(RAW_NAMES.items())
     ]
     workbooks = _workbooks(random, sources)
     captures, downloads = _polls(random, sources, workbooks)

@@ -57,6 +57,14 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, hot_key):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 700
 
 
+def test_salted_join_spreads_exact_copies_of_one_row(spark):
+    rows = spark.range(0, 2000, numPartitions=40).selectExpr("id div 2000 AS key")
+
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by=["key"])
+
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_scan_in_order_equals_a_window_over_the_whole_group(spark):
     rows = spark.range(1000).selectExpr(
         "IF(id % 5 = 0, id % 7, 3) AS key", "id", "IF(id IN (2, 35, 998), id, NULL) AS rare"

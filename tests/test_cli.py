@@ -110,7 +110,7 @@ def test_cleaning_an_empty_folder_skips_every_spec(spark, run, tmp_path):
     assert_rows(report.select("status"), [("skipped",)] * len(STANDARD_SPECS))
 
 
-def test_own_specs_over_site_folders(run, tmp_path):
+def test_own_specs_over_site_folders(spark, run, tmp_path):
     spec = {
         "dataset": "stock",
         "raw_name": "stok, 1.xlsx",
@@ -134,3 +134,5 @@ def test_own_specs_over_site_folders(run, tmp_path):
     for site in ("a", "b ç"):
         lines = (tmp_path / "out" / site / "stok.jsonl").read_text(encoding="utf-8")
         assert lines == f'{{"n":"3"}}\n{{"n":"{site}"}}\n'
+    report = spark.read.parquet(f"{tmp_path}/out/results/clean_folder")
+    assert_rows(report.select("folder", "n_rows", "n_mixed"), [("a/", 2, 1), ("b ç/", 2, 1)])

@@ -5,8 +5,7 @@ from dataclasses import asdict
 import pytest
 
 from rxlists.operators.sheets.named_tables import LayoutError, clean_table
-from rxlists.operators.tracking.versions import locate_sources
-from rxlists.sources.tables import read_specs
+from rxlists.sources.tables import read_specs, read_table
 from rxlists.specs import ColumnSpec, DatasetSpec, SpecError, parse_specs
 from rxlists.standard_lists import STANDARD_SPECS, standard_catalog
 from tests.support.tables import assert_rows
@@ -24,13 +23,12 @@ def test_the_standard_specs_are_those_of_the_sample_tables(spark, sample_dir):
     assert read_specs(spark, sample_dir) == list(STANDARD_SPECS)
 
 
-def test_standard_catalog(spark):
-    sites = spark.createDataFrame([(1, "https://a.example"), (2, "x")], ["site_id", "base_url"])
+def test_standard_catalog(spark, sample_dir):
+    catalog = read_table(spark, sample_dir, "source_catalog")
 
-    sources = {row.source_id: row for row in locate_sources(standard_catalog(sites)).collect()}
+    completed = standard_catalog(catalog.drop("ordinal", "raw_name"))
 
-    assert len(sources) == 10
-    assert sources[5].page_url == "https://a.example/dinamikmodul/85"
+    assert_rows(completed.select(catalog.columns), catalog.collect())
 
 
 @pytest.mark.parametrize(
