@@ -28,7 +28,7 @@ def close_pairs(
     Candidates start in buckets by length. A crowded bucket is split by the pigeonhole rule (Li et
     al., "Pass-Join", 2011): cut a candidate into ``max_distance + 1`` segments, and a close text
     holds one of them intact, near the same place. What remains of the two without that segment is
-    as close as they were, so a bucket that is still crowded, as when all its names end in "TABLET",
+    as close as they were, so a bucket that is still crowded, as when many names end in "TABLET",
     is split again on the remainders. No pair is lost, and each comparison involves a small bucket.
     """
     bucket = [*within, "_bucket"]
@@ -45,14 +45,15 @@ def close_pairs(
     pairs = []
     while True:
         # Remainders of up to max_distance characters can't be cut, and the alphabet bounds them.
-        counts = index.where(F.col("_size") > max_distance).groupBy(*bucket).count()
-        crowded = materialize(counts.where(F.col("count") > bucket_size).drop("count"))
+        divisible = index.where(F.col("_size") > max_distance)
+        probed = probes.select(*bucket).distinct()
+        crowded = materialize(_crowded_buckets(divisible, bucket, bucket_size).join(probed, bucket))
         if crowded.isEmpty():
             pairs.append(meet(probes, index))
             break
         pairs.append(meet(probes, salted_join(index, crowded, bucket, ["candidate"], "left_anti")))
-        index = salted_join(index, crowded, bucket, ["candidate"], "left_semi")
-        probes = salted_join(probes, crowded, bucket, ["text"], "left_semi")
+        index = _trim_ends(salted_join(index, crowded, bucket, ["candidate"]))
+        probes = _trim_ends(salted_join(probes, crowded, bucket, ["text"]))
         index = stage(_cut_segments(index, max_distance, shifted=False))
         probes = stage(_cut_segments(probes, max_distance, shifted=True).distinct())
 
@@ -84,6 +85,35 @@ def _start(text: Column, size: Column) -> dict[str, Column]:
     return {"_bucket": F.xxhash64(size), "_rest": text, "_size": size}
 
 
+def _crowded_buckets(index: DataFrame, bucket: Sequence[str], bucket_size: int) -> DataFrame:
+    """The buckets to split, with how long a ``_head`` and ``_tail`` all their candidates share."""
+
+    def shared_start(text: Column) -> Column:
+        lowest, highest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        first_difference = F.array_position(F.zip_with(lowest, highest, lambda a, b: a == b), False)
+        return F.coalesce(F.nullifzero(first_difference) - 1, F.size(lowest)).cast("int")
+
+    summaries = index.groupBy(*bucket).agg(
+        F.count("*").alias("count"),
+        shared_start(F.col("_rest")).alias("_head"),
+        shared_start(F.reverse("_rest")).alias("_tail"),
+    )
+    return summaries.where(F.col("count") > bucket_size).drop("count")
+
+
+def _trim_ends(rows: DataFrame) -> DataFrame:
+    """Cut off the ends that tell no candidates apart, so that the next segments do.
+
+    Taking as many characters off the same end of two texts never adds to their distance.
+    """
+    return rows.withColumns(
+        {
+            "_rest": F.expr("substring(_rest, _head + 1, length(_rest) - _head - _tail)"),
+            "_size": F.expr("greatest(_size - _head - _tail, 0)"),
+        }
+    ).drop("_head", "_tail")
+
+
 def _cut_segments(rows: DataFrame, max_distance: int, shifted: bool) -> DataFrame:
     """Move each row to one narrower bucket per segment, removing that segment from ``_rest``.
 

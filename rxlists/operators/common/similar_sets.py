@@ -1,8 +1,9 @@
 """Pairs of sets with a high Jaccard similarity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxlists.functions.binding import once
 from rxlists.operators.common.aggregates import bag_fingerprint
 from rxlists.operators.common.joins import salted_join
 from rxlists.sources.scratch import materialize
@@ -46,7 +47,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _band_mates(members: DataFrame) -> DataFrame:
-    """The pairs of contents that agree on some band."""
+    """The pairs of contents that agree on some band, each given once, by the first such band."""
+    by_band = Window.partitionBy("content").orderBy("band")
+    bands_before = by_band.rowsBetween(Window.unboundedPreceding, -1)
     bands = F.explode(F.sequence(F.lit(1), F.lit(N_BANDS))).alias("band")
     minima = [F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(HASHES_PER_BAND)]
     buckets = materialize(
@@ -54,11 +57,15 @@ def _band_mates(members: DataFrame) -> DataFrame:
         .select("*", bands)
         .groupBy("content", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .select("content", "bucket", F.collect_list("bucket").over(bands_before).alias("earlier"))
+    )
+    left, right = (
+        buckets.selectExpr("bucket", f"content AS content_{side}", f"earlier AS earlier_{side}")
+        for side in "ab"
     )
-    left, right = (buckets.withColumnRenamed("content", f"content_{side}") for side in "ab")
     mates = salted_join(left, right, ["bucket"], ["content_a"], "inner", _PAIRING_ROWS_PER_SALT)
-    return materialize(mates.where("content_a < content_b").drop("bucket").distinct())
+    is_first_meeting = "content_a < content_b AND NOT arrays_overlap(earlier_a, earlier_b)"
+    return materialize(mates.where(is_first_meeting).select("content_a", "content_b"))
 
 
 def _measure(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def _measure(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     either = F.theta_union("sketch_a", "sketch_b", SKETCH_SIZE_LOG2 + 2)
     both = F.theta_intersection("sketch_a", "sketch_b")
     similarity = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
-    return pairs.select("content_a", "content_b", similarity.alias("similarity"))
+    return pairs.select("content_a", "content_b", once(similarity).alias("similarity"))
 
 
 def _expand(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -19,8 +19,11 @@ from rxlists.sources.tables import CELLS_TYPE
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many decoded cells a task holds before it hands them to Spark.
-CELLS_PER_BATCH = 200_000
+# How many decoded cells a task hands to Spark at a time.
+CELLS_PER_BATCH = 100_000
+
+# How many batches' worth of one workbook a task holds until it knows that all of it is readable.
+BATCHES_HELD = 10
 
 _DECODED_SCHEMA = f"sheet string, row_idx bigint, cells {CELLS_TYPE}, error string"
 _DECODED_ARROW_TYPES = {
@@ -77,13 +80,14 @@ def decode_workbooks(
     kept = [field for field in workbooks.schema if field.name != "content"]
     schema = T.StructType(kept + T.StructType.fromDDL(_DECODED_SCHEMA).fields)
     read = partial(_sheet_rows, sheets=sheets, check_other_sheets=check_other_sheets)
+    cells_held = cells_per_batch * BATCHES_HELD
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.drop_columns("content")
             owners, rows, n_cells = [], [], 0
             for owner, content in enumerate(batch["content"]):
-                for row in _all_or_nothing(partial(read, content.as_py()), cells_per_batch):
+                for row in _all_or_nothing(partial(read, content.as_py()), cells_held):
                     owners.append(owner)
                     rows.append(row)
                     n_cells += len(row[2]) + 1

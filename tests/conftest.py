@@ -21,6 +21,16 @@ CLUSTER_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
+# Thousands of tiny stages spend most of their time on bookkeeping and on compiling generated code.
+LOW_OVERHEAD_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "5",
+    "spark.ui.retainedJobs": "20",
+    "spark.ui.retainedStages": "20",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -29,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
+            **LOW_OVERHEAD_SETTINGS,
         }
     )
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -115,6 +115,24 @@ def test_close_pairs_misses_none_when_buckets_are_split(spark, max_distance):
     assert_rows(pairs, [(1, *pair, d) for pair, d in distances.items() if d <= max_distance])
 
 
+def test_close_pairs_among_long_texts_that_differ_in_one_place(spark):
+    head, tail = "UZUN" * 300, "METIN" * 300
+    middles = random_texts(4, 150, "ABC", 4)
+    candidates = spark.createDataFrame(
+        [(1, head + middle + tail) for middle in middles], ["site", "candidate"]
+    )
+    ends = [(head, tail), (head[1:], tail), ("X" + head, tail[:-1]), (head, tail + "XY"), ("", "")]
+    texts = spark.createDataFrame(
+        [(1, start + middle + end) for start, end in ends for middle in ("", "ABC", "CABA")],
+        ["site", "text"],
+    )
+
+    pairs = close_pairs(texts, candidates, ["site"], max_distance=2, bucket_size=8)
+
+    compared = texts.join(candidates, "site").withColumn("d", F.levenshtein("text", "candidate", 2))
+    assert_rows(pairs, compared.where("d >= 0").collect())
+
+
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     texts = random_texts(3, 250, "ABCDEF", 6)
 
