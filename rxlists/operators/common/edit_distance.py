@@ -32,8 +32,7 @@ def close_pairs(
     is split again on the remainders. No pair is lost, and each comparison involves a small bucket.
     """
     bucket = [*within, "_bucket"]
-    size = F.length("candidate")
-    index = candidates.withColumns(_start(F.col("candidate"), size))
+    index = candidates.withColumns(_start(F.col("candidate"), F.length("candidate")))
     sizes = F.sequence(F.length("text") - max_distance, F.length("text") + max_distance)
     probes = texts.withColumn("_size", F.explode(sizes))
     probes = probes.withColumns(_start(F.col("text"), F.col("_size")))

@@ -171,7 +171,8 @@ def group_identities(licence_rows: DataFrame) -> DataFrame:
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     members = roots.unionByName(sizes.selectExpr("root AS node", "root"))
     groups = salted_join(members, sizes, ["root"], spread_by=["node"])
-    return listed.select("site_id", "node").distinct().join(groups, "node", "left").select(
+    barcodes = listed.select("site_id", "node").distinct()
+    return barcodes.join(groups, "node", "left").select(
         "site_id",
         F.substring_index("node", ":", -1).alias("barkod"),
         F.substring_index(F.coalesce("root", "node"), ":", -1).alias("group_barkod"),

@@ -67,7 +67,8 @@ def detect_header_rows(grid: Grid) -> DataFrame:
     )
     is_elsewhere = F.col("found_sheet") != F.col("own_sheet")
     best = first_rows(scored, grid.key, [-F.col("score"), is_elsewhere, "found_sheet", "found_row"])
-    return grid.assignments().join(best, grid.key, "left").select(
+    editions = grid.assignments().join(best, grid.key, "left")
+    return editions.select(
         *grid.key,
         "found_sheet",
         "found_row",

@@ -80,9 +80,8 @@ def rate_freshness(
     )
     age = captures.agg(F.max("observed_at")).scalar() - F.col("last_success_at")
     stale = F.coalesce(age > F.make_dt_interval(F.lit(max_age_days)), F.lit(True))
-    return catalog.select("source_id").join(seen, "source_id", "left").fillna(0).withColumn(
-        "stale", stale
-    )
+    tracked = catalog.select("source_id").join(seen, "source_id", "left")
+    return tracked.fillna(0).withColumn("stale", stale)
 
 
 def version_sightings(links: DataFrame) -> DataFrame:

@@ -98,12 +98,7 @@ def optional_source_scan(
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Clean each source's committed snapshot, and return the report.
-
-    Replaces ``<out_dir>/sources/<source_id>/<output_name>`` for every written dataset, also with
-    zero rows. Skipped and failed inputs keep their earlier output. The report, with the reason for
-    each failure, goes to ``<out_dir>/reports/clean``.
-    """
+    """Clean each source's committed snapshot, and return the full report."""
     inputs = materialize(optional_source_scan(spark, data_dir, out_dir))
     workbooks = spread(read_table(spark, data_dir, "workbooks"))
     grid = current.input_grid(inputs, workbooks, read_specs(spark, data_dir))
@@ -116,7 +111,12 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def clean_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean every source's current workbook by all its specs, and report each outcome."""
+    """Clean every source's current workbook by all its specs, and report each outcome.
+
+    Replaces ``<out_dir>/sources/<source_id>/<output_name>`` for every written dataset, also with
+    zero rows. Skipped and failed inputs keep their earlier output. The report, with the reason for
+    each failure, goes to ``<out_dir>/reports/clean``.
+    """
     report = run_cleaning(spark, data_dir, out_dir or scratch_folder(spark))
     return report.select("source_id", "dataset", "output_name", "status", "success", "n_rows")
 

@@ -37,7 +37,12 @@ def run_refresh(
 
 
 def refresh_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Poll every tracked list once, and commit those whose new workbook arrived."""
+    """Poll every tracked list once, and commit those whose new workbook arrived.
+
+    The ledger and the snapshots are kept in ``<out_dir>/state/tracking``. A failing source keeps
+    its state and doesn't stop the others. Whether anything was updated, and what, is logged and
+    written to ``<out_dir>/reports/refresh_summary``, also when some sources failed.
+    """
     report, _ = run_refresh(spark, data_dir, out_dir or scratch_folder(spark))
     return report.select("source_id", "status", "version", "last_version", "success", "updated")
 

@@ -50,7 +50,7 @@ def replace_jsonl_files(lines: DataFrame, root: str) -> int:
     Spark's dynamic partition overwrite doesn't fit here: it can't empty a partition, it deletes
     the old data before the new is in place, and it commits the partitions one by one. Instead each
     task writes beside the target and renames, so a reader sees the old file or the new one, and a
-    retried task does no harm.
+    retried task does no harm. Tasks reach ``root`` through PyArrow's file systems.
     """
     origin, folder = re.fullmatch(
         r"(\w+:(?://[^/]*)?)(/.*)", Location(lines.sparkSession, root).qualified()

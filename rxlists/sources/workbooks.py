@@ -2,7 +2,7 @@
 
 import sys
 from collections import deque
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -55,7 +55,8 @@ def read_workbook_folder(
     empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
 
     prefix = Location(spark, folder).qualified().rstrip("/") + "/"
-    return files.select("path", "content").unionByName(empty).select(
+    contents = files.select("path", "content").unionByName(empty)
+    return contents.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
         F.substring_index("path", "/", -1).alias("raw_name"),
         "content",
@@ -134,7 +135,9 @@ def _sheet_rows(
             deque(rows, maxlen=0)
 
 
-def _all_or_nothing(read: partial, max_cells: int) -> Iterable[_DecodedRow]:
+def _all_or_nothing(
+    read: Callable[[], Iterator[_DecodedRow]], max_cells: int
+) -> Iterable[_DecodedRow]:
     """The rows of ``read()`` if it runs to its end, otherwise one row with the error.
 
     A workbook too large to hold is read twice instead: once to check it and once to stream it.

@@ -1,9 +1,13 @@
 """Batch boundaries, redeliveries and stops don't change what a stream ends up with."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from operator import attrgetter
 
 import pytest
 
+from rxlists.sources.store import open_store
 from rxlists.state import open_state
 from rxlists.streaming.arrivals import stream_arrival_match
 from rxlists.streaming.folding import Pace
@@ -82,3 +86,29 @@ def test_latest_prices_with_editions_split_across_batches(odd_dir, run_interrupt
 
     expected = run_sql(odd_dir, STREAM_LATEST_PRICES).to_pylist()
     assert_rows(prices, [tuple(row.values()) for row in expected])
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    add_rows(data, "price_rows", [(1, datetime(2024, 1, 1), 0, "PAROL", None, "1")])
+    add_rows(tmp_path, "price_rows", [(1, datetime(2024, 2, 1), 0, "PAROL", None, "2")])
+
+    def wait_for_commit(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while open_store(spark, out, "prices").generation < number:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_latest_prices, spark, data, out, Pace(interval="1 second"))
+        try:
+            wait_for_commit(1)
+            (file,) = (tmp_path / "price_rows.parquet").iterdir()
+            file.rename(f"{data}/price_rows.parquet/later.parquet")
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+    assert_rows(running.result().select("price"), [(2,)])
