@@ -1,6 +1,6 @@
 """Linking the names of substances supplied from abroad to their local names."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from rxlists.sources.scratch import materialize
 # In a shorter name, one different sound is more likely another substance than another spelling.
 MIN_SIMILAR_LENGTH = 8
 
-# What two names must share for each kind of link, surest first.
-_SHARED_KEYS = {"exact": ["folded"], "spelling": ["sound", "salt"], "salt_form": ["sound"]}
+# From the surest link to none. A link's ``rank`` is its place in this list.
+MATCH_TYPES = ["exact", "spelling", "salt_form", "similar", "unmatched"]
 
 _NAME = ["site_id", "foreign_name"]
 _OFFER = ["local_name", "local_sound"]
@@ -39,7 +39,7 @@ def align_names(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
     unmatched  no local name comes close
     ========== ==========================================================================
 
-    Among equally good names the one on most rows wins. Each step looks up one name per key, so a
+    Among equally good names the one on most rows wins. Only one name is kept per key, so a
     substance with very many spellings makes no more work than one with a few.
     """
     names = materialize(_list_names(lines, licence_rows)).where("folded != ''")
@@ -50,23 +50,23 @@ def align_names(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
     )
     at_site = materialize(_commonest(local, ["site_id", "sound"]))
 
-    steps = {
-        match_type: salted_join(foreign, _commonest(local, keys), keys, spread_by=_NAME)
-        for match_type, keys in _SHARED_KEYS.items()
-    }
-    steps["similar"] = _similar_at_site(foreign, at_site)
-    nothing = dict.fromkeys([*_OFFER, "count"], F.lit(None))
-    steps["unmatched"] = foreign.withColumns(nothing)
+    # What two names must share for each of the first three ranks.
+    shared = F.posexplode(F.array("folded", F.concat_ws(" ", "sound", "salt"), "sound"))
+    key = ["rank", "shared"]
+    lookup = _commonest(local.select("*", shared.alias(*key)), key)
     offers = [
-        rows.selectExpr(*_NAME, *_OFFER, "count", f"'{match_type}' AS match_type", f"{n} AS rank")
-        for n, (match_type, rows) in enumerate(steps.items())
+        salted_join(foreign.select(*_NAME, shared.alias(*key)), lookup, key, spread_by=_NAME),
+        _similar_at_site(foreign, at_site).withColumn("rank", F.lit(MATCH_TYPES.index("similar"))),
+        foreign.select(_NAME).withColumn("rank", F.lit(MATCH_TYPES.index("unmatched"))),
     ]
-    preference = ["rank", -F.col("count"), "local_name"]
-    best = materialize(first_rows(reduce(DataFrame.unionByName, offers), _NAME, preference))
+    offered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers)
+    offered = offered.select(*_NAME, *_OFFER, "rank", "count")
+    best = materialize(first_rows(offered, _NAME, ["rank", -F.col("count"), "local_name"]))
 
     listed = at_site.selectExpr("site_id", "local_sound", "true AS listed_at_site")
     return (
         salted_join(best, listed, ["site_id", "local_sound"], spread_by=_NAME, how="left")
+        .withColumn("match_type", F.get(F.lit(MATCH_TYPES), "rank"))
         .select(*_NAME, "local_name", "match_type", "listed_at_site")
         .fillna(False, "listed_at_site")
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlists.functions.binding import once
 from rxlists.functions.codes import is_atc_code, is_valid_barcode, licence_date
 from rxlists.functions.text import tidy
 from rxlists.operators.common.components import connected_components
@@ -47,7 +48,7 @@ def validate(licence_rows: DataFrame) -> DataFrame:
         F.when(F.expr("date IS NOT NULL AND licence_date IS NULL"), "licence_date"),
     )
     return (
-        checked.withColumn("failed_checks", F.array_compact(failures))
+        checked.withColumn("failed_checks", once(F.array_compact(failures)))
         .withColumn("valid", F.size("failed_checks") == 0)
         .drop("barcode", "code", "date")
     )

@@ -63,10 +63,9 @@ def pin_string_types(table: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def nullify_tokens(table: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """In every text column, turn values that are exactly a null token into null."""
-    null_tokens = F.lit(list(tokens)).cast("array<string>")
 
     def unless_token(text: Column) -> Column:
-        return F.when(~F.array_contains(null_tokens, text), text)
+        return F.when(~text.isin(*tokens), text)
 
     return table.withColumns({name: unless_token(column(name)) for name in text_columns(table)})
 

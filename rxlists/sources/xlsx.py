@@ -17,6 +17,9 @@ from xml.etree.ElementTree import Element, fromstring, iterparse
 
 Cell = tuple[str, str]
 
+# Where these parts lie if the workbook doesn't say.
+_USUAL_PARTS = {"styles": "xl/styles.xml", "sharedStrings": "xl/sharedStrings.xml"}
+
 # Ids of the built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]', re.IGNORECASE)
@@ -31,10 +34,13 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._package = zipfile.ZipFile(io.BytesIO(content))
-        book_part = dict(self._relations("").values())["officeDocument"]
+        present = set(self._package.namelist())
+        top_level = dict(self._relations("").values()) if "_rels/.rels" in present else {}
+        book_part = top_level.get("officeDocument", "xl/workbook.xml")
         book = fromstring(self._package.read(book_part))
         relations = self._relations(book_part)
-        parts = dict(relations.values())
+        named = [*_USUAL_PARTS.items(), *relations.values()]
+        parts = {role: part for role, part in named if part in present}
 
         self.sheets: dict[str, str] = {}
         for sheet in book.iterfind("{*}sheets/{*}sheet"):

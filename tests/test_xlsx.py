@@ -1,5 +1,7 @@
 """Decoding workbooks. The XML is hand-written, and the broken files are made up for the tests."""
 
+import io
+import zipfile
 from datetime import datetime, time
 
 import pytest
@@ -105,6 +107,16 @@ def test_namespace_prefixes(either_way):
     assert dict(Workbook(package({"S": xml})).rows("S")) == {0: cells(1)}
 
 
+def test_parts_in_their_usual_places_need_no_relations():
+    whole = package({"S": sheet_xml('<row><c t="s"><v>0</v></c></row>')}, "<si><t>x</t></si>")
+    bare = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as source, zipfile.ZipFile(bare, "w") as target:
+        for name in set(source.namelist()) - {"_rels/.rels", "xl/styles.xml"}:
+            target.writestr(name, source.read(name).replace(b'/sharedStrings"', b'/unknown"'))
+
+    assert dict(Workbook(bare.getvalue()).rows("S")) == {0: cells("x")}
+
+
 def whole_seconds(moment: datetime | time) -> datetime | time:
     return moment.replace(microsecond=0)
 
