@@ -112,6 +112,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         market.price_name_matching,
         market.approx_price_quantiles,
         market.company_name_clusters,
+        market.licence_transfers,
         market.atc_rollup,
         market.atc_group_prediction,
         market.substance_suppliers,

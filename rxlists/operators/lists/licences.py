@@ -106,6 +106,27 @@ def diff_editions(licence_rows: DataFrame) -> DataFrame:
     )
 
 
+def find_transfers(licence_rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Products whose holder is another company than in the site's previous edition.
+
+    ``companies`` gives each ``name`` its ``standard_name``, so that a new spelling of the same
+    company is no transfer. Neither is a holder that goes missing or comes back.
+    """
+    changes = product_changes(licence_rows).selectExpr(
+        *EDITION,
+        "barkod",
+        "new.urun_adi",
+        "old.ruhsat_sahibi_firma AS old_name",
+        "new.ruhsat_sahibi_firma AS new_name",
+    )
+    changes = materialize(changes.where("old_name != new_name"))
+    for side in ("old", "new"):
+        holders = companies.selectExpr(f"name AS {side}_name", f"standard_name AS {side}_holder")
+        changes = salted_join(changes, holders, [f"{side}_name"], spread_by=PRODUCT)
+    transfers = changes.where("old_holder != new_holder")
+    return transfers.select(*EDITION, "barkod", "urun_adi", "old_holder", "new_holder")
+
+
 def state_intervals(licence_rows: DataFrame) -> DataFrame:
     """One row per run of consecutive editions that list a product with the same details.
 

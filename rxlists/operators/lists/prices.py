@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from rxlists.functions.binding import once
 from rxlists.functions.prices import PRICE_TYPE, parse_price
-from rxlists.functions.text import tidy
+from rxlists.functions.text import fold, tidy
 from rxlists.operators.common.aggregates import merge_lane
 from rxlists.operators.common.ordered import first_rows, last_rows, scan_in_order
 from rxlists.operators.lists.editions import EDITION
+from rxlists.specs import NULL_TOKENS
 
 DRUG = ["site_id", "ilac_adi"]
 
@@ -71,10 +72,12 @@ def find_outliers(price_rows: DataFrame, min_factor: int = 5) -> DataFrame:
 
     The usual cause is a lost decimal mark. So ``suggested_price`` moves the mark back by as many
     places as bring the price nearest to ``usual_price``, the higher of its one or two neighbours.
+    Fillers such as "-" stand for a different drug each time, and are left out.
     """
+    is_named = (fold("ilac_adi") != "") & ~F.col("ilac_adi").isin(*NULL_TOKENS)
     price, usual = F.col("price"), F.col("usual_price")
     series = scan_in_order(
-        price_series(price_rows),
+        price_series(price_rows).where(is_named),
         keys=DRUG,
         order=["published_at"],
         previous={"before": price},

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlists.operators.lists import (
     alignment,
     drug_classes,
+    licences,
     market,
     names,
     prescriptions,
     prices,
     substances,
 )
+from rxlists.sources.scratch import materialize
 from rxlists.sources.tables import read_table, read_tables
 
 
@@ -37,6 +39,12 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.cluster_companies(*tables)
 
 
+def licence_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products whose licence passed to another company, not just to another spelling."""
+    companies = materialize(company_name_clusters(spark, data_dir))
+    return licences.find_transfers(read_table(spark, data_dir, "licence_rows"), companies)
+
+
 def atc_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count licensed products, holders and sites at every level of the drug class hierarchy."""
     return market.count_by_drug_class(read_table(spark, data_dir, "licence_rows"))

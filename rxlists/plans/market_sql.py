@@ -77,6 +77,16 @@ SELECT name, n_rows, first(name) OVER (members ORDER BY n_rows DESC, name) AS st
 FROM names JOIN (SELECT form, min(reached) AS lowest FROM reach GROUP BY ALL) USING (form)
 WINDOW members AS (PARTITION BY lowest)"""
 
+LICENCE_TRANSFERS = f"""
+WITH {LICENCES}, held AS (
+    SELECT * FROM products JOIN editions USING (site_id, published_at)
+    JOIN ({COMPANY_NAME_CLUSTERS}) ON name = ruhsat_sahibi_firma
+)
+SELECT site_id, later.published_at, barkod, later.urun_adi, earlier.standard_name AS old_holder,
+       later.standard_name AS new_holder
+FROM held earlier JOIN held later USING (site_id, barkod)
+WHERE later.seq = earlier.seq + 1 AND old_holder <> new_holder"""
+
 _CURRENT = f"""
 WITH {LICENCES}, on_market AS (
     SELECT *, nullif({fold("ruhsat_sahibi_firma")}, '') AS holder

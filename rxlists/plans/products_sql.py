@@ -1,6 +1,15 @@
 """What the product history jobs return, as DuckDB SQL for the tests."""
 
-from rxlists.plans.shared_sql import DETAILS, LICENCES, PRESCRIPTIONS, PRICES, calendar, each_detail
+from rxlists.plans.shared_sql import (
+    DETAILS,
+    LICENCES,
+    PRESCRIPTIONS,
+    PRICES,
+    calendar,
+    each_detail,
+    fold,
+)
+from rxlists.specs import NULL_TOKENS
 
 BARCODE_CONFLICTS = f"""
 WITH {LICENCES}
@@ -72,7 +81,8 @@ PRICE_OUTLIERS = f"""{_PRICE_SERIES}, compared AS (
 SELECT * EXCLUDE (shift),
        (((price * 200::HUGEINT)::HUGEINT + shift) // (2 * shift) * 0.01)::DECIMAL(18, 2)
            AS suggested_price
-FROM compared WHERE price >= usual_price * 5::HUGEINT"""
+FROM compared WHERE price >= usual_price * 5::HUGEINT
+    AND {fold("ilac_adi")} <> '' AND ilac_adi NOT IN {NULL_TOKENS}"""
 
 PRICE_CHANGES = f"""{_PRICE_SERIES}
 SELECT site_id, ilac_adi, published_at, lag(published_at) OVER drug AS previous_at,

@@ -20,6 +20,9 @@ from rxlists.sources.tables import empty_table
 
 MAX_PARTS = 4096
 
+# A part is written by this many tasks. Adaptive execution then merges or splits their shares.
+WRITERS_PER_PART = 8
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -78,8 +81,7 @@ class Store:
         for table, rows in contents.items():
             folder = f"{table.name}/{attempt}"
             path = f"{self.root}/{folder}"
-            by_part = rows.select(*table.columns, table.part).hint("rebalance", "part")
-            by_part.write.partitionBy("part").parquet(path)
+            _write_parts(rows, table, path)
             parts = [name for name in Location(self.spark, path).children() if "part=" in name]
             folders[table.name] = folders.get(table.name, {}) | dict.fromkeys(parts, folder)
         self._manifest(generation).create_text(json.dumps(folders, indent=1, sort_keys=True))
@@ -89,6 +91,12 @@ class Store:
         return Location(self.spark, f"{self.root}/manifests/{generation:09d}.json")
 
 
+def _write_parts(rows: DataFrame, table: StoredTable, path: str) -> None:
+    writer = F.pmod(F.hash(*table.columns), WRITERS_PER_PART).alias("writer")
+    shares = rows.select(*table.columns, table.part, writer).hint("rebalance", "part", "writer")
+    shares.drop("writer").write.partitionBy("part").parquet(path)
+
+
 def open_store(spark: SparkSession, out_dir: str, name: str) -> Store:
     """One of the stores in an output folder. Jobs with different stores can run side by side."""
     return Store(spark, f"{out_dir}/state/{name}")

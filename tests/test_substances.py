@@ -5,7 +5,9 @@ import re
 from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
+from rxlists.operators.lists.substances import parse_lines
 from rxlists.plans.exports import jsonl_load
 from rxlists.plans.market import foreign_substance_coverage, substance_name_alignment
 from tests.support.tables import add_rows, as_tuples, assert_rows, load_rows
@@ -55,6 +57,21 @@ def test_lines_are_loaded_or_quarantined(spark, data_dir, tmp_path):
     )
 
 
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    # The lines are corrupted on purpose, for this test.
+    intact = r'{"etkin_madde":"a\"b","basvuru_dosyasi_sayisi":-10.0e1,"kisitlama":[1,{"x":"}"}]}'
+    random, lines = Random(1), set()
+    for _ in range(5000):
+        at = random.randrange(len(intact) + 1)
+        inserted = "".join(random.choices('{}[]",:\\ 05.-e', k=random.randrange(3)))
+        lines.add(intact[:at] + inserted + intact[at + random.randrange(3) :])
+    rows = [("foreign_substances", line) for line in lines]
+
+    parsed = parse_lines(spark.createDataFrame(rows, "dataset string, line string"))
+
+    assert_rows(parsed, [(*row, *parse(*row)) for row in rows])
+
+
 def test_coverage_of_foreign_substances(spark, data_dir):
     def latest(rows: list) -> list:
         newest = dict(sorted((row.site_id, row.published_at) for row in rows))
