@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings."""
+"""Connected components of a graph whose nodes are strings or numbers."""
 
 from collections.abc import Iterator
 from itertools import islice
@@ -50,7 +50,7 @@ def _contract_locally(links: DataFrame) -> DataFrame:
             yield stars.filter(roots != np.arange(len(names)))
 
     neighbours = links.repartitionByRange("root", "node").sortWithinPartitions("root")
-    return neighbours.mapInArrow(contract, "node string, root string")
+    return neighbours.mapInArrow(contract, links.schema)
 
 
 def _only_stars(links: DataFrame) -> bool:
