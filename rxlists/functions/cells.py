@@ -74,14 +74,16 @@ def clean_value(cell: Column, type_name: Column, keep_mixed: bool = False) -> Co
 
 
 def plain_decimal(number: Column) -> Column:
-    """Decimal text rounded to 10 places, without a plus sign or needless zeros.
+    """Decimal text rounded half up to 10 places, without a plus sign or needless zeros.
 
-    Spark's decimals end at 28 whole digits. Longer numbers keep them all, and are cut to 10 places.
+    It is rounded as text, so a number may have any length.
     """
-    rounded = F.coalesce(number.try_cast("decimal(38,10)").cast("string"), number)
-    return F.regexp_replace(
-        rounded, r"\A\+?(-?)0*([0-9]+)((?:\.[0-9]{0,9}[1-9])?)[.0-9]*\z", "$1$2$3"
-    )
+    digits = F.ltrim(number, F.lit("+-"))
+    ten_places = F.concat(F.lit("0"), F.left(digits, F.instr(digits, ".") + 10))
+    rounds_up = number.rlike(r"\.[0-9]{10}[5-9]")
+    sign = F.when(number.rlike(r"\A-0*+(?:\.0{0,9}+)?[1-9]|\A-0*+\.0{10}[5-9]"), "-").otherwise("")
+    magnitude = F.when(rounds_up, _raise_last_digit(ten_places)).otherwise(digits)
+    return F.concat(sign, F.regexp_extract(magnitude, r"0*([0-9]+(?:\.[0-9]{0,9}[1-9])?)", 1))
 
 
 def json_value(value: Column, type_name: Column) -> Column:
@@ -92,3 +94,11 @@ def json_value(value: Column, type_name: Column) -> Column:
         .when((type_name == "double") & ~value.contains("."), F.concat(value, F.lit(".0")))
         .otherwise(value)
     )
+
+
+def _raise_last_digit(digits: Column) -> Column:
+    """Add one in the last place of decimal text that starts with 0, carrying over any nines."""
+    stem = F.rtrim(digits, F.lit("9."))
+    changed = F.substr(digits, F.length(stem))
+    raised = F.translate(changed, "0123456789", "1234567890")
+    return F.concat(F.left(digits, F.length(stem) - 1), raised)

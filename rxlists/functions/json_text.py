@@ -14,6 +14,7 @@ _STRING_OR_NUMBER = (
     r'(?s)"((?:[^"\\]++|\\.)*+)"?'
     r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 )
+_TAGGED_NUMBER = r"\A(-?)([0-9]++)\.?+([0-9]*+)[eE]?+([+-]?[0-9]*+):\z"
 _SPACE = r"[ \t\r\n]*+"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -74,12 +75,22 @@ def string_at(parsed: Column, key: str) -> Column:
 def whole_number_at(parsed: Column, key: str) -> Column:
     """The value of a key as a bigint, if it is a whole number (3, 3.0) or a string of digits."""
     digits = strip(string_at(parsed, key))
-    written = F.regexp_extract(parsed[f":{key}"], r"\A([-0-9.]+(?:[eE][+-]?[0-9]{1,3})?):\z", 1)
-    number = written.try_cast("decimal(38,19)")
-    is_whole = (number == F.floor(number)) & (number.cast("double") == written.try_cast("double"))
+    tagged = parsed[f":{key}"]
     return F.when(is_digits(digits), digits.try_cast("bigint")).when(
-        is_whole, number.try_cast("bigint")
+        tagged.rlike(_TAGGED_NUMBER), _whole_number(tagged)
+    )
+
+
+def _whole_number(tagged: Column) -> Column:
+    """A tagged number if it is whole and fits 64 bits, judged from its digits before any cast."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(tagged, _TAGGED_NUMBER, group) for group in range(1, 5)
     )
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    n_zeros = power + F.length(whole) - F.length(digits)
+    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.cast("int")))
+    return F.when(digits == "", 0).when(n_zeros.between(0, 18), written_out.try_cast("bigint"))
 
 
 def _json_ready(field: T.StructField) -> Column:
