@@ -13,7 +13,7 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, XMLPullParser, fromstring
 
 Cell = tuple[str, str]
 
@@ -25,8 +25,8 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]', re.IGNORECASE)
 _SECONDS_PER_DAY = 86_400
 
-# XML parts up to this size are parsed in one go, which is twice as fast as streaming them.
-WHOLE_PART_BYTES = 4 << 20
+# How much of a sheet's XML is held as elements at a time.
+CHUNK_BYTES = 1 << 16
 
 
 class Workbook:
@@ -117,16 +117,30 @@ class Workbook:
         return {style for style, format_id in enumerate(formats) if shows_date.get(format_id)}
 
     def _elements(self, part: str, name: str) -> Iterator[Element]:
-        """The elements of one name. In a large part each is emptied after use, to bound memory."""
-        if self._package.getinfo(part).file_size <= WHOLE_PART_BYTES:
-            root = fromstring(self._package.read(part))
-            yield from root.iter(_namespace(root) + name)
-            return
+        """The root's children and grandchildren of one name in its namespace, in one pass."""
+        parser, root, chunk = XMLPullParser(["start"]), None, None
         with self._package.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.rpartition("}")[2] == name:
-                    yield element
-                    element.clear()
+            while chunk != b"":
+                if chunk := stream.read(CHUNK_BYTES):
+                    parser.feed(chunk)
+                else:
+                    parser.close()
+                if (started := list(parser.read_events())) and root is None:
+                    root = started[0][1]
+                if root is not None:
+                    finished = _detach_finished(root, at_end=not chunk)
+                    yield from (item for item in finished if item.tag == _namespace(root) + name)
+
+
+def _detach_finished(root: Element, at_end: bool) -> list[Element]:
+    """Take out the children and grandchildren, but for the last ones, which may still grow."""
+    n_closed = len(root) if at_end else len(root) - 1
+    finished = [item for child in root[:n_closed] for item in (*child, child)]
+    del root[:n_closed]
+    if len(root) and root[0].tag == _namespace(root) + "sheetData":
+        finished += root[0][:-1]
+        del root[0][:-1]
+    return finished
 
 
 def _namespace(element: Element) -> str:
