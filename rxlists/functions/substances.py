@@ -1,5 +1,7 @@
 """Names of active substances."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,21 +11,30 @@ from rxlists.functions.text import ascii_upper, words
 SALT_WORDS = """
     ASETAT ACETATE ACETAS
     BESILAT BESILATE BESYLATE
+    BIKARBONAT BICARBONATE
     BROMUR BROMIDE BROMIDUM
     DIHIDRAT DIHYDRATE
     DIHIDROKLORUR DIHYDROCHLORIDE
     DISODYUM DISODIUM
+    FLORUR FLUORIDE
     FOSFAT PHOSPHATE PHOSPHAS
     FUMARAT FUMARATE
+    GLUKONAT GLUCONATE
     HIDRAT HYDRATE
     HIDROBROMUR HYDROBROMIDE HBR
     HIDROKLORUR HYDROCHLORIDE HYDROCHLORIDUM HCL
+    HIDROKSIT HYDROXIDE
+    IYODUR IODIDE
     KALSIYUM CALCIUM
+    KARBONAT CARBONATE CARBONAS
     KLORUR CHLORIDE CHLORIDUM
+    LAKTAT LACTATE
     MAGNEZYUM MAGNESIUM
     MALEAT MALEATE
     MESILAT MESILATE MESYLATE
     MONOHIDRAT MONOHYDRATE
+    NITRAT NITRATE
+    OKSIT OXIDE
     POTASYUM POTASSIUM KALIUM
     SITRAT CITRATE CITRAS
     SODYUM SODIUM NATRIUM
@@ -35,6 +46,22 @@ SALT_WORDS = """
 """
 _SALTS = [line.split() for line in SALT_WORDS.strip().splitlines()]
 
+# A name that starts with a metal and a word with the ending of an anion, as in sodium selenite.
+_METAL_SALT = r"\A(KALSIYUM|MAGNEZYUM|POTASYUM|SODYUM) [A-Z]+(ATE?|ITE?|IDE?|UR)\b"
+
+# Greek letters that name subtypes, in Turkish and in English where they differ.
+_SUBTYPES = [["ALFA", "ALPHA"], ["BETA"], ["GAMA", "GAMMA"], ["DELTA"], ["TETA", "THETA"], ["ZETA"]]
+
+# Words in which every character matters: numbers, one or two letters, numerals and subtypes.
+_MARK = rf"[0-9]|\A([A-Z][A-Z]?|[IVX]+|{'|'.join(names[0] for names in _SUBTYPES)})\z"
+
+# Latin letters with an accent, and the plain letters beneath them.
+_ACCENTS = {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x180))
+    if (plain := unicodedata.normalize("NFD", letter)[0]) != letter
+}
+
 # Spellings that Turkish and the Latin-based drug names give to the same sound.
 _SOUND_RULES = (
     ("PH", "F"),
@@ -55,16 +82,36 @@ def split_substances(text: Column | str) -> Column:
 
 
 def substance_words(name: Column | str) -> Column:
-    """The folded words of a name, with every salt word in its Turkish spelling."""
-    pairs = ",".join(f"{spelling}:{salt[0]}" for salt in _SALTS for spelling in salt)
+    """The folded words of a name, without accents, and with salts and subtypes in Turkish."""
+    pairs = ",".join(f"{word}:{names[0]}" for names in _SALTS + _SUBTYPES for word in names)
     turkish = F.str_to_map(F.lit(pairs))
-    return F.transform(words(name), lambda word: F.coalesce(turkish[word], word))
+    plain = F.translate(name, "".join(_ACCENTS), "".join(_ACCENTS.values()))
+    folded = words(F.regexp_replace(plain, r"\p{M}", ""))
+    return F.transform(folded, lambda word: F.coalesce(turkish[word], word))
+
 
+def active_words(name_words: Column) -> Column:
+    """The active part of ``substance_words``.
 
-def base_name(name_words: Column) -> Column:
-    """The active part of ``substance_words``. A plain salt such as sodium chloride stays whole."""
+    A plain salt such as magnesium carbonate stays whole: with another metal it is another drug.
+    """
     active = F.array_except(name_words, _salt_names())
-    return F.array_join(F.when(F.size(active) > 0, active).otherwise(name_words), "")
+    is_metal_salt = F.array_join(name_words, " ").rlike(_METAL_SALT)
+    return (
+        F.when(is_metal_salt, F.array_union(F.slice(name_words, 1, 2), active))
+        .when(F.size(active) > 0, active)
+        .otherwise(name_words)
+    )
+
+
+def spoken_part(active: Column) -> Column:
+    """The ``active_words`` that languages spell differently, joined."""
+    return F.array_join(F.filter(active, lambda word: ~_is_exact(word)), "")
+
+
+def exact_part(active: Column) -> Column:
+    """The ``active_words`` that must be equal in two names, such as B12 or alfa 2b, joined."""
+    return F.array_join(F.filter(active, _is_exact), "")
 
 
 def salt_form(name_words: Column) -> Column:
@@ -90,5 +137,9 @@ def readings(folded: Column) -> Column:
     return F.array_distinct(F.transform(F.array(folded, *softened), sound_key))
 
 
+def _is_exact(word: Column) -> Column:
+    return word.rlike(_MARK) | F.array_contains(_salt_names(), word)
+
+
 def _salt_names() -> Column:
     return F.split(F.lit(" ".join(salt[0] for salt in _SALTS)), " ")

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.functions.substances import base_name, readings, salt_form, sound_key, substance_words
+from rxlists.functions import substances
 from rxlists.functions.text import fold, strip
 from rxlists.operators.common.edit_distance import close_pairs
 from rxlists.operators.common.joins import salted_join
@@ -20,16 +20,18 @@ MIN_SIMILAR_LENGTH = 8
 # From the surest link to none. A link's ``rank`` is its place in this list.
 MATCH_TYPES = ["exact", "spelling", "salt_form", "similar", "unmatched"]
 
-_NAME = ["site_id", "foreign_name"]
+_NAME = ["site_id", "foreign_name", "foreign_part"]
 _OFFER = ["local_name", "local_sound"]
 
 
 def align_names(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
-    """Give each name on a site's foreign lists its best ``local_name``, if it has one.
+    """Give each substance on a site's foreign lists its best ``local_name``, if it has one.
 
-    The local names are those of the active substance lists and of the licensed products, of all
-    sites and editions. ``listed_at_site`` says whether the site's own local lists have ever had
-    the substance, in any salt form. ``match_type`` says how sure the link is:
+    A ``foreign_name`` that combines substances has one row per ``foreign_part``. The local names
+    are those of the active substance lists and of the licensed products, of all sites and editions.
+    Numbers, subtype letters and the metal of a plain salt must always be equal. ``listed_at_site``
+    says whether the site's own local lists have ever had the substance, in any salt form; a
+    ``similar`` name doesn't show that. ``match_type`` says how sure the link is:
 
     ========== ==========================================================================
     exact      the same once folded: ``PARASETAMOL`` and ``parasetamol``
@@ -43,15 +45,16 @@ def align_names(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
     substance with very many spellings makes no more work than one with a few.
     """
     names = materialize(_list_names(lines, licence_rows)).where("folded != ''")
-    foreign = names.where("is_foreign").withColumnRenamed("name", "foreign_name")
-    foreign = foreign.select(*_NAME, "folded", "salt", F.explode("sounds").alias("sound"))
-    local = names.where("NOT is_foreign").selectExpr(
-        "*", "sounds[0] AS sound", "name AS local_name", "sounds[0] AS local_sound"
+    foreign = names.where("foreign_name IS NOT NULL").withColumnRenamed("name", "foreign_part")
+    foreign = foreign.select(*_NAME, "folded", "salt", "marks", F.explode("sounds").alias("sound"))
+    local = names.where("foreign_name IS NULL").selectExpr(
+        "*", "sounds[0] AS sound", "name AS local_name", "sounds[0] || ' ' || marks AS local_sound"
     )
-    at_site = materialize(_commonest(local, ["site_id", "sound"]))
+    at_site = materialize(_commonest(local, ["site_id", "marks", "sound"]))
 
     # What two names must share for each of the first three ranks.
-    shared = F.posexplode(F.array("folded", F.concat_ws(" ", "sound", "salt"), "sound"))
+    substance = F.concat_ws(" ", "sound", "marks")
+    shared = F.posexplode(F.array("folded", F.concat_ws(" ", substance, "salt"), substance))
     key = ["rank", "shared"]
     lookup = _commonest(local.select("*", shared.alias(*key)), key)
     offers = [
@@ -63,35 +66,40 @@ def align_names(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
     offered = offered.select(*_NAME, *_OFFER, "rank", "count")
     best = materialize(first_rows(offered, _NAME, ["rank", -F.col("count"), "local_name"]))
 
-    listed = at_site.selectExpr("site_id", "local_sound", "true AS listed_at_site")
+    listed = at_site.selectExpr("site_id", "local_sound", "true AS listed")
+    listed_at_site = F.expr("listed IS NOT NULL AND match_type != 'similar' AS listed_at_site")
     return (
         salted_join(best, listed, ["site_id", "local_sound"], spread_by=_NAME, how="left")
         .withColumn("match_type", F.get(F.lit(MATCH_TYPES), "rank"))
-        .select(*_NAME, "local_name", "match_type", "listed_at_site")
-        .fillna(False, "listed_at_site")
+        .select(*_NAME, "local_name", "match_type", listed_at_site)
     )
 
 
 def _list_names(lines: DataFrame, licence_rows: DataFrame) -> DataFrame:
-    """Each site's foreign and local names, with their ``count`` of rows and their keys."""
+    """Each site's single substances, with their ``count`` of rows and their keys.
+
+    Those from a foreign list have the ``foreign_name`` that they are, or are a part of.
+    """
     listed = parse_lines(lines.distinct()).selectExpr(
-        "site_id", "substance AS name", f"{FOREIGN} AS is_foreign"
-    )
-    licensed = (
-        barcoded_rows(licence_rows.dropDuplicates(["site_id", "published_at", "row_idx"]))
-        .withColumn("piece", F.explode(F.split("etkin_madde", "[+,/]")))
-        .select("site_id", strip("piece").alias("name"), F.lit(False).alias("is_foreign"))
+        "site_id", "substance AS names", f"IF({FOREIGN}, substance, NULL) AS foreign_name"
     )
-    words, base = F.col("words"), F.col("base")
-    sounds = F.when(F.col("is_foreign"), readings(base)).otherwise(F.array(sound_key(base)))
+    licensed = barcoded_rows(licence_rows.dropDuplicates(["site_id", "published_at", "row_idx"]))
+    licensed = licensed.selectExpr("site_id", "etkin_madde AS names")
+    words, active, spoken = F.col("words"), F.col("active"), F.col("spoken")
+    is_local = F.col("foreign_name").isNull()
+    sounds = F.when(is_local, F.array(substances.sound_key(spoken)))
     return (
-        listed.unionByName(licensed)
-        .groupBy(*listed.columns)
+        listed.unionByName(licensed, allowMissingColumns=True)
+        .withColumn("piece", F.explode(F.split("names", "[+,/]")))
+        .groupBy("site_id", "foreign_name", strip("piece").alias("name"))
         .count()
-        .withColumn("words", substance_words("name"))
-        .withColumn("base", base_name(words))
-        .withColumns({"folded": fold("name"), "salt": salt_form(words), "sounds": sounds})
-        .drop("words", "base")
+        .withColumn("words", substances.substance_words("name"))
+        .withColumn("active", substances.active_words(words))
+        .withColumn("spoken", substances.spoken_part(active))
+        .withColumn("marks", substances.exact_part(active))
+        .withColumn("sounds", sounds.otherwise(substances.readings(spoken)))
+        .withColumns({"folded": fold("name"), "salt": substances.salt_form(words)})
+        .drop("words", "active", "spoken")
     )
 
 
@@ -101,12 +109,12 @@ def _commonest(local: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _similar_at_site(foreign: DataFrame, at_site: DataFrame) -> DataFrame:
-    key = ["site_id", "sound"]
+    key = ["site_id", "marks", "sound"]
     long_enough = F.length("sound") >= MIN_SIMILAR_LENGTH
     pairs = close_pairs(
-        foreign.where(long_enough).selectExpr("site_id", "sound AS text").distinct(),
+        foreign.where(long_enough).selectExpr("site_id", "marks", "sound AS text").distinct(),
         at_site.where(long_enough).withColumnRenamed("sound", "candidate"),
-        within=["site_id"],
+        within=["site_id", "marks"],
         max_distance=1,
     )
     nearest = _commonest(pairs.withColumnRenamed("text", "sound"), key)

@@ -153,7 +153,8 @@ def test_barcodes_and_dates(evaluate):
 )
 def test_a_foreign_name_can_be_read_as_its_local_one(evaluate, foreign, local):
     def base(name: Column) -> Column:
-        return substances.base_name(substances.substance_words(name))
+        active = substances.active_words(substances.substance_words(name))
+        return F.concat(substances.spoken_part(active), substances.exact_part(active))
 
     key = evaluate(lambda name: substances.sound_key(base(name)), [local])[local]
 
@@ -177,3 +178,44 @@ def test_json_record(spark):
     assert rows.select(json_text.json_record(rows.schema.fields)).first()[0] == (
         '{"a.b":null,"b":"ü/","c":1579046400000,"d":-86400000,"e":0.3333333333,"f":null,"g":3.0}'
     )
+
+
+@pytest.mark.parametrize("n_digits", [4, 28, 29, 40])
+def test_numbers_of_any_length_round_alike(evaluate, n_digits):
+    ones, nines, zeros = (digit * n_digits for digit in "190")
+    cases = {
+        f"{ones}.00000000006": f"{ones}.0000000001",
+        f"+00{ones}.12345678904999": f"{ones}.123456789",
+        f"-{nines}.99999999995": f"-1{zeros}",
+        f"1{zeros}.0199999999501": f"1{zeros}.02",
+        f"1{zeros}.000": f"1{zeros}",
+        f"-{zeros}.00000000005": "-0.0000000001",
+        f"-{zeros}.00000000004": "0",
+        f"-{zeros}.5": "-0.5",
+        f"-{zeros}": "0",
+    }
+    assert evaluate(cells.plain_decimal, cases) == cases
+
+
+def test_whether_a_json_number_is_whole_follows_from_its_digits(evaluate):
+    cases = {
+        "3e0000": 3,
+        "-0.0": 0,
+        "0e99999999999": 0,
+        "1200E-2": 12,
+        "0.0012e+4": 12,
+        "3." + "0" * 60: 3,
+        "1" + "0" * 1200 + "e-1200": 1,
+        "-9223372036854775808.0": -(2**63),
+        "9223372036854775808": None,
+        "3.0000000000000000001": None,
+        "1e19": None,
+        "1e99999999999": None,
+        "12e-1": None,
+    }
+
+    def whole_number(number: Column) -> Column:
+        parsed = json_text.parse_object(F.format_string('{"n":%s}', number), ["n"])
+        return json_text.whole_number_at(parsed, "n")
+
+    assert evaluate(whole_number, cases) == cases

@@ -107,9 +107,24 @@ def test_alignment_across_languages_and_salts(spark, tmp_path):
         "codeine": ("kodein", "spelling"),
         "azythromicina": ("azitromisin", "similar"),
         "clarithromicyn b": (None, "unmatched"),
+        "paracétamol": ("parasetamol", "spelling"),
+        "céfazoline": ("sefazolin", "spelling"),
+        "calcium carbonate": ("kalsiyum karbonat", "spelling"),
+        "magnesium carbonate": (None, "unmatched"),
+        "sodium selenite": ("sodyum selenit", "spelling"),
+        "potassium selenite": (None, "unmatched"),
+        "vitamine B 1": ("vitamin B1", "spelling"),
+        "Vitamin B6": (None, "unmatched"),
+        "vitamin K": (None, "unmatched"),
+        "interferon alpha-2a": ("interferon alfa 2a", "spelling"),
+        "interferon alfa 2b": (None, "unmatched"),
+        "interferon beta 2a": (None, "unmatched"),
     }
     local = ["parasetamol", "SEFTRİAKSON SODYUM", "seftriakson", "prednizolon", "sodyum klorür"]
-    lines = [("foreign_substances", {"etkin_madde": name}) for name in [*expected, "-", None]]
+    local += ["sefazolin", "kalsiyum karbonat", "sodyum selenit", "vitamin B1", "vitamin C"]
+    local += ["interferon alfa 2a"]
+    foreign = [*expected, "caffeine / codeine", "-", None]
+    lines = [("foreign_substances", {"etkin_madde": name}) for name in foreign]
     lines += [("active_substances", {"etkin_madde_adi": name}) for name in [*local, "-"]]
     rows = [(1, DAY, dataset, n, json.dumps(record)) for n, (dataset, record) in enumerate(lines)]
     add_rows(tmp_path, "substance_lines", rows * 2)
@@ -123,5 +138,12 @@ def test_alignment_across_languages_and_salts(spark, tmp_path):
 
     aligned = substance_name_alignment(spark, str(tmp_path))
 
-    elsewhere = (None, "kodein")
-    assert_rows(aligned, [(1, name, *to, to[0] not in elsewhere) for name, to in expected.items()])
+    not_listed = (None, "kodein", "azitromisin")
+    assert_rows(
+        aligned,
+        [
+            *[(1, name, name, *to, to[0] not in not_listed) for name, to in expected.items()],
+            (1, "caffeine / codeine", "caffeine", "kafein", "spelling", True),
+            (1, "caffeine / codeine", "codeine", "kodein", "spelling", False),
+        ],
+    )
