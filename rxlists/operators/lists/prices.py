@@ -13,6 +13,9 @@ from rxlists.specs import NULL_TOKENS
 
 DRUG = ["site_id", "ilac_adi"]
 
+# A repaired price is believed if it is within this many percent of a neighbouring one.
+NEAR_PERCENT = 25
+
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 # A KLL sketch of this size is exact up to as many values, and then off by about 0.05% in rank.
@@ -70,9 +73,12 @@ def find_changes(price_rows: DataFrame) -> DataFrame:
 def find_outliers(price_rows: DataFrame, min_factor: int = 5) -> DataFrame:
     """Prices at least ``min_factor`` times those of the drug's neighbouring priced editions.
 
-    The usual cause is a lost decimal mark. So ``suggested_price`` moves the mark back by as many
-    places as bring the price nearest to ``usual_price``, the higher of its one or two neighbours.
-    Fillers such as "-" stand for a different drug each time, and are left out.
+    ``usual_price`` is the higher neighbour. A jump is ``confirmed`` if it has one on both sides; in
+    a first or last edition it may be a real change. Fillers such as "-" stand for a different drug
+    each time, and are left out.
+
+    The usual cause is a lost decimal mark, which leaves a price without cents. For such a price,
+    ``suggested_price`` puts the mark back, if that brings it near a neighbour. Else it is null.
     """
     is_named = (fold("ilac_adi") != "") & ~F.col("ilac_adi").isin(*NULL_TOKENS)
     price, usual = F.col("price"), F.col("usual_price")
@@ -84,11 +90,18 @@ def find_outliers(price_rows: DataFrame, min_factor: int = 5) -> DataFrame:
         following={"after": price},
     )
     shift = F.pow(10, F.round(F.log10(price / usual))).cast("decimal(20,0)")
+    shifted = (price / shift).cast(PRICE_TYPE)
+    near_before, near_after = (
+        F.abs(shifted - neighbour) * 100 <= neighbour * NEAR_PERCENT
+        for neighbour in (F.col("before"), F.col("after"))
+    )
+    lost_its_mark = (price == F.floor(price)) & (near_before | near_after)
     return (
         series.withColumn("usual_price", F.greatest("before", "after"))
         .where(price >= usual * min_factor)
-        .select(*DRUG, "published_at", "row_idx", price, usual)
-        .withColumn("suggested_price", (price / shift).cast(PRICE_TYPE))
+        .withColumn("suggested_price", F.when(lost_its_mark, shifted))
+        .withColumn("confirmed", F.expr("before IS NOT NULL AND after IS NOT NULL"))
+        .select(*DRUG, "published_at", "row_idx", price, usual, "suggested_price", "confirmed")
     )
 
 

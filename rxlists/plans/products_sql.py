@@ -74,13 +74,17 @@ WITH {PRICES}, series AS (
 )"""
 
 PRICE_OUTLIERS = f"""{_PRICE_SERIES}, compared AS (
-    SELECT *, greatest(lag(price) OVER drug, lead(price) OVER drug) AS usual_price,
-           pow(10, round(log10(price / usual_price)))::HUGEINT AS shift
+    SELECT *, lag(price) OVER drug AS earlier, lead(price) OVER drug AS later,
+           greatest(earlier, later) AS usual_price,
+           greatest(1, pow(10, round(log10(price / usual_price))))::HUGEINT AS shift,
+           (((price * 200::HUGEINT)::HUGEINT + shift) // (2 * shift) * 0.01)::DECIMAL(18, 2)
+               AS shifted
     FROM series WINDOW drug AS (PARTITION BY site_id, ilac_adi ORDER BY published_at)
 )
-SELECT * EXCLUDE (shift),
-       (((price * 200::HUGEINT)::HUGEINT + shift) // (2 * shift) * 0.01)::DECIMAL(18, 2)
-           AS suggested_price
+SELECT * EXCLUDE (earlier, later, shift, shifted),
+       CASE WHEN price = floor(price) AND (abs(shifted - earlier) * 4::HUGEINT <= earlier
+           OR abs(shifted - later) * 4::HUGEINT <= later) THEN shifted END AS suggested_price,
+       earlier IS NOT NULL AND later IS NOT NULL AS confirmed
 FROM compared WHERE price >= usual_price * 5::HUGEINT
     AND {fold("ilac_adi")} <> '' AND ilac_adi NOT IN {NULL_TOKENS}"""
 
