@@ -27,7 +27,8 @@ _OPTIONS = {
     "keep_mixed": {"action": "store_true", "help": "keep numbers and dates in columns with text"},
     "single_file": {"action": "store_true", "help": "write each dataset as one ordered file"},
     "n_loads": {"type": int, "metavar": "N", "help": "number of loads to merge the editions in"},
-    "redelivery_horizon": {"metavar": "TIME", "help": "forget capture ids after, e.g., '7 days'"},
+    "storage_options": {"nargs": "+", "metavar": "KEY=VALUE", "help": "file system settings"},
+    "new_site_url": {"metavar": "URL", "help": "also make the catalog rows of a site at this URL"},
 }
 
 
@@ -36,7 +37,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     logging.getLogger("rxlists").setLevel(logging.INFO)
-    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf", []))
+    settings = _key_values(options.pop("conf", []))
+    if "storage_options" in options:
+        options["storage_options"] = _key_values(options["storage_options"])
     try:
         if "specs" in options:
             options["specs"] = specs_from_json(options["specs"])
@@ -46,6 +49,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 2
 
 
+def _key_values(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(pair.partition("=")[::2] for pair in pairs)
+
+
 def _run(spark: SparkSession, job: str, data: str, out: str, **options: object) -> int:
     accepted = inspect.signature(JOBS[job]).parameters
     if "out_dir" in accepted:

@@ -4,7 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rxlists.plans import archive, datasets, exports, files, market, polls, products, refresh
+from rxlists.plans import (
+    archive,
+    datasets,
+    exports,
+    files,
+    market,
+    polls,
+    products,
+    refresh,
+    turnover,
+)
 from rxlists.streaming.arrivals import stream_arrival_match
 from rxlists.streaming.poll_health import stream_poll_health
 from rxlists.streaming.prices import stream_latest_prices
@@ -25,7 +35,10 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         refresh.raw_snapshot_publish,
         refresh.version_ledger_scan,
         refresh.source_locations,
+        refresh.standard_catalog,
         datasets.optional_source_scan,
+        turnover.refresh_change_feed,
+        turnover.archive_superseded_workbooks,
     ],
     "Datasets from workbooks": [
         datasets.licensed_products,
@@ -34,6 +47,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         datasets.eprescription_active,
         datasets.eprescription_passive,
         datasets.foreign_substances,
+        datasets.ordered_dataset_export,
         datasets.xlsx_sheet_scan,
         datasets.scan_folder,
     ],
@@ -108,6 +122,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
     ],
     "Market": [
         market.product_catalog,
+        market.equivalent_products,
         market.list_reconciliation,
         market.price_name_matching,
         market.approx_price_quantiles,

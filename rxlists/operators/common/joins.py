@@ -11,9 +11,10 @@ from rxlists.sources.scratch import materialize
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 50_000
 
-# The most rows in the two kinds of table that this module broadcasts.
+# Bounds on the tables that this module broadcasts.
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def salted_join(
@@ -62,20 +63,32 @@ def salted_join(
 
 
 def broadcast_if_few(ids: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize and count a table of ids, and mark it for broadcast if it is small enough.
+    """Materialize and measure a narrow table, and mark it for broadcast if it is small enough.
 
     This spares a shuffle of wide rows, such as pages or workbooks, that are picked by id. The flag
-    says whether the ids were marked.
+    says whether the table was marked.
     """
     ids = materialize(ids)
-    few = ids.count() <= MAX_BROADCAST_IDS
+    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in ids.columns])
+    n_rows, n_bytes = ids.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(as_text)))).first()
+    few = n_rows <= MAX_BROADCAST_IDS and n_bytes <= MAX_BROADCAST_BYTES
     return (F.broadcast(ids) if few else ids), few
 
 
-def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` with the rows of ``changes`` added, in place of those that have the same key."""
-    untouched = table.join(changes.select(*keys), list(keys), "left_anti")
-    return changes.select(*table.columns).unionByName(untouched)
+def pick_by_id(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join wide ``rows`` to a table of distinct ids, shuffling as few of them as can be.
+
+    Few ids are broadcast. Otherwise a Bloom filter of ``MAX_BROADCAST_IDS`` words is, so that
+    hardly any row but the wanted ones reaches the exact join.
+    """
+    wanted, few = broadcast_if_few(wanted)
+    if not few:
+        word = F.pmod(F.xxhash64(key), MAX_BROADCAST_IDS)
+        mask = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(3)))
+        bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        rows = rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+    return rows.join(wanted, key)
 
 
 def _is_broadcast_anyway(table: DataFrame) -> bool:

@@ -14,6 +14,7 @@ from rxlists.operators.common.ordered import scan_in_order
 from rxlists.operators.common.similar_sets import similar_sets
 from rxlists.operators.lists.editions import EDITION, barcoded_rows, edition_changes
 from rxlists.sources.scratch import materialize
+from rxlists.specs import NULL_TOKENS
 
 # What a licence row says about its barcode, in table order.
 DETAILS = [
@@ -110,7 +111,8 @@ def find_transfers(licence_rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Products whose holder is another company than in the site's previous edition.
 
     ``companies`` gives each ``name`` its ``standard_name``, so that a new spelling of the same
-    company is no transfer. Neither is a holder that goes missing or comes back.
+    company is no transfer. Neither is a holder that goes missing or comes back, be it as a null or
+    as a token such as ``N/A``.
     """
     changes = product_changes(licence_rows).selectExpr(
         *EDITION,
@@ -123,6 +125,9 @@ def find_transfers(licence_rows: DataFrame, companies: DataFrame) -> DataFrame:
     for side in ("old", "new"):
         holders = companies.selectExpr(f"name AS {side}_name", f"standard_name AS {side}_holder")
         changes = salted_join(changes, holders, [f"{side}_name"], spread_by=PRODUCT)
+        changes = changes.where(
+            ~F.col(f"{side}_name").isin(*NULL_TOKENS) & ~F.col(f"{side}_holder").isin(*NULL_TOKENS)
+        )
     transfers = changes.where("old_holder != new_holder")
     return transfers.select(*EDITION, "barkod", "urun_adi", "old_holder", "new_holder")
 
@@ -142,9 +147,13 @@ def state_intervals(licence_rows: DataFrame) -> DataFrame:
     return spans.where("new IS NOT NULL").select(*PRODUCT, "valid_from", "valid_to", "new.*")
 
 
-def merge_sites(sites: DataFrame, licence_rows: DataFrame) -> DataFrame:
-    """Advance each site's ``latest_at`` by new rows. Editions without products count too."""
-    loaded = licence_rows.select("site_id", F.col("published_at").alias("latest_at"))
+def latest_by_site(licence_rows: DataFrame) -> DataFrame:
+    """When each site last published, as ``latest_at``. Editions without products count too."""
+    return licence_rows.groupBy("site_id").agg(F.max("published_at").alias("latest_at"))
+
+
+def merge_sites(sites: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Advance each site's ``latest_at`` by the ``latest_by_site`` of new rows."""
     return sites.unionByName(loaded).groupBy("site_id").agg(F.max("latest_at").alias("latest_at"))
 
 

@@ -70,18 +70,19 @@ def reconcile(licence_rows: DataFrame, prescription_rows: DataFrame) -> DataFram
 
 
 def build_catalog(
-    licence_rows: DataFrame, prescription_rows: DataFrame, price_rows: DataFrame
+    licence_rows: DataFrame, prescription_rows: DataFrame, price_rows: DataFrame, *details: str
 ) -> DataFrame:
     """Give every product of every licence edition the prescription status and price then in force.
 
     Only the site's latest edition of each other list by that time is used; older ones don't fill
     gaps. Prescriptions match by barcode, active rows first. Prices match by folded name.
+    ``details`` names further columns of the licence list to keep.
     """
     in_force = editions_in_force(
         licence_rows, prescribed_at=prescription_rows, priced_at=price_rows
     )
     dated = salted_join(licence_rows, in_force, EDITION, spread_by=["row_idx"])
-    listed = products(dated, "urun_adi", "prescribed_at", "priced_at")
+    listed = products(dated, "urun_adi", *details, "prescribed_at", "priced_at")
     listed = materialize(listed.withColumn("name", folded_or_null("urun_adi")))
 
     by_barcode = ["site_id", "prescribed_at", "barkod"]
@@ -99,5 +100,5 @@ def build_catalog(
     spread_by = ["published_at", "barkod"]
     listed = materialize(salted_join(listed, statuses, by_barcode, spread_by, "left"))
     return salted_join(listed, prices, by_name, spread_by, "left").select(
-        *EDITION, "barkod", "urun_adi", "is_active", "recete_turu", "price"
+        *EDITION, "barkod", "urun_adi", "is_active", "recete_turu", "price", *details
     )

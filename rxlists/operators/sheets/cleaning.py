@@ -74,7 +74,7 @@ class Cleaner:
         """Per accepted edition: its non-blank ``rows_read``, and the ``n_rows`` that are kept."""
         positions = F.col("columns.col_idx").alias("positions")
         counts = (
-            self.with_layout(self._stripes(), self.layouts, positions)
+            self.with_layout(_in_blocks(self._stripes()), self.layouts, positions)
             .withColumn("kept", F.expr("IF(array_contains(positions, col_idx), valued, 0)"))
             .groupBy(*self.key, "block", "row_idx")
             .agg(F.bit_or("filled").alias("filled"), F.bit_or("kept").alias("kept"))
@@ -129,6 +129,17 @@ class Cleaner:
             *[F.when(is_accepted, F.zeroifnull(n)).alias(n) for n in ("n_rows", "n_mixed")],
         )
 
+    def distinct_rows(self) -> DataFrame:
+        """The data rows without copies, each with its ``block``.
+
+        The copies are dropped within the partitions that ``with_layout`` joins on, so the cells are
+        shuffled once for both.
+        """
+        rows = _in_blocks(self.grid.data_rows())
+        if not self.grid.has_copies:
+            return rows
+        return rows.repartition(*self.key, "block").dropDuplicates([*self.key, "block", "row_idx"])
+
     def with_layout(self, rows: DataFrame, layouts: DataFrame, *wanted: Column | str) -> DataFrame:
         """Keep the ``rows`` whose layout is accepted, and add the ``wanted`` columns of it.
 
@@ -137,7 +148,6 @@ class Cleaner:
         last_block = F.expr(f"least(last_row div {ROWS_PER_BLOCK}, {MAX_BLOCKS - 1})")
         blocks = F.explode(F.sequence(F.lit(0), last_block)).alias("block")
         per_block = layouts.where(ACCEPTED).select(*self.key, *wanted, blocks)
-        rows = rows.withColumn("block", F.expr(f"row_idx div {ROWS_PER_BLOCK} % {MAX_BLOCKS}"))
         return rows.join(per_block.hint("shuffle_hash"), [*self.key, "block"])
 
     def is_null_token(self, text: Column) -> Column:
@@ -156,7 +166,7 @@ class Cleaner:
         return F.when(self.has_value(cell), clean_value(cell, type_name, self._keep_mixed))
 
     def _kept_rows(self) -> DataFrame:
-        rows = self.with_layout(self.grid.data_rows(), self.typed_layouts(), "columns")
+        rows = self.with_layout(self.distinct_rows(), self.typed_layouts(), "columns")
         is_kept = F.exists("columns.col_idx", lambda at: self.has_value(F.get("cells", at)))
         return rows.where(is_kept)
 
@@ -168,7 +178,7 @@ class Cleaner:
         """
         cell, row_bit = F.col("cell"), F.expr("shiftleft(1L, int(row_idx % 64))")
         value_bit = F.when(F.col("evidence").isNotNull(), row_bit)
-        rows = self.grid.data_rows(keep_copies=True)
+        rows = self.grid.data_rows()
         cells = rows.select(*self.key, "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
         return (
             cells.where(is_filled(cell))
@@ -194,6 +204,10 @@ def value_columns(spec: DatasetSpec) -> list[Column]:
     return [record[name].alias(name) for name in spec.names]
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.expr(f"row_idx div {ROWS_PER_BLOCK} % {MAX_BLOCKS}"))
+
+
 def _json_line() -> Column:
     """One of ``Cleaner.records`` as a JSON object: typed values, explicit nulls, no padding."""
 

@@ -14,7 +14,7 @@ CELL_FATES = ("blank", "error", "token", "mixed", "emptied", "stripped", "intact
 
 def cells_under_headers(cleaner: Cleaner) -> DataFrame:
     """Every non-blank cell below the header of an accepted edition, with its ``raw_header``."""
-    rows = cleaner.with_layout(cleaner.grid.data_rows(), cleaner.layouts, "raw_headers")
+    rows = cleaner.with_layout(cleaner.distinct_rows(), cleaner.layouts, "raw_headers")
     cells = rows.select("*", F.posexplode("cells").alias("col_idx", "cell"))
     raw_header = F.get("raw_headers", "col_idx").alias("raw_header")
     return cells.where(is_filled(F.col("cell"))).select(

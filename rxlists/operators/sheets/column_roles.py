@@ -97,7 +97,7 @@ def _describe_columns(cleaner: Cleaner, column: list[str]) -> DataFrame:
     Rows that were loaded twice hardly move a share, so no shuffle is spent on removing them.
     """
     cells = (
-        cleaner.grid.data_rows(keep_copies=True)
+        cleaner.grid.data_rows()
         .select(*cleaner.key, F.posexplode("cells").alias("col_idx", "cell"))
         .where(is_filled(F.col("cell")))
         .select(*column, "cell.kind", strip("cell.text").alias("text"))

@@ -6,14 +6,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.operators.common.joins import broadcast_if_few, salted_join
+from rxlists.operators.common.joins import pick_by_id, salted_join
 from rxlists.operators.sheets.cleaning import Cleaner
 from rxlists.operators.sheets.grid import Grid, workbook_grid
 from rxlists.sources.scratch import materialize
 from rxlists.specs import DatasetSpec, spec_table
 
-# Each file takes a whole sheet's lines, so the files that share a workbook are split finely.
-_FILES_PER_SALT = 1000
+# Each user of a workbook takes a whole sheet's lines, so those that share one are split finely.
+USERS_PER_SALT = 1000
 
 
 def find_inputs(
@@ -32,10 +32,10 @@ def find_inputs(
 
 def input_grid(inputs: DataFrame, workbooks: DataFrame, specs: Sequence[DatasetSpec]) -> Grid:
     """Decode the workbooks of ``find_inputs``. The catalog, not the file, says which list it is."""
-    uses = inputs.where("has_file").select("file_id", "raw_name").distinct()
-    wanted, _ = broadcast_if_few(uses.select("file_id"))
-    grid = workbook_grid(workbooks.join(wanted, "file_id", "left_semi"), specs)
-    return replace(grid, editions=grid.editions.drop("raw_name").join(uses, "file_id"))
+    uses = inputs.where("has_file").groupBy("file_id")
+    wanted = uses.agg(F.collect_set("raw_name").alias("raw_name"))
+    grid = workbook_grid(pick_by_id(workbooks.drop("raw_name"), wanted, "file_id"), specs)
+    return replace(grid, lists=grid.lists.withColumn("raw_name", F.explode("raw_name")))
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def report_folders(cleaned: Cleaned) -> DataFrame:
     """
     outcomes = cleaned.outcomes.withColumn("folder", F.regexp_extract("path", "(?s).*/", 0))
     folders = outcomes.select("folder").distinct()
-    if cleaned.grid.editions.isEmpty():
+    if cleaned.grid.lists.isEmpty():
         folders = folders.sparkSession.sql("SELECT '' AS folder")
     outputs = {spec.dataset: spec.output_name for spec in cleaned.grid.specs}
     per_spec = F.explode(F.map_from_arrays(F.lit(list(outputs)), F.lit(list(outputs.values()))))
@@ -82,7 +82,7 @@ def output_files(targets: DataFrame, folder: Column, cleaned: Cleaned) -> DataFr
     """
     key = cleaned.grid.key
     files = targets.select(*key, F.concat(folder, "output_name").alias("file"))
-    return salted_join(files, cleaned.lines, key, ["file"], "left", _FILES_PER_SALT)
+    return salted_join(files, cleaned.lines, key, ["file"], "left", USERS_PER_SALT)
 
 
 def source_files(targets: DataFrame, cleaned: Cleaned) -> DataFrame:

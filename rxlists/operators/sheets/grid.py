@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlists.operators.common.joins import salted_join
-from rxlists.sources.scratch import materialize
+from rxlists.sources.scratch import stage
 from rxlists.sources.workbooks import decode_workbooks
 from rxlists.specs import DatasetSpec, spec_table
 
@@ -19,15 +19,15 @@ class Grid:
 
     Attributes:
         edition_key: The columns that identify an edition.
-        editions: One row per edition, with the ``raw_name`` that selects its specs and the
-            ``error`` that made it unreadable, if any.
+        lists: The ``raw_name`` that selects an edition's specs, and the ``error`` that made it
+            unreadable, if any. One row per edition; in an archive, one per source.
         rows: The editions' ``sheet``, ``row_idx`` and ``cells``. Blank rows may be absent.
         has_copies: Whether a row may have been loaded more than once.
         specs: The specs. An edition is cleaned by each one that has its ``raw_name``.
     """
 
     edition_key: Sequence[str]
-    editions: DataFrame
+    lists: DataFrame
     rows: DataFrame
     has_copies: bool
     specs: Sequence[DatasetSpec]
@@ -37,38 +37,42 @@ class Grid:
         """The columns that identify one edition under one spec: the unit that is cleaned."""
         return [*self.edition_key, "dataset"]
 
+    @property
+    def is_archive(self) -> bool:
+        """Whether only the rows say which editions there are."""
+        return not set(self.edition_key) <= set(self.lists.columns)
+
     @cached_property
     def spec_table(self) -> DataFrame:
         return spec_table(self.rows.sparkSession, self.specs)
 
-    def assignments(self) -> DataFrame:
-        """Every edition with each spec that applies to it."""
-        return self.editions.join(self.spec_table, "raw_name")
-
-    def data_rows(self, keep_copies: bool = False) -> DataFrame:
-        """The rows that lie below the header of a spec's sheet, with that spec's ``dataset``.
+    def assignments(self, seen: DataFrame | None = None) -> DataFrame:
+        """Every edition with each spec that applies to it.
 
-        Removing copies takes a shuffle, which ``keep_copies`` saves where they make no difference.
+        An archive's editions are found among its rows, or in a smaller table that has ``seen`` all.
         """
+        editions = self.lists
+        if self.is_archive:
+            found = (self.rows if seen is None else seen).select(*self.edition_key).distinct()
+            editions = salted_join(found, self.lists, ["source_id"], spread_by=["fetched_at"])
+        return editions.join(self.spec_table, "raw_name")
+
+    def data_rows(self) -> DataFrame:
+        """The rows below the header of a spec's sheet, with its ``dataset``, copies included."""
         sheets = self.spec_table.select("dataset", "sheet", "header_row")
         rows = self.rows.join(sheets, "sheet").where("row_idx > header_row")
-        rows = rows.select(*self.key, "row_idx", "cells")
-        if self.has_copies and not keep_copies:
-            return rows.dropDuplicates([*self.key, "row_idx"])
-        return rows
+        return rows.select(*self.key, "row_idx", "cells")
 
 
 def archive_grid(sheet_rows: DataFrame, catalog: DataFrame, specs: Sequence[DatasetSpec]) -> Grid:
     """The archived editions of the sources that are still in the catalog."""
-    key = ["source_id", "fetched_at"]
     lists = catalog.select("source_id", "raw_name", F.lit(None).cast("string").alias("error"))
-    editions = salted_join(sheet_rows.select(key).distinct(), lists, ["source_id"], ["fetched_at"])
-    return Grid(key, editions, sheet_rows, has_copies=True, specs=specs)
+    return Grid(["source_id", "fetched_at"], lists, sheet_rows, has_copies=True, specs=specs)
 
 
 def workbook_grid(workbooks: DataFrame, specs: Sequence[DatasetSpec], key: str = "file_id") -> Grid:
     """Decode the sheets that the specs name, once however many specs and steps read them."""
-    decoded = materialize(
+    decoded = stage(
         decode_workbooks(
             workbooks.select(key, "raw_name", "content"),
             sheets={spec.sheet for spec in specs},

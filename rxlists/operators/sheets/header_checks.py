@@ -2,12 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text
-from rxlists.functions.text import fold, folded_or_null, normalize_header
+from rxlists.functions.text import fold, folded_or_null, normalize_header, words
 from rxlists.operators.common.joins import salted_join
 from rxlists.operators.common.ordered import first_rows, scan_in_order
 from rxlists.operators.sheets.grid import Grid
@@ -44,27 +44,7 @@ def detect_header_rows(grid: Grid) -> DataFrame:
     Sheets that belong to another spec of the same workbook are passed over. Ties go to the spec's
     own sheet, then to the lowest sheet name, then to the topmost row.
     """
-    specs = grid.spec_table
-    claimed = specs.groupBy("raw_name").agg(
-        F.collect_list(F.struct("dataset", "sheet")).alias("claims")
-    )
-    others = F.filter("claims", lambda claim: claim["dataset"] != F.col("dataset"))["sheet"]
-    wanted = specs.join(claimed, "raw_name").select(
-        "dataset",
-        F.col("sheet").alias("own_sheet"),
-        others.alias("other_sheets"),
-        F.explode("column_map.header").alias("header"),
-    )
-    cells = grid.rows.select("*", F.explode("cells").alias("cell"))
-    hits = (
-        cells.withColumn("header", once(normalize_header(filled_text(F.col("cell")))))
-        .join(F.broadcast(wanted), "header")
-        .where(~F.array_contains("other_sheets", F.col("sheet")))
-        .withColumnsRenamed({"sheet": "found_sheet", "row_idx": "found_row"})
-    )
-    scored = hits.groupBy(*grid.key, "own_sheet", "found_sheet", "found_row").agg(
-        F.size(F.collect_set("header")).alias("score")
-    )
+    scored = _score_rows(grid)
     is_elsewhere = F.col("found_sheet") != F.col("own_sheet")
     best = first_rows(scored, grid.key, [-F.col("score"), is_elsewhere, "found_sheet", "found_row"])
     editions = grid.assignments().join(best, grid.key, "left")
@@ -77,24 +57,48 @@ def detect_header_rows(grid: Grid) -> DataFrame:
     )
 
 
-def realign_rejected(grid: Grid, min_score: int = 2) -> Grid:
+def claim_sheets(grid: Grid, min_score: int = 2) -> DataFrame:
+    """The sheets in which a spec that rejected an edition finds ``min_score`` or more headers.
+
+    Specs may have the same headers, as the active and the passive list do, so a sheet goes to just
+    one of those that name different sheets: the one with the most headers, then with the most words
+    of its sheet's name in the found name, then the one that lacks its own sheet. If that leaves
+    several, the claim ``is_ambiguous``.
+    """
+    sheet = [*grid.edition_key, "found_sheet"]
+    rows = _score_rows(grid).where(F.col("score") >= min_score)
+    claims = first_rows(rows, [*sheet, "dataset"], [-F.col("score"), "found_row"])
+    shared_words = F.filter(words("own_sheet"), lambda word: fold("found_sheet").contains(word))
+    strength = F.struct("score", "likeness", F.col("status") == "sheet_missing")
+    rivals = Window.partitionBy(*sheet)
+    is_ambiguous = F.min("own_sheet").over(rivals) != F.max("own_sheet").over(rivals)
+    return (
+        claims.join(read_layouts(grid).select(*grid.key, "status"), grid.key)
+        .withColumn("likeness", F.size(shared_words))
+        .withColumn("place", F.rank().over(rivals.orderBy(strength.desc())))
+        .where("place = 1")
+        .withColumn("is_ambiguous", is_ambiguous)
+        .where(f"NOT {ACCEPTED}")
+        .drop("place", "status")
+    )
+
+
+def realign_rejected(grid: Grid, claims: DataFrame) -> Grid:
     """A grid in which the rejected editions can be cleaned from where their header really is.
 
-    Each sheet that ``detect_header_rows`` points to is named after its dataset and shifted so that
-    the header is row 0, and the specs are changed to match. One matching cell may be chance, so a
-    header row must hold ``min_score`` mapped headers.
+    Each spec takes the best of its unambiguous ``claim_sheets``. That sheet is named after the
+    dataset and shifted so that the header is row 0, and the specs are changed to match.
     """
     key = grid.edition_key
-    rejected = read_layouts(grid).where(f"NOT {ACCEPTED}")
-    found = detect_header_rows(grid).where(F.col("score") >= min_score)
-    moves = materialize(found.join(rejected, grid.key, "left_semi"))
+    order = [-F.col("score"), -F.col("likeness"), F.expr("found_sheet != own_sheet"), "found_sheet"]
+    moves = materialize(first_rows(claims.where("NOT is_ambiguous"), grid.key, order))
     sheets = moves.withColumnRenamed("found_sheet", "sheet")
     rows = salted_join(grid.rows, sheets, [*key, "sheet"], spread_by=["row_idx"]).selectExpr(
         *key, "dataset AS sheet", "row_idx - found_row AS row_idx", "cells"
     )
     return replace(
         grid,
-        editions=moves.selectExpr(*key, "dataset AS raw_name", "string(null) AS error"),
+        lists=moves.selectExpr(*key, "dataset AS raw_name", "string(null) AS error"),
         rows=materialize(rows),
         specs=[replace(s, raw_name=s.dataset, sheet=s.dataset, header_row=0) for s in grid.specs],
     )
@@ -121,3 +125,28 @@ def find_header_drift(grid: Grid) -> DataFrame:
         .where((F.col("header") != "") & ~old.eqNullSafe(new))
         .select(*grid.key, "header", drift.alias("drift"), old, new)
     )
+
+
+def _score_rows(grid: Grid) -> DataFrame:
+    """The rows that hold any of a spec's headers, outside the sheets that other specs name."""
+    specs = grid.spec_table
+    claimed = specs.groupBy("raw_name").agg(
+        F.collect_list(F.struct("dataset", "sheet")).alias("claims")
+    )
+    others = F.filter("claims", lambda claim: claim["dataset"] != F.col("dataset"))["sheet"]
+    wanted = specs.join(claimed, "raw_name").select(
+        "dataset",
+        F.col("sheet").alias("own_sheet"),
+        others.alias("other_sheets"),
+        F.explode("column_map.header").alias("header"),
+    )
+    cells = grid.rows.select("*", F.explode("cells").alias("cell"))
+    hits = (
+        cells.withColumn("header", once(normalize_header(filled_text(F.col("cell")))))
+        .join(F.broadcast(wanted), "header")
+        .where(~F.array_contains("other_sheets", F.col("sheet")))
+        .withColumnsRenamed({"sheet": "found_sheet", "row_idx": "found_row"})
+    )
+    return hits.groupBy(*grid.key, "own_sheet", "found_sheet", "found_row").agg(
+        F.size(F.collect_set("header")).alias("score")
+    )

@@ -11,6 +11,7 @@ from rxlists.functions.binding import once
 from rxlists.functions.cells import filled_text, is_filled
 from rxlists.functions.text import normalize_header
 from rxlists.operators.sheets.grid import Grid
+from rxlists.sources.scratch import materialize
 
 ACCEPTED = "status = 'accepted'"
 
@@ -27,9 +28,10 @@ def read_layouts(grid: Grid) -> DataFrame:
     error, since there is no telling which column was meant.
     """
     located = F.transform("column_map", lambda entry: entry.withField("col_idx", _find(entry)))
+    outlines = materialize(_outline_sheets(grid)) if grid.is_archive else _outline_sheets(grid)
     return (
-        grid.assignments()
-        .join(_outline_sheets(grid), grid.key, "left")
+        grid.assignments(seen=outlines)
+        .join(outlines, grid.key, "left")
         .withColumn("headers", F.transform("raw_headers", normalize_header))
         .withColumn("columns", F.filter(located, lambda entry: entry["col_idx"] >= 0))
         .withColumn("verdict", once(_verdict()))
@@ -88,9 +90,12 @@ def count_renames(grid: Grid) -> DataFrame:
 
 
 def _outline_sheets(grid: Grid) -> DataFrame:
-    """Reduce each sheet to its header row and extent. Copies of a row make no difference."""
+    """Reduce each sheet to its header row and extent. Copies of a row make no difference.
+
+    An edition's other sheets give one row without a dataset, so that every edition shows.
+    """
     row_idx = F.col("row_idx")
-    rows = grid.rows.join(grid.spec_table, "sheet").select(
+    rows = grid.rows.join(grid.spec_table, "sheet", "left").select(
         *grid.key,
         F.when(F.exists("cells", is_filled), row_idx).alias("filled_row"),
         F.when(row_idx == F.col("header_row"), F.transform("cells", filled_text)).alias("texts"),

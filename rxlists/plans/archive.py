@@ -16,16 +16,23 @@ from rxlists.operators.sheets import (
 )
 from rxlists.operators.sheets.cleaning import Cleaner
 from rxlists.operators.sheets.grid import Grid, archive_grid
+from rxlists.plans.turnover import ARCHIVE_STORE, ARCHIVED_ROWS
 from rxlists.sources.jsonl import read_jsonl, write_jsonl
 from rxlists.sources.scratch import materialize, scratch_folder, stage
+from rxlists.sources.store import open_store
 from rxlists.sources.tables import read_specs, read_tables, write_table
 
 log = logging.getLogger(__name__)
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> Grid:
-    """The archived editions of the tracked sources, with the configured specs."""
+def read_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Grid:
+    """The archived editions of the tracked sources, with the configured specs.
+
+    Those that ``archive_superseded_workbooks`` has stored in ``out_dir`` are included.
+    """
     sheet_rows, catalog = read_tables(spark, data_dir, "sheet_rows", "source_catalog")
+    if out_dir and (store := open_store(spark, out_dir, ARCHIVE_STORE)).has(ARCHIVED_ROWS):
+        sheet_rows = sheet_rows.unionByName(store.read(ARCHIVED_ROWS).drop("file_id"))
     return archive_grid(sheet_rows, catalog, read_specs(spark, data_dir))
 
 
@@ -38,7 +45,7 @@ def clean_dataset(
     rejected editions with their reasons in ``<out_dir>/reports/rejected_editions``.
     """
     out_dir = out_dir or scratch_folder(spark)
-    cleaner = Cleaner(read_archive(spark, data_dir), keep_mixed, store_layouts=True)
+    cleaner = Cleaner(read_archive(spark, data_dir, out_dir), keep_mixed, store_layouts=True)
     rejected = cleaner.layouts.where(f"NOT {layouts.ACCEPTED}")
     rejected = rejected.select(*cleaner.key, "status", "reason")
     write_table(rejected, f"{out_dir}/reports/rejected_editions")
@@ -59,7 +66,7 @@ def jsonl_sink(
     With ``single_file`` each folder holds one file, in edition and sheet order.
     """
     out_dir = out_dir or scratch_folder(spark)
-    cleaner = Cleaner(read_archive(spark, data_dir), keep_mixed)
+    cleaner = Cleaner(read_archive(spark, data_dir, out_dir), keep_mixed)
     order = [*cleaner.grid.edition_key, "row_idx"] if single_file else []
     # Staged by dataset, so that the archive is cleaned once and each output reads only its part.
     lines = stage(cleaner.lines().select("dataset", *order, "line"), "dataset")
@@ -149,9 +156,17 @@ def header_row_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_checks.detect_header_rows(read_archive(spark, data_dir))
 
 
-def recovered_editions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the editions that were rejected only for a renamed sheet or a shifted header."""
-    cleaner = Cleaner(header_checks.realign_rejected(read_archive(spark, data_dir)))
+def recovered_editions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the editions that were rejected only for a renamed sheet or a shifted header.
+
+    A sheet that could belong to either of two datasets is given to neither, and is listed in
+    ``<out_dir>/reports/ambiguous_sheets``.
+    """
+    grid = read_archive(spark, data_dir)
+    claims = materialize(header_checks.claim_sheets(grid))
+    ambiguous = claims.where("is_ambiguous").select(*grid.key, "found_sheet", "found_row")
+    write_table(ambiguous, f"{out_dir or scratch_folder(spark)}/reports/ambiguous_sheets")
+    cleaner = Cleaner(header_checks.realign_rejected(grid, claims))
     position = F.col("row_idx").alias("rows_below_header")
     return cleaner.cells().select(*cleaner.key, position, "column_name", "value")
 

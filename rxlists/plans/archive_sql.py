@@ -115,7 +115,7 @@ WHERE headers.column_name IS NULL AND {fold("raw_header")} <> '' AND distance <=
 QUALIFY 1 = row_number() OVER (
     PARTITION BY {_UNIT}, missing.column_name ORDER BY distance, col_idx)"""
 
-HEADER_ROW_DETECTION = f"""{_GATE}, scores AS (
+_SCORES = f"""{_GATE}, scores AS (
     SELECT {_UNIT}, c.sheet AS found_sheet, row_idx AS found_row, c.sheet = u.sheet AS is_own,
            count(DISTINCT header) AS score
     FROM units u JOIN filled c USING (source_id, fetched_at) JOIN mapped USING (dataset)
@@ -123,7 +123,9 @@ HEADER_ROW_DETECTION = f"""{_GATE}, scores AS (
         SELECT 1 FROM dataset_specs other
         WHERE other.raw_name = u.raw_name AND other.dataset <> u.dataset AND other.sheet = c.sheet)
     GROUP BY ALL
-)
+)"""
+
+HEADER_ROW_DETECTION = f"""{_SCORES}
 SELECT {_UNIT}, found_sheet, found_row, coalesce(score, 0)::INT AS score,
        coalesce(found_sheet = sheet AND found_row = header_row, false) AS as_specified
 FROM units LEFT JOIN scores USING ({_UNIT})
@@ -148,12 +150,29 @@ SELECT {_UNIT}, column_name, column_type, n_values, n_nulls FROM typed"""
 
 CLEAN_DATASET = f"{_CLEANED} SELECT {_UNIT}, row_idx, column_name, value FROM cleaned"
 
+_CLAIMED_SHEETS = f"""{_SCORES}, claims AS (
+    SELECT scores.*, status, sheet AS own_sheet, len(list_filter(
+               string_split_regex(sheet, '[ -]'),
+               lambda word: {fold("word")} <> '' AND contains({fold("found_sheet")}, {fold("word")})
+           )) AS likeness
+    FROM scores JOIN ({SCHEMA_GATE}) USING ({_UNIT}) JOIN dataset_specs USING (dataset)
+    WHERE score >= 2
+), strongest AS (
+    FROM claims QUALIFY 1 = rank() OVER (
+        PARTITION BY source_id, fetched_at, found_sheet
+        ORDER BY score DESC, likeness DESC, status <> 'sheet_missing')
+), undisputed AS (
+    FROM strongest
+    QUALIFY 1 = count(DISTINCT own_sheet) OVER (PARTITION BY source_id, fetched_at, found_sheet)
+)
+FROM undisputed WHERE status <> 'accepted' QUALIFY 1 = row_number() OVER (
+    PARTITION BY {_UNIT} ORDER BY score DESC, likeness DESC, is_own DESC, found_sheet, found_row)"""
+
 RECOVERED_EDITIONS = f"""
 WITH moved_rows AS MATERIALIZED (
     SELECT source_id, fetched_at, dataset AS sheet, row_idx - found_row AS row_idx, cells
-    FROM ({HEADER_ROW_DETECTION}) JOIN ({SCHEMA_GATE}) USING ({_UNIT})
-    JOIN sheet_rows USING (source_id, fetched_at)
-    WHERE status <> 'accepted' AND score >= 2 AND sheet = found_sheet
+    FROM ({_CLAIMED_SHEETS}) JOIN sheet_rows USING (source_id, fetched_at)
+    WHERE sheet = found_sheet
 ), moved_specs AS MATERIALIZED (
     SELECT * REPLACE ('' AS raw_name, dataset AS sheet, 0 AS header_row) FROM dataset_specs
 )

@@ -2,24 +2,30 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlists.operators.common.ordered import scan_in_order
 from rxlists.operators.sheets import current
 from rxlists.operators.sheets.cleaning import Cleaner, value_columns
 from rxlists.operators.sheets.grid import workbook_grid
 from rxlists.plans.refresh import run_refresh
-from rxlists.sources.jsonl import replace_jsonl_files, write_jsonl
-from rxlists.sources.scratch import materialize, scratch_folder
+from rxlists.sources.jsonl import read_jsonl, replace_jsonl_files, write_jsonl, write_ordered_jsonl
+from rxlists.sources.scratch import materialize, scratch_folder, stage
 from rxlists.sources.tables import read_specs, read_table, read_tables, spread, write_table
-from rxlists.sources.workbooks import read_workbook_folder, scan_cells
+from rxlists.sources.task_folder import StorageOptions, TaskFolder, open_folder
+from rxlists.sources.workbook_folder import read_workbook_folder
+from rxlists.sources.workbooks import scan_cells
 from rxlists.specs import DatasetSpec, find_spec
 from rxlists.standard_lists import STANDARD_SPECS
 from rxlists.state import open_state
 
 log = logging.getLogger(__name__)
 
+_SHEET_ORDER = ["file_id", "row_idx"]
+
 
 def xlsx_sheet_scan(
     spark: SparkSession, data_dir: str, sheets: Sequence[str] | None = None
@@ -29,63 +35,113 @@ def xlsx_sheet_scan(
 
 
 def scan_folder(
-    spark: SparkSession, data_dir: str, sheets: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sheets: Sequence[str] | None = None,
+    storage_options: StorageOptions | None = None,
 ) -> DataFrame:
     """Decode all workbooks in and below a folder into typed cells, surviving broken files."""
-    return scan_cells(read_workbook_folder(spark, data_dir), key="path", sheets=sheets)
+    workbooks = read_workbook_folder(spark, data_dir, storage_options=storage_options)
+    return scan_cells(workbooks, key="path", sheets=sheets)
 
 
 def build_dataset(
-    spark: SparkSession, data_dir: str, dataset: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str,
+    out_dir: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Clean every stored workbook of one spec, each alone, and return the rows.
 
-    Replaces the JSON Lines folder ``<out_dir>/datasets/<output_name>``. Each workbook's outcome,
-    with its row count or the reason for its rejection, goes to ``<out_dir>/reports/<dataset>``.
+    Replaces the JSON Lines folder ``<out_dir>/datasets/<output_name>``, or with ``single_file`` the
+    file ``<out_dir>/<output_name>``, in workbook and sheet order. Each workbook's outcome, with its
+    row count or the reason for its rejection, goes to ``<out_dir>/reports/<dataset>``.
     """
     out_dir = out_dir or scratch_folder(spark)
+    folder = open_folder(spark, out_dir, create=True) if single_file else None
     spec = find_spec(read_specs(spark, data_dir), dataset)
-    workbooks = read_table(spark, data_dir, "workbooks").where(F.col("raw_name") == spec.raw_name)
-    cleaner = Cleaner(workbook_grid(spread(workbooks), [spec]), store_layouts=True)
+    cleaner = _workbook_cleaner(spark, data_dir, [spec])
     lines = materialize(cleaner.lines(F.struct(*value_columns(spec)).alias("row")))
-    n_rows = write_jsonl(lines, f"{out_dir}/datasets/{spec.output_name}")
+    if folder:
+        n_rows = _write_single_file(lines, folder, spec)
+    else:
+        n_rows = write_jsonl(lines, f"{out_dir}/datasets/{spec.output_name}")
     log.info("%s: %d rows written", spec.output_name, n_rows)
     write_table(cleaner.outcomes(lines), f"{out_dir}/reports/{dataset}")
     return lines.select("file_id", "row_idx", "row.*")
 
 
-def licensed_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def licensed_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Turn the licensed-product workbooks into the licensed products dataset."""
-    return build_dataset(spark, data_dir, "licensed_products", out_dir)
+    return build_dataset(spark, data_dir, "licensed_products", out_dir, single_file)
 
 
-def drug_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def drug_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Turn the price workbooks into the drug prices dataset, all as text."""
-    return build_dataset(spark, data_dir, "drug_prices", out_dir)
+    return build_dataset(spark, data_dir, "drug_prices", out_dir, single_file)
 
 
-def active_substances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def active_substances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Turn the active-substance workbooks into the active substances dataset."""
-    return build_dataset(spark, data_dir, "active_substances", out_dir)
+    return build_dataset(spark, data_dir, "active_substances", out_dir, single_file)
 
 
 def eprescription_active(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Turn the active sheet of the e-prescription workbooks into the active products dataset."""
-    return build_dataset(spark, data_dir, "eprescription_active", out_dir)
+    return build_dataset(spark, data_dir, "eprescription_active", out_dir, single_file)
 
 
 def eprescription_passive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Turn the passive sheet of the e-prescription workbooks into the passive products dataset."""
-    return build_dataset(spark, data_dir, "eprescription_passive", out_dir)
+    return build_dataset(spark, data_dir, "eprescription_passive", out_dir, single_file)
 
 
-def foreign_substances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def foreign_substances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Turn the workbooks of substances supplied from abroad into their dataset."""
-    return build_dataset(spark, data_dir, "foreign_substances", out_dir)
+    return build_dataset(spark, data_dir, "foreign_substances", out_dir, single_file)
+
+
+def ordered_dataset_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Deliver all datasets from the workbooks as JSON Lines in workbook and sheet order.
+
+    Replaces each folder ``<out_dir>/datasets/<output_name>`` by files that give that order when
+    taken by name, or with ``single_file`` each file ``<out_dir>/<output_name>``. Every workbook's
+    outcome goes to ``<out_dir>/reports/export``. Returns the lines as read back, numbered from 0.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    folder = open_folder(spark, out_dir, create=True) if single_file else None
+    cleaner = _workbook_cleaner(spark, data_dir, read_specs(spark, data_dir))
+    lines = stage(cleaner.lines(), "dataset")
+    write_table(cleaner.outcomes(lines), f"{out_dir}/reports/export")
+    outputs = []
+    for spec in cleaner.grid.specs:
+        own = lines.where(F.col("dataset") == spec.dataset)
+        if folder:
+            path, n_rows = f"{out_dir}/{spec.output_name}", _write_single_file(own, folder, spec)
+        else:
+            path = f"{out_dir}/datasets/{spec.output_name}"
+            n_rows = write_ordered_jsonl(own, path, _SHEET_ORDER)
+        log.info("%s: %d rows written", spec.output_name, n_rows)
+        names = {"dataset": F.lit(spec.dataset), "output_name": F.lit(spec.output_name)}
+        outputs.append(read_jsonl(spark, path).withColumns(names))
+    written = reduce(DataFrame.unionByName, outputs)
+    numbered = scan_in_order(written, ["dataset"], ["place"], position="nth")
+    return numbered.selectExpr("dataset", "nth - 1 AS line_no", "output_name", "line")
 
 
 def optional_source_scan(
@@ -97,40 +153,55 @@ def optional_source_scan(
     return current.find_inputs(catalog, state.snapshots(), workbooks, read_specs(spark, data_dir))
 
 
-def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Clean each source's committed snapshot, and return the full report."""
+def run_cleaning(
+    spark: SparkSession, data_dir: str, out_dir: str, outputs: TaskFolder
+) -> DataFrame:
+    """Clean each source's committed snapshot into ``outputs``, and return the full report."""
     inputs = materialize(optional_source_scan(spark, data_dir, out_dir))
     workbooks = spread(read_table(spark, data_dir, "workbooks"))
     grid = current.input_grid(inputs, workbooks, read_specs(spark, data_dir))
     cleaned = current.clean_to_lines(grid)
     report = materialize(current.report_inputs(inputs, cleaned))
     written = report.where("status = 'written'")
-    n_files = replace_jsonl_files(current.source_files(written, cleaned), f"{out_dir}/sources")
+    n_files = replace_jsonl_files(current.source_files(written, cleaned), outputs)
     log.info("%d outputs written", n_files)
     return write_table(report, f"{out_dir}/reports/clean")
 
 
-def clean_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_all(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    storage_options: StorageOptions | None = None,
+) -> DataFrame:
     """Clean every source's current workbook by all its specs, and report each outcome.
 
     Replaces ``<out_dir>/sources/<source_id>/<output_name>`` for every written dataset, also with
     zero rows. Skipped and failed inputs keep their earlier output. The report, with the reason for
     each failure, goes to ``<out_dir>/reports/clean``.
     """
-    report = run_cleaning(spark, data_dir, out_dir or scratch_folder(spark))
+    out_dir = out_dir or scratch_folder(spark)
+    outputs = open_folder(spark, f"{out_dir}/sources", storage_options, create=True)
+    report = run_cleaning(spark, data_dir, out_dir, outputs)
     return report.select("source_id", "dataset", "output_name", "status", "success", "n_rows")
 
 
-def refresh_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_and_clean(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    storage_options: StorageOptions | None = None,
+) -> DataFrame:
     """Run the whole job: poll the lists, commit new workbooks, then clean the current ones.
 
     Cleaning starts from the committed snapshots of all sources, changed or not, so a restart
     between the two halves loses no update.
     """
     out_dir = out_dir or scratch_folder(spark)
+    outputs = open_folder(spark, f"{out_dir}/sources", storage_options, create=True)
     polled, _ = run_refresh(spark, data_dir, out_dir)
     polled = polled.selectExpr("source_id", "status AS refresh_status", "success AS refreshed")
-    cleaned = run_cleaning(spark, data_dir, out_dir)
+    cleaned = run_cleaning(spark, data_dir, out_dir, outputs)
     return cleaned.join(polled, "source_id").selectExpr(
         "source_id",
         "dataset",
@@ -148,6 +219,7 @@ def clean_folder(
     out_dir: str | None = None,
     specs: Sequence[DatasetSpec] = STANDARD_SPECS,
     keep_mixed: bool = False,
+    storage_options: StorageOptions | None = None,
 ) -> DataFrame:
     """Clean a folder of workbooks that lie under their fixed names, without any other table.
 
@@ -156,9 +228,26 @@ def clean_folder(
     and spec; a missing workbook is skipped, and only written datasets replace their output.
     """
     out_dir = out_dir or scratch_folder(spark)
-    workbooks = read_workbook_folder(spark, data_dir, names={spec.raw_name for spec in specs})
+    outputs = open_folder(spark, out_dir, storage_options, create=True)
+    names = {spec.raw_name for spec in specs}
+    workbooks = read_workbook_folder(spark, data_dir, names, storage_options)
     cleaned = current.clean_to_lines(workbook_grid(workbooks, specs, key="path"), keep_mixed)
     report = materialize(current.report_folders(cleaned))
     written = report.where("status = 'written'")
-    replace_jsonl_files(current.output_files(written, F.col("folder"), cleaned), out_dir)
+    replace_jsonl_files(current.output_files(written, F.col("folder"), cleaned), outputs)
     return report.drop("path")
+
+
+def _workbook_cleaner(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec]) -> Cleaner:
+    is_wanted = F.col("raw_name").isin([spec.raw_name for spec in specs])
+    workbooks = read_table(spark, data_dir, "workbooks").where(is_wanted)
+    return Cleaner(workbook_grid(spread(workbooks), specs), store_layouts=True)
+
+
+def _write_single_file(lines: DataFrame, folder: TaskFolder, spec: DatasetSpec) -> int:
+    """One task writes the file. A null line is added, so that it is replaced even without rows."""
+    ordered = lines.select(F.struct(*_SHEET_ORDER).alias("row_idx"), "line")
+    no_line = lines.sparkSession.sql("SELECT string(null) AS line")
+    padded = ordered.unionByName(no_line, allowMissingColumns=True)
+    replace_jsonl_files(padded.withColumn("file", F.lit(spec.output_name)), folder)
+    return lines.count()

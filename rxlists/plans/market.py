@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlists.operators.lists import (
     alignment,
     drug_classes,
+    equivalents,
     licences,
     market,
     names,
@@ -12,6 +13,7 @@ from rxlists.operators.lists import (
     prices,
     substances,
 )
+from rxlists.operators.lists.editions import latest_edition
 from rxlists.sources.scratch import materialize
 from rxlists.sources.tables import read_table, read_tables
 
@@ -28,6 +30,16 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return prescriptions.build_catalog(*tables)
 
 
+def equivalent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group current products by substances, strength and form, and name the cheapest per unit."""
+    licence_rows, *others = read_tables(
+        spark, data_dir, "licence_rows", "prescription_rows", "price_rows"
+    )
+    current = materialize(latest_edition(licence_rows))
+    catalog = prescriptions.build_catalog(current, *others, "etkin_madde")
+    return equivalents.group_equivalents(catalog)
+
+
 def price_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link price-list names, which have no barcode, to licensed products despite typos."""
     return names.match_price_names(*read_tables(spark, data_dir, "price_rows", "licence_rows"))

@@ -1,6 +1,9 @@
 """What the cross-list jobs return, as DuckDB SQL for the tests."""
 
-from rxlists.plans.shared_sql import LICENCES, PRESCRIPTIONS, PRICES, fold, strip
+from string import ascii_lowercase, ascii_uppercase
+
+from rxlists.plans.shared_sql import LICENCES, PRESCRIPTIONS, PRICES, SPACE, fold, strip
+from rxlists.specs import NULL_TOKENS
 
 LIST_RECONCILIATION = f"""
 WITH {LICENCES}, {PRESCRIPTIONS}, licensed AS (
@@ -85,7 +88,8 @@ WITH {LICENCES}, held AS (
 SELECT site_id, later.published_at, barkod, later.urun_adi, earlier.standard_name AS old_holder,
        later.standard_name AS new_holder
 FROM held earlier JOIN held later USING (site_id, barkod)
-WHERE later.seq = earlier.seq + 1 AND old_holder <> new_holder"""
+WHERE later.seq = earlier.seq + 1 AND old_holder <> new_holder
+    AND NOT list_has_any([earlier.name, later.name, old_holder, new_holder], {[*NULL_TOKENS]})"""
 
 _CURRENT = f"""
 WITH {LICENCES}, on_market AS (
@@ -114,3 +118,28 @@ SELECT site_id, substance, count(*) AS n_products,
        count(*) FILTER (n_substances > 1) AS n_combinations, count(DISTINCT holder) AS n_holders,
        first(holder ORDER BY held DESC, holder) AS top_holder, max(held) / count(*) AS top_share
 FROM counted GROUP BY ALL"""
+
+EQUIVALENT_PRODUCTS = rf"""{_CURRENT}, named AS (
+    SELECT site_id, barkod, is_active, price,
+           list_sort(list_distinct(list_transform(
+               regexp_split_to_array(etkin_madde, '[+,/]'), lambda part: nullif({fold("part")}, '')
+           ))) AS substances,
+           regexp_extract(
+               ' ' || regexp_replace(split_part(c.urun_adi, '(', 1), '{SPACE}+', ' ', 'g') || ' ',
+               '^.*?( [0-9].*)? ([0-9]+) (.*)$', ['amount', 'pack', 'form']) AS parts
+    FROM on_market JOIN ({PRODUCT_CATALOG}) c USING (site_id, published_at, barkod)
+), presented AS (
+    SELECT *, try_cast(parts.pack AS INT) AS pack_size, {fold("parts.form")} AS dosage_form,
+           translate(parts.amount, ',{ascii_lowercase} ', '.{ascii_uppercase}') AS strength
+    FROM named
+), priced_units AS (
+    SELECT *, (((price * 20000::HUGEINT)::HUGEINT + pack_size) // (2::HUGEINT * pack_size) * 0.0001)
+               ::DECIMAL(20, 4) AS unit_price
+    FROM presented
+    WHERE len(substances) > 0 AND strength <> '' AND dosage_form <> '' AND pack_size > 0
+)
+SELECT site_id, barkod, strength, dosage_form, pack_size, min(barkod) OVER alike AS group_barkod,
+       count(*) OVER alike AS group_size, unit_price,
+       arg_min(barkod, (unit_price, barkod)) FILTER (is_active AND unit_price IS NOT NULL)
+           OVER alike AS cheapest_barkod
+FROM priced_units WINDOW alike AS (PARTITION BY site_id, substances, strength, dosage_form)"""

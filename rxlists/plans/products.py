@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxlists.operators.lists import licences, prescriptions, prices
 from rxlists.sources.scratch import materialize, scratch_folder
 from rxlists.sources.store import Store, StoredTable, open_store
-from rxlists.sources.tables import read_table
+from rxlists.sources.tables import in_files_since, read_table, table_files
 
 PRODUCT_MASTER = StoredTable(
     "product_master",
@@ -14,18 +14,30 @@ PRODUCT_MASTER = StoredTable(
     ruhsat_sahibi_firma string, ruhsat_no string, ruhsat_tarihi string, row_idx bigint,
     first_seen timestamp_ntz, last_seen timestamp_ntz, is_listed boolean""",
     split_by="site_id div 10000",
+    key=("site_id", "barkod"),
 )
 LICENCE_SITES = StoredTable(
-    "licence_sites", "site_id bigint, latest_at timestamp_ntz", PRODUCT_MASTER.split_by
+    "licence_sites",
+    "site_id bigint, latest_at timestamp_ntz",
+    split_by=PRODUCT_MASTER.split_by,
+    key=("site_id",),
 )
+MERGED_FILES = StoredTable("merged_files", "path string, size bigint, file_time bigint", "0")
 
 
-def load_licence_rows(store: Store, licence_rows: DataFrame) -> None:
-    """Merge any new, late or repeated licence rows into the stored product table, in one commit."""
-    sites = store.read(LICENCE_SITES, near=licence_rows)
-    sites = materialize(licences.merge_sites(sites, licence_rows))
-    master = licences.merge_products(store.read(PRODUCT_MASTER, near=sites), licence_rows, sites)
-    store.commit({PRODUCT_MASTER: master, LICENCE_SITES: sites})
+def load_licence_rows(
+    store: Store, licence_rows: DataFrame, completed_files: DataFrame | None = None
+) -> None:
+    """Merge any new, late or repeated licence rows into the stored product table, in one commit.
+
+    Only the products of the sites in ``licence_rows`` are read and written.
+    """
+    loaded = materialize(licences.latest_by_site(licence_rows))
+    site_ids = loaded.select("site_id")
+    sites = licences.merge_sites(store.read(LICENCE_SITES, near=site_ids), loaded)
+    master = licences.merge_products(store.read(PRODUCT_MASTER, near=site_ids), licence_rows, sites)
+    changes = {PRODUCT_MASTER: master, LICENCE_SITES: sites}
+    store.commit(changes if completed_files is None else changes | {MERGED_FILES: completed_files})
 
 
 def product_master_upsert(
@@ -33,19 +45,24 @@ def product_master_upsert(
 ) -> DataFrame:
     """Merge licence editions into one lasting product table, marking those that left the list.
 
-    The span of publication times is merged in ``n_loads`` equal periods, each committed on its
-    own, which bounds the size of a load and what a failure can undo.
+    The store remembers the files that it has merged, and a run starts at the oldest other one, so
+    late rows count and a rerun merges nothing. The span of publication times is merged in
+    ``n_loads`` equal periods, each committed on its own, which bounds what a failure can undo.
     """
     store = open_store(spark, out_dir or scratch_folder(spark), "products")
-    rows = read_table(spark, data_dir, "licence_rows")
+    listed = table_files(spark, data_dir, "licence_rows")
+    new_files = listed.join(store.read(MERGED_FILES), MERGED_FILES.columns, "left_anti")
+    oldest = new_files.agg(F.min("file_time")).first()[0]
+    rows = read_table(spark, data_dir, "licence_rows").where(in_files_since(oldest))
     published_at = F.col("published_at")
     first, last = rows.agg(F.min(published_at), F.max(published_at)).first()
     if first is not None:
-        cuts = [first + (last - first) * load / n_loads for load in range(1, n_loads)]
-        for cut in [*cuts, last]:
+        for load in range(1, n_loads):
+            cut = first + (last - first) * load / n_loads
             is_due = published_at <= F.lit(str(cut)).cast("timestamp_ntz")
             load_licence_rows(store, rows.where(is_due))
             rows = rows.where(~is_due)
+        load_licence_rows(store, rows, completed_files=new_files)
     return store.read(PRODUCT_MASTER).drop("row_idx")
 
 

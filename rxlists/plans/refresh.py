@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlists.operators.tracking import versions
+from rxlists.operators.tracking.catalog import expected_lists, new_site
 from rxlists.sources.scratch import scratch_folder
 from rxlists.sources.tables import read_table, read_tables, write_table
 from rxlists.state import TrackingState, open_state
@@ -105,3 +106,18 @@ def version_ledger_scan(
 def source_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each source's page address and storage names from the catalog."""
     return versions.locate_sources(read_table(spark, data_dir, "source_catalog"))
+
+
+def standard_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, new_site_url: str | None = None
+) -> DataFrame:
+    """Give every site the five standard lists, with the default address of those it doesn't track.
+
+    With ``new_site_url``, the catalog rows of a site at that base URL are also written to
+    ``<out_dir>/new_sources``, ready to be added to the catalog.
+    """
+    catalog = read_table(spark, data_dir, "source_catalog")
+    if new_site_url:
+        out_dir = out_dir or scratch_folder(spark)
+        write_table(new_site(catalog, new_site_url), f"{out_dir}/new_sources")
+    return expected_lists(catalog)

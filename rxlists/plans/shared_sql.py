@@ -4,13 +4,13 @@ Those modules state what a job returns in plain SQL, with no regard for scale, s
 compare the two. No job runs them.
 """
 
-_SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 
 DETAILS = "urun_adi, etkin_madde, atc_kodu, ruhsat_sahibi_firma, ruhsat_no, ruhsat_tarihi"
 
 
 def strip(text: str) -> str:
-    return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+    return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
 def tidy(text: str) -> str:

@@ -1,16 +1,10 @@
 """Small metadata operations on any file system that Spark is configured for."""
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def literal_glob(path: str) -> str:
-    """A pattern that matches exactly this path. Spark's readers take every path as a pattern."""
-    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
-
-
 class Location:
     """A path on the session's file systems."""
 

@@ -1,7 +1,6 @@
 """JSON Lines sinks. They take rows whose ``line`` column holds one encoded object."""
 
 import posixpath
-import re
 import sys
 import uuid
 from collections.abc import Iterator, Sequence
@@ -9,17 +8,21 @@ from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rxlists.sources.files import Location
+from rxlists.sources.task_folder import TaskFolder
 
 # The file writer travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Spark numbers its files with five digits, so only this many sort by name as they do by number.
+MAX_ORDERED_FILES = 100_000
+
 
 def write_jsonl(lines: DataFrame, path: str, single_file_order: Sequence[str] = ()) -> int:
     """Replace the folder at ``path`` with the lines, even with none, and return their number.
@@ -31,49 +34,61 @@ def write_jsonl(lines: DataFrame, path: str, single_file_order: Sequence[str] =
         lines = lines.repartition(1).sortWithinPartitions(*single_file_order)
     written = Observation()
     counted = lines.select("line").observe(written, F.count("line").alias("n_rows"))
-    counted.write.mode("overwrite").text(path)
+    counted.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     return written.get["n_rows"]
 
 
+def write_ordered_jsonl(lines: DataFrame, path: str, order: Sequence[str]) -> int:
+    """``write_jsonl`` into files that, taken in name order, hold the lines in ``order``."""
+    n_ranges = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at_most = [MAX_ORDERED_FILES] if n_ranges > MAX_ORDERED_FILES else []
+    ranges = lines.repartitionByRange(*at_most, *order)
+    return write_jsonl(ranges.sortWithinPartitions(*order), path)
+
+
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a JSON Lines file or folder, as text."""
-    return spark.read.text(path).toDF("line")
+    """Each ``line`` of a JSON Lines file or folder, and a ``place`` that sorts them as stored."""
+    in_split = F.monotonically_increasing_id().alias("in_split")
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", in_split)
+    return spark.read.text(path).select(F.col("value").alias("line"), place.alias("place"))
 
 
-def replace_jsonl_files(lines: DataFrame, root: str) -> int:
-    """Replace many small files under ``root``, leave all others, and return how many were written.
+def replace_jsonl_files(lines: DataFrame, folder: TaskFolder) -> int:
+    """Replace many files in ``folder``, leave all others, and return how many were written.
 
-    ``lines`` has ``file``, a path relative to ``root``; ``row_idx``, the order within that file;
-    and ``line``. A file whose only line is null becomes empty. A file is written by one task, so
-    it should be of bounded size, such as the rows of one worksheet.
+    ``lines`` has ``file``, a relative path; ``row_idx``, the order within that file; and ``line``.
+    A file whose only line is null becomes empty. A file is written by one task, so it should be of
+    bounded size, such as the rows of one worksheet.
 
     Spark's dynamic partition overwrite doesn't fit here: it can't empty a partition, it deletes
     the old data before the new is in place, and it commits the partitions one by one. Instead each
     task writes beside the target and renames, so a reader sees the old file or the new one, and a
-    retried task does no harm. Tasks reach ``root`` through PyArrow's file systems.
+    retried task does no harm.
     """
-    origin, folder = re.fullmatch(
-        r"(\w+:(?://[^/]*)?)(/.*)", Location(lines.sparkSession, root).qualified()
-    ).groups()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, bucket = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", origin) + "/")
-        create_folder = cache(files.create_dir)
-        rows = (
-            row for batch in batches for row in zip(*(part.to_pylist() for part in batch.columns))
-        )
-        n_files = 0
-        for name, file_rows in groupby(rows, itemgetter(0)):
-            target = f"{bucket.rstrip('/')}{folder}/{name}"
-            parent = posixpath.dirname(target)
+        create_folder, n_files = cache(folder.files.create_dir), 0
+        for name, pieces in groupby(_file_pieces(batches), itemgetter(0)):
+            parent = posixpath.dirname(folder.root + name)
             draft = f"{parent}/.{uuid.uuid4().hex}.draft"
             create_folder(parent)
-            with files.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                stream.writelines(text for _, text in file_rows if text)
-            files.move(draft, target)
+            with folder.files.open_output_stream(draft) as stream:
+                for _, piece in pieces:
+                    stream.write(piece)
+            folder.files.move(draft, folder.root + name)
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 
-    text = F.concat("line", F.lit("\n")).cast("binary").alias("text")
+    text = F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).cast("binary").alias("text")
     by_file = lines.repartition("file").sortWithinPartitions("file", "row_idx").select("file", text)
-    return by_file.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+    per_task = by_file.mapInArrow(write, "n_files bigint").collect()
+    return sum(row.n_files for row in per_task)
+
+
+def _file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The bytes that each batch holds for each file, joined by Arrow rather than line by line."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        texts = pa.ListArray.from_arrays(np.append(0, runs.run_ends), batch["text"])
+        pieces = pc.binary_join(texts, pa.scalar(b"", batch["text"].type))
+        yield from zip(runs.values.to_pylist(), (piece.as_buffer() for piece in pieces))

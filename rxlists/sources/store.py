@@ -1,14 +1,14 @@
 """Parquet tables that jobs update from run to run, all or nothing.
 
 Plain Parquet can't be overwritten safely while it is read, nor two tables at once. So each commit
-writes into a folder of its own, and then adds a small manifest that names the current folder of
-every part of every table. Readers follow the newest manifest: a job that stops midway has changed
-nothing. Nothing is ever deleted. A store has one writer at a time.
+writes just its changed rows into a folder of its own, and then adds a small manifest that names the
+folders of every part of every table. Readers follow the newest manifest: a job that stops midway
+has changed nothing. Nothing is ever deleted. A store has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,18 +23,30 @@ MAX_PARTS = 4096
 # A part is written by this many tasks. Adaptive execution then merges or splits their shares.
 WRITERS_PER_PART = 8
 
+# So many folders of a part that were merged equally often become one. A row is therefore written
+# again only a logarithmic number of times.
+FOLDERS_PER_MERGE = 8
+
+# A read is narrowed down to the wanted rows by broadcasting up to this many hashes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# For each part, its folders from old to new, each with how often its rows were merged.
+Folders = dict[str, list[tuple[str, int]]]
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table in a store.
 
-    ``split_by`` is an SQL expression, usually a range of ids, that puts rows which change together
-    in one part. An update reads and rewrites only the parts that it touches.
+    ``split_by`` is an SQL expression, usually a range of ids, that puts rows which are read
+    together in one part. A row replaces any earlier one with its ``key``, on which ``split_by``
+    must then depend. Without a key, rows are only added.
     """
 
     name: str
     schema: str
     split_by: str
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -54,47 +66,95 @@ class Store:
         names = Location(spark, f"{root}/manifests").children()
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.generation = max(numbers, default=0)
-        self._folders: dict[str, dict[str, str]] = {}
+        self._tables: dict[str, Folders] = {}
         if self.generation:
-            self._folders = json.loads(self._manifest(self.generation).read_text())
+            self._tables = json.loads(self._manifest(self.generation).read_text())
 
     def has(self, table: StoredTable) -> bool:
         """Whether the table was ever committed, even without rows."""
-        return table.name in self._folders
+        return table.name in self._tables
 
     def read(self, table: StoredTable, near: DataFrame | None = None) -> DataFrame:
-        """The table, or only the whole parts that the rows of ``near`` fall in."""
-        folders = self._folders.get(table.name, {})
-        parts = set(folders)
+        """The table, or at least its rows that equal a row of ``near`` in all of its columns."""
+        folders = self._tables.get(table.name, {})
+        wanted = {}
         if folders and near is not None:
-            parts &= {f"part={row.part}" for row in near.select(table.part).distinct().collect()}
-        if not parts:
-            return empty_table(self.spark, table.schema)
-        paths = [f"{self.root}/{folders[part]}/{part}" for part in sorted(parts)]
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def commit(self, contents: Mapping[StoredTable, DataFrame]) -> None:
-        """Replace every part for which rows are given, in all the tables at once."""
+            wanted = {f"part={part}": n for part, n in near.groupBy(table.part).count().collect()}
+            folders = {part: folders[part] for part in folders.keys() & wanted.keys()}
+        rows = self._scan(table, folders)
+        if folders and 0 < sum(wanted.values()) <= MAX_BROADCAST_KEYS:
+            key_hash = F.xxhash64(*near.columns)
+            hashes = F.broadcast(near.select(key_hash.alias("_wanted")))
+            rows = rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+        if any(len(of_part) > 1 for of_part in folders.values()):
+            rows = _newest(rows, table)
+        return rows.where("NOT _removed").select(table.columns)
+
+    def commit(
+        self,
+        changes: Mapping[StoredTable, DataFrame],
+        removals: Mapping[StoredTable, DataFrame] | None = None,
+        replacing: Collection[StoredTable] = (),
+    ) -> None:
+        """Add the changed rows to all their tables at once.
+
+        Those tables lose the keys in ``removals``, and all earlier rows if they are ``replacing``.
+        """
         generation = self.generation + 1
-        attempt = f"{generation:09d}-{uuid.uuid4().hex}"
-        folders = dict(self._folders)
-        for table, rows in contents.items():
-            folder = f"{table.name}/{attempt}"
-            path = f"{self.root}/{folder}"
-            _write_parts(rows, table, path)
-            parts = [name for name in Location(self.spark, path).children() if "part=" in name]
-            folders[table.name] = folders.get(table.name, {}) | dict.fromkeys(parts, folder)
-        self._manifest(generation).create_text(json.dumps(folders, indent=1, sort_keys=True))
-        self.generation, self._folders = generation, folders
+        tables = dict(self._tables)
+        for table, rows in changes.items():
+            rows = rows.select(*table.columns, F.lit(False).alias("_removed"))
+            if table in (removals or {}):
+                removed = removals[table].select(*table.key, F.lit(True).alias("_removed"))
+                rows = rows.unionByName(removed, allowMissingColumns=True)
+            folders = {} if table in replacing else dict(tables.get(table.name, {}))
+            folder, parts = self._write(table, rows.withColumn("_generation", F.lit(generation)))
+            folders |= {part: [*folders.get(part, []), (folder, 0)] for part in parts}
+            tables[table.name] = self._merge_folders(table, folders)
+        self._manifest(generation).create_text(json.dumps(tables, sort_keys=True))
+        self.generation, self._tables = generation, tables
+
+    def _merge_folders(self, table: StoredTable, folders: Folders) -> Folders:
+        newest = {part: of_part[-FOLDERS_PER_MERGE:] for part, of_part in folders.items()}
+        due = {
+            part: last
+            for part, last in newest.items()
+            if len(last) == FOLDERS_PER_MERGE and last[0][1] == last[-1][1]
+        }
+        if not due:
+            return folders
+        folder, _ = self._write(table, _newest(self._scan(table, due), table))
+        merged = {
+            part: [*folders[part][:-FOLDERS_PER_MERGE], (folder, last[0][1] + 1)]
+            for part, last in due.items()
+        }
+        return self._merge_folders(table, folders | merged)
+
+    def _scan(self, table: StoredTable, folders: Folders) -> DataFrame:
+        schema = f"{table.schema}, _removed boolean, _generation int"
+        paths = [f"{self.root}/{name}/{part}" for part in folders for name, _ in folders[part]]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
+
+    def _write(self, table: StoredTable, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write rows into a new folder; return its name and the parts that it has."""
+        folder = f"{table.name}/{self.generation + 1:09d}-{uuid.uuid4().hex}"
+        writer = F.pmod(F.hash(*table.columns), WRITERS_PER_PART).alias("writer")
+        shares = rows.select("*", table.part, writer).hint("rebalance", "part", "writer")
+        shares.drop("writer").write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        names = Location(self.spark, f"{self.root}/{folder}").children()
+        return folder, [name for name in names if name.startswith("part=")]
 
     def _manifest(self, generation: int) -> Location:
         return Location(self.spark, f"{self.root}/manifests/{generation:09d}.json")
 
 
-def _write_parts(rows: DataFrame, table: StoredTable, path: str) -> None:
-    writer = F.pmod(F.hash(*table.columns), WRITERS_PER_PART).alias("writer")
-    shares = rows.select(*table.columns, table.part, writer).hint("rebalance", "part", "writer")
-    shares.drop("writer").write.partitionBy("part").parquet(path)
+def _newest(rows: DataFrame, table: StoredTable) -> DataFrame:
+    if not table.key:
+        return rows
+    newest = F.max_by(F.struct(*rows.columns), "_generation").alias("_row")
+    return rows.groupBy(*table.key).agg(newest).select("_row.*")
 
 
 def open_store(spark: SparkSession, out_dir: str, name: str) -> Store:

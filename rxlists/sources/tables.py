@@ -1,8 +1,9 @@
 """The input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlists.functions.binding import column
 from rxlists.sources.files import Location
 from rxlists.specs import DatasetSpec, specs_from_table
 
@@ -45,6 +46,8 @@ SCHEMAS = {
         site_id bigint, published_at timestamp_ntz, dataset string, line_no bigint, line string""",
 }
 
+_FILE_TIME = "_metadata.file_modification_time"
+
 # State that doesn't exist before the first run.
 _OPTIONAL = ("version_ledger", "raw_snapshots")
 
@@ -78,11 +81,28 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``size`` and ``file_time`` of a table's files, none of which is opened."""
+    files = spark.read.load(f"{data_dir}/{name}.parquet", format="binaryFile")
+    return files.selectExpr("path", "length AS size", "unix_micros(modificationTime) AS file_time")
+
+
+def file_time() -> Column:
+    """When the file that a row is read from was written, in microseconds since 1970."""
+    return F.unix_micros(_FILE_TIME).alias("file_time")
+
+
+def in_files_since(time: int | None) -> Column:
+    """A filter that skips the files before a ``file_time`` unopened, and all files for ``None``."""
+    return F.col(_FILE_TIME) >= F.timestamp_micros(F.lit(time).cast("bigint"))
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the whole Parquet table at ``path`` and return it as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(column, rows.columns))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Decode many workbooks in parallel, from a table of bytes or from a folder of files."""
+"""Decode many workbooks in parallel, from a table of their bytes."""
 
 import sys
 from collections import deque
@@ -7,12 +7,11 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlists.sources import xlsx
-from rxlists.sources.files import Location, literal_glob
 from rxlists.sources.tables import CELLS_TYPE
 
 # The decoder travels with its tasks, so executors don't need this package installed.
@@ -36,33 +35,6 @@ _DECODED_ARROW_TYPES = {
 _DecodedRow = tuple[str | None, int | None, list[xlsx.Cell | None], str | None]
 
 
-def read_workbook_folder(
-    spark: SparkSession, folder: str, names: Collection[str] | None = None
-) -> DataFrame:
-    """The ``.xlsx`` files in and below a folder, or only the files that have one of ``names``.
-
-    The columns are ``path``, relative to the folder; ``raw_name``, the file name; and ``content``.
-    """
-    pattern = "*.xlsx" if names is None else "{" + ",".join(map(literal_glob, names)) + "}"
-    files = spark.read.load(
-        literal_glob(folder), format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-    # Spark lists files of zero bytes but gives no row for them. They are broken workbooks, not
-    # absent ones, so they are added back from the listing.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = uris.select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))
-    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-
-    prefix = Location(spark, folder).qualified().rstrip("/") + "/"
-    contents = files.select("path", "content").unionByName(empty)
-    return contents.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.substring_index("path", "/", -1).alias("raw_name"),
-        "content",
-    )
-
-
 def decode_workbooks(
     workbooks: DataFrame,
     sheets: Collection[str] | None = None,

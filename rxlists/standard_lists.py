@@ -1,6 +1,6 @@
 """The five lists that a Turkish medicines register publishes, and the six datasets made of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlists.specs import ColumnSpec, DatasetSpec
@@ -14,6 +14,15 @@ RAW_NAMES = {
     "Yurtdisi_Etkin_Madde": "yurtdisi_etkin_madde_listesi.xlsx",
 }
 
+# Where a site shows each list, unless its catalog says otherwise.
+PAGE_PATHS = {
+    "Ruhsatli_Urunler": "/dinamikmodul/85",
+    "Fiyat_Listesi": "/dinamikmodul/100",
+    "SKRS_E-Recete": "/dinamikmodul/43",
+    "Etkin_Madde": "/dinamikmodul/108",
+    "Yurtdisi_Etkin_Madde": "/dinamikmodul/126",
+}
+
 # Headers of the active and the passive e-prescription sheet.
 _PRESCRIPTION_COLUMNS = (
     ColumnSpec("İLAÇ ADI", "urun_adi"),
@@ -96,15 +105,37 @@ STANDARD_SPECS = (
 )
 
 
+def standard_lists() -> Column:
+    """An array with each list's ``source_name``, ``ordinal``, ``page_path`` and ``raw_name``."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("source_name"),
+                F.lit(ordinal).alias("ordinal"),
+                F.lit(PAGE_PATHS[name]).alias("page_path"),
+                F.lit(raw_name).alias("raw_name"),
+            )
+            for ordinal, (name, raw_name) in enumerate(RAW_NAMES.items())
+        ]
+    )
+
+
 def standard_catalog(pages: DataFrame) -> DataFrame:
     """Complete a table of listing pages to a ``source_catalog``.
 
-    ``pages`` has ``source_id``, ``site_id``, ``base_url``, ``page_path``, and a ``source_name``
-    that must be one of ``RAW_NAMES``.
+    ``pages`` has ``source_id``, ``site_id``, ``base_url``, and a ``source_name`` that must be one
+    of ``RAW_NAMES``. Where ``page_path`` is absent or null, the list's standard one is taken.
     """
-    ordinal = (F.array_position(F.lit(list(RAW_NAMES)), F.col("source_name")) - 1).cast("int")
-    raw_name = F.coalesce(
-        F.get(F.lit(list(RAW_NAMES.values())), ordinal),
+    position = F.array_position(standard_lists()["source_name"], F.col("source_name"))
+    standard = F.coalesce(
+        F.get(standard_lists(), position - 1),
         F.raise_error(F.format_string("%s is not a standard list", "source_name")),
     )
-    return pages.withColumns({"ordinal": ordinal, "raw_name": raw_name})
+    own_path = F.col("page_path") if "page_path" in pages.columns else F.lit(None)
+    return pages.withColumns(
+        {
+            "ordinal": standard["ordinal"],
+            "page_path": F.coalesce(own_path, standard["page_path"]),
+            "raw_name": standard["raw_name"],
+        }
+    )

@@ -1,18 +1,19 @@
 """What tracking remembers between runs: each source's last version and current workbook."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlists.operators.common.joins import upsert
 from rxlists.operators.tracking.versions import normalize_ledger
 from rxlists.sources.scratch import scratch_folder
 from rxlists.sources.store import Store, StoredTable, open_store
 from rxlists.sources.tables import SCHEMAS, read_table
 
 TRACKING_STORE = "tracking"
-SNAPSHOTS = StoredTable("raw_snapshots", SCHEMAS["raw_snapshots"], "source_id div 1000000")
-LEDGER = StoredTable("version_ledger", SCHEMAS["version_ledger"], "source_id div 1000000")
+SNAPSHOTS, LEDGER = (
+    StoredTable(name, SCHEMAS[name], split_by="source_id div 1000000", key=("source_id",))
+    for name in ("raw_snapshots", "version_ledger")
+)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,33 +37,40 @@ class TrackingState:
         """Whether there has been a commit."""
         return self._store.has(LEDGER)
 
+    @property
+    def generation(self) -> int:
+        """How many commits there have been."""
+        return self._store.generation
+
     def ledger(self, near: DataFrame | None = None) -> DataFrame:
-        """Each source's last committed version; at least for the sources of ``near``."""
+        """Each source's last committed version; at least for the source ids in ``near``."""
         if self.is_stored:
             return self._store.read(LEDGER, near)
         return read_ledger(self._store.spark, self._data_dir)
 
-    def snapshots(self, near: DataFrame | None = None) -> DataFrame:
-        """Each source's current workbook; at least for the sources of ``near``."""
+    def snapshots(self) -> DataFrame:
+        """Each source's current workbook."""
         if self.is_stored:
-            return self._store.read(SNAPSHOTS, near)
+            return self._store.read(SNAPSHOTS)
         return read_table(self._store.spark, self._data_dir, SNAPSHOTS.name)
 
     def commit(
-        self, updates: DataFrame, along_with: Mapping[StoredTable, DataFrame] | None = None
+        self,
+        updates: DataFrame,
+        along_with: Mapping[StoredTable, DataFrame] | None = None,
+        replacing: Collection[StoredTable] = (),
     ) -> None:
         """Make each update's ``file_id`` the source's workbook, and record its ``version``.
 
         Both take effect at once, so the ledger never names a version whose workbook isn't in place.
         Other sources keep what they have: a failed download doesn't cost a source its workbook.
         """
-        self._store.commit(
-            {
-                SNAPSHOTS: upsert(self.snapshots(near=updates), updates, ["source_id"]),
-                LEDGER: upsert(self.ledger(near=updates), updates, ["source_id"]),
-                **(along_with or {}),
-            }
-        )
+        changes = {table: updates.select(table.columns) for table in (SNAPSHOTS, LEDGER)}
+        if not self.is_stored:
+            for table, initial in ((SNAPSHOTS, self.snapshots()), (LEDGER, self.ledger())):
+                untouched = initial.join(updates, "source_id", "left_anti")
+                changes[table] = changes[table].unionByName(untouched)
+        self._store.commit({**changes, **(along_with or {})}, replacing=replacing)
 
 
 def open_state(spark: SparkSession, data_dir: str, out_dir: str | None) -> TrackingState:

@@ -23,11 +23,13 @@ ARRIVALS = StoredTable(
     """capture_id bigint, version string, observed_at timestamp_ntz, arrived boolean,
     download_id bigint, landed_at timestamp_ntz""",
     split_by="capture_id div 1000000",
+    key=("capture_id",),
 )
 UNCLAIMED_DOWNLOADS = StoredTable(
     "unclaimed_downloads",
     "capture_id bigint, version string, download_id bigint, landed_at timestamp_ntz",
     split_by=ARRIVALS.split_by,
+    key=("capture_id", "download_id"),
 )
 
 _POLL = ["capture_id", "version", "observed_at"]
@@ -49,20 +51,20 @@ def stream_arrival_match(
 def match_events(events: DataFrame, store: Store) -> None:
     """Fold polls and downloads, in any order, into each poll's best download so far.
 
-    A download whose poll hasn't been delivered yet is kept until it is.
+    A download whose poll hasn't been delivered yet is kept until it is. Only the captures that
+    the batch mentions are matched and written again.
     """
     events = materialize(events)
-    known = events.unionByName(store.read(ARRIVALS, near=events).drop("arrived"))
+    captures = events.select("capture_id")
+    unclaimed = store.read(UNCLAIMED_DOWNLOADS, near=captures)
+    known = events.unionByName(store.read(ARRIVALS, near=captures).drop("arrived"))
     polls = known.where("observed_at IS NOT NULL").select(_POLL).distinct()
-    landings = (
-        known.where("download_id IS NOT NULL")
-        .drop("observed_at")
-        .unionByName(store.read(UNCLAIMED_DOWNLOADS, near=events))
-    )
+    landings = known.where("download_id IS NOT NULL").drop("observed_at").unionByName(unclaimed)
     paired = materialize(
         salted_join(landings.distinct(), polls, ["capture_id", "version"], ["download_id"], "left")
     )
-    timely = paired.where(
+    claimed = paired.where("observed_at IS NOT NULL")
+    timely = claimed.where(
         f"landed_at BETWEEN observed_at AND observed_at + INTERVAL {WAIT_SECONDS} SECONDS"
     )
     order = ["landed_at", "download_id"]
@@ -72,5 +74,6 @@ def match_events(events: DataFrame, store: Store) -> None:
         {
             ARRIVALS: arrivals.withColumn("arrived", F.col("download_id").isNotNull()),
             UNCLAIMED_DOWNLOADS: paired.where("observed_at IS NULL"),
-        }
+        },
+        removals={UNCLAIMED_DOWNLOADS: unclaimed.join(claimed, "download_id", "left_semi")},
     )

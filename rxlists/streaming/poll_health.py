@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlists.operators.common.joins import broadcast_if_few, upsert
+from rxlists.operators.common.joins import broadcast_if_few
 from rxlists.operators.tracking.links import read_first_link
-from rxlists.sources.scratch import materialize, scratch_folder
+from rxlists.sources.scratch import scratch_folder
 from rxlists.sources.store import Store, StoredTable
 from rxlists.sources.tables import read_table, stream_table
 from rxlists.streaming.folding import Pace, fold_stream
@@ -15,6 +15,7 @@ POLL_HEALTH = StoredTable(
     """poll_day date, source_name string, n_captures bigint, n_found bigint, n_no_link bigint,
     n_hidden bigint, n_error bigint""",
     split_by="year(poll_day)",
+    key=("poll_day", "source_name"),
 )
 
 # A stream can't count its keys in advance, so a catalog too large to broadcast is salted evenly.
@@ -29,20 +30,15 @@ _COUNTED = {
 
 
 def stream_poll_health(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    pace: Pace = Pace(),
-    redelivery_horizon: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep daily counts of poll outcomes per kind of list as captures stream in.
 
     A capture counts once, on the day it was observed, however late it comes. To that end the stream
-    remembers every capture id. Where files are known to come in the order of ``received_at``, give
-    or take a ``redelivery_horizon`` such as ``"7 days"``, older ids are forgotten instead.
+    remembers every capture id: a watermark that let it forget would also drop late captures.
     """
     captures = stream_table(spark, data_dir, "page_captures", pace.files_per_batch)
-    polls = _once_each(read_first_link(captures).drop("link_url", "version"), redelivery_horizon)
+    polls = read_first_link(captures).drop("link_url", "version").dropDuplicates(["capture_id"])
     counts = count_outcomes(polls, read_table(spark, data_dir, "source_catalog"))
     out_dir = out_dir or scratch_folder(spark)
     store = fold_stream("poll_health", counts, _store_counts, out_dir, pace, output_mode="update")
@@ -59,13 +55,6 @@ def count_outcomes(polls: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _once_each(links: DataFrame, horizon: str | None) -> DataFrame:
-    if horizon is None:
-        return links.dropDuplicates(["capture_id"])
-    timed = links.withColumn("received_at", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["capture_id"])
-
-
 def _with_source_name(polls: DataFrame, catalog: DataFrame) -> DataFrame:
     names, few = broadcast_if_few(catalog.select("source_id", "source_name"))
     if few:
@@ -77,6 +66,4 @@ def _with_source_name(polls: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _store_counts(counts: DataFrame, store: Store) -> None:
     """The stream emits totals rather than increments, so storing a batch twice does no harm."""
-    counts = materialize(counts)
-    stored = store.read(POLL_HEALTH, near=counts)
-    store.commit({POLL_HEALTH: upsert(stored, counts, ["poll_day", "source_name"])})
+    store.commit({POLL_HEALTH: counts})

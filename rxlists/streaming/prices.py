@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlists.functions.prices import PRICE_TYPE
-from rxlists.operators.lists.prices import latest_prices, priced_rows
+from rxlists.operators.lists.prices import DRUG, latest_prices, priced_rows
 from rxlists.sources.scratch import materialize, scratch_folder
 from rxlists.sources.store import Store, StoredTable
 from rxlists.sources.tables import stream_table
@@ -14,6 +14,7 @@ LATEST_PRICES = StoredTable(
     f"""site_id bigint, ilac_adi string, firma_adi string, price {PRICE_TYPE},
     published_at timestamp_ntz, row_idx bigint""",
     split_by="site_id div 10000",
+    key=tuple(DRUG),
 )
 
 
@@ -29,5 +30,5 @@ def stream_latest_prices(
 def merge_prices(priced: DataFrame, store: Store) -> None:
     """Let new and stored rows compete on edition and position, so arrival order is irrelevant."""
     newest = materialize(latest_prices(priced))
-    stored = store.read(LATEST_PRICES, near=newest)
+    stored = store.read(LATEST_PRICES, near=newest.select(DRUG))
     store.commit({LATEST_PRICES: latest_prices(stored.unionByName(newest))})

@@ -2,15 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlists.operators.common.ordered import last_rows
-from rxlists.operators.tracking.links import first_links
+from rxlists.operators.tracking.links import read_first_link
 from rxlists.operators.tracking.versions import is_update, replay_polls
 from rxlists.sources.scratch import materialize, scratch_folder
 from rxlists.sources.store import Store, StoredTable
-from rxlists.sources.tables import read_table, spread, stream_table
+from rxlists.sources.tables import file_time, in_files_since, read_table, spread, stream_table
 from rxlists.state import TRACKING_STORE, TrackingState
 from rxlists.streaming.folding import Pace, fold_stream
 
@@ -19,6 +19,14 @@ POLL_OUTCOMES = StoredTable(
     "capture_id bigint, source_id bigint, status string, version string, last_version string",
     split_by="capture_id div 1000000",
 )
+HELD_LINKS = StoredTable(
+    "held_links",
+    """capture_id bigint, source_id bigint, received_at timestamp_ntz, link_status string,
+    version string""",
+    split_by=POLL_OUTCOMES.split_by,
+)
+
+_ARRIVAL_ORDER = ["received_at", "capture_id"]
 
 
 def incremental_refresh(
@@ -26,11 +34,12 @@ def incremental_refresh(
 ) -> DataFrame:
     """Commit each new version once as polls stream in, retrying failures at the next poll.
 
-    Captures apply in the order in which they were received, however late that is. A batch is sorted
-    by ``received_at``; from one batch to the next, the order in which files landed counts. Returns
-    the outcome of every capture so far.
+    The captures on disk apply in the order in which they were received, however they are dealt over
+    files and batches. One whose file lands after later ones were applied still applies then.
+    Returns the outcome of every capture so far.
     """
     captures = stream_table(spark, data_dir, "page_captures", pace.files_per_batch)
+    captures = captures.select("*", file_time())
     fold = partial(apply_polls, data_dir=data_dir)
     store = fold_stream(TRACKING_STORE, captures, fold, out_dir or scratch_folder(spark), pace)
     return store.read(POLL_OUTCOMES)
@@ -40,21 +49,53 @@ def apply_polls(captures: DataFrame, store: Store, data_dir: str) -> None:
     """Commit the outcomes, the ledger and the snapshots of a batch of captures together.
 
     A capture that already has an outcome is a redelivery or a repeated batch, and is passed over.
+    One that a capture in a file still waiting should precede is held for a later batch.
     """
-    links = materialize(first_links(spread(captures)).drop("link_url"))
-    lowest_id, highest_id = links.agg(F.min("capture_id"), F.max("capture_id")).first()
-    if lowest_id is None:
+    arrived = read_first_link(spread(captures)).select(*HELD_LINKS.columns, "file_time")
+    links = arrived.unionByName(store.read(HELD_LINKS), allowMissingColumns=True)
+    newest_file = F.max("file_time").alias("file_time")
+    links = materialize(links.groupBy(HELD_LINKS.columns).agg(newest_file))
+    span = links.selectExpr(
+        "min(capture_id) AS lowest_id",
+        "max(capture_id) AS highest_id",
+        "string(max(received_at)) AS last_received",
+        "max(file_time) AS file_time",
+    ).first()
+    if span.file_time is None:
         return
+
+    # The stream takes files oldest first. Both conditions skip whole files or row groups.
+    waiting = read_table(store.spark, data_dir, "page_captures").where(
+        in_files_since(span.file_time)
+        & (F.col("received_at") <= F.lit(span.last_received).cast("timestamp_ntz"))
+    )
+    waiting = waiting.select(_ARRIVAL_ORDER).join(links, "capture_id", "left_anti")
+    is_due = _precedes_all(_without_outcome(waiting, store))
+
+    state, fresh = TrackingState(store, data_dir), _without_outcome(links, store)
     downloads = read_table(store.spark, data_dir, "downloads")
-    state = TrackingState(store, data_dir)
-    recorded = store.read(POLL_OUTCOMES, near=links)
     polls = materialize(
         replay_polls(
-            links.join(recorded, "capture_id", "left_anti"),
-            state.ledger(near=links),
-            downloads.where(F.col("capture_id").between(lowest_id, highest_id)),
+            fresh.where(is_due),
+            state.ledger(near=links.select("source_id")),
+            downloads.where(F.col("capture_id").between(span.lowest_id, span.highest_id)),
         )
     )
-    updates = last_rows(polls.where(is_update()), ["source_id"], ["received_at", "capture_id"])
-    outcomes = recorded.unionByName(polls.select(POLL_OUTCOMES.columns))
-    state.commit(updates, along_with={POLL_OUTCOMES: outcomes})
+    updates = last_rows(polls.where(is_update()), ["source_id"], _ARRIVAL_ORDER)
+    along_with = {POLL_OUTCOMES: polls, HELD_LINKS: fresh.where(~is_due)}
+    state.commit(updates, along_with, replacing=[HELD_LINKS])
+
+
+def _without_outcome(captures: DataFrame, store: Store) -> DataFrame:
+    recorded = store.read(POLL_OUTCOMES, near=captures.select("capture_id"))
+    return captures.join(recorded, "capture_id", "left_anti")
+
+
+def _precedes_all(others: DataFrame) -> Column:
+    """Whether a capture was received before all the ``others``."""
+    first = others.agg(F.min(F.struct(*_ARRIVAL_ORDER)).alias("first")).select("first.*")
+    received_at, capture_id = first.selectExpr("string(received_at)", "capture_id").first()
+    if capture_id is None:
+        return F.lit(True)
+    bound = F.struct(F.lit(received_at).cast("timestamp_ntz"), F.lit(capture_id).cast("bigint"))
+    return F.struct(*_ARRIVAL_ORDER) < bound

@@ -14,6 +14,7 @@ from rxlists.sources.jsonl import replace_jsonl_files
 from rxlists.sources.scratch import materialize, scratch_folder
 from rxlists.sources.store import Store, StoredTable
 from rxlists.sources.tables import read_specs, spread, stream_table
+from rxlists.sources.task_folder import StorageOptions, TaskFolder, open_folder
 from rxlists.specs import DatasetSpec
 from rxlists.streaming.folding import Pace, fold_stream
 
@@ -26,11 +27,16 @@ CURRENT_WORKBOOKS = StoredTable(
     "current_workbooks",
     "source_id bigint, dataset string, file_id bigint, modified_at timestamp_ntz",
     split_by="source_id div 1000000",
+    key=("source_id", "dataset"),
 )
 
 
 def stream_clean_workbooks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    storage_options: StorageOptions | None = None,
 ) -> DataFrame:
     """Clean workbooks as they land, keeping each source's output at its newest good edition.
 
@@ -39,10 +45,11 @@ def stream_clean_workbooks(
     outcomes also say why a workbook was rejected.
     """
     out_dir = out_dir or scratch_folder(spark)
+    outputs = open_folder(spark, f"{out_dir}/sources", storage_options, create=True)
     specs = read_specs(spark, data_dir)
     landed = stream_table(spark, data_dir, "workbooks", pace.files_per_batch)
     landed = landed.where(F.col("raw_name").isin([spec.raw_name for spec in specs]))
-    fold = partial(clean_landed, specs=specs, outputs=f"{out_dir}/sources")
+    fold = partial(clean_landed, specs=specs, outputs=outputs)
     store = fold_stream("workbooks", landed, fold, out_dir, pace)
 
     current = store.read(CURRENT_WORKBOOKS).selectExpr("file_id", "dataset", "true AS is_current")
@@ -51,14 +58,14 @@ def stream_clean_workbooks(
 
 
 def clean_landed(
-    workbooks: DataFrame, store: Store, specs: Sequence[DatasetSpec], outputs: str
+    workbooks: DataFrame, store: Store, specs: Sequence[DatasetSpec], outputs: TaskFolder
 ) -> None:
     """Clean the workbooks that have no outcome yet, and publish those that become current.
 
     The files are replaced before the commit, so after a stop they are simply replaced again.
     """
     landed = materialize(workbooks.select("file_id", "source_id", "modified_at"))
-    recorded = store.read(WORKBOOK_OUTCOMES, near=landed)
+    recorded = store.read(WORKBOOK_OUTCOMES, near=landed.select("file_id"))
     workbooks = spread(workbooks)
     if store.has(WORKBOOK_OUTCOMES):
         seen, _ = broadcast_if_few(landed.select("file_id").join(recorded, "file_id", "left_semi"))
@@ -67,16 +74,11 @@ def clean_landed(
     cleaned = clean_to_lines(workbook_grid(workbooks, specs))
     outcomes = materialize(cleaned.outcomes.join(landed, "file_id"))
     written = outcomes.where("status = 'written'").select(CURRENT_WORKBOOKS.columns)
-    contenders = store.read(CURRENT_WORKBOOKS, near=landed).unionByName(written)
+    contenders = store.read(CURRENT_WORKBOOKS, near=landed.select("source_id")).unionByName(written)
     current = materialize(
         last_rows(contenders, ["source_id", "dataset"], ["modified_at", "file_id"])
     )
     promoted = current.join(written, ["file_id", "dataset"], "left_semi")
     targets = promoted.join(cleaned.grid.spec_table, "dataset")
     replace_jsonl_files(source_files(targets, cleaned), outputs)
-    store.commit(
-        {
-            CURRENT_WORKBOOKS: current,
-            WORKBOOK_OUTCOMES: recorded.unionByName(outcomes.select(WORKBOOK_OUTCOMES.columns)),
-        }
-    )
+    store.commit({CURRENT_WORKBOOKS: current, WORKBOOK_OUTCOMES: outcomes})

@@ -72,6 +72,7 @@ DATES = [
     *["29.02.2020", "29.02.2021", "1.2.2020", "01.01.1899", "31.12.2099", "00.01.2020", "iptal"],
 ]
 DRUGS = ["PAROL 500 MG", "Parol 500mg", "PARÖL 50 MG", "PAROLL 500 MG", "PRL 500 MG", "XPAR 500 MG"]
+DRUGS += ["PAROL 2,5 mg 7 TABLET", "XPAR 2.5MG 028 tablet (1 ml)"]
 COMPANIES = [
     *["ŞİFA İLAÇ A.Ş.", "Sifa Ilac AS", "SİFAR İLAÇ A.Ş.", "SİFAR İLAÇ A.T.", "SFİA İLAÇ A.Ş."],
     *["ABCDEFG", "ABCDEFX", "ABCDEFGH", "ABCDEFGHH", "&"],

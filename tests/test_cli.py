@@ -12,6 +12,8 @@ from tests.support.odd_tables import spec_rows
 from tests.support.tables import add_rows, assert_rows
 from tests.support.workbooks import cells, workbook
 
+DAY = datetime(2024, 1, 1)
+
 
 def price_list(*rows: list) -> bytes:
     grid = dict(enumerate([cells("Başlık"), cells("GERÇEK KAYNAK FİYAT", "İlaç Adı"), *rows]))
@@ -74,7 +76,7 @@ def test_cleaning_a_folder_tries_every_spec_and_then_fails(spark, run, tmp_path)
     licences = {5: header, 6: cells(datetime(2020, 1, 15), "007"), 9: cells(None, 1001)}
     files = {
         "ruhsatli_ilaclar_listesi.xlsx": workbook({"RUHSATLI ÜRÜNLER LİSTESİ": licences}),
-        "ilac_fiyat_listesi.xlsx": price_list(),
+        "ilac_fiyat_listesi.XLSX": price_list(),
         "etkin_madde_listesi.xlsx": b"",
         "skrs_erecete_listesi.xlsx": workbook({"AKTİF ÜRÜNLER LİSTESİ": {}}),
     }
@@ -120,7 +122,7 @@ def test_own_specs_over_site_folders(spark, run, tmp_path):
         "column_map": [{"header": "adet", "name": "n"}],
     }
     specs = tmp_path / "specs.json"
-    for site in ("a", "b ç"):
+    for site in ("a", "_b ç"):
         (tmp_path / "data" / site).mkdir()
         grid = {0: cells("ADET"), 1: cells(3), 2: cells(site)}
         (tmp_path / "data" / site / spec["raw_name"]).write_bytes(workbook({"S": grid}))
@@ -131,8 +133,60 @@ def test_own_specs_over_site_folders(spark, run, tmp_path):
 
     specs.write_text(json.dumps([spec]))
     assert run("clean_folder", "--specs", str(specs), "--keep-mixed") == 0
-    for site in ("a", "b ç"):
+    for site in ("a", "_b ç"):
         lines = (tmp_path / "out" / site / "stok.jsonl").read_text(encoding="utf-8")
         assert lines == f'{{"n":"3"}}\n{{"n":"{site}"}}\n'
     report = spark.read.parquet(f"{tmp_path}/out/results/clean_folder")
-    assert_rows(report.select("folder", "n_rows", "n_mixed"), [("a/", 2, 1), ("b ç/", 2, 1)])
+    assert_rows(report.select("folder", "n_rows", "n_mixed"), [("a/", 2, 1), ("_b ç/", 2, 1)])
+
+
+def test_a_dataset_as_one_ordered_file_that_is_replaced_even_by_nothing(run, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    add_rows(data, "dataset_specs", spec_rows(STANDARD_SPECS))
+    for file_id in (10, 9):
+        content = price_list(*[cells(file_id, f"A{n}") for n in range(12)])
+        add_rows(data, "workbooks", [(file_id, 1, "ilac_fiyat_listesi.xlsx", DAY, content)])
+    (out / "ruhsatli_urunler.jsonl").write_text("earlier")
+
+    assert run("drug_prices", "--single-file") == run("licensed_products", "--single-file") == 0
+
+    assert (out / "ruhsatli_urunler.jsonl").read_text() == ""
+    assert (out / "ilac_fiyatlari.jsonl").read_text().splitlines() == [
+        f'{{"ilac_adi":"A{n}","gercek_kaynak_fiyat":"{file_id}"}}'
+        for file_id in (9, 10)
+        for n in range(12)
+    ]
+
+
+def test_an_output_folder_that_tasks_cannot_reach_fails_before_any_input_is_read(run, tmp_path):
+    (tmp_path / "out" / "sources").write_text("a file in the way")
+
+    with pytest.raises(OSError, match="tasks can't reach"):
+        run("clean_all")
+
+
+def test_standard_lists_of_known_sites_and_of_a_new_one(spark, run, tmp_path):
+    sources = [
+        (4, 1, "Other", 0, "https://a.example", "/other", "other.xlsx"),
+        (6, 1, "Fiyat_Listesi", 9, "https://c.example", "/later", "x.xlsx"),
+        (5, 1, "Fiyat_Listesi", 9, "https://b.example", "/prices", "x.xlsx"),
+    ]
+    add_rows(tmp_path / "data", "source_catalog", sources)
+
+    assert run("standard_catalog", "--new-site-url", "https://new.example") == 0
+
+    lists = spark.read.parquet(f"{tmp_path}/out/results/standard_catalog")
+    page = "https://a.example/dinamikmodul/"
+    assert_rows(
+        lists.select("source_name", "ordinal", "source_id", "default_url", "page_url"),
+        [
+            ("Ruhsatli_Urunler", 0, None, page + "85", page + "85"),
+            ("Fiyat_Listesi", 1, 5, page + "100", "https://b.example/prices"),
+            ("SKRS_E-Recete", 2, None, page + "43", page + "43"),
+            ("Etkin_Madde", 3, None, page + "108", page + "108"),
+            ("Yurtdisi_Etkin_Madde", 4, None, page + "126", page + "126"),
+        ],
+    )
+    added = sorted(spark.read.parquet(f"{tmp_path}/out/new_sources").collect())
+    assert [row[:2] for row in added] == [(source_id, 2) for source_id in range(7, 12)]
+    assert added[1][4:] == ("https://new.example", "/dinamikmodul/100", "ilac_fiyat_listesi.xlsx")

@@ -59,6 +59,7 @@ STATEMENTS = {
     "price_outliers": products_sql.PRICE_OUTLIERS,
     "prescription_status_changes": products_sql.PRESCRIPTION_STATUS_CHANGES,
     "product_catalog": market_sql.PRODUCT_CATALOG,
+    "equivalent_products": market_sql.EQUIVALENT_PRODUCTS,
     "list_reconciliation": market_sql.LIST_RECONCILIATION,
     "price_name_matching": market_sql.PRICE_NAME_MATCHING,
     "company_name_clusters": market_sql.COMPANY_NAME_CLUSTERS,

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rxlists.jobs import JOBS
-from rxlists.sources.scratch import shared_folder
+from rxlists.operators.sheets import layouts
+from rxlists.operators.sheets.cleaning import Cleaner
+from rxlists.plans.archive import read_archive
+from rxlists.sources.scratch import shared_folder, stage
 from rxlists.sources.tables import SCHEMAS
 from tests.support.tables import add_rows, copy_tables
 
@@ -38,6 +41,19 @@ def test_summaries_of_the_archive_shuffle_no_cells(spark, odd_dir, steps_of, nam
     assert shuffles and not any(re.search(r"\bcells?#", step) for step in shuffles)
 
 
+def test_cleaning_the_archive_shuffles_its_cells_once(spark, odd_dir, steps_of, monkeypatch):
+    outlines = []
+    monkeypatch.setattr(layouts, "materialize", lambda rows: outlines.append(rows) or stage(rows))
+
+    values = Cleaner(read_archive(spark, odd_dir)).cells()
+
+    # An aggregate that drops copies calls the cells "first".
+    shuffles = [step for step in steps_of(values, "Exchange") if re.search(r"(cells|first)#", step)]
+    assert len(shuffles) == 1
+    scans = [step for plan in (*outlines, values) for step in steps_of(plan, "Scan")]
+    assert sum("sheet_rows.parquet" in step for step in scans) == 3
+
+
 def test_pages_in_enough_files_are_not_shuffled(spark, odd_dir, tmp_path, steps_of):
     copy_tables(odd_dir, tmp_path, *["page_captures"] * 4)
 
@@ -67,6 +83,9 @@ def test_html_cells_and_json_are_handled_in_the_jvm_with_equi_joins(spark, odd_d
         "jsonl_sink",
         "product_master_upsert",
         "company_name_clusters",
+        "ordered_dataset_export",
+        "refresh_change_feed",
+        "archive_superseded_workbooks",
     ],
 )
 def test_jobs_with_several_actions_accept_empty_tables(spark, odd_dir, tmp_path, name):

@@ -29,6 +29,8 @@ def test_standard_catalog(spark, sample_dir):
     completed = standard_catalog(catalog.drop("ordinal", "raw_name"))
 
     assert_rows(completed.select(catalog.columns), catalog.collect())
+    prices = standard_catalog(catalog.drop("page_path")).where("source_name = 'Fiyat_Listesi'")
+    assert_rows(prices.select("page_path").distinct(), [("/dinamikmodul/100",)])
 
 
 @pytest.mark.parametrize(

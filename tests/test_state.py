@@ -1,35 +1,55 @@
 """Stored state changes all at once or not at all, and reruns are harmless."""
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rxlists.plans.products import PRODUCT_MASTER, load_licence_rows
+from rxlists.plans.products import PRODUCT_MASTER, load_licence_rows, product_master_upsert
 from rxlists.plans.products_sql import PRODUCT_MASTER_UPSERT
 from rxlists.plans.refresh import run_refresh
 from rxlists.sources.store import Store, StoredTable, open_store
 from rxlists.sources.tables import read_table
 from rxlists.state import TRACKING_STORE
 from tests.support.plain_tracking import PlainTracking
-from tests.support.tables import assert_rows, run_sql
+from tests.support.tables import add_rows, assert_rows, run_sql
 
-NUMBERS = StoredTable("numbers", "id bigint, label string", split_by="id div 10")
+NUMBERS = StoredTable("numbers", "id bigint, label string", split_by="id div 50000", key=("id",))
 
 
 def numbers(spark, start: int, end: int, label: str):
     return spark.range(start, end).withColumn("label", F.lit(label))
 
 
-def test_a_commit_rewrites_only_the_parts_it_touches(spark, tmp_path):
+def n_stored_rows(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_commit_writes_only_its_changes(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     assert store.read(NUMBERS).isEmpty()
-    store.commit({NUMBERS: numbers(spark, 0, 30, "old")})
+    store.commit({NUMBERS: numbers(spark, 0, 100_000, "old")})
 
-    touched = store.read(NUMBERS, near=spark.range(12, 13))
+    touched = store.read(NUMBERS, near=spark.range(12, 22))
     store.commit({NUMBERS: touched.withColumn("label", F.lit("new"))})
 
-    expected = [(n, "new" if 10 <= n < 20 else "old") for n in range(30)]
-    assert_rows(Store(spark, str(tmp_path)).read(NUMBERS), expected)
-    assert len(list(tmp_path.glob("numbers/*/part=*"))) == 4
+    assert n_stored_rows(tmp_path) == 100_010
+    labels = Store(spark, str(tmp_path)).read(NUMBERS).groupBy("label")
+    assert_rows(labels.agg(F.count("*"), F.min("id")), [("old", 99_990, 0), ("new", 10, 12)])
+
+
+def test_merged_folders_keep_changes_and_removals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rxlists.sources.store.FOLDERS_PER_MERGE", 2)
+    store = Store(spark, str(tmp_path))
+    for start in range(3):
+        store.commit({NUMBERS: numbers(spark, start, 4, f"from {start}")})
+    store.commit({NUMBERS: numbers(spark, 4, 5, "added")}, removals={NUMBERS: spark.range(3, 4)})
+
+    assert_rows(store.read(NUMBERS), [(0, "from 0"), (1, "from 1"), (2, "from 2"), (4, "added")])
+    assert len({file.rpartition("/")[0] for file in store.read(NUMBERS).inputFiles()}) == 1
+    store.commit({NUMBERS: numbers(spark, 0, 0, "")}, removals={NUMBERS: spark.range(9)})
+    assert store.read(NUMBERS).isEmpty()
 
 
 def test_a_writer_that_was_overtaken_is_refused(spark, tmp_path):
@@ -78,3 +98,26 @@ def test_product_master_with_late_split_repeated_and_stopped_loads(
 
     expected = run_sql(odd_dir, PRODUCT_MASTER_UPSERT).to_pylist()
     assert_rows(master.drop("row_idx"), [tuple(row.values()) for row in expected])
+
+
+def test_product_master_merges_only_new_files(spark, tmp_path):
+    data, out = str(tmp_path / "data"), tmp_path / "out"
+
+    def publish(site_id: int, month: int, *barcodes: str) -> None:
+        edition = (site_id, datetime(2024, month, 1))
+        rows = [(*edition, n, barcode, *[None] * 6) for n, barcode in enumerate(barcodes)]
+        add_rows(data, "licence_rows", rows)
+
+    publish(1, 2, *map(str, range(100)))
+    publish(2, 2, "7")
+    product_master_upsert(spark, data, str(out))
+    n_before = n_stored_rows(out)
+
+    product_master_upsert(spark, data, str(out))
+    assert open_store(spark, str(out), "products").generation == 2
+
+    publish(2, 1, "7", "8")
+    master = product_master_upsert(spark, data, str(out))
+    assert n_stored_rows(out) - n_before < 10
+    listed = master.where("site_id = 2").select("barkod", F.month("first_seen"), "is_listed")
+    assert_rows(listed, [("7", 1, True), ("8", 1, False)])

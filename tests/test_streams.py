@@ -4,12 +4,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from operator import attrgetter
+from random import Random
 
 import pytest
 
 from rxlists.sources.store import open_store
 from rxlists.state import open_state
-from rxlists.streaming.arrivals import stream_arrival_match
+from rxlists.streaming.arrivals import UNCLAIMED_DOWNLOADS, stream_arrival_match
 from rxlists.streaming.folding import Pace
 from rxlists.streaming.poll_health import stream_poll_health
 from rxlists.streaming.prices import stream_latest_prices
@@ -19,6 +20,7 @@ from tests.support.plain_tracking import PlainTracking
 from tests.support.tables import add_rows, as_tuples, assert_rows, copy_tables, load_rows, run_sql
 
 ARRIVAL_ORDER = ("received_at", "capture_id")
+TRACKING_TABLES = ["downloads", "version_ledger", "raw_snapshots"]
 
 
 @pytest.fixture
@@ -46,39 +48,60 @@ def run_interrupted(spark, odd_dir, as_if_large, tmp_path, failing_commit):
     return run
 
 
-def test_incremental_refresh(spark, odd_dir, tmp_path, run_interrupted):
-    plain = PlainTracking(odd_dir)
-    static = ["downloads", "version_ledger", "raw_snapshots"]
-
-    outcomes = run_interrupted(incremental_refresh, {"page_captures": ARRIVAL_ORDER}, static)
-
+def assert_tracked_in_order(spark, outcomes, data_dir: str, out_dir: str) -> None:
+    plain = PlainTracking(data_dir)
     assert_rows(outcomes, plain.incremental_refresh())
     updates = {poll.source_id: poll for poll in plain.replay() if poll.status == "updated"}
     ledger = plain.ledger | {source: poll.version for source, poll in updates.items()}
     snapshots = {source: (row.version, row.file_id) for source, row in plain.snapshots.items()}
     snapshots |= {source: (p.version, p.landed[-1].file_id) for source, p in updates.items()}
-    state = open_state(spark, odd_dir, str(tmp_path / "out"))
+    state = open_state(spark, data_dir, out_dir)
     assert_rows(state.ledger(), ledger.items())
     assert_rows(state.snapshots(), [(source, *row) for source, row in snapshots.items()])
 
 
-@pytest.mark.parametrize("horizon", [None, "2 days"])
-def test_poll_health(odd_dir, run_interrupted, horizon):
+def test_incremental_refresh(spark, odd_dir, tmp_path, run_interrupted):
     streamed = {"page_captures": ARRIVAL_ORDER}
 
-    counts = run_interrupted(
-        stream_poll_health, streamed, ["source_catalog"], redelivery_horizon=horizon
-    )
+    outcomes = run_interrupted(incremental_refresh, streamed, TRACKING_TABLES)
+
+    assert_tracked_in_order(spark, outcomes, odd_dir, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_captures_in_any_file_apply_in_the_order_received(
+    spark, odd_dir, tmp_path, failing_commit, files_per_batch
+):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    copy_tables(odd_dir, data, *TRACKING_TABLES)
+    captures = as_tuples(load_rows(odd_dir, "page_captures"))
+    Random(files_per_batch or 0).shuffle(captures)
+    for file in range(3):
+        add_rows(data, "page_captures", captures[file::3])
+
+    with failing_commit(after=True):
+        incremental_refresh(spark, data, out, Pace(files_per_batch))
+    outcomes = incremental_refresh(spark, data, out, Pace(files_per_batch))
+
+    assert_tracked_in_order(spark, outcomes, odd_dir, out)
+
+
+def test_poll_health_counts_captures_however_late(odd_dir, run_interrupted):
+    streamed = {"page_captures": ("source_id", "capture_id")}
+
+    counts = run_interrupted(stream_poll_health, streamed, ["source_catalog"])
 
     assert_rows(counts, PlainTracking(odd_dir).stream_poll_health())
 
 
-def test_arrivals_whichever_side_comes_first(odd_dir, run_interrupted):
+def test_arrivals_whichever_side_comes_first(spark, odd_dir, tmp_path, run_interrupted):
     streamed = {"page_captures": ARRIVAL_ORDER, "downloads": ("file_id",)}
 
     arrivals = run_interrupted(stream_arrival_match, streamed, [])
 
     assert_rows(arrivals, PlainTracking(odd_dir).stream_arrival_match())
+    unclaimed = open_store(spark, str(tmp_path / "out"), "arrivals").read(UNCLAIMED_DOWNLOADS)
+    assert unclaimed.join(arrivals, ["capture_id", "version"]).isEmpty()
 
 
 def test_latest_prices_with_editions_split_across_batches(odd_dir, run_interrupted):

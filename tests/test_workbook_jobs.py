@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from rxlists.jobs import JOBS
-from rxlists.plans.datasets import clean_all, refresh_and_clean
+from rxlists.plans.datasets import clean_all, ordered_dataset_export, refresh_and_clean
 from rxlists.standard_lists import STANDARD_SPECS
 from rxlists.streaming.workbooks import stream_clean_workbooks
 from tests.support.plain_cleaning import PlainCleaning
@@ -63,6 +63,22 @@ def test_dataset_rows_output_and_report(spark, data_dir, tmp_path, spec):
     )
 
 
+def test_ordered_export(spark, data_dir, tmp_path):
+    cleaned = sorted(plain_cleaning(data_dir).every_workbook(), key=lambda row: row[0].file_id)
+
+    result = ordered_dataset_export(spark, data_dir, str(tmp_path))
+
+    numbered = []
+    for spec in plain_cleaning(data_dir).specs:
+        parts = sorted((tmp_path / "datasets" / spec.output_name).glob("part-*"))
+        kept = [by_row or {} for _, its_spec, _, by_row in cleaned if its_spec == spec]
+        written = [record for part in parts for record in read_records(part)]
+        assert written == [record for by_row in kept for record in by_row.values()]
+        lines = [line.decode() for part in parts for line in part.read_bytes().splitlines()]
+        numbered += [(spec.dataset, n, spec.output_name, line) for n, line in enumerate(lines)]
+    assert_rows(result, numbered)
+
+
 def expected_outputs(outcomes: list[tuple]) -> dict[tuple[int, str], list[dict]]:
     return {
         (source_id, spec.output_name): list(records.values())

@@ -24,7 +24,7 @@ UNREADABLE = ("", -1, -1, "unreadable", None)
 @pytest.fixture(params=["parsed whole", "streamed"])
 def either_way(request, monkeypatch):
     if request.param == "streamed":
-        monkeypatch.setattr(xlsx, "WHOLE_PART_BYTES", 0)
+        monkeypatch.setattr(xlsx, "CHUNK_BYTES", 7)
 
 
 def decode(rows: str, **parts: str) -> dict[int, list]:
@@ -107,6 +107,11 @@ def test_namespace_prefixes(either_way):
     assert dict(Workbook(package({"S": xml})).rows("S")) == {0: cells(1)}
 
 
+def test_rows_of_another_namespace_take_no_position(either_way):
+    rows = '<o:row xmlns:o="urn:other"/><row><c><v>1</v></c></row><row><c><v>2</v></c></row>'
+    assert decode(rows) == {0: cells(1), 1: cells(2)}
+
+
 def test_parts_in_their_usual_places_need_no_relations():
     whole = package({"S": sheet_xml('<row><c t="s"><v>0</v></c></row>')}, "<si><t>x</t></si>")
     bare = io.BytesIO()
@@ -175,13 +180,15 @@ def test_workbooks_larger_than_a_batch_are_whole_or_absent(spark):
     )
 
 
-def test_scan_of_a_folder_includes_empty_files(spark, tmp_path):
-    (tmp_path / "alt").mkdir()
-    (tmp_path / "alt" / "ürün %20+.xlsx").write_bytes(workbook({"S": {0: cells(1)}}))
+def test_scan_of_a_folder_includes_empty_files_and_any_name(spark, tmp_path):
+    paths = ["alt/ürün %20+.xlsx", "_b.xlsx", "C.XLSX", "_site/.old/[a].xlsx"]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(workbook({"S": {0: cells(1)}}))
     (tmp_path / "boş %20+.xlsx").touch()
     (tmp_path / "notes.txt").write_text("not a workbook")
 
     assert_rows(
         scan_folder(spark, str(tmp_path)),
-        [("alt/ürün %20+.xlsx", "S", 0, 0, "int", "1"), ("boş %20+.xlsx", *UNREADABLE)],
+        [(path, "S", 0, 0, "int", "1") for path in paths] + [("boş %20+.xlsx", *UNREADABLE)],
     )
