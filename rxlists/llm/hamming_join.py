@@ -48,8 +48,8 @@ def hamming_links(
 ) -> DataFrame:
     """Links (``node``, ``root``) that connect the same fingerprints as all close pairs do.
 
-    The input is a cheap or materialized table of distinct ``fingerprint`` values. Close pairs are
-    merged where they are found, so a dense cluster gives links in proportion to its size.
+    The input has distinct ``fingerprint`` values. Close pairs are merged where they are found, so
+    a dense cluster gives links in proportion to its size.
     """
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must be from 0 to 16")
@@ -134,7 +134,7 @@ def _into_buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int)
     pair agrees on at least one of them, so the bucket is replaced by one bucket per mask and value.
     All fingerprints start in one bucket; a large corpus and a dense cluster are split alike.
     """
-    rows = fingerprints.select(F.lit(0).cast("bigint").alias("bucket"), "fingerprint")
+    rows = stage(fingerprints.select(F.lit(0).cast("bigint").alias("bucket"), "fingerprint"))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     settled = []
     while True:
