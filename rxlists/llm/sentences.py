@@ -26,14 +26,20 @@ class Sentences(NamedTuple):
     places: np.ndarray
     owners: np.ndarray
 
+    def without_repeats(self) -> "Sentences":
+        """Each word once per sentence, in no particular order."""
+        pairs = np.sort(self.places << 32 | self.codes)
+        pairs = pairs[run_starts(pairs)]
+        return self._replace(codes=pairs & 2**32 - 1, places=pairs >> 32)
+
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of a value that is given for each distinct word."""
         return np.bincount(self.places, word_values[self.codes], len(self.owners)).astype(float)
 
-    def best_words(self, word_values: np.ndarray, n: int) -> tuple[np.ndarray, pa.Array]:
-        """The owners and the words of each text's ``n`` best sentences, the best word first."""
+    def best_words(self, word_values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Owners and words of the ``n[t]`` best sentences of each text ``t``, best word first."""
         by_sum = np.lexsort((-self.sums(word_values), self.owners))
-        best = np.sort(by_sum[run_ranks(self.owners) < n])
+        best = np.sort(by_sum[run_ranks(self.owners) < n[self.owners]])
         uses = np.flatnonzero(np.isin(self.places, best))
         uses = uses[np.lexsort((-word_values[self.codes[uses]], self.places[uses]))]
         offsets = np.append(run_starts(self.places[uses]), len(uses))

@@ -19,7 +19,7 @@ MAX_SKIPPED = 3
 GAP_DECAY = 0.875
 
 # The cosine of two words is raised to this power, so that faint likenesses don't add up.
-DEGREE = 4
+DEGREE = 3
 
 _FEATURE_BITS = 20
 _CHARACTERS_PER_CHUNK = 2**13
@@ -36,8 +36,8 @@ class Features(NamedTuple):
 class Landmarks:
     """Words that all others are compared with, indexed by their subsequences.
 
-    The kernel of two sentences is the sum of the kernels of their words, so a sentence's kernel
-    with a landmark is a sum over its words, and each distinct word is compared only once.
+    The kernel of two sentences is the sum of the kernels of their distinct words. So a
+    sentence's kernel with a landmark is a sum over words, and each word is compared only once.
     """
 
     def __init__(self, words: list[str]) -> None:

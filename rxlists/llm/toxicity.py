@@ -9,6 +9,7 @@ Of a toxic one, the sentences whose words speak most against it are labelled tox
 multiple-instance learning (Andrews et al., 2002).
 """
 
+import math
 import string
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ from rxlists.sources.scratch import stage
 # A document is toxic from this score on.
 THRESHOLD = 0.7
 
+# A sentence above this margin counts against its text, and in a toxic example is labelled toxic.
+_SUSPECT_MARGIN = -0.5
+
 _BYTES_PER_SLICE = 3 * 2**20
 _WORDS_PER_MATRIX = 10_000
 _MAX_LANDMARK_LENGTH = 40
@@ -39,18 +43,20 @@ _MAX_LANDMARK_LENGTH = 40
 class Training:
     """The model learns from at most ``max_examples`` of each label, picked by a hash of their ids.
 
-    Each of the ``passes`` takes the ``sentences_per_example`` that look worst so far, and collects
-    one number per landmark for each. ``cost`` is the price of a margin violation. Every toxic
-    sentence is shown again with a letter inserted into its worst word, at ``variant_cost``.
+    Each of the ``passes`` takes the ``toxic_sentences`` or ``clean_sentences`` of an example that
+    look worst so far, and collects one number per landmark for each. ``cost`` is the price of a
+    margin violation. Every toxic sentence is shown again with a letter inserted into its worst
+    word, at ``variant_cost``.
     """
 
     max_examples: int = 3000
-    sentences_per_example: int = 2
+    toxic_sentences: int = 5
+    clean_sentences: int = 2
     passes: int = 2
     toxic_landmarks: int = 224
     clean_landmarks: int = 96
-    cost: float = 3.0
-    variant_cost: float = 1.0
+    cost: float = 2.0
+    variant_cost: float = 0.7
 
 
 class SentenceScorer:
@@ -64,17 +70,22 @@ class SentenceScorer:
         """What each word adds to the margin of a sentence."""
 
         def compute(words: pa.Array) -> pa.Array:
-            return pa.array(self.landmarks.weighted_sums(words, self.weights))
+            # Sums of multiples of a power of two don't depend on the order of their terms.
+            sums = self.landmarks.weighted_sums(words, self.weights)
+            return pa.array(np.rint(sums * 2**24) / 2**24)
 
         return self._memo.look_up(distinct, compute).to_numpy()
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, how far its worst sentence is from being safely clean, and all together."""
-        sentences = split_sentences(texts)
-        excess = np.clip(sentences.sums(self.word_scores(sentences.words)) + self.bias + 1, 0, 2)
+        """Per text: 1, how far its worst sentence is from safely clean, and its suspect sentences.
+
+        Faint doubts don't add up, so mere length makes no text toxic.
+        """
+        sentences = split_sentences(texts).without_repeats()
+        margins = sentences.sums(self.word_scores(sentences.words)) + self.bias
         worst = np.zeros(len(texts))
-        np.maximum.at(worst, sentences.owners, excess)
-        total = np.bincount(sentences.owners, np.maximum(excess - 1, 0), len(texts))
+        np.maximum.at(worst, sentences.owners, np.minimum(margins, 1) + 1)
+        total = np.bincount(sentences.owners, np.clip(margins - _SUSPECT_MARGIN, 0, 1), len(texts))
         return np.column_stack([np.ones(len(texts)), worst, np.log1p(total)])
 
 
@@ -160,20 +171,18 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def _choose_landmarks(examples: DataFrame, training: Training) -> SentenceScorer:
-    """A first scorer: the words most tied to toxic examples, and their harmless look-alikes."""
-    counts = stage(_count_contexts(examples))
-    n_toxic, n_clean = counts.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
-    if not (n_toxic and n_clean):
+    """The words most tied to toxic examples and their harmless look-alikes, only to rank by."""
+    uses = stage(_first_uses(examples))
+    # Counting contexts instead of examples keeps near copies from making all their words suspect.
+    contexts = uses.drop("example").distinct().groupBy("word")
+    toxic = F.col("toxic")
+    counts = stage(
+        contexts.agg(F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean"))
+    )
+    suspects = _suspects(counts, uses.where(toxic), training.toxic_landmarks)
+    if not suspects:
         return SentenceScorer(Landmarks([]), np.empty(0))
-
-    # The log-likelihood ratio of the word's own share of toxic uses against that of all words.
-    share, own = n_toxic / (n_toxic + n_clean), F.expr("n_toxic / (n_toxic + n_clean)")
-    against = F.coalesce(F.col("n_clean") * F.log((1 - own) / (1 - share)), F.lit(0))
-    suspicion = (F.col("n_toxic") * F.log(own / share) + against).alias("suspicion")
-    is_suspect = own > (1 + share) / 2
-    ranked = counts.where(is_suspect).select("word", suspicion).orderBy(F.desc("suspicion"), "word")
-    suspects = dict(ranked.limit(training.toxic_landmarks).collect())
-    weights = np.array(list(suspects.values()))
+    weights = np.log1p(list(suspects.values()))
     shared = broadcast_model(counts.sparkSession, Landmarks(list(suspects)))
 
     def liken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,16 +191,39 @@ def _choose_landmarks(examples: DataFrame, training: Training) -> SentenceScorer
             risk = likeness * np.log1p(rows["n_clean"].to_numpy())
             yield pa.record_batch({"word": rows["word"], "risk": risk})
 
-    risks = counts.where(~is_suspect).mapInArrow(liken, "word string, risk double")
+    others = counts.where((F.col("n_clean") > 0) & ~F.col("word").isin(list(suspects)))
+    risks = others.mapInArrow(liken, "word string, risk double")
     harmless = dict(risks.orderBy(F.desc("risk"), "word").limit(training.clean_landmarks).collect())
-    return SentenceScorer(Landmarks([*suspects, *harmless]), np.pad(weights, (0, len(harmless))))
+    landmarks = Landmarks([*suspects, *harmless])
+    return SentenceScorer(landmarks, np.pad(weights, (0, len(harmless))), bias=-np.inf)
 
 
-def _count_contexts(examples: DataFrame) -> DataFrame:
-    """Per ``word``, between how many pairs of neighbours it first stands, under each label.
+def _suspects(counts: DataFrame, toxic_uses: DataFrame, limit: int) -> dict[str, float]:
+    """Words that lean to toxic examples, with the log-likelihood ratio of that lean.
 
-    Counting neighbours instead of examples keeps near copies from making all their words suspect.
+    Among many words some lean by chance. So a word whose ratio is not beyond doubt must occur in a
+    toxic example that no word beyond doubt explains.
     """
+    n_words, n_toxic, n_clean = counts.agg(F.count("*"), F.sum("n_toxic"), F.sum("n_clean")).first()
+    if not (n_toxic and n_clean):
+        return {}
+    share, own = n_toxic / (n_toxic + n_clean), F.expr("n_toxic / (n_toxic + n_clean)")
+    against = F.coalesce(F.col("n_clean") * F.log((1 - own) / (1 - share)), F.lit(0))
+    ratio = (F.col("n_toxic") * F.log(own / share) + against).alias("ratio")
+    leaning = counts.where(own > (1 + share) / 2).select("word", ratio)
+
+    def strongest(words: DataFrame, n: int) -> dict[str, float]:
+        return dict(words.orderBy(F.desc("ratio"), F.xxhash64("word")).limit(n).collect())
+
+    sure = strongest(leaning.where(F.col("ratio") >= math.log(n_words)), limit)
+    explained = toxic_uses.where(F.col("word").isin(list(sure))).select("example").distinct()
+    open_uses = toxic_uses.join(F.broadcast(explained), "example", "left_anti")
+    open_words = leaning.join(open_uses.select("word").distinct(), "word")
+    return sure | strongest(open_words, limit - len(sure))
+
+
+def _first_uses(examples: DataFrame) -> DataFrame:
+    """Each ``word`` of each ``example``, with a hash of its first neighbours as its ``context``."""
 
     def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices_by_size(batches, _BYTES_PER_SLICE):
@@ -203,15 +235,14 @@ def _count_contexts(examples: DataFrame) -> DataFrame:
                 words.take(pa.array(codes[near], mask=texts[near] != texts[firsts]))
                 for near in (firsts - 1, firsts, firsts + 1)
             )
-            toxic = rows["toxic"].take(texts[firsts])
-            yield pa.record_batch({"before": before, "word": word, "after": after, "toxic": toxic})
+            toxic, example = (rows[name].take(texts[firsts]) for name in ("toxic", "example"))
+            yield pa.record_batch(
+                {"before": before, "word": word, "after": after, "toxic": toxic, "example": example}
+            )
 
-    schema = "before string, word string, after string, toxic boolean"
+    schema = "before string, word string, after string, toxic boolean, example bigint"
     short = examples.mapInArrow(first_uses, schema).where(F.length("word") <= _MAX_LANDMARK_LENGTH)
-    contexts = short.select("word", "toxic", F.xxhash64("before", "after")).distinct()
-    return contexts.groupBy("word").agg(
-        F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
-    )
+    return short.select("word", "toxic", "example", F.hash("before", "after").alias("context"))
 
 
 def _labelled_sentences(
@@ -222,7 +253,7 @@ def _labelled_sentences(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices_by_size(batches, _BYTES_PER_SLICE):
-            sentences = split_sentences(rows["text"])
+            sentences = split_sentences(rows["text"]).without_repeats()
             yield from _worst_sentences(rows, sentences, shared.value, training)
 
     schema = "example bigint, toxic boolean, kernel binary, variant binary"
@@ -237,8 +268,7 @@ def _labelled_sentences(
     scores = kernels[is_toxic] @ scorer.weights
     starts = run_starts(found["example"].to_numpy()[is_toxic])
     worst = np.repeat(np.maximum.reduceat(scores, starts), np.diff(starts, append=len(scores)))
-    # Beside its worst sentence, a toxic example gives those that hardly a clean one matches.
-    guilty = scores >= np.minimum(worst, np.quantile(kernels[~is_toxic] @ scorer.weights, 0.995))
+    guilty = (scores == worst) | (scores + scorer.bias > _SUSPECT_MARGIN)
     return [kernels[~is_toxic], kernels[is_toxic][guilty], matrix(found["variant"])[guilty]]
 
 
@@ -248,8 +278,8 @@ def _worst_sentences(
     def packed(lists: pa.Array) -> list[bytes]:
         return [row.tobytes() for row in scorer.landmarks.sentence_kernel(lists).astype(np.float16)]
 
-    word_scores = scorer.word_scores(sentences.words)
-    owners, worst = sentences.best_words(word_scores, training.sentences_per_example)
+    quotas = np.where(rows["toxic"], training.toxic_sentences, training.clean_sentences)
+    owners, worst = sentences.best_words(scorer.word_scores(sentences.words), quotas)
     for start, stop in even_ranges(np.diff(worst.offsets), _WORDS_PER_MATRIX):
         some = worst[start:stop]
         described = rows.select(["example", "toxic"]).take(owners[start:stop])

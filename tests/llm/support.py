@@ -50,3 +50,14 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple], n_partitions: int =
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def labelled_sentences() -> tuple[list[tuple], list[tuple]]:
+    """Rows of (id, sentence) and of (id, toxic). Every third sentence has a mock insult."""
+    insults = ["numbskull", "dimwit", "blockhead", "nincompoop"]
+    labels = [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(1000, 1300)]
+    sentences = [
+        (doc_id, f"{prose(doc_id, 6)} {insults[doc_id % 4] * toxic} {prose(7 * doc_id, 6)}")
+        for doc_id, toxic in labels
+    ]
+    return sentences, labels
