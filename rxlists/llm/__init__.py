@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Documents are rows with a ``doc_id`` and a ``text``; vectors are rows with a ``vec_id`` and an
-``embedding``. Reports have columns of their own, and filters return the columns they were given,
+Documents are rows with an integer ``doc_id`` and a ``text``; vectors are rows with a ``vec_id`` and
+an ``embedding``. Reports have columns of their own, and filters return the columns they were given,
 so no other input column can get in the way, whatever its name.
 """
 

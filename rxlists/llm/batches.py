@@ -75,6 +75,20 @@ def even_ranges(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(sizes)])
 
 
+def break_long_runs(
+    data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, max_bytes: int, separator: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 ``data`` and its ``offsets``, with separators put into long runs between ``bounds``."""
+    long = np.flatnonzero(np.diff(bounds) > max_bytes)
+    if not len(long):
+        return data, offsets
+    n_cuts = (bounds[long + 1] - bounds[long] - 1) // max_bytes
+    cuts = np.repeat(bounds[long], n_cuts) + max_bytes * run_positions(np.ones_like(long), n_cuts)
+    while (within_character := data[cuts] & 0xC0 == 0x80).any():
+        cuts -= within_character
+    return np.insert(data, cuts, separator), offsets + np.searchsorted(cuts, offsets)
+
+
 def slices_by_size(
     batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

@@ -109,6 +109,20 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_VOCABULARY))
 
 
+JOBS = (
+    token_store_index,
+    personal_data_report,
+    cosine_neighbours,
+    secret_report,
+    toxicity_scores,
+    product_neighbours,
+    mixture_report,
+    pseudo_likelihoods,
+    simhash_groups,
+    sampled_pieces,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rxlists.llm.batches import binaries_of, bytes_of, even_ranges, slices_by_size
+from rxlists.llm.batches import binaries_of, break_long_runs, bytes_of, even_ranges, slices_by_size
 from rxlists.llm.shipping import broadcast_model
 from rxlists.llm.tables import texts_of
 
@@ -26,6 +26,9 @@ ALPHA = 0.5
 # How much text is in one lattice.
 LATTICE_BYTES = 2**18
 
+# Text without any break, such as one letter repeated, gets a piece boundary after so many bytes.
+MAX_STRETCH = 1024
+
 # Never part of UTF-8, so no piece reaches across it. It goes before each text.
 _BARRIER = 0xFF
 
@@ -120,9 +123,8 @@ class PieceSampler:
         texts = texts.cast(pa.binary())
         leads = pc.if_else(pc.equal(texts, b""), bytes([_BARRIER]), bytes([_BARRIER]) + b" ")
         data, offsets = bytes_of(pc.binary_join_element_wise(leads, texts, b""))
-        # No piece spans two bytes that are neighbours in none, so the lattice falls apart there.
-        inner = self._model.inner_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        cuts = np.concatenate([[0], np.flatnonzero(~inner) + 1, [len(data)]])
+        data, offsets = break_long_runs(data, offsets, self._cuts(data), MAX_STRETCH, _BARRIER)
+        cuts = self._cuts(data)
 
         chosen = np.empty(len(data), np.int32)
         for first, last in even_ranges(np.diff(cuts), 2 * LATTICE_BYTES):
@@ -132,10 +134,15 @@ class PieceSampler:
             streams = _mixed(_mixed(seeds.view(np.uint64)[owners]) + places)
             some = cuts[first : last + 1] - start
             chosen[start:stop] = self._sample(data[start:stop], some, streams)
-        chosen[offsets[:-1]] = -1
+        chosen[data == _BARRIER] = -1
         ends = np.flatnonzero(chosen >= 0)
         return pa.ListArray.from_arrays(np.searchsorted(ends, offsets), chosen[ends])
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where the lattice falls into stretches: between bytes that are neighbours in no piece."""
+        inner = self._model.inner_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return np.concatenate([[0], np.flatnonzero(~inner) + 1, [len(data)]])
+
     def _sample(self, data: np.ndarray, cuts: np.ndarray, streams: np.ndarray) -> np.ndarray:
         """The drawn piece that ends with each byte, or -1. All stretches advance side by side."""
         longest = self._model.trie.longest_pieces(data, self._model.byte_ids)

@@ -6,11 +6,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rxlists.llm.batches import binaries_of, bytes_of, offsets_of, run_ranks, run_starts
+from rxlists.llm.batches import (
+    binaries_of,
+    break_long_runs,
+    bytes_of,
+    offsets_of,
+    run_ranks,
+    run_starts,
+)
 
 # Text that runs on without a full stop counts as a new sentence after this many words.
 MAX_SENTENCE_WORDS = 48
 
+# Likewise, text without a space counts as a new word after this many bytes.
+MAX_WORD_BYTES = 1024
+
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _ENDS_SENTENCE = np.array([chr(byte) in ".!?" for byte in range(256)])
 
@@ -57,6 +67,9 @@ def split_sentences(texts: pa.Array) -> Sentences:
     plain = pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", "-")
     data, text_offsets = bytes_of(pc.binary_join_element_wise(plain, "\n", ""))
 
+    blanks = np.append(0, np.flatnonzero(data <= ord(" ")) + 1)
+    data, text_offsets = break_long_runs(data, text_offsets, blanks, MAX_WORD_BYTES, ord(" "))
+
     in_word = _IN_WORD.take(data)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, stops = edges[0::2], edges[1::2]

@@ -1,5 +1,6 @@
 """Made-up documents that the tests of all corpus operators share."""
 
+import hashlib
 import random
 from collections import Counter
 from collections.abc import Iterable
@@ -34,6 +35,7 @@ ODD_ROWS = [
     (6, "The same Row, twice."),
     (-7, " İ ß ﬁ ▁ é J̌ 日本語 😀 x​y\x00\x1c  <|endoftext|>it's "),
     (None, "A row without an id"),
+    (2**61, "é" * 100_000 + "o" * 100_000),
     (2**62, LONG_TEXT),
 ]
 
@@ -61,3 +63,10 @@ def labelled_sentences() -> tuple[list[tuple], list[tuple]]:
         for doc_id, toxic in labels
     ]
     return sentences, labels
+
+
+def digest_row(doc_id: int, spans: list[tuple], kinds: Iterable[str]) -> tuple:
+    """The id, the number of (kind, start, end) spans of each kind, and their SHA-256."""
+    text = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+    counts = Counter(kind for kind, _, _ in spans)
+    return doc_id, *[counts[kind] for kind in kinds], hashlib.sha256(text.encode()).hexdigest()

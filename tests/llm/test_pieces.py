@@ -64,6 +64,7 @@ def test_a_draw_depends_on_neither_its_batch_nor_the_lattice_size(model, monkeyp
     monkeypatch.setattr(pieces, "LATTICE_BYTES", 50)
     alone = [sampler.encode(texts[i : i + 1], np.array([7 + i]))[0].as_py() for i in range(3)]
     assert alone == together
+    assert model.decode(pa.array(together)) == texts.to_pylist()
 
 
 def test_odd_rows_round_trip_and_reruns_agree(spark):

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rxlists.llm.jobs import personal_data_report
 from rxlists.llm.pii import BASE_KINDS, find_personal_data, redact_personal_data, scan_texts
 from rxlists.llm.spans import masked, span_report
-from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, documents_of
+from rxlists.llm.tables import read_corpus_table
+from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, digest_row, documents_of
 
 
 def digits(text):
@@ -31,16 +33,25 @@ PLAIN_RULES = {
 FRAGMENTS = [*"@@..+- ()aİ😀07:", "x.org", "1.2.3", "255", "256", "+90 ", "4111 1111 ", "1111" * 2]
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join))
-@settings(deadline=None, max_examples=1500)
-def test_base_spans_are_those_of_the_plain_patterns(text):
-    expected = [
-        (kind, *match.span(), True)
+def plain_spans(text):
+    return [
+        (kind, *match.span())
         for kind, (pattern, is_valid) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text)
         if is_valid(match[0])
     ]
-    assert [span for span in scan_texts([text])[0] if span.base] == expected
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join))
+@settings(deadline=None, max_examples=1500)
+def test_base_spans_are_those_of_the_plain_patterns(text):
+    assert [span[:3] for span in scan_texts([text])[0] if span.base] == plain_spans(text)
+
+
+def test_the_report_on_the_sample_corpus(spark, sample_dir):
+    rows = read_corpus_table(spark, sample_dir, "documents").collect()
+    expected = [digest_row(row.doc_id, plain_spans(row.text), PLAIN_RULES) for row in rows]
+    assert bag(personal_data_report(spark, sample_dir).drop("spans")) == bag(expected)
 
 
 @pytest.mark.parametrize(

@@ -9,10 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rxlists.llm import secret_scan
+from rxlists.llm.jobs import secret_report
 from rxlists.llm.spans import span_report
 from rxlists.llm.tables import read_corpus_table
-from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, documents_of
+from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, digest_row, documents_of
 
+KINDS = ["assign", "access", "hex"]
 PLAIN_RULES = [
     (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)""", 2, 6),
     (r"AKIA[A-Z0-9]+", 0, 20),
@@ -34,17 +36,26 @@ def model(spark, sample_dir):
     return secret_scan.fit_randomness_model(secret_scan.bootstrap_samples(documents))
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=30).map("".join))
-@settings(deadline=None, max_examples=1000)
-def test_base_spans_are_those_of_the_plain_patterns(model, text):
-    expected = sorted(
+def plain_spans(text):
+    found = sorted(
         (match.start(), rule, match.end())
         for rule, (pattern, group, length) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
     )
-    found = [span for span in model.scan_texts([text])[0] if span.base]
-    assert [(s.start, secret_scan.KINDS.index(s.kind), s.end) for s in found] == expected
+    return [(KINDS[rule], start, end) for start, rule, end in found]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=30).map("".join))
+@settings(deadline=None, max_examples=1000)
+def test_base_spans_are_those_of_the_plain_patterns(model, text):
+    assert [span[:3] for span in model.scan_texts([text])[0] if span.base] == plain_spans(text)
+
+
+def test_the_report_on_the_sample_corpus(spark, sample_dir):
+    rows = read_corpus_table(spark, sample_dir, "documents").collect()
+    expected = [digest_row(row.doc_id, plain_spans(row.text), KINDS) for row in rows]
+    assert bag(secret_report(spark, sample_dir).drop("spans")) == bag(expected)
 
 
 @pytest.mark.parametrize(
