@@ -4,6 +4,8 @@ Every stage is written as Parquet before the next one reads it, so a lost execut
 own tasks. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlists.llm.jobs import MIXTURE, PIECE_VOCABULARY, toxicity_model
@@ -13,13 +15,14 @@ from rxlists.llm.pii import redact_personal_data
 from rxlists.llm.simhash import drop_near_duplicates
 from rxlists.llm.tables import read_corpus_table, tokenizer_file
 from rxlists.llm.toxicity import drop_toxic
+from rxlists.session import build_session
 from rxlists.sources.scratch import scratch_folder
-from rxlists.sources.tables import write_table
+from rxlists.sources.tables import spread, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labels in ``sf_dir`` rejects. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    return drop_toxic(spread(docs), toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, apply in STAGES:
         docs = write_table(apply(spark, docs, sf_dir), f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and labels")
+    parser.add_argument("--out", required=True, help="folder of the stages' tables")
+    folders = parser.parse_args()
+    run(build_session(), folders.data, folders.out)
