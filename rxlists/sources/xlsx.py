@@ -13,7 +13,7 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, XMLPullParser, fromstring
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 Cell = tuple[str, str]
 
@@ -118,16 +118,17 @@ class Workbook:
 
     def _elements(self, part: str, name: str) -> Iterator[Element]:
         """The root's children and grandchildren of one name in its namespace, in one pass."""
-        parser, root, chunk = XMLPullParser(["start"]), None, None
+        builder = TreeBuilder()
+        # The root grows inside this element, where it can be reached before it is complete.
+        document = builder.start("document", {})
+        parser, chunk = XMLParser(target=builder), None
         with self._package.open(part) as stream:
             while chunk != b"":
                 if chunk := stream.read(CHUNK_BYTES):
                     parser.feed(chunk)
                 else:
                     parser.close()
-                if (started := list(parser.read_events())) and root is None:
-                    root = started[0][1]
-                if root is not None:
+                for root in document:
                     finished = _detach_finished(root, at_end=not chunk)
                     yield from (item for item in finished if item.tag == _namespace(root) + name)
 

@@ -4,16 +4,15 @@ import re
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-from rxlists.sources.xlsx import Workbook
 from rxlists.specs import DatasetSpec, parse_specs
+from tests.support.plain_xlsx import read_sheets
 from tests.support.tables import load_rows
 
 
 def clean_workbook(content: bytes, spec: DatasetSpec) -> tuple[str, dict[int, dict] | None]:
     """The status, and for a written workbook its records by row."""
     try:
-        book = Workbook(content)
-        sheets = {name: dict(book.rows(name)) for name in book.sheets}
+        sheets = read_sheets(content)
     except Exception:
         return "error", None
     if spec.sheet not in sheets:
