@@ -20,7 +20,7 @@ from rxlists.functions.cells import clean_value, column_type, is_filled, json_va
 from rxlists.functions.json_text import json_string
 from rxlists.operators.sheets.grid import Grid
 from rxlists.operators.sheets.layouts import ACCEPTED, read_layouts
-from rxlists.sources.scratch import materialize
+from rxlists.sources.scratch import stage
 from rxlists.specs import DatasetSpec
 
 ROWS_PER_BLOCK = 8192
@@ -34,7 +34,7 @@ class Cleaner:
         grid: The editions and their specs.
         keep_mixed: In a column that mixes text with numbers or dates, keep the text of the cells
             that aren't text. By default they become null.
-        store_layouts: Materialize ``layouts``, for callers that use more than one stage.
+        store_layouts: Store ``layouts``, for callers that use more than one stage.
     """
 
     def __init__(self, grid: Grid, keep_mixed: bool = False, store_layouts: bool = False) -> None:
@@ -47,7 +47,7 @@ class Cleaner:
     def layouts(self) -> DataFrame:
         """The result of ``read_layouts``."""
         layouts = read_layouts(self.grid)
-        return materialize(layouts) if self._store_layouts else layouts
+        return stage(layouts) if self._store_layouts else layouts
 
     def typed_layouts(self) -> DataFrame:
         """The accepted layouts, with what its values say about each of ``columns``.

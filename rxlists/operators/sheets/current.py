@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxlists.operators.common.joins import pick_by_id, salted_join
 from rxlists.operators.sheets.cleaning import Cleaner
 from rxlists.operators.sheets.grid import Grid, workbook_grid
-from rxlists.sources.scratch import materialize
+from rxlists.sources.scratch import stage
 from rxlists.specs import DatasetSpec, spec_table
 
 # Each user of a workbook takes a whole sheet's lines, so those that share one are split finely.
@@ -50,7 +50,7 @@ class Cleaned:
 def clean_to_lines(grid: Grid, keep_mixed: bool = False) -> Cleaned:
     """Clean a grid once, for both its report and its files."""
     cleaner = Cleaner(grid, keep_mixed, store_layouts=True)
-    lines = materialize(cleaner.lines())
+    lines = stage(cleaner.lines())
     return Cleaned(grid, lines, cleaner.outcomes(lines))
 
 

@@ -157,11 +157,11 @@ def run_cleaning(
     spark: SparkSession, data_dir: str, out_dir: str, outputs: TaskFolder
 ) -> DataFrame:
     """Clean each source's committed snapshot into ``outputs``, and return the full report."""
-    inputs = materialize(optional_source_scan(spark, data_dir, out_dir))
-    workbooks = spread(read_table(spark, data_dir, "workbooks"))
-    grid = current.input_grid(inputs, workbooks, read_specs(spark, data_dir))
-    cleaned = current.clean_to_lines(grid)
-    report = materialize(current.report_inputs(inputs, cleaned))
+    catalog, workbooks = read_tables(spark, data_dir, "source_catalog", "workbooks")
+    specs, state = read_specs(spark, data_dir), open_state(spark, data_dir, out_dir)
+    inputs = stage(current.find_inputs(catalog, state.snapshots(), workbooks, specs))
+    cleaned = current.clean_to_lines(current.input_grid(inputs, spread(workbooks), specs))
+    report = stage(current.report_inputs(inputs, cleaned))
     written = report.where("status = 'written'")
     n_files = replace_jsonl_files(current.source_files(written, cleaned), outputs)
     log.info("%d outputs written", n_files)

@@ -1,10 +1,12 @@
 """When a new workbook replaces an old one. The pages and broken files are made up for the tests."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from rxlists.plans.archive import clean_dataset
+from rxlists.plans.datasets import clean_all, refresh_and_clean
 from rxlists.plans.turnover import (
     ARCHIVE_STORE,
     ARCHIVED_ROWS,
@@ -86,6 +88,25 @@ def test_change_feed(spark, as_if_large, data, tmp_path):
     )
 
 
+def test_the_feed_is_what_the_refresh_then_does_to_the_outputs(spark, sample_dir, tmp_path):
+    datasets = {spec.output_name: spec.dataset for spec in STANDARD_SPECS}
+
+    def lines_after(job) -> Counter:
+        job(spark, sample_dir, str(tmp_path))
+        return Counter(
+            (int(path.parent.name), datasets[path.name], line.decode())
+            for path in tmp_path.glob("sources/*/*")
+            for line in path.read_bytes().splitlines()
+        )
+
+    feed = refresh_change_feed(spark, sample_dir, str(tmp_path))
+    old, new = lines_after(clean_all), lines_after(refresh_and_clean)
+
+    changes = [(*key, old[key], new[key]) for key in old | new if old[key] != new[key]]
+    assert changes
+    assert_rows(feed.drop("full_load"), changes)
+
+
 def test_archiving_resumes_and_repeats_nothing(spark, data, tmp_path, failing_commit):
     out = str(tmp_path / "out")
     for _ in ("the refresh", "the move"):
