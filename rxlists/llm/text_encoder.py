@@ -1,5 +1,7 @@
 """Token ids from a vocabulary of the ``tokenizers`` library, without encoding any word twice."""
 
+import os
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rxlists.llm.batches import Memo, binaries_of, bytes_of, even_ranges, split_words
 
-_BYTES_PER_CALL = 2**14
+_BYTES_PER_CALL = 2**12
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
@@ -47,13 +49,15 @@ class TextEncoder:
         return data.view(np.uint32), offsets // 4
 
     def _ask(self, texts: pa.Array) -> pa.Array:
-        chunks = []
+        # A task has one core, but by default the library starts a thread for each on the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        ids, offsets = array("I"), [0]
         for start, stop in even_ranges(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            some = texts[start:stop].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            chunks.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-        lists = pa.chunked_array(chunks, pa.list_(pa.uint32())).combine_chunks()
-        return binaries_of(lists.values.to_numpy(), lists.offsets.to_numpy())
+            some = texts[start:stop].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                offsets.append(len(ids))
+        return binaries_of(np.array(ids, np.uint32), np.array(offsets))
 
 
 def _heads_and_tails(words: pa.Array) -> list[pa.Array]:
