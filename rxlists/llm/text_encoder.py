@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from rxlists.llm.batches import Memo, binaries_of, bytes_of, even_ranges, split_
 
 _BYTES_PER_CALL = 2**12
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PROBE = f" The,1 \t\n\v\f\r Été's b2b in_to {_LATIN_LETTERS}."
 
 
 class TextEncoder:
@@ -27,37 +29,58 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *parts = self._ask(pa.array([" The,1 \t\n\v\f\r Été's", "the", ",1", "été", "'s"]))
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = whole.as_py() == b"".join(part.as_py() for part in parts) and all(
-            token.split() == [token] and not token[0].isalpha() for token in added
-        )
-        self._memo = Memo(pa.binary())
+        self._heads, self._tails = Memo(pa.binary()), Memo(pa.binary())
+        self.by_word = self._words_stand_alone()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offset of each text among them."""
-        if self.by_word:
-            words = split_words(texts)
-            parts = pa.concat_arrays(_heads_and_tails(words.distinct)).dictionary_encode()
-            ids = self._memo.look_up(parts.dictionary, self._ask).take(parts.indices)
-            half = len(words.distinct)
-            word_ids = pc.binary_join_element_wise(ids[:half], ids[half:], b"")
-            data, offsets = bytes_of(word_ids.take(words.codes))
-            offsets = offsets[words.offsets]
-        else:
-            data, offsets = bytes_of(self._ask(texts))
+        data, offsets = self._encode_words(texts) if self.by_word else bytes_of(self._ask(texts))
         return data.view(np.uint32), offsets // 4
 
+    def _words_stand_alone(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE])
+        return (
+            self._tokenizer.pre_tokenizer is not None
+            and all(token.split() == [token] and not token[0].isalpha() for token in added)
+            and self._encode_words(probe)[0].tobytes() == self._ask(probe)[0].as_py()
+        )
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        heads, tails = (part.dictionary_encode() for part in _heads_and_tails(words.distinct))
+        word_ids = pc.binary_join_element_wise(
+            self._heads.look_up(heads.dictionary, self._ask_model).take(heads.indices),
+            self._tails.look_up(tails.dictionary, self._ask).take(tails.indices),
+            b"",
+        )
+        data, offsets = bytes_of(word_ids.take(words.codes))
+        return data, offsets[words.offsets]
+
     def _ask(self, texts: pa.Array) -> pa.Array:
         # A task has one core, but by default the library starts a thread for each on the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids, offsets = array("I"), [0]
-        for start, stop in even_ranges(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            some = texts[start:stop].to_numpy(zero_copy_only=False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.extend(encoding.ids)
-                offsets.append(len(ids))
-        return binaries_of(np.array(ids, np.uint32), np.array(offsets))
+        calls = (
+            self._tokenizer.encode_batch_fast(texts[start:stop].tolist(), add_special_tokens=False)
+            for start, stop in even_ranges(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL)
+        )
+        return _packed(encoding.ids for encodings in calls for encoding in encodings)
+
+    def _ask_model(self, heads: pa.Array) -> pa.Array:
+        """Lower-case letters need no normalizing or splitting, just the model's own alphabet."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        tokenize = self._tokenizer.model.tokenize
+        alphabet = {ord(letter): split(letter)[0][0] for letter in _LATIN_LETTERS}
+        spelled = (head.translate(alphabet) for head in heads.to_numpy(zero_copy_only=False))
+        return _packed([token.id for token in tokenize(head)] if head else [] for head in spelled)
+
+
+def _packed(lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = array("I"), [0]
+    for some in lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return binaries_of(np.array(ids, np.uint32), np.array(offsets))
 
 
 def _heads_and_tails(words: pa.Array) -> list[pa.Array]:
