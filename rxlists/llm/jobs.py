@@ -57,17 +57,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and say which ones were ``held_out`` from training."""
-    model = toxicity_model(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    model = toxicity_model(spark, data_dir)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return toxicity.score_toxicity(_texts(spark, data_dir), model).select(
         "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted")
     )
 
 
-def toxicity_model(
-    spark: SparkSession, documents: DataFrame, data_dir: str
-) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Fit the toxicity model to ``labels``, keeping a third of them back to measure it by."""
+    documents = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels")
     return toxicity.fit_toxicity_model(documents, labels.where(~_is_held_out()))
 
