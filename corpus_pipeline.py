@@ -21,8 +21,8 @@ from rxlists.sources.tables import spread, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labels in ``sf_dir`` rejects. Null and empty texts stay."""
-    return drop_toxic(spread(docs), toxicity_model(spark, docs, sf_dir))
+    """Drop what a model of the labelled texts in ``sf_dir`` rejects. Null and empty texts stay."""
+    return drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
