@@ -21,10 +21,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
-# Thousands of tiny stages spend most of their time on bookkeeping and on compiling generated code.
+# Thousands of tiny stages spend most of their time on bookkeeping.
 LOW_OVERHEAD_SETTINGS = {
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "5",
     "spark.ui.retainedJobs": "20",
     "spark.ui.retainedStages": "20",
