@@ -1,6 +1,7 @@
 """Token ids from a vocabulary of the ``tokenizers`` library, without encoding any word twice."""
 
 import os
+import re
 from array import array
 from collections.abc import Iterable
 from pathlib import Path
@@ -16,6 +17,10 @@ _BYTES_PER_CALL = 2**12
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PROBE = f" The,1 \t\n\v\f\r Été's b2b in_to {_LATIN_LETTERS}."
 
+# A long word is cut where punctuation follows a Latin letter, a digit, a hiragana or an ideograph.
+_CUT = re.compile(r"[A-Za-z0-9\u3041-\u3096\u4e00-\u9fa5](?=[.,:;/+=、。，])")
+_PIECE = re.compile(rf".{{{_BYTES_PER_CALL},}}?{_CUT.pattern}|.+", re.DOTALL)
+
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
@@ -43,6 +48,7 @@ class TextEncoder:
         return (
             self._tokenizer.pre_tokenizer is not None
             and all(token.split() == [token] and not token[0].isalpha() for token in added)
+            and not any(map(_CUT.search, added))
             and self._encode_words(probe)[0].tobytes() == self._ask(probe)[0].as_py()
         )
 
@@ -51,7 +57,7 @@ class TextEncoder:
         heads, tails = (part.dictionary_encode() for part in _heads_and_tails(words.distinct))
         word_ids = pc.binary_join_element_wise(
             self._heads.look_up(heads.dictionary, self._ask_model).take(heads.indices),
-            self._tails.look_up(tails.dictionary, self._ask).take(tails.indices),
+            self._tails.look_up(tails.dictionary, self._ask_in_pieces).take(tails.indices),
             b"",
         )
         data, offsets = bytes_of(word_ids.take(words.codes))
@@ -66,6 +72,13 @@ class TextEncoder:
         )
         return _packed(encoding.ids for encodings in calls for encoding in encodings)
 
+    def _ask_in_pieces(self, words: pa.Array) -> pa.Array:
+        """The library takes hundreds of bytes per token, so long words go to it piece by piece."""
+        long = pc.greater(pc.binary_length(words), _BYTES_PER_CALL)
+        pieces = (pa.array(_PIECE.findall(word)) for word in words.filter(long).to_pylist())
+        joined = pa.array([b"".join(self._ask(some).to_pylist()) for some in pieces], pa.binary())
+        return pc.replace_with_mask(self._ask(pc.if_else(long, "", words)), long, joined)
+
     def _ask_model(self, heads: pa.Array) -> pa.Array:
         """Lower-case letters need no normalizing or splitting, just the model's own alphabet."""
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str

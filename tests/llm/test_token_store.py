@@ -75,6 +75,21 @@ def test_the_encoder_agrees_with_the_tokenizer_on_whole_texts(name, by_word):
     agree()
 
 
+@pytest.mark.parametrize("unit", ["a.", "12,5;", "Qm9/x+Z=", "日本語です。", "it's.<|endoftext|>,"])
+def test_text_without_white_space_reaches_the_tokenizer_in_small_pieces(unit, monkeypatch):
+    encoder, text, sizes = TextEncoder(VOCABULARY), unit * 20_000, []
+    ask = encoder._ask
+    monkeypatch.setattr(
+        encoder, "_ask", lambda texts: sizes.extend(map(len, texts.to_pylist())) or ask(texts)
+    )
+
+    ids, _ = encoder.encode(pa.array([text]))
+
+    expected = Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False)
+    assert ids.tolist() == expected.ids
+    assert max(sizes) < 5000
+
+
 def test_odd_rows_round_trip_and_can_be_read_in_parts(spark, as_if_large, tmp_path):
     rows = ODD_ROWS + [(doc_id, prose(doc_id, 60)) for doc_id in range(10, 60)]
     write_token_store(documents_of(spark, rows), str(tmp_path), VOCABULARY, 2, shard_tokens=500)
