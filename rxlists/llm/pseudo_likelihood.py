@@ -2,8 +2,10 @@
 
 The score is the sum of log P(word | the words on both sides) over a document (Salazar et al.,
 "Masked Language Model Scoring", 2020). Words are parted by ASCII white space. Frequent words are
-tokens of their own. For any other, the network predicts its last byte and a byte-pair model spells
-the rest backwards, so that junk can't hide behind one cheap token for all unknown words.
+tokens of their own. For any other, the network predicts its last byte, and the word's count in the
+whole corpus says how likely it is among those with that ending. Every count is lowered by one, so
+a single use doesn't vouch for itself. What that frees goes to a byte-pair model that spells words
+backwards, so junk can't hide behind one cheap token for all unknown words.
 
 Counts and training cover every document. Bounded shards are trained side by side, in waves of
 growing size, and the networks of a wave are averaged to start the next (McDonald et al., 2010).
@@ -22,6 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlists.llm.batches import binaries_of, bytes_of, slices_by_size, split_words
+from rxlists.llm.lexicon import (
+    ENTRIES_SCHEMA,
+    MAX_SLICE_ROWS,
+    USES_SCHEMA,
+    WORDS_PER_BUCKET,
+    Lexicon,
+    pack_entries,
+    pack_uses,
+    sum_values,
+)
 from rxlists.llm.shipping import broadcast_model
 from rxlists.llm.tables import texts_of
 from rxlists.llm.window_network import EDGE, WindowNetwork
@@ -35,6 +47,8 @@ WAVE_GROWTH = 6
 
 _NETWORKS_PER_AVERAGE = 16
 _BYTES_PER_SLICE = 8 * 2**20
+_STEPS_PER_NAT = 2**20
+_N_PAIRS = 256 * 257
 _FIRST_BYTE_TOKEN = EDGE + 1
 _FIRST_WORD_TOKEN = _FIRST_BYTE_TOKEN + 256
 
@@ -61,11 +75,13 @@ class Vocabulary(NamedTuple):
     """The frequent ``words``, how often each token occurs, and how the other words are spelled.
 
     ``spelling[b, a]`` is log P(byte ``a`` comes before byte ``b``), where ``a = 256`` is the start.
+    ``novelty[b]`` is the log of the share that spelling gets among the words that end in ``b``.
     """
 
     words: pa.Array
     token_counts: np.ndarray
     spelling: np.ndarray
+    novelty: np.ndarray
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's token, and the log-probability of its spelling given that token."""
@@ -73,29 +89,41 @@ class Vocabulary(NamedTuple):
         found = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         last_bytes = pairs[offsets[1:] - 1] // 257
         tokens = np.where(found < 0, _FIRST_BYTE_TOKEN + last_bytes, _FIRST_WORD_TOKEN + found)
-        spelled = np.add.reduceat(self.spelling.take(pairs), offsets[:-1])
+        spelled = np.add.reduceat(self.spelling.take(pairs), offsets[:-1]) + self.novelty[last_bytes]
         return tokens.astype(np.uint16), np.where(found < 0, spelled, 0.0)
 
+    def gains(self, rare_words: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """What counts of two or more add to the log-probabilities that ``encode`` gives."""
+        tokens, spelled = self.encode(rare_words)
+        return np.logaddexp(0, np.log((counts - 1) / (self.token_counts[tokens] + 1)) - spelled)
+
 
 class MaskedModel(NamedTuple):
-    """All that scoring needs. Its size follows from the ``Training`` settings alone."""
+    """All that scoring needs. The ``Training`` settings bound the two parts that are broadcast.
+
+    ``gains`` covers every other word that the corpus repeats, so it is a distributed table.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    gains: Lexicon
+
+
+class _Tokenized(NamedTuple):
+    """The documents' tokens, and the ``uses`` of their rare words, which name them by ``row``."""
+
+    documents: DataFrame
+    uses: DataFrame
 
 
 def score_corpus(documents: DataFrame, training: Training = Training()) -> DataFrame:
     """``score_documents`` under a model fitted to the same documents, which are tokenized once."""
-    vocabulary = count_vocabulary(documents, training.side**2)
-    tokenized = stage(_tokenize(documents, vocabulary))
-    return _score(tokenized, _train(tokenized, vocabulary, training))
+    return _score(*_fit(documents, training))
 
 
 def fit_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
     """Learn from every word of every row. Without any, all tokens stay equally likely."""
-    vocabulary = count_vocabulary(documents, training.side**2)
-    tokenized = stage(_tokenize(documents, vocabulary))
-    return MaskedModel(vocabulary, _train(tokenized, vocabulary, training))
+    return _fit(documents, training)[1]
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -105,35 +133,40 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     Null and empty texts have no tokens, a sum of 0 and a null mean. Equal texts score equally, and
     repeated rows and null ids are kept. Texts of any length are scored whole.
     """
-    return _score(_tokenize(documents, model.vocabulary), model.network)
+    return _score(_tokenize(documents, model.vocabulary, model.gains.n_buckets), model)
 
 
-def count_vocabulary(documents: DataFrame, n_tokens: int) -> Vocabulary:
-    """Count all words exactly; the most frequent become tokens, with ties going to the lowest."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """Every distinct ``word`` with its exact number of uses, ``n``."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices_by_size(batches, _BYTES_PER_SLICE):
             words = split_words(rows["text"])
             yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
 
-    partial_counts = texts_of(documents).mapInArrow(count_words, "word string, n bigint")
-    counts = stage(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    partial_counts = texts_of(documents).mapInArrow(count, "word string, n bigint")
+    return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def choose_vocabulary(counts: DataFrame, n_tokens: int) -> Vocabulary:
+    """The most frequent words become tokens, with ties going to the lowest."""
     short = counts.where(F.octet_length("word") <= MAX_TOKEN_BYTES)
     top = short.orderBy(F.desc("n"), "word").limit(n_tokens - _FIRST_WORD_TOKEN).collect()
     frequent = pa.array([row.word for row in top], pa.string())
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(256 * 257, np.int64)
-        for rows in slices_by_size(batches, _BYTES_PER_SLICE, "word"):
-            rare = rows.filter(pc.invert(pc.is_in(rows["word"], frequent)))
+    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The uses of each pair of bytes, and then the distinct words that end in each byte.
+        totals = np.zeros(_N_PAIRS + 256, np.int64)
+        for rare in _rare_words(batches, frequent):
             pairs, offsets = _spelling_pairs(rare["word"])
             np.add.at(totals, pairs, np.repeat(rare["n"].to_numpy(), np.diff(offsets)))
-        yield pa.record_batch({"pair": np.flatnonzero(totals), "n": totals[totals > 0]})
+            np.add.at(totals, _N_PAIRS + pairs[offsets[1:] - 1] // 257, 1)
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial_pairs = counts.mapInArrow(count_pairs, "pair bigint, n bigint")
-    seen = partial_pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pair_counts = np.zeros((256, 257))
-    pair_counts.flat[seen["pair"].to_numpy()] = seen["n"].to_numpy()
+    partial_totals = counts.mapInArrow(count_bytes, "cell bigint, n bigint")
+    seen = partial_totals.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.bincount(seen["cell"].to_numpy(), seen["n"].to_numpy(), _N_PAIRS + 256)
+    pair_counts, n_distinct = totals[:_N_PAIRS].reshape(256, 257), totals[_N_PAIRS:]
 
     token_counts = np.zeros(n_tokens)
     # A byte ends a word as often as it occurs, less the times that it comes before another.
@@ -142,7 +175,35 @@ def count_vocabulary(documents: DataFrame, n_tokens: int) -> Vocabulary:
     token_counts[_FIRST_WORD_TOKEN:][: len(top)] = [row.n for row in top]
     smoothed = pair_counts + 0.01
     spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return Vocabulary(frequent, token_counts, spelling)
+    novelty = np.log1p(n_distinct) - np.log1p(as_last_byte)
+    return Vocabulary(frequent, token_counts, spelling, novelty)
+
+
+def _fit(documents: DataFrame, training: Training) -> tuple[_Tokenized, MaskedModel]:
+    counts = stage(count_words(documents))
+    vocabulary = choose_vocabulary(counts, training.side**2)
+    gains = _gain_lexicon(counts.where(F.col("n") > 1), vocabulary)
+    tokenized = _tokenize(documents, vocabulary, gains.n_buckets)
+    network = _train(tokenized.documents, vocabulary, training)
+    return tokenized, MaskedModel(vocabulary, network, gains)
+
+
+def _gain_lexicon(repeated: DataFrame, vocabulary: Vocabulary) -> Lexicon:
+    shared = broadcast_model(repeated.sparkSession, vocabulary)
+    cores = repeated.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(2 * cores, math.ceil(repeated.count() / WORDS_PER_BUCKET))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rare in _rare_words(batches, shared.value.words):
+            gains = shared.value.gains(rare["word"], rare["n"].to_numpy())
+            yield pack_entries(rare["word"], np.rint(gains * _STEPS_PER_NAT), n_buckets)
+
+    return Lexicon(repeated.mapInArrow(pack, ENTRIES_SCHEMA), n_buckets)
+
+
+def _rare_words(counts: Iterator[pa.RecordBatch], frequent: pa.Array) -> Iterator[pa.RecordBatch]:
+    for rows in slices_by_size(counts, _BYTES_PER_SLICE, "word"):
+        yield rows.filter(pc.invert(pc.is_in(rows["word"], frequent)))
 
 
 def _spelling_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,28 +214,43 @@ def _spelling_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.astype(np.int32) * 257 + before, offsets
 
 
-def _tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``tokens`` as 16-bit integers, their ``spelling`` score, and a hash ``draw``."""
+def _tokenize(documents: DataFrame, vocabulary: Vocabulary, n_buckets: int) -> _Tokenized:
+    """Give each document its 16-bit ``tokens``, their ``spelling`` score, and a hash ``draw``.
+
+    Documents and uses are stored as one table, so that a retried task numbers both alike.
+    """
     shared = broadcast_model(documents.sparkSession, vocabulary)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices_by_size(batches, _BYTES_PER_SLICE):
+        step = MAX_SLICE_ROWS
+        bounded = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
+        for rows in slices_by_size(bounded, _BYTES_PER_SLICE):
             words, ids = split_words(rows["text"]), rows["doc_id"].fill_null(0).to_pandas()
             tokens, spelling = shared.value.encode(words.distinct)
-            yield pa.record_batch(
+            described = pa.record_batch(
                 {
+                    "row": rows["row"],
                     "doc_id": rows["doc_id"],
                     "tokens": binaries_of(tokens[words.codes], words.offsets),
                     "spelling": _sum_runs(spelling[words.codes], np.diff(words.offsets)),
                     "copy": ids.groupby(ids).cumcount().to_numpy(),
                 }
             )
-
-    schema = "doc_id bigint, tokens binary, spelling double, copy bigint"
-    tokenized = texts_of(documents).mapInArrow(tokenize, schema)
+            rare = np.flatnonzero(tokens < _FIRST_WORD_TOKEN)
+            uses = pack_uses(words, rare, rows["row"][0].as_py(), n_buckets)
+            both = pa.concat_tables(map(pa.table, (described, uses)), promote_options="default")
+            yield from both.to_batches()
+
+    texts = texts_of(documents, F.monotonically_increasing_id().alias("row"))
+    schema = "row bigint, doc_id bigint, tokens binary, spelling double, copy bigint"
+    stored = stage(texts.mapInArrow(tokenize, f"{schema}, {USES_SCHEMA}"))
     # Rows that share an id get different draws, so that they can't crowd one shard.
-    origin = F.when(F.col("copy") > 0, F.spark_partition_id())
-    return tokenized.withColumn("draw", F.xxhash64("doc_id", "copy", origin)).drop("copy")
+    draw = F.xxhash64("doc_id", F.when(F.col("copy") > 0, F.col("row"))).alias("draw")
+    own = ["row", "doc_id", "tokens", "spelling"]
+    return _Tokenized(
+        stored.where("row IS NOT NULL").select(*own, draw),
+        stored.where("bucket IS NOT NULL").drop(*own, "copy"),
+    )
 
 
 def _train(tokenized: DataFrame, vocabulary: Vocabulary, training: Training) -> WindowNetwork:
@@ -227,18 +303,24 @@ def _average(trained: DataFrame, n_shards: int, unchanged: np.ndarray) -> np.nda
     return states[0].reshape(unchanged.shape).copy() if states else unchanged
 
 
-def _score(tokenized: DataFrame, network: WindowNetwork) -> DataFrame:
-    shared = broadcast_model(tokenized.sparkSession, network)
+def _score(tokenized: _Tokenized, model: MaskedModel) -> DataFrame:
+    shared = broadcast_model(tokenized.documents.sparkSession, model.network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices_by_size(batches, _BYTES_PER_SLICE // 4, "tokens"):
             tokens, lengths = _unpacked(rows["tokens"])
             predicted = _sum_runs(shared.value.log_probabilities(tokens, lengths), lengths)
             sums = predicted + rows["spelling"].to_numpy()
-            yield pa.record_batch([rows["doc_id"], lengths, sums], names)
+            yield pa.record_batch(
+                {"row": rows["row"], "doc_id": rows["doc_id"], "n_tokens": lengths, "base": sums}
+            )
 
-    names = ["doc_id", "n_tokens", "log_likelihood"]
-    scores = tokenized.mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+    schema = "row bigint, doc_id bigint, n_tokens bigint, base double"
+    # Both sides have a row per document, so neither is to be broadcast.
+    gains = sum_values(tokenized.uses, model.gains).hint("merge")
+    joined = tokenized.documents.mapInArrow(score, schema).join(gains, "row", "left")
+    likelihood = F.col("base") + F.zeroifnull("total") / _STEPS_PER_NAT
+    scores = joined.select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
     return scores.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
 
 

@@ -10,7 +10,7 @@ import pytest
 from rxlists.llm import pseudo_likelihood
 from rxlists.llm.pseudo_likelihood import Training, fit_masked_model, score_corpus, score_documents
 from rxlists.llm.window_network import WindowNetwork
-from tests.llm.support import ODD_ROWS, bag, documents_of
+from tests.llm.support import ODD_ROWS, bag, documents_of, prose
 
 SMALL = Training(side=18, batch_size=128, tokens_per_shard=12_000)
 
@@ -88,6 +88,36 @@ def test_held_out_text_beats_its_shuffled_words_and_those_beat_junk(spark, model
     assert min(means[20:40]) > means[40]
 
 
+def test_scores_equal_a_plain_sum_over_the_words(spark, as_if_large):
+    texts = [prose(seed, 80) for seed in range(60)]
+    fitted = fit_masked_model(documents_of(spark, enumerate(texts)), SMALL)
+    counts = Counter(word for text in texts for word in text.split())
+    vocabulary, frequent = fitted.vocabulary, fitted.vocabulary.words.to_pylist()
+
+    def plain_score(text):
+        tokens, spelled = vocabulary.encode(pa.array(text.split()))
+        counted = [0 if word in frequent else max(counts[word] - 1, 0) for word in text.split()]
+        within_token = np.exp(spelled) + counted / (vocabulary.token_counts[tokens] + 1)
+        predicted = fitted.network.log_probabilities(tokens, np.array([len(tokens)]))
+        return (predicted + np.log(within_token)).sum()
+
+    scored = [*texts[:5], texts[0], prose(99, 500), "unheard of", frequent[0]]
+    rows = sorted(score_documents(documents_of(spark, enumerate(scored)), fitted).collect())
+
+    assert [row.log_likelihood for row in rows] == pytest.approx([*map(plain_score, scored)])
+
+
+def test_a_rare_word_that_the_corpus_repeats_beats_one_with_the_same_letter_pairs(spark):
+    texts = [*map(counting, range(50)), "xabacay xabacay", "xabacay"]
+    fitted = fit_masked_model(documents_of(spark, enumerate(texts)), Training(side=17, width=4))
+    documents = documents_of(spark, [(1, "xabacay"), (2, "xacabay")])
+
+    known, unknown = sorted(score_documents(documents, fitted).collect())
+
+    assert "xabacay" not in fitted.vocabulary.words.to_pylist()
+    assert known.log_likelihood > unknown.log_likelihood + 1
+
+
 def test_odd_rows_score_alike_in_any_layout(spark):
     training = Training(side=17, width=4)
     first, second = (
