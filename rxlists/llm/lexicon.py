@@ -24,7 +24,9 @@ from rxlists.llm.batches import (
     slices_by_size,
 )
 
+# The first bounds a task's memory, and the second its work.
 WORDS_PER_BUCKET = 2**20
+USES_PER_BUCKET = 2**26
 
 # A use names its document by a 16-bit distance from ``first_row``.
 MAX_SLICE_ROWS = 2**16
@@ -42,6 +44,11 @@ class Lexicon(NamedTuple):
     n_buckets: int
 
 
+def count_buckets(n_words: int, n_uses: int, n_cores: int) -> int:
+    """Enough buckets to keep each one bounded and every core busy."""
+    return max(n_words // WORDS_PER_BUCKET + 1, n_uses // USES_PER_BUCKET + 1, 2 * n_cores)
+
+
 def word_keys(words: pa.Array) -> np.ndarray:
     """A hash of each word, none of them empty: the sum of a hash of each byte and its place."""
     data, offsets = bytes_of(words)
@@ -79,6 +86,7 @@ def sum_values(uses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each ``row`` that ``uses`` names, with the ``total`` of its words. Unknown words count 0."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A bucket without entries is looked up in the one before, where none of its keys can be.
         pending, keys, values = [], np.zeros(1, np.uint64), np.zeros(1, np.int64)
         for rows in _runs(batches):
             if rows["values"][0].is_valid:

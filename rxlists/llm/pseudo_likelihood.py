@@ -28,8 +28,8 @@ from rxlists.llm.lexicon import (
     ENTRIES_SCHEMA,
     MAX_SLICE_ROWS,
     USES_SCHEMA,
-    WORDS_PER_BUCKET,
     Lexicon,
+    count_buckets,
     pack_entries,
     pack_uses,
     sum_values,
@@ -89,7 +89,8 @@ class Vocabulary(NamedTuple):
         found = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         last_bytes = pairs[offsets[1:] - 1] // 257
         tokens = np.where(found < 0, _FIRST_BYTE_TOKEN + last_bytes, _FIRST_WORD_TOKEN + found)
-        spelled = np.add.reduceat(self.spelling.take(pairs), offsets[:-1]) + self.novelty[last_bytes]
+        spelled = np.add.reduceat(self.spelling.take(pairs), offsets[:-1])
+        spelled += self.novelty[last_bytes]
         return tokens.astype(np.uint16), np.where(found < 0, spelled, 0.0)
 
     def gains(self, rare_words: pa.Array, counts: np.ndarray) -> np.ndarray:
@@ -191,7 +192,8 @@ def _fit(documents: DataFrame, training: Training) -> tuple[_Tokenized, MaskedMo
 def _gain_lexicon(repeated: DataFrame, vocabulary: Vocabulary) -> Lexicon:
     shared = broadcast_model(repeated.sparkSession, vocabulary)
     cores = repeated.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(2 * cores, math.ceil(repeated.count() / WORDS_PER_BUCKET))
+    n_rare_uses = int(vocabulary.token_counts[:_FIRST_WORD_TOKEN].sum())
+    n_buckets = count_buckets(repeated.count(), n_rare_uses, cores)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rare in _rare_words(batches, shared.value.words):
