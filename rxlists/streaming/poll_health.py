@@ -7,7 +7,7 @@ from rxlists.operators.common.joins import broadcast_if_few
 from rxlists.operators.tracking.links import read_first_link
 from rxlists.sources.scratch import scratch_folder
 from rxlists.sources.store import Store, StoredTable
-from rxlists.sources.tables import read_table, stream_table
+from rxlists.sources.tables import read_tables, stream_table
 from rxlists.streaming.folding import Pace, fold_stream
 
 POLL_HEALTH = StoredTable(
@@ -18,7 +18,9 @@ POLL_HEALTH = StoredTable(
     key=("poll_day", "source_name"),
 )
 
-# A stream can't count its keys in advance, so a catalog too large to broadcast is salted evenly.
+# Of a catalog too large to broadcast, the names of the sources with the most captures so far are
+# broadcast all the same. The rest is salted evenly, since any source may get busy later.
+MAX_BUSY_SOURCES = 10_000
 CATALOG_SALTS = 16
 
 _COUNTED = {
@@ -37,31 +39,43 @@ def stream_poll_health(
     A capture counts once, on the day it was observed, however late it comes. To that end the stream
     remembers every capture id: a watermark that let it forget would also drop late captures.
     """
+    catalog, captured = read_tables(spark, data_dir, "source_catalog", "page_captures")
     captures = stream_table(spark, data_dir, "page_captures", pace.files_per_batch)
     polls = read_first_link(captures).drop("link_url", "version").dropDuplicates(["capture_id"])
-    counts = count_outcomes(polls, read_table(spark, data_dir, "source_catalog"))
+    counts = count_outcomes(with_source_name(polls, catalog, captured))
     out_dir = out_dir or scratch_folder(spark)
     store = fold_stream("poll_health", counts, _store_counts, out_dir, pace, output_mode="update")
     return store.read(POLL_HEALTH)
 
 
-def count_outcomes(polls: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Count distinct first links by day and list name, which is '' for an untracked source."""
+def count_outcomes(polls: DataFrame) -> DataFrame:
+    """Count distinct first links by day and list name."""
     day = F.col("observed_at").cast("date").alias("poll_day")
-    named = _with_source_name(polls, catalog).fillna("", "source_name")
-    return named.groupBy(day, "source_name").agg(
+    return polls.groupBy(day, "source_name").agg(
         F.count("*").alias("n_captures"),
         *[F.count_if(F.col("link_status") == _COUNTED[name]).alias(name) for name in _COUNTED],
     )
 
 
-def _with_source_name(polls: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_source_name(polls: DataFrame, catalog: DataFrame, captured: DataFrame) -> DataFrame:
+    """Add each poll's list name, which is '' for an untracked source.
+
+    A stream can't count its keys in advance, so the table ``captured`` tells which are busy.
+    """
     names, few = broadcast_if_few(catalog.select("source_id", "source_name"))
     if few:
-        return polls.join(names, "source_id", "left")
-    polls = polls.withColumn("salt", F.pmod(F.hash("capture_id"), CATALOG_SALTS))
+        return polls.join(names, "source_id", "left").fillna("", "source_name")
+    busiest = captured.groupBy("source_id").count().orderBy(F.desc("count"), "source_id")
+    busy = busiest.limit(MAX_BUSY_SOURCES).join(names, "source_id", "left")
+    busy, _ = broadcast_if_few(busy.selectExpr("source_id", "ifnull(source_name, '') AS busy_name"))
+    # A poll that has its name needs no partner in the second join, so it may go to any task.
+    draw = F.hash("capture_id")
+    salt = F.when(F.col("busy_name").isNull(), F.pmod(draw, CATALOG_SALTS)).otherwise(draw)
+    polls = polls.join(busy, "source_id", "left").withColumn("salt", salt)
     names = names.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CATALOG_SALTS - 1))))
-    return polls.join(names, ["source_id", "salt"], "left")
+    named = polls.join(names, ["source_id", "salt"], "left")
+    name = F.coalesce("busy_name", "source_name", F.lit(""))
+    return named.withColumn("source_name", name).drop("busy_name", "salt")
 
 
 def _store_counts(counts: DataFrame, store: Store) -> None:

@@ -10,6 +10,7 @@ import pytest
 
 from rxlists.sources.store import open_store
 from rxlists.state import open_state
+from rxlists.streaming import poll_health
 from rxlists.streaming.arrivals import UNCLAIMED_DOWNLOADS, stream_arrival_match
 from rxlists.streaming.folding import Pace
 from rxlists.streaming.poll_health import stream_poll_health
@@ -94,6 +95,19 @@ def test_poll_health_counts_captures_however_late(odd_dir, run_interrupted):
     assert_rows(counts, PlainTracking(odd_dir).stream_poll_health())
 
 
+def test_a_busy_source_of_a_large_catalog_is_named_in_all_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(poll_health, "MAX_BUSY_SOURCES", 1)
+    monkeypatch.setattr(poll_health, "CATALOG_SALTS", 1)
+    polls = spark.range(2000).selectExpr("id AS capture_id", "IF(id < 30, id, 1) AS source_id")
+    catalog = spark.range(20).selectExpr("id AS source_id", "IF(id = 1, 'a', 'b') AS source_name")
+
+    named = poll_health.with_source_name(polls, catalog, polls)
+
+    assert dict(named.groupBy("source_name").count().collect()) == {"a": 1971, "b": 19, "": 10}
+    tasks = named.selectExpr("spark_partition_id() AS task", "source_name")
+    assert max(row["count"] for row in tasks.groupBy(tasks.columns).count().collect()) < 700
+
+
 def test_arrivals_whichever_side_comes_first(spark, odd_dir, tmp_path, run_interrupted):
     streamed = {"page_captures": ARRIVAL_ORDER, "downloads": ("file_id",)}
 
