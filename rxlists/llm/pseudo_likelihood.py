@@ -2,10 +2,10 @@
 
 The score is the sum of log P(word | the words on both sides) over a document (Salazar et al.,
 "Masked Language Model Scoring", 2020). Words are parted by ASCII white space. Frequent words are
-tokens of their own. For any other, the network predicts its last byte, and the word's count in the
-whole corpus says how likely it is among those with that ending. Every count is lowered by one, so
-a single use doesn't vouch for itself. What that frees goes to a byte-pair model that spells words
-backwards, so junk can't hide behind one cheap token for all unknown words.
+tokens of their own. For any other, the network predicts its last byte, and the number of documents
+that use the word says how likely it is among those with that ending. That number is lowered by one,
+so no document vouches for its own words. What that frees goes to a byte-pair model that spells
+words backwards, so junk can't hide behind one cheap token for all unknown words.
 
 Counts and training cover every document. Bounded shards are trained side by side, in waves of
 growing size, and the networks of a wave are averaged to start the next (McDonald et al., 2010).
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlists.llm.batches import binaries_of, bytes_of, slices_by_size, split_words
+from rxlists.llm.batches import binaries_of, bytes_of, run_starts, slices_by_size, split_words
 from rxlists.llm.lexicon import (
     ENTRIES_SCHEMA,
     MAX_SLICE_ROWS,
@@ -75,13 +75,15 @@ class Vocabulary(NamedTuple):
     """The frequent ``words``, how often each token occurs, and how the other words are spelled.
 
     ``spelling[b, a]`` is log P(byte ``a`` comes before byte ``b``), where ``a = 256`` is the start.
-    ``novelty[b]`` is the log of the share that spelling gets among the words that end in ``b``.
+    ``novelty[b]`` is the log of the share that spelling gets among the words that end in ``b``,
+    and ``ending_totals[b]`` adds up the numbers of documents that use each of those.
     """
 
     words: pa.Array
     token_counts: np.ndarray
     spelling: np.ndarray
     novelty: np.ndarray
+    ending_totals: np.ndarray
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's token, and the log-probability of its spelling given that token."""
@@ -93,16 +95,17 @@ class Vocabulary(NamedTuple):
         spelled += self.novelty[last_bytes]
         return tokens.astype(np.uint16), np.where(found < 0, spelled, 0.0)
 
-    def gains(self, rare_words: pa.Array, counts: np.ndarray) -> np.ndarray:
-        """What counts of two or more add to the log-probabilities that ``encode`` gives."""
+    def gains(self, rare_words: pa.Array, n_docs: np.ndarray) -> np.ndarray:
+        """What use in two or more documents adds to the log-probabilities that ``encode`` gives."""
         tokens, spelled = self.encode(rare_words)
-        return np.logaddexp(0, np.log((counts - 1) / (self.token_counts[tokens] + 1)) - spelled)
+        shares = (n_docs - 1) / (self.ending_totals[tokens - _FIRST_BYTE_TOKEN] + 1)
+        return np.logaddexp(0, np.log(shares) - spelled)
 
 
 class MaskedModel(NamedTuple):
     """All that scoring needs. The ``Training`` settings bound the two parts that are broadcast.
 
-    ``gains`` covers every other word that the corpus repeats, so it is a distributed table.
+    ``gains`` covers every other word that documents share, so it is a distributed table.
     """
 
     vocabulary: Vocabulary
@@ -138,15 +141,18 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """Every distinct ``word`` with its exact number of uses, ``n``."""
+    """Every distinct ``word`` with its exact number of uses, ``n``, and of rows, ``n_docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices_by_size(batches, _BYTES_PER_SLICE):
             words = split_words(rows["text"])
-            yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
+            owners = np.repeat(np.arange(len(rows)), np.diff(words.offsets))
+            uses = np.sort(words.codes.astype(np.int64) << 32 | owners)
+            n, n_docs = np.bincount(words.codes), np.bincount(uses[run_starts(uses)] >> 32)
+            yield pa.record_batch({"word": words.distinct, "n": n, "n_docs": n_docs})
 
-    partial_counts = texts_of(documents).mapInArrow(count, "word string, n bigint")
-    return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
+    partial = texts_of(documents).mapInArrow(count, "word string, n bigint, n_docs bigint")
+    return partial.groupBy("word").agg(*[F.sum(name).alias(name) for name in ("n", "n_docs")])
 
 
 def choose_vocabulary(counts: DataFrame, n_tokens: int) -> Vocabulary:
@@ -156,18 +162,21 @@ def choose_vocabulary(counts: DataFrame, n_tokens: int) -> Vocabulary:
     frequent = pa.array([row.word for row in top], pa.string())
 
     def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The uses of each pair of bytes, and then the distinct words that end in each byte.
-        totals = np.zeros(_N_PAIRS + 256, np.int64)
+        # The uses of each pair of bytes; then, by last byte, the words and their documents.
+        totals = np.zeros(_N_PAIRS + 512, np.int64)
         for rare in _rare_words(batches, frequent):
             pairs, offsets = _spelling_pairs(rare["word"])
             np.add.at(totals, pairs, np.repeat(rare["n"].to_numpy(), np.diff(offsets)))
-            np.add.at(totals, _N_PAIRS + pairs[offsets[1:] - 1] // 257, 1)
+            endings = _N_PAIRS + pairs[offsets[1:] - 1] // 257
+            np.add.at(totals, endings, 1)
+            np.add.at(totals, endings + 256, rare["n_docs"].to_numpy())
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     partial_totals = counts.mapInArrow(count_bytes, "cell bigint, n bigint")
     seen = partial_totals.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.bincount(seen["cell"].to_numpy(), seen["n"].to_numpy(), _N_PAIRS + 256)
-    pair_counts, n_distinct = totals[:_N_PAIRS].reshape(256, 257), totals[_N_PAIRS:]
+    totals = np.bincount(seen["cell"].to_numpy(), seen["n"].to_numpy(), _N_PAIRS + 512)
+    pair_counts = totals[:_N_PAIRS].reshape(256, 257)
+    n_distinct, ending_totals = totals[_N_PAIRS:].reshape(2, 256)
 
     token_counts = np.zeros(n_tokens)
     # A byte ends a word as often as it occurs, less the times that it comes before another.
@@ -176,14 +185,14 @@ def choose_vocabulary(counts: DataFrame, n_tokens: int) -> Vocabulary:
     token_counts[_FIRST_WORD_TOKEN:][: len(top)] = [row.n for row in top]
     smoothed = pair_counts + 0.01
     spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    novelty = np.log1p(n_distinct) - np.log1p(as_last_byte)
-    return Vocabulary(frequent, token_counts, spelling, novelty)
+    novelty = np.log1p(n_distinct) - np.log1p(ending_totals)
+    return Vocabulary(frequent, token_counts, spelling, novelty, ending_totals)
 
 
 def _fit(documents: DataFrame, training: Training) -> tuple[_Tokenized, MaskedModel]:
     counts = stage(count_words(documents))
     vocabulary = choose_vocabulary(counts, training.side**2)
-    gains = _gain_lexicon(counts.where(F.col("n") > 1), vocabulary)
+    gains = _gain_lexicon(counts.where(F.col("n_docs") > 1), vocabulary)
     tokenized = _tokenize(documents, vocabulary, gains.n_buckets)
     network = _train(tokenized.documents, vocabulary, training)
     return tokenized, MaskedModel(vocabulary, network, gains)
@@ -197,7 +206,7 @@ def _gain_lexicon(repeated: DataFrame, vocabulary: Vocabulary) -> Lexicon:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rare in _rare_words(batches, shared.value.words):
-            gains = shared.value.gains(rare["word"], rare["n"].to_numpy())
+            gains = shared.value.gains(rare["word"], rare["n_docs"].to_numpy())
             yield pack_entries(rare["word"], np.rint(gains * _STEPS_PER_NAT), n_buckets)
 
     return Lexicon(repeated.mapInArrow(pack, ENTRIES_SCHEMA), n_buckets)

@@ -91,13 +91,15 @@ def test_held_out_text_beats_its_shuffled_words_and_those_beat_junk(spark, model
 def test_scores_equal_a_plain_sum_over_the_words(spark, as_if_large):
     texts = [prose(seed, 80) for seed in range(60)]
     fitted = fit_masked_model(documents_of(spark, enumerate(texts)), SMALL)
-    counts = Counter(word for text in texts for word in text.split())
+    counts = Counter(word for text in texts for word in set(text.split()))
     vocabulary, frequent = fitted.vocabulary, fitted.vocabulary.words.to_pylist()
+    endings = Counter(word[-1] for word in counts.elements() if word not in frequent)
 
     def plain_score(text):
         tokens, spelled = vocabulary.encode(pa.array(text.split()))
         counted = [0 if word in frequent else max(counts[word] - 1, 0) for word in text.split()]
-        within_token = np.exp(spelled) + counted / (vocabulary.token_counts[tokens] + 1)
+        totals = np.array([endings[word[-1]] for word in text.split()])
+        within_token = np.exp(spelled) + counted / (totals + 1)
         predicted = fitted.network.log_probabilities(tokens, np.array([len(tokens)]))
         return (predicted + np.log(within_token)).sum()
 
