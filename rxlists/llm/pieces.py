@@ -3,6 +3,9 @@
 A segmentation is drawn with a probability proportional to the product of its pieces' probabilities,
 each to the power ``alpha`` (Kudo, "Subword Regularization", 2018). Forward filtering sums over all
 paths through the lattice of pieces; backward sampling then draws one path from its end.
+
+The lattice falls into stretches, mostly words, that no piece reaches across. Filtering depends only
+on a stretch's bytes, so equal stretches share it; every use then draws its own path.
 """
 
 from collections import defaultdict
@@ -16,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rxlists.llm.batches import binaries_of, break_long_runs, bytes_of, even_ranges, slices_by_size
+from rxlists.llm.batches import (
+    Memo,
+    binaries_of,
+    break_long_runs,
+    bytes_of,
+    even_ranges,
+    slices_by_size,
+)
 from rxlists.llm.shipping import broadcast_model
 from rxlists.llm.tables import texts_of
 
@@ -26,12 +36,19 @@ ALPHA = 0.5
 # How much text is in one lattice.
 LATTICE_BYTES = 2**18
 
+# The distinct stretches of so many lattices are looked up together.
+SHARED_LATTICES = 16
+
 # Text without any break, such as one letter repeated, gets a piece boundary after so many bytes.
 MAX_STRETCH = 1024
 
 # Never part of UTF-8, so no piece reaches across it. It goes before each text.
 _BARRIER = 0xFF
 
+# A byte of a filtered stretch: the log of the summed weight of all paths from the stretch's start
+# to the byte's end, and the longest piece that ends there. A barrier with 0 goes before the first.
+_NODE = np.dtype([("forward", np.float64), ("longest", np.int32)])
+
 
 class BackwardTrie:
     """The reversed pieces as a double-array trie: a byte leads to node ``bases[node] + byte``."""
@@ -53,19 +70,22 @@ class BackwardTrie:
         self._parents[list(edges)] = list(edges.values())
         self._bases[list(bases)] = list(bases.values())
         self._pieces[[nodes[text] for text in pieces]] = list(pieces.values())
+        # A node that is no piece stands for the longest one on the way to it. Parents come first.
+        for node, parent in edges.items():
+            if self._pieces[node] < 0:
+                self._pieces[node] = self._pieces[parent]
 
     def longest_pieces(self, data: np.ndarray, byte_ids: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each byte; the byte's own piece if there is none."""
-        longest = byte_ids.take(data)
-        data = np.append(data, np.uint8(_BARRIER))
-        places, nodes, depth = np.arange(len(longest)), np.zeros(len(longest), np.int64), 0
+        padded, deepest = np.append(data, np.uint8(_BARRIER)), np.zeros(len(data), np.int64)
+        places, nodes, depth = np.arange(len(data)), deepest, 0
         while len(places):
-            children = self._bases[nodes] + data[places - depth]
-            going = np.flatnonzero(self._parents[children] == nodes)
-            places, nodes, depth = places[going], children[going], depth + 1
-            whole = np.flatnonzero(self._pieces[nodes] >= 0)
-            longest[places[whole]] = self._pieces[nodes[whole]]
-        return longest
+            children = self._bases.take(nodes) + padded.take(places - depth)
+            going = np.flatnonzero(self._parents.take(children) == nodes)
+            places, nodes, depth = places.take(going), children.take(going), depth + 1
+            deepest[places] = nodes
+        longest = self._pieces.take(deepest)
+        return np.where(longest < 0, byte_ids.take(data), longest)
 
 
 class PieceModel:
@@ -100,7 +120,8 @@ class PieceModel:
     def decode(self, piece_ids: pa.Array) -> list[str | None]:
         """The text of each list of ids. Null, control and unknown ids stand for nothing."""
         ids = piece_ids.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.texts)))
+        unknown = (ids < 0) | (ids >= len(self.texts))
+        known = pa.array(ids, mask=unknown if unknown.any() else None)
         data, offsets = bytes_of(self.texts.take(known).fill_null(b""))
         counts = pc.list_value_length(piece_ids).fill_null(0).to_numpy()
         texts = binaries_of(data, offsets[np.append(0, np.cumsum(counts))]).to_pylist()
@@ -117,67 +138,121 @@ class PieceSampler:
         self._model = model
         self._weights = np.where(model.endings < 0, -np.inf, alpha * model.log_probs[model.endings])
         self._lengths = np.where(model.endings < 0, 1, model.lengths[model.endings])
+        # A draw tries the pieces that end at a place from the longest down. The last always passes.
+        self._shorter = model.endings[min(1, len(model.endings) - 1)]
+        self._draw_weights = np.where(model.n_endings > 1, self._weights[0], np.inf)
+        self._filtered = Memo(pa.binary())
 
     def encode(self, texts: pa.Array, seeds: np.ndarray) -> pa.Array:
         """One list of ids per text, which depends on nothing but the text and its seed."""
         texts = texts.cast(pa.binary())
         leads = pc.if_else(pc.equal(texts, b""), bytes([_BARRIER]), bytes([_BARRIER]) + b" ")
         data, offsets = bytes_of(pc.binary_join_element_wise(leads, texts, b""))
-        data, offsets = break_long_runs(data, offsets, self._cuts(data), MAX_STRETCH, _BARRIER)
         cuts = self._cuts(data)
-
-        chosen = np.empty(len(data), np.int32)
-        for first, last in even_ranges(np.diff(cuts), 2 * LATTICE_BYTES):
-            start, stop = cuts[first], cuts[last]
-            owners = np.searchsorted(offsets, cuts[first:last], "right") - 1
-            places = (cuts[first:last] - offsets[owners]).view(np.uint64)
-            streams = _mixed(_mixed(seeds.view(np.uint64)[owners]) + places)
-            some = cuts[first : last + 1] - start
-            chosen[start:stop] = self._sample(data[start:stop], some, streams)
-        chosen[data == _BARRIER] = -1
-        ends = np.flatnonzero(chosen >= 0)
-        return pa.ListArray.from_arrays(np.searchsorted(ends, offsets), chosen[ends])
+        data, offsets = break_long_runs(data, offsets, cuts, MAX_STRETCH, _BARRIER)
+        if len(data) > cuts[-1]:
+            cuts = self._cuts(data)
+
+        origins = _mixed(seeds.view(np.uint64)) - offsets[:-1].view(np.uint64)
+        ids, id_offsets = [np.empty(0, np.int32)], np.zeros(len(offsets), np.int64)
+        for forward, longest, lasts, some in self._lattices(data, cuts):
+            streams = np.repeat(origins, np.diff(np.searchsorted(some[:-1], offsets)))
+            streams = _mixed(streams + some[:-1].view(np.uint64))
+            chosen = self._sample(forward, longest, lasts, some - some[0], streams)
+            ends = np.flatnonzero((chosen >= 0) & (data[some[0] : some[-1]] != _BARRIER))
+            ids.append(chosen.take(ends))
+            id_offsets += np.searchsorted(ends, offsets - some[0])
+        return pa.ListArray.from_arrays(id_offsets, np.concatenate(ids))
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Where the lattice falls into stretches: between bytes that are neighbours in no piece."""
-        inner = self._model.inner_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        return np.concatenate([[0], np.flatnonzero(~inner) + 1, [len(data)]])
-
-    def _sample(self, data: np.ndarray, cuts: np.ndarray, streams: np.ndarray) -> np.ndarray:
-        """The drawn piece that ends with each byte, or -1. All stretches advance side by side."""
-        longest = self._model.trie.longest_pieces(data, self._model.byte_ids)
-        # The log of the summed weight of all paths from a stretch's start to the end of each byte.
-        # A stretch's last byte keeps 0, which is what the next stretch starts from.
-        forward = np.zeros(len(data))
-        places, lasts = cuts[:-1], cuts[1:] - 1
-        while len(going := np.flatnonzero(places < lasts)):
-            places, lasts = places[going], lasts[going]
-            sums, scales = self._incoming(forward, places, longest[places])
-            forward[places] = np.log(sums[-1]) + scales
-            places = places + 1
-
-        chosen = np.full(len(data), -1, np.int32)
+        inner = np.zeros(len(data) + 1, bool)
+        for start in range(0, len(data), LATTICE_BYTES):
+            some = data[start : start + LATTICE_BYTES + 1]
+            pairs = some[:-1].astype(np.uint16) << 8 | some[1:]
+            inner[start + 1 : start + len(some)] = self._model.inner_pairs.take(pairs)
+        return np.flatnonzero(~inner)
+
+    def _lattices(self, data: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each lattice: both fields of the nodes, each stretch's last node, and the cuts."""
+        for start, stop in even_ranges(np.diff(cuts), 2 * SHARED_LATTICES * LATTICE_BYTES):
+            shared = cuts[start : stop + 1]
+            stretches = binaries_of(data, shared).dictionary_encode()
+            distinct = stretches.dictionary.view(pa.string())
+            packed, offsets = bytes_of(self._filtered.look_up(distinct, self._filter))
+            forward, longest = (packed.view(_NODE)[field].copy() for field in _NODE.names)
+            lasts, codes = offsets[1:] // _NODE.itemsize - 1, stretches.indices.to_numpy()
+            for first in range(0, len(codes), step := LATTICE_BYTES // 8):
+                some = lasts.take(codes[first : first + step])
+                yield forward, longest, some, shared[first : first + step + 1]
+
+    def _filter(self, stretches: pa.Array) -> pa.Array:
+        """The nodes of each stretch, packed. Many stretches advance side by side."""
+        barred = pc.binary_join_element_wise(bytes([_BARRIER]), stretches.view(pa.binary()), b"")
+        data, offsets = bytes_of(barred)
+        forward, longest = np.zeros(len(data)), np.empty(len(data), np.int32)
+        for first, last in even_ranges(np.diff(offsets), LATTICE_BYTES // 8):
+            some = slice(offsets[first], offsets[last])
+            longest[some] = self._model.trie.longest_pieces(data[some], self._model.byte_ids)
+        for first in range(0, len(stretches), step := LATTICE_BYTES // 32):
+            cuts = offsets[first : first + step + 1]
+            places, stops = cuts[:-1] + 1, cuts[1:]
+            while len(going := np.flatnonzero(places < stops)):
+                places, stops = places.take(going), stops.take(going)
+                sums, scales = self._incoming(forward, places, longest.take(places))
+                forward[places] = np.log(sums) + scales
+                places += 1
+        return binaries_of(np.rec.fromarrays([forward, longest], _NODE), offsets)
+
+    def _sample(
+        self,
+        forward: np.ndarray,
+        longest: np.ndarray,
+        nodes: np.ndarray,
+        cuts: np.ndarray,
+        streams: np.ndarray,
+    ) -> np.ndarray:
+        """The drawn piece that ends with each byte, or -1. All stretches go back side by side."""
+        chosen = np.full(cuts[-1], -1, np.int32)
         firsts, places = cuts[:-1], cuts[1:] - 1
-        while len(going := np.flatnonzero(places >= firsts)):
-            firsts, places, streams = firsts[going], places[going], _mixed(streams[going])
-            sums, _ = self._incoming(forward, places, pieces := longest[places])
-            picks = (sums[:-1] <= sums[-1] * ((streams >> 12) / 2.0**52)).sum(axis=0)
-            chosen[places] = drawn = self._model.endings[picks, pieces]
-            places = places - self._model.lengths[drawn]
+        while len(places):
+            streams = _mixed(streams)
+            draws = (streams >> 12).view(np.int64) * 2.0**-52
+            chosen[places] = drawn = self._draw(forward, nodes, longest.take(nodes), draws)
+            lengths = self._model.lengths.take(drawn)
+            going = np.flatnonzero((places := places - lengths) >= firsts)
+            firsts, places, streams = firsts.take(going), places.take(going), streams.take(going)
+            nodes = (nodes - lengths).take(going)
         return chosen
 
+    def _draw(
+        self, forward: np.ndarray, nodes: np.ndarray, longest: np.ndarray, draws: np.ndarray
+    ) -> np.ndarray:
+        """Of the pieces that end at each node, the one at which their chances exceed the draw."""
+        drawn = pieces = longest.astype(np.int64)
+        undecided, totals = np.arange(len(nodes)), forward.take(nodes)
+        while len(undecided):
+            weights = forward.take(nodes - self._model.lengths.take(pieces))
+            weights += self._draw_weights.take(pieces)
+            weights -= totals
+            going = np.flatnonzero((draws := draws - np.exp(weights, out=weights)) >= 0)
+            undecided, nodes = undecided.take(going), nodes.take(going)
+            totals, draws = totals.take(going), draws.take(going)
+            drawn[undecided] = pieces = self._shorter.take(pieces.take(going))
+        return drawn
+
     def _incoming(
         self, forward: np.ndarray, places: np.ndarray, longest: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Running sums over the pieces that end at each place, and the log of their scale."""
-        depth = self._model.n_endings[longest].max()
-        weights = forward[places - self._lengths[:depth].take(longest, axis=1)]
+        """The sum over the pieces that end at each place, and the log of its scale."""
+        depth = self._model.n_endings.take(longest).max()
+        weights = forward.take(places - self._lengths[:depth].take(longest, axis=1))
         weights += self._weights[:depth].take(longest, axis=1)
         scales = weights.max(axis=0)
         weights -= scales
-        sums = np.exp(weights, out=weights)
-        for row in range(1, depth):
-            sums[row] += sums[row - 1]
+        sums, *others = np.exp(weights, out=weights)
+        for row in others:
+            sums += row
         return sums, scales
 
 
@@ -194,14 +269,16 @@ def encode_pieces(
     seed gives another epoch. Repeated rows get the same draw; a null key is a key like any other.
     ``lossless`` says that decoding the ids gave the text back. Null and empty texts have no pieces.
     Texts of any length are encoded whole, a bounded lattice at a time. Nothing is shuffled.
+    Each worker keeps a bounded memo of filtered stretches, which changes no draw.
     """
-    model = broadcast_model(documents.sparkSession, PieceModel(model_path))
+    model = PieceModel(model_path)
+    shipped = broadcast_model(documents.sparkSession, (model, PieceSampler(model, alpha)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model.value, alpha)
-        for rows in slices_by_size(batches, LATTICE_BYTES):
+        model, sampler = shipped.value
+        for rows in slices_by_size(batches, SHARED_LATTICES * LATTICE_BYTES):
             piece_ids = sampler.encode(rows["text"], rows["seed"].to_numpy())
-            decoded = pa.array(model.value.decode(piece_ids), pa.string())
+            decoded = pa.array(model.decode(piece_ids), pa.string())
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -263,6 +340,9 @@ def _endings(
 def _mixed(states: np.ndarray) -> np.ndarray:
     """The next values of the SplitMix64 generator."""
     states = states + 0x9E3779B97F4A7C15
-    states = (states ^ states >> 30) * 0xBF58476D1CE4E5B9
-    states = (states ^ states >> 27) * 0x94D049BB133111EB
-    return states ^ states >> 31
+    states ^= states >> 30
+    states *= 0xBF58476D1CE4E5B9
+    states ^= states >> 27
+    states *= 0x94D049BB133111EB
+    states ^= states >> 31
+    return states

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from rxlists.llm import pieces
+from rxlists.llm.batches import Memo
 from rxlists.llm.jobs import PIECE_VOCABULARY
 from rxlists.llm.pieces import PieceModel, PieceSampler, decode_pieces, encode_pieces
 from rxlists.llm.tables import tokenizer_file
@@ -67,6 +68,32 @@ def test_a_draw_depends_on_neither_its_batch_nor_the_lattice_size(model, monkeyp
     assert model.decode(pa.array(together)) == texts.to_pylist()
 
 
+def test_a_word_is_matched_once_but_drawn_at_every_use(model, monkeypatch):
+    matched, longest_pieces = [], model.trie.longest_pieces
+
+    def counting(data, byte_ids):
+        matched.append(len(data))
+        return longest_pieces(data, byte_ids)
+
+    monkeypatch.setattr(model.trie, "longest_pieces", counting)
+    sampler = PieceSampler(model)
+    sampler.encode(pa.array(["unrest and wonder"] * 500), np.arange(500))
+    drawn = sampler.encode(pa.array(["wonder and unrest"] * 500), np.arange(500))
+
+    assert sum(matched) < 2 * len("unrest and wonder")
+    assert len(set(map(tuple, drawn.to_pylist()))) > 20
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 1, 2**20])
+def test_a_draw_does_not_depend_on_what_is_remembered(model, monkeypatch, memo_bytes):
+    texts, seeds = pa.array([prose(3, 500), "日本語 é" * 50, ""]), np.arange(3)
+    fresh = PieceSampler(model).encode(texts, seeds)
+    monkeypatch.setattr(pieces, "Memo", lambda result_type: Memo(result_type, memo_bytes))
+    sampler = PieceSampler(model)
+    sampler.encode(pa.array([prose(4, 500)]), np.arange(1))
+    assert sampler.encode(texts, seeds) == sampler.encode(texts, seeds) == fresh
+
+
 def test_odd_rows_round_trip_and_reruns_agree(spark):
     def draws(table):
         return bag((row.doc_id, tuple(row.piece_ids)) for row in table.collect())
