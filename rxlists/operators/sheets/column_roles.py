@@ -41,9 +41,20 @@ def predict_roles(cleaner: Cleaner) -> DataFrame:
     all, so it is low for a column that the spec has no place for.
     """
     column = [*cleaner.key, "col_idx"]
+    subset = (
+        F.when(F.col("label").isNull(), "unlabelled")
+        .when(F.col("fetched_at") == F.col("latest_at"), "test")
+        .otherwise("train")
+    )
+    # Both sides grow with the archive, and compress so well that Spark would take them for small.
+    # A merge join holds neither whole in a task, and can spill.
     examples = materialize(
         _describe_columns(cleaner, column)
-        .join(_label_columns(cleaner), column)
+        .join(_label_editions(cleaner).hint("merge"), cleaner.key)
+        .where(F.map_contains_key("labels", F.col("col_idx")))
+        .withColumn("label", F.col("labels")[F.col("col_idx")])
+        .withColumn("features", once(array_to_vector(F.col("shares"))))
+        .select(*column, "features", subset.alias("subset"), "label", "first_role")
         .withColumn("role", F.concat("dataset", F.lit("/"), "label"))
     )
     prefix = F.concat("dataset", F.lit("/"))
@@ -70,29 +81,22 @@ def predict_roles(cleaner: Cleaner) -> DataFrame:
     )
 
 
-def _label_columns(cleaner: Cleaner) -> DataFrame:
+def _label_editions(cleaner: Cleaner) -> DataFrame:
+    """Each accepted edition with ``labels``: by position, every header's output column or null."""
     series = ["source_id", "dataset"]
     accepted = cleaner.layouts.where(ACCEPTED)
     latest = accepted.groupBy(*series).agg(F.max("fetched_at").alias("latest_at"))
-    headers = salted_join(accepted, latest, series, spread_by=["fetched_at"]).select(
-        "*", F.inline(header_cells())
-    )
-    subset = (
-        F.when(F.col("column_name").isNull(), "unlabelled")
-        .when(F.col("fetched_at") == F.col("latest_at"), "test")
-        .otherwise("train")
-    )
-    return headers.select(
+    labels = F.transform(header_cells(), lambda cell: F.struct(cell.col_idx, cell.column_name))
+    return salted_join(accepted, latest, series, spread_by=["fetched_at"]).select(
         *cleaner.key,
-        "col_idx",
-        subset.alias("subset"),
-        F.col("column_name").alias("label"),
+        "latest_at",
+        F.map_from_entries(labels).alias("labels"),
         F.col("column_map")[0]["name"].alias("first_role"),
     )
 
 
 def _describe_columns(cleaner: Cleaner, column: list[str]) -> DataFrame:
-    """Each column as ``features``: a histogram of all its cells for each of ``TRAITS``.
+    """Each column as ``shares``: a histogram of all its cells for each of ``TRAITS``.
 
     Rows that were loaded twice hardly move a share, so no shuffle is spent on removing them.
     """
@@ -113,4 +117,4 @@ def _describe_columns(cleaner: Cleaner, column: list[str]) -> DataFrame:
         F.expr(f"array({counts})").alias("counts"), F.count("*").alias("n")
     )
     shares = F.transform("counts", lambda count: F.rint(count * CELLS_PER_COLUMN / F.col("n")))
-    return totals.select(*column, once(array_to_vector(shares)).alias("features"))
+    return totals.select(*column, shares.cast("array<smallint>").alias("shares"))

@@ -1,12 +1,15 @@
 """The learned suggestions are accurate on held-out rows, repeatable, and total."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from statistics import mean
 
+from rxlists.operators.sheets import column_roles
 from rxlists.plans.archive import column_role_prediction
 from rxlists.plans.archive_sql import HEADER_PROMOTE, NORMALIZE_HEADERS, SCHEMA_GATE
 from rxlists.plans.market import atc_group_prediction
+from rxlists.sources.scratch import materialize
 from tests.support.odd_tables import SPECS
 from tests.support.tables import add_rows, assert_rows, copy_tables, run_sql
 
@@ -79,6 +82,20 @@ def test_column_roles_are_accurate_and_unsure_of_unmapped_columns(spark, sample_
     assert_rows(column_role_prediction(spark, sample_dir), rows)
 
 
+def test_columns_meet_their_labels_unbroadcast_and_compact(spark, sample_dir, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(column_roles, "materialize", explained)
+    column_role_prediction(spark, sample_dir)
+
+    plan = capsys.readouterr().out
+    above, join, below = re.split(r"(\w+Join) \[source_id#\w+, fetched_at", plan)
+    assert join == "SortMergeJoin"
+    assert "features" in above and "features" not in below
+
+
 def test_every_odd_column_gets_a_role_of_its_dataset(spark, odd_dir, as_if_large):
     result = column_role_prediction(spark, odd_dir)
 
